@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double
-from stargauge.operators.joins import Lookup, estimated_bytes, lookup, union_all
+from stargauge.operators.joins import Lookup, lookup, union_all
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.session import local_frame
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize, materialize_measured

@@ -24,7 +24,8 @@ from stargauge.models.bias import (
     Term,
     Terms,
 )
-from stargauge.operators.joins import Lookup, estimated_bytes
+from stargauge.operators.joins import Lookup
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.operators.linear import ridge_weights
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize

@@ -7,7 +7,8 @@ from stargauge.functions.dates import utc_date
 from stargauge.functions.numeric import double, power_of_two_floor, root_mean_square, shrunk_mean
 from stargauge.functions.text import genre_labels, release_year
 from stargauge.models.bias import DEFAULT_STRENGTH, ITEM, ITEM_MODEL, ITEM_USER_MODEL, BiasModel
-from stargauge.operators.joins import Lookup, estimated_bytes, lookup
+from stargauge.operators.joins import Lookup, lookup
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double
 from stargauge.models.bias import DEFAULT_STRENGTH, USER, BiasModel
-from stargauge.operators.joins import Lookup, estimated_bytes, stack
+from stargauge.operators.joins import Lookup, stack
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.operators.linear import conjugate_gradient
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize

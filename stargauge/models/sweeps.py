@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double
 from stargauge.models.bias import Term, Terms, centre, overall_mean, rating_totals
-from stargauge.operators.joins import Lookup, estimated_bytes, lookup
+from stargauge.operators.joins import Lookup, lookup
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources.scratch import materialize, materialize_measured
 
 GRID = tuple(quarters / 4 for quarters in range(41))

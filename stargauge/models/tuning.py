@@ -22,6 +22,7 @@ from stargauge.models.bias import (
 )
 from stargauge.models.sweeps import GRID, GridModel, error_of
 from stargauge.operators.holdout import Splits
+from stargauge.operators.sizing import use_all_cores
 from stargauge.session import concurrently, local_frame
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
@@ -158,8 +159,8 @@ def cross_validate(
 
     All ratings of one user and item share a fold, so a repeat cannot leak into training.
     """
-    own_fold = (pair_number(seed, 8) % folds).cast("int")
-    held_out = materialize(ratings.select(*PAIR, "rating", own_fold.alias("fold")))
+    own_fold = (pair_number(seed, 8) % folds).cast("int").alias("fold")
+    held_out = materialize(use_all_cores(ratings, *PAIR).select(*PAIR, "rating", own_fold))
     other_folds = F.array(*((F.col("fold") + step) % folds for step in range(1, folds)))
     train = held_out.withColumn("fold", F.explode(other_folds))
     by_strength = (

@@ -8,7 +8,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import Lookup, enrich, estimated_bytes
+from stargauge.operators.joins import Lookup, enrich
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.operators.sampling import Draw, flag_drawn, with_tickets
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.operators.sizing import broadcast_limit, estimated_bytes
 from stargauge.session import shuffle_partitions
 
 # Sampling only decides which keys are spread out. Every row takes part in the join.
@@ -26,16 +27,6 @@ PREFILTER_RATIO = 20
 _SALT = "_salt"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which for a stored table rests on the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the session allows a table of this size to be broadcast."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names, duplicates kept."""
     return reduce(lambda left, right: left.unionByName(right), parts)
@@ -81,7 +72,7 @@ class Lookup:
         cls, rows: DataFrame, on: str | Sequence[str], table_bytes: int, null_safe: bool = False
     ) -> "Lookup":
         keys = (on,) if isinstance(on, str) else tuple(on)
-        limit = _broadcast_limit(rows)
+        limit = broadcast_limit(rows)
         if table_bytes <= limit:
             return cls(keys, null_safe, broadcast=True)
         row_keys = rows.select(*keys)
@@ -129,7 +120,3 @@ def pieces_per_key(keys: DataFrame) -> Column | None:
     listed = ", ".join(f"{key}L" for key in hot)
     mapped = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
     return F.expr(f"IF({fingerprint} IN ({listed}), map({mapped})[{fingerprint}], 1)")
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

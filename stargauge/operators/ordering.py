@@ -2,19 +2,21 @@
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargauge.operators.sizing import broadcast_limit, estimated_bytes
 from stargauge.session import local_frame
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
-MAX_FETCHED_VALUES = 20_000
+MAX_FETCHED_ROWS = 50_000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -26,67 +28,79 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def with_position(rows: DataFrame, order: Order, weight: Column | None = None) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, weight: Column | None = None, size: int | None = None
+) -> DataFrame:
     """Add ``position``: the number, or the total ``weight``, of all rows that sort earlier.
 
     The rows are cut into ranges of the sort order. Each range counts on from the total of the
-    ranges before it, so only one number per shuffle partition is collected and broadcast.
+    ranges before it, so only one number per shuffle partition is collected and broadcast. Rows
+    whose known or estimated ``size`` in bytes would allow a broadcast need just one range.
     """
-    spark = rows.sparkSession
     weight = (F.lit(1) if weight is None else weight).cast("long")
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = accumulate((total for _, total in totals), initial=0)
-    offsets = local_frame(spark, zip(dict(totals), starts), "_range int, _start bigint")
-    up_to_row = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("_start") + F.sum(weight).over(up_to_row) - weight
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, position.alias("position")
-    )
-
-
-class SortedCounts:
-    """Distinct values, each with its number of copies ``n``, addressed by position in an order.
-
-    A short list, such as the star values of a rating scale, is fetched once. A longer one stays
-    distributed, and only the rows at the wanted positions are fetched.
-    """
+    if (estimated_bytes(rows) if size is None else size) <= broadcast_limit(rows):
+        ranged = _numbered(rows.repartition(1)).withColumn("_start", F.lit(0))
+    else:
+        # Choosing the ranges reads the rows a second time, so they are stored first.
+        ranged = _with_starts(_numbered(materialize(rows).repartitionByRange(*order)), weight)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("_start") + F.sum(weight).over(within) - weight
+    return ranged.select(*rows.columns, position.alias("position"))
+
 
-    def __init__(self, counts: DataFrame, order: Order):
-        self._values = counts.orderBy(*order).take(MAX_FETCHED_VALUES + 1)
-        self._positioned = None
-        if len(self._values) > MAX_FETCHED_VALUES:
-            self._positioned = with_position(counts, order, F.col("n"))
-
-    def total(self) -> int:
-        """The number of copies of all values."""
-        if self._positioned is None:
-            return sum(value.n for value in self._values)
-        return self._positioned.agg(F.sum("n")).first()[0]
-
-    def at(self, positions: Iterable[int]) -> dict[int, tuple[Row, int]]:
-        """For each position from 0, the value there and which of its copies it is, from 0."""
-        positions = sorted(set(positions))
-        if self._positioned is None:
-            values = self._values
-            starts = list(accumulate((value.n for value in values), initial=0))
-        else:
-            first, last = F.col("position"), F.col("position") + F.col("n") - 1
-            is_wanted = F.exists(F.lit(positions), lambda wanted: wanted.between(first, last))
-            values = sorted(self._positioned.where(is_wanted).collect(), key=lambda v: v.position)
-            starts = [value.position for value in values]
-        slots = {position: bisect_right(starts, position) - 1 for position in positions}
-        return {at: (values[slot], at - starts[slot]) for at, slot in slots.items()}
+def fetch_if_few(rows: DataFrame) -> np.ndarray | None:
+    """The columns of a numeric table as the rows of an array, or None if it is too long."""
+    fetched = rows.limit(MAX_FETCHED_ROWS + 1).toArrow()
+    return np.array(fetched.columns, dtype=float) if len(fetched) <= MAX_FETCHED_ROWS else None
 
 
 def exact_quantiles(rows: DataFrame, column: str, steps: int) -> list[float]:
-    """The interpolated quantiles at 0, 1/steps, ..., 1 of a column without nulls; [] if empty."""
-    values = SortedCounts(rows.groupBy(column).agg(F.count("*").alias("n")), [column])
-    total = values.total()
-    if not total:
+    """The interpolated quantiles at 0, 1/steps, ..., 1 of a column without nulls; [] if empty.
+
+    A short list of distinct values, such as a rating scale, is fetched with its counts. A longer
+    one stays distributed, and only the values next to the quantiles are fetched.
+    """
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    if (few := fetch_if_few(counts)) is not None:
+        return quantiles_of_counts(*few, steps)
+    counts, measured = materialize_measured(counts, total=F.sum("n"))
+    spots = _spots(measured["total"], steps)
+    start, end = F.col("position"), F.col("position") + F.col("n")
+    is_near = F.exists(F.lit([*map(math.ceil, spots)]), lambda spot: spot.between(start, end))
+    near = with_position(counts, ["value"], F.col("n")).where(is_near).select("value", end)
+    return _interpolate(*zip(*sorted(near.collect()), strict=True), spots)
+
+
+def quantiles_of_counts(values: np.ndarray, counts: np.ndarray, steps: int) -> list[float]:
+    """Like :func:`exact_quantiles`, for values that have already been counted and fetched."""
+    if not len(values):
         return []
-    spots = [Fraction(step * (total - 1), steps) for step in range(steps + 1)]
-    found = values.at([*map(math.floor, spots), *map(math.ceil, spots)])
-    value = {position: row[column] for position, (row, _) in found.items()}
-    neighbours = ((value[math.floor(spot)], value[math.ceil(spot)], spot % 1) for spot in spots)
-    return [below + float(part) * (above - below) for below, above, part in neighbours]
+    order = np.argsort(values)
+    return _interpolate(values[order], counts[order].cumsum(), _spots(int(counts.sum()), steps))
+
+
+def _numbered(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("_range", F.spark_partition_id())
+
+
+def _with_starts(ranges: DataFrame, weight: Column) -> DataFrame:
+    stored = materialize(ranges)
+    totals = dict(sorted(stored.groupBy("_range").agg(F.sum(weight)).collect()))
+    *starts, _ = accumulate(totals.values(), initial=0)
+    offsets = zip(totals, starts, strict=True)
+    table = local_frame(ranges.sparkSession, offsets, "_range int, _start bigint")
+    return stored.join(F.broadcast(table), "_range")
+
+
+def _spots(total: int, steps: int) -> list[Fraction]:
+    return [Fraction(step * (total - 1), steps) for step in range(steps + 1)]
+
+
+def _interpolate(values: Sequence[float], ends: Sequence[int], spots: list[Fraction]) -> list[float]:
+    """The values at fractional positions, given the position at which each value's copies end."""
+
+    def value_at(position: int) -> float:
+        return float(values[bisect_right(ends, position)])
+
+    around = ((value_at(math.floor(spot)), value_at(math.ceil(spot)), spot % 1) for spot in spots)
+    return [below + float(part) * (above - below) for below, above, part in around]

@@ -1,27 +1,35 @@
 """Repeatable samples of exact size, stratified on the rating.
 
 Ratings fall into bands at their quartiles. Each band is ordered by a seeded digest of user and
-item, and its first rows are drawn. The rows are never sorted or shuffled for this: counting them by
-the digest's first digits, their *ticket*, shows under which ticket each band's quota runs out. Only
-that ticket's rows are searched for the last one drawn, and membership is a comparison with it.
+item, then by rating and time, and its first rows are drawn. Hardly any rows are sorted for this:
+counting them by the digest's first digits, their *ticket*, shows under which ticket each band's
+quota runs out. Lower tickets are drawn, higher ones are not, and only that one needs ordering.
 """
 
 import math
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.hashing import pair_digest, pair_number
-from stargauge.functions.numeric import add_up
-from stargauge.operators.ordering import SortedCounts, exact_quantiles
-from stargauge.sources.schemas import RATING_COLUMNS
+from stargauge.operators.ordering import (
+    exact_quantiles,
+    fetch_if_few,
+    quantiles_of_counts,
+    with_position,
+)
+from stargauge.operators.sizing import use_all_cores
+from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 
 BANDS = 4
-TICKET_HEX_DIGITS = 3
+TICKET_HEX_DIGITS = 2
+
+_SORTED_ROW_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -34,8 +42,8 @@ class Draw:
     def __post_init__(self):
         # Going through the text turns 0.1 into exactly one tenth, so quotas are never one too high.
         object.__setattr__(self, "fraction", Fraction(str(self.fraction)))
-        if not 0 < self.fraction <= 1:
-            raise ValueError(f"the fraction must be above 0 and at most 1, not {self.fraction}")
+        if not 0 <= self.fraction <= 1:
+            raise ValueError(f"the fraction must be from 0 to 1, not {self.fraction}")
 
     @property
     def ticket(self) -> str:
@@ -51,91 +59,66 @@ def stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
 def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Store the ratings with a ticket for each draw, so that the digests are computed only once."""
     tickets = {draw.ticket: pair_number(draw.seed, TICKET_HEX_DIGITS).cast("int") for draw in draws}
-    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets))
+    return materialize(use_all_cores(ratings.select(*RATING_COLUMNS), *PAIR).withColumns(tickets))
 
 
 def flag_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
     """Add ``band`` and ``drawn`` to any subset of the rows of :func:`with_tickets`."""
-    inner_cuts = sorted(set(exact_quantiles(ticketed, "rating", BANDS)))[1:-1]
-    band = add_up([F.lit(0), *((F.col("rating") > cut).cast("int") for cut in inner_cuts)])
-    banded = ticketed.withColumn("band", band)
-    last_drawn = _last_drawn(banded, draw)
-
-    drawn = F.lit(False)
-    for last, _ in last_drawn:
-        ticket = F.col(draw.ticket)
-        up_to_last = F.when(ticket == last[draw.ticket], _sort_key(draw) <= _sort_key_of(last))
-        in_band = up_to_last.otherwise(ticket < last[draw.ticket])
-        drawn = F.when(F.col("band") == last.band, in_band).otherwise(drawn)
-    flagged = banded.withColumn("drawn", drawn)
-
-    for last, copies_drawn in last_drawn:
-        if copies_drawn < last.n:
-            flagged = _divide_copies(flagged, draw, last, copies_drawn)
-    return flagged
-
-
-def _last_drawn(banded: DataFrame, draw: Draw) -> list[tuple[Row, int]]:
-    """For each band, the last row drawn and how many of its ``n`` identical copies are drawn."""
-    tickets_by_band = defaultdict(dict)
-    for band, ticket, n in sorted(banded.groupBy("band", draw.ticket).count().collect()):
-        tickets_by_band[band][ticket] = n
-
-    undecided, positions, searched = F.lit(False), [], 0
-    for band, tickets in tickets_by_band.items():
-        ticket, still_to_draw = _deciding_ticket(tickets, draw.fraction)
-        undecided |= (F.col("band") == band) & (F.col(draw.ticket) == ticket)
-        positions.append(searched + still_to_draw - 1)
-        searched += tickets[ticket]
-
-    copies = (
-        banded.where(undecided)
-        .groupBy(*banded.columns)
-        .agg(F.count("*").alias("n"))
-        .withColumn("key", _sort_key(draw))
-        .drop("rated_at")
-    )
-    found = SortedCounts(copies, ["band", "key"]).at(positions)
-    return [(row, copy + 1) for row, copy in found.values()]
-
-
-def _deciding_ticket(tickets: dict[int, int], fraction: Fraction) -> tuple[int, int]:
-    """The ticket under which a band's quota runs out, and how many of its rows are drawn."""
-    quota = math.ceil(fraction * sum(tickets.values()))
-    for ticket, n in tickets.items():
-        if quota <= n:
-            return ticket, quota
-        quota -= n
-    raise ValueError("the quota exceeds the band")
-
-
-def _sort_key(draw: Draw) -> Column:
-    """The order within a band. Null times come first."""
-    return F.struct(
-        pair_digest(draw.seed).alias("digest"), "rating", F.unix_micros("rated_at").alias("micros")
+    cuts, counts = _count_tickets(ticketed, draw)
+    deciding, ends = _deciding_tickets(counts, draw.fraction)
+    banded = ticketed.withColumn("band", _by_band(cuts, range(len(counts))))
+    ticket, limit = F.col(draw.ticket), _by_band(cuts, deciding)
+
+    # The origin has no say in the result. It lets a flood of identical rows be sorted in parts.
+    sort_keys = {"digest": pair_digest(draw.seed), "origin": F.spark_partition_id()}
+    ordered = with_position(
+        banded.where(ticket == limit).withColumns(sort_keys),
+        ["band", "digest", "rating", "rated_at", "origin"],
+        size=int(counts[range(len(counts)), deciding].sum()) * _SORTED_ROW_BYTES,
     )
+    is_within_quota = F.col("position") < _by_band(cuts, ends)
+    decided = materialize(ordered.select(*banded.columns, is_within_quota.alias("drawn")))
+    return banded.where(ticket != limit).withColumn("drawn", ticket < limit).unionByName(decided)
 
 
-def _sort_key_of(row: Row) -> Column:
-    return F.struct(
-        F.lit(row.key.digest).alias("digest"),
-        F.lit(row.key.rating).alias("rating"),
-        F.lit(row.key.micros).cast("long").alias("micros"),
-    )
-
+def _count_tickets(ticketed: DataFrame, draw: Draw) -> tuple[list[float], np.ndarray]:
+    """The cuts between the bands, and the number of rows for each band and ticket.
 
-def _divide_copies(flagged: DataFrame, draw: Draw, last: Row, copies_drawn: int) -> DataFrame:
-    """Put only some copies of a row into the sample.
-
-    Nothing tells copies apart, and numbering them would gather them in one task. They are replaced
-    by as many numbered copies instead, which Spark generates in parallel.
+    Ratings on a scale have so few values that a single aggregation answers both.
     """
-    same_ticket = F.col(draw.ticket) == last[draw.ticket]
-    is_other = F.when(same_ticket, _sort_key(draw) != _sort_key_of(last)).otherwise(True)
-    values = {name: F.lit(last[name]) for name in flagged.columns if name in last}
-    values["rated_at"] = F.timestamp_micros(F.lit(last.key.micros).cast("long"))
-    values["drawn"] = F.col("id") < copies_drawn
-    copies = flagged.sparkSession.range(last.n).select(
-        *(values[field.name].cast(field.dataType).alias(field.name) for field in flagged.schema)
-    )
-    return flagged.where(is_other).unionByName(copies)
+    few = fetch_if_few(ticketed.groupBy("rating", draw.ticket).count())
+    if few is None:
+        cuts = _inner(exact_quantiles(ticketed, "rating", BANDS))
+        band = _by_band(cuts, range(len(cuts) + 1)).alias("band")
+        bands, tickets, sizes = np.transpose(ticketed.groupBy(band, draw.ticket).count().collect())
+    else:
+        ratings, tickets, sizes = few
+        cuts = _inner(quantiles_of_counts(ratings, sizes, BANDS))
+        bands = np.searchsorted(cuts, ratings)
+    counts = np.zeros((len(cuts) + 1, 16**TICKET_HEX_DIGITS), dtype=np.int64)
+    np.add.at(counts, (bands, tickets.astype(int)), sizes.astype(np.int64))
+    return cuts, counts
+
+
+def _inner(quantiles: list[float]) -> list[float]:
+    return sorted(set(quantiles))[1:-1]
+
+
+def _deciding_tickets(counts: np.ndarray, fraction: Fraction) -> tuple[list[int], list[int]]:
+    """Each band's deciding ticket, and where its drawn rows end among all those tickets' rows."""
+    tickets, ends, earlier_bands = [], [], 0
+    for of_band in counts:
+        quota = math.ceil(fraction * int(of_band.sum()))
+        ticket = int(np.searchsorted(of_band.cumsum(), quota))
+        tickets.append(ticket)
+        ends.append(earlier_bands + quota - int(of_band[:ticket].sum()))
+        earlier_bands += int(of_band[ticket])
+    return tickets, ends
+
+
+def _by_band(cuts: Sequence[float], values: Sequence[int]) -> Column:
+    """The value that belongs to a row's band. A rating at a cut lies in the lower band."""
+    chosen = F.lit(values[-1])
+    for cut, value in reversed(list(zip(cuts, values[:-1], strict=True))):
+        chosen = F.when(F.col("rating") <= cut, value).otherwise(chosen)
+    return chosen

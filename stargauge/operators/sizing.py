@@ -1,0 +1,28 @@
+"""Decisions that depend on how large a table is."""
+
+from pyspark.sql import DataFrame
+
+# Spark cuts files into pieces of at least this size, however many cores are idle.
+LEAST_SPLIT_BYTES = 4 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which for a stored table rests on the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session allows a table of this size to be broadcast."""
+    return estimated_bytes(rows) <= broadcast_limit(rows)
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work per row, deal out a table that is too small to give each core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = LEAST_SPLIT_BYTES // 8 < estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
+    return rows.repartition(cores, *keys) if is_narrow else rows

@@ -8,6 +8,7 @@ Both sides' vectors stay distributed; only square matrices of the block's width
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,11 +108,11 @@ def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    def multiply(column):
+    @F.arrow_udf("array<double>")
+    def multiply(column: pa.Array) -> pa.Array:
         return kernels.as_vectors(kernels.as_matrix(column) @ matrix)
 
-    multiplied = F.arrow_udf(multiply, "array<double>", F.ArrowUDFType.SCALAR)
-    return vectors.withColumn("vector", multiplied("vector"))
+    return vectors.withColumn("vector", multiply("vector"))
 
 
 def _as_loadings(vectors: DataFrame, shares: list[float]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import enrich, lookup, union_all
+from stargauge.operators.sizing import use_all_cores
 from stargauge.session import concurrently
 from stargauge.sources import archives, delimited
 from stargauge.sources.schemas import FACT_COLUMNS, RATING_COLUMNS
@@ -81,6 +82,6 @@ def parse_delivery(spark: SparkSession, rating_files: str, catalogue_files: str)
 
 def parse_once(lines: DataFrame, *keep: str) -> DataFrame:
     """Parse rating lines for several readers. Only rejected lines keep their text."""
-    parsed = delimited.parse_rating_lines(lines)
+    parsed = delimited.parse_rating_lines(use_all_cores(lines, "line"))
     text = F.when(delimited.is_rejected(), F.col("line")).alias("line")
     return materialize(parsed.select(*keep, "status", *RATING_COLUMNS, text))

@@ -15,11 +15,12 @@ QUALIFY rank <= 10"""
 
 NEIGHBOUR_PREDICTIONS = f"""WITH {SIMILARITIES},
 requests AS (SELECT * FROM score_requests LEFT JOIN movies USING (item_id)),
+rated AS MATERIALIZED (
+    SELECT request_id, r.item_id, cells.item_id AS other_id, e
+    FROM score_requests AS r JOIN cells ON cells.user_id = r.user_id),
 neighbours AS (
     SELECT request_id, similarity, e
-    FROM score_requests AS r JOIN cells ON cells.user_id = r.user_id
-    JOIN similarities AS s ON s.item_id = r.item_id AND s.other_id = cells.item_id
-    WHERE similarity > 1e-9)
+    FROM rated JOIN similarities USING (item_id, other_id) WHERE similarity > 1e-9)
 SELECT request_id, count(e) AS n_neighbours, max(mu + b_i + b_u) AS baseline,
     baseline + coalesce(sum(similarity * e) / (sum(similarity) + 3), 0) AS prediction
 FROM {attached("requests")} LEFT JOIN neighbours USING (request_id) GROUP BY request_id"""

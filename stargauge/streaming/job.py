@@ -1,6 +1,9 @@
 """What all streaming jobs share: sources, a checkpoint beside their tables, and how they run."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,8 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_settings_lock = threading.Lock()
+
 
 def parquet_stream(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
@@ -43,14 +48,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.child(self.output, "checkpoint"))
             .trigger(**trigger)
         )
-        # State can outgrow the heap, so it goes to RocksDB unless the session names another store.
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
+        with _state_on_disk(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the :meth:`result`."""
@@ -86,3 +85,17 @@ class EventJob(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return feed_events(source)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State can outgrow the heap, so it goes to RocksDB unless the session names another store."""
+    with _settings_lock:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

@@ -1,18 +1,23 @@
 """Comparing Spark results with DuckDB results and with literal rows, whatever their order."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
 
+Rows = DataFrame | pa.Table
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
@@ -20,44 +25,45 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Rows, sql: str, data_dir: str) -> None:
     """The result has the columns, the types and the rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+    assert_same_rows(result, run_sql(sql, data_dir))
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Two DataFrames, Arrow tables or lists of tuples hold the same rows equally often."""
-    actual, expected = sorted_rows(actual), sorted_rows(expected)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected, strict=True):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+def assert_same_rows(actual: Rows, expected: Rows | Iterable[tuple]) -> None:
+    """Both sides hold the same rows equally often. Doubles may differ by rounding error."""
+    actual = _as_table(actual)
+    if not isinstance(expected, Rows):
+        records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, actual.schema)
+    actual, expected = _sorted(actual), _sorted(_as_table(expected))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    for got, wanted in zip(actual.columns, expected.columns, strict=True):
+        wrong = np.flatnonzero(~_same_values(got, wanted))[:3]
+        assert not len(wrong), f"{actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
-def sorted_rows(rows) -> list[tuple]:
-    """Rows as tuples, ordered by their exact values first so that rounding cannot reorder them."""
-    if isinstance(rows, DataFrame):
-        rows = rows.toArrow()
-    if isinstance(rows, pa.Table):
-        rows = zip(*(column.to_pylist() for column in rows.columns), strict=True)
-    return sorted(map(tuple, rows), key=_sort_key)
+def _as_table(rows: Rows) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [None if _is_number(value) else value for value in row]
+def _sorted(table: pa.Table) -> pa.Table:
+    """Order by the exact columns first, so that rounding error cannot reorder the rows."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     # The odd offset keeps simple fractions away from the edges at which rounding would differ.
-    rounded = [(at, round(value + math.pi, 7)) for at, value in enumerate(row) if _is_number(value)]
-    return str(list(map(str, exact))), rounded
-
-
-def _is_number(value) -> bool:
-    return isinstance(value, float) and math.isfinite(value)
-
-
-def _same_value(got, wanted) -> bool:
-    if isinstance(got, float) and wanted is not None:
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
-    return got == wanted
+    rounded = [
+        pc.round(pc.add(column, math.pi), 7)
+        for column in table.columns
+        if pa.types.is_floating(column.type)
+    ]
+    keys = pa.table({str(slot): column for slot, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _same_values(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(got.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(got.type):
+        return same_nulls & np.isclose(got, wanted, TOLERANCE, TOLERANCE, equal_nan=True)
+    return same_nulls & pc.equal(got, wanted).fill_null(True).to_numpy()

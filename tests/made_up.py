@@ -39,7 +39,7 @@ ITEMS = [-2, 0, *range(1, 90), 2**35]
 STARS = [0.5, 1, 2, 2.5, 3, 3, 3.5, 4, 4, 4, 4.5, 5, 5]
 FAULTY_STARS = [None, math.nan, math.inf, -math.inf, -1, 0, 3.7, 10]
 GENRES = [None, "", "|", "Drama", "drama", " Drama |Comedy", "Comedy|Drama|Drama", "ÉPIC||épic", "Z"]
-TITLES = [None, "", "Quay (1995)", "Quay (1995)  ", "Tide (2001) ", "(1999) Fog", 'É, "x" (１９９９)']
+TITLES = [None, "", "Quay (1995)", "Quay (1995)  ", "Tide (2001)\u2028", "(1999) Fog", 'É, "x" (１９９９)']
 BAD_RATING_LINES = [
     "",
     "   ",
@@ -54,9 +54,9 @@ BAD_RATING_LINES = [
     "-1::2::3::4",
     '"1::2::3::4',
     "１::2::3::4",
-    "1::2::3::4 ",
+    "1::2::3::4\u2028",
     "1::2::3::4\u0085",
-    " 1::2::3::4",
+    "\u00a01::2::3::4",
     "1::2::3::12345678901",
     "1234567890123456789::2::3::4",
 ]

@@ -2,8 +2,9 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,15 @@ def double(value: float | None) -> Column:
 
 def comparable(value: Column | str) -> Column:
     """The value without its last digits, so that the order of summation cannot break a tie."""
-    return F.round(value, COMPARED_DECIMALS)
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
+
+
+def mapped(key: Column, values: Mapping) -> Column:
+    """The entry of a short literal mapping for each row's key, or null."""
+    if not values:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key)
 
 
 def add_up(terms: Iterable[Column]) -> Column:

@@ -70,8 +70,8 @@ def overall_mean() -> Column:
 
 
 def centre(totals: DataFrame, mu: Column) -> DataFrame:
-    """Replace each ``total`` by the ``residual_sum`` of the same ratings around ``mu``."""
-    return totals.withColumn("residual_sum", F.col("total") - F.col("n") * mu).drop("total")
+    """Add to each ``total`` the ``residual_sum`` of the same ratings around ``mu``."""
+    return totals.withColumn("residual_sum", F.col("total") - F.col("n") * mu)
 
 
 def shrink(sums: DataFrame, term: Term, strength: float) -> DataFrame:
@@ -149,7 +149,7 @@ class BiasModel:
         attached = rows
         for term, table in self.effects.items():
             present = [name for name in rows.columns if name != term.key]
-            side = table.withColumnRenamed("n", term.support).drop("residual_sum", *present)
+            side = table.withColumnRenamed("n", term.support).drop("total", "residual_sum", *present)
             keyed = rows if term.key in rows.columns else attached
             way = Lookup.choose(keyed, term.key, estimated_bytes(side), term.null_is_group)
             attached = way.join(attached, side, how)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.text import genre_labels
-from stargauge.models.bias import DEFAULT_STRENGTH, GENRES, ITEM, ITEM_MODEL, USER, BiasModel
+from stargauge.models.bias import DEFAULT_STRENGTH, GENRES, ITEM, USER, BiasModel
 from stargauge.operators.histograms import equal_width_bins
 from stargauge.operators.joins import enrich
 from stargauge.operators.rankings import LIST_LENGTH, best_items
@@ -26,7 +26,7 @@ def distributions(raw_model: BiasModel, activity: DataFrame) -> DataFrame:
     """Histograms of an unregularized full model, and of the users' rating counts ``n``."""
     return equal_width_bins(
         {
-            "item_mean": raw_model.effects[ITEM].select(raw_model.prediction(ITEM_MODEL)),
+            "item_mean": raw_model.effects[ITEM].select(F.col("total") / F.col("n")),
             "user_effect": raw_model.effects[USER].select(USER.effect),
             "user_activity": activity.select("n"),
             "genre_effect": raw_model.effects[GENRES].select(GENRES.effect),

@@ -7,12 +7,11 @@ a single aggregation. The number of passes therefore depends on the terms and no
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import add_up, double
+from stargauge.functions.numeric import add_up, double, mapped
 from stargauge.models.bias import Term, Terms, centre, overall_mean, rating_totals
 from stargauge.operators.joins import Lookup, lookup
 from stargauge.operators.sizing import estimated_bytes
@@ -50,7 +49,7 @@ class GridModel:
         totals = rating_totals(ratings, *within, first.key)
         if attributes is not None:
             totals = lookup(totals, attributes, first.key)
-        sums = centre(_store_with_mean(totals, scenario), F.col("mu"))
+        sums = centre(_store_with_mean(totals, scenario), F.col("mu")).drop("total")
         model = cls(tuple(map(float, grid)), within, {first: sums})
         for term in later:
             sums = materialize(model._residual_sums(ratings, term))
@@ -107,9 +106,8 @@ def _store_with_mean(totals: DataFrame, scenario: str | None) -> DataFrame:
         stored, measured = materialize_measured(totals, mu=overall_mean())
         return stored.withColumn("mu", double(measured["mu"]))
     stored = materialize(totals)
-    means = stored.groupBy(scenario).agg(overall_mean()).collect()
-    mu = F.create_map(*map(F.lit, chain(*means)))[F.col(scenario)] if means else double(None)
-    return stored.withColumn("mu", mu)
+    means = dict(stored.groupBy(scenario).agg(overall_mean()).collect())
+    return stored.withColumn("mu", mapped(F.col(scenario), means).cast("double"))
 
 
 def _sql(strength: float) -> str:

@@ -6,10 +6,13 @@ bands find over 95% of the pairs at an overlap of one half and nearly all above
 of a band come from different users, so a user who rated everything cannot fill a bucket alone.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import lookup
+from stargauge.operators.profiles import count_by
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
 
@@ -24,14 +27,19 @@ def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> Da
 
     A few qualifying pairs can be missed. The figures of those returned are exact.
     """
-    links = materialize(ratings.select(*PAIR).distinct())
-    candidates = materialize(_candidates(_signatures(links, min_audience)))
+    rated = ratings.select(*PAIR)
+    buckets = materialize(_buckets(rated, min_audience))
+    shared = materialize(count_by(buckets, "bucket").where(F.col("n") > 1).drop("n"))
+    suspects = materialize(lookup(buckets, shared, "bucket", "semi"))
 
-    # The smaller audience is the one that is looked up in the larger.
-    audience = lookup(links, candidates, "item_id", "inner")
+    # Few films share a bucket, and only their audiences have to be counted exactly.
+    links = materialize(lookup(rated, suspects.select("item_id"), "item_id", "semi").distinct())
+    sizes = count_by(links, "item_id").where(F.col("n") >= min_audience)
+    candidates = materialize(_candidates(materialize(suspects.join(sizes, "item_id"))))
     n_common, ids = F.col("n_common"), ("item_id", "other_id")
     return (
-        audience.join(links.toDF("user_id", "other_id"), ["user_id", "other_id"], "semi")
+        lookup(links, candidates, "item_id", "inner")
+        .join(links.withColumnRenamed("item_id", "other_id"), ["user_id", "other_id"], "semi")
         .groupBy(*ids, "n_both")
         .agg(F.count("*").alias("n_common"))
         .select(
@@ -44,29 +52,29 @@ def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> Da
     )
 
 
-def _signatures(links: DataFrame, min_audience: int) -> DataFrame:
-    """Each item's audience size ``n`` and one ``bucket`` per band."""
+def _buckets(rated: DataFrame, min_rows: int) -> DataFrame:
+    """One ``bucket`` per item and band. Repeated rows do not change a lowest hash."""
     hashes = [f"xxhash64({band}, user_id) AS hash_{band}" for band in range(BANDS)]
+    edges = [2**64 * step // BINS_PER_BAND - 2**63 for step in range(BINS_PER_BAND + 1)]
     buckets = []
     for band in range(BANDS):
-        in_bin = (f"pmod(hash_{band}, {BINS_PER_BAND}) = {bin_}" for bin_ in range(BINS_PER_BAND))
-        lowest = (f"min(IF({condition}, hash_{band}, NULL))" for condition in in_bin)
+        bins = (f"hash_{band} BETWEEN {lo}L AND {hi - 1}L" for lo, hi in pairwise(edges))
+        lowest = (f"min(IF({is_in_bin}, hash_{band}, NULL))" for is_in_bin in bins)
         buckets.append(f"xxhash64({', '.join(lowest)})")
-    # Gathering each item's links first keeps the wide partial signatures out of the shuffle.
-    signatures = (
-        links.hint("rebalance", "item_id")
+    # Gathering each item's rows first keeps the wide partial signatures out of the shuffle.
+    return (
+        rated.hint("rebalance", "item_id")
         .selectExpr("item_id", *hashes)
         .groupBy("item_id")
         .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(buckets)})").alias("buckets"))
-        .where(F.col("n") >= min_audience)
+        .where(F.col("n") >= min_rows)
+        .select("item_id", F.explode("buckets").alias("bucket"))
     )
-    return signatures.select("item_id", "n", F.explode("buckets").alias("bucket"))
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
+def _candidates(buckets: DataFrame) -> DataFrame:
     """Pairs that share a bucket and are close enough in size to qualify, the smaller item first."""
-    buckets = materialize(signatures)
-    others = buckets.toDF("other_id", "other_n", "bucket")
+    others = buckets.withColumnsRenamed({"item_id": "other_id", "n": "other_n"})
     n, other_n = F.col("n"), F.col("other_n")
     is_smaller = (n < other_n) | ((n == other_n) & (F.col("item_id") < F.col("other_id")))
     return (

@@ -1,7 +1,6 @@
 """The main job: from two delimited inputs to model scores and the final validation error."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stargauge.models import tuning
 from stargauge.models.bias import FULL_MODEL, MODEL_NAMES

@@ -132,7 +132,7 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _items(ratings: DataFrame, strength: float) -> DataFrame:
-    return BiasModel.fit(ratings, ITEM_MODEL, strength).effects[ITEM]
+    return BiasModel.fit(ratings, ITEM_MODEL, strength).effects[ITEM].drop("total")
 
 
 def _users(data: Dataset, strength: float) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double
-from stargauge.operators.joins import Lookup, lookup, union_all
-from stargauge.operators.sizing import estimated_bytes
+from stargauge.operators.joins import lookup, union_all
 from stargauge.session import local_frame
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize, materialize_measured
@@ -148,11 +147,9 @@ class BiasModel:
         """
         attached = rows
         for term, table in self.effects.items():
-            present = [name for name in rows.columns if name != term.key]
-            side = table.withColumnRenamed("n", term.support).drop("total", "residual_sum", *present)
-            keyed = rows if term.key in rows.columns else attached
-            way = Lookup.choose(keyed, term.key, estimated_bytes(side), term.null_is_group)
-            attached = way.join(attached, side, how)
+            unwanted = {"total", "residual_sum", *rows.columns} - {term.key}
+            side = table.withColumnRenamed("n", term.support).drop(*unwanted)
+            attached = lookup(attached, side, term.key, how, term.null_is_group, origin=rows)
         return attached
 
     def prediction(self, terms: Terms | None = None, unknown: float | None = None) -> Column:
@@ -174,7 +171,7 @@ class BiasModel:
         return self.attach(rows, "inner").withColumn("prediction", self.prediction())
 
     def pair_residuals(self, ratings: DataFrame) -> DataFrame:
-        """The mean residual ``e`` of each user and item: the matrix that finer models learn from."""
+        """The mean residual ``e`` of each user and item, from which finer models learn."""
         pairs = self.attach(ratings).groupBy("user_id", "item_id")
         return pairs.agg(F.avg(self.residual()).alias("e"))
 

@@ -24,9 +24,8 @@ from stargauge.models.bias import (
     Term,
     Terms,
 )
-from stargauge.operators.joins import Lookup
+from stargauge.operators.joins import lookup
 from stargauge.operators.linear import ridge_weights
-from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize
 
@@ -47,10 +46,15 @@ class BlendModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, ratings: DataFrame, catalogue: DataFrame, penalty: float = PENALTY) -> "BlendModel":
-        slots = F.transform(genre_labels("genres"), lambda label: F.pmod(F.hash(label), LABEL_SLOTS))
+    def fit(
+        cls, ratings: DataFrame, catalogue: DataFrame, penalty: float = PENALTY
+    ) -> "BlendModel":
+        """Fit the baseline and the likings, and regress the baseline's errors on the features."""
+        slots = F.transform(genre_labels("genres"), lambda name: F.pmod(F.hash(name), LABEL_SLOTS))
         attributes = catalogue.select(
-            "item_id", F.array_distinct(slots).alias("slots"), release_year("title").alias("released")
+            "item_id",
+            F.array_distinct(slots).alias("slots"),
+            release_year("title").alias("released"),
         )
         baseline = BiasModel.fit(ratings, ITEM_USER_MODEL, attributes=attributes)
         liking = F.struct(F.count("*").alias("n"), F.sum(baseline.residual()).alias("total"))
@@ -94,8 +98,7 @@ class BlendModel:
         )
 
     def _attach(self, rows: DataFrame) -> DataFrame:
-        by_user = Lookup.choose(rows, "user_id", estimated_bytes(self.likings))
-        return by_user.join(self.baseline.attach(rows, "inner"), self.likings)
+        return lookup(self.baseline.attach(rows, "inner"), self.likings, "user_id", origin=rows)
 
     def _features(self, leave_out: bool) -> dict[str, Column]:
         """Bounded or slowly growing features, so that odd years and times cannot run away."""
@@ -113,12 +116,13 @@ class BlendModel:
             shrunk = (liking["total"] - own(ITEM_USER_MODEL)) / (liking["n"] + padding)
             return so_far + F.coalesce(shrunk, F.lit(0.0))
 
+        total_liking = F.aggregate("slots", F.lit(0.0), add_liking)
         day = utc_date("rated_at")
         features = {
             "constant": F.lit(1.0),
             "item_effect": effect(ITEM, MEAN_MODEL),
             "user_effect": effect(USER, ITEM_MODEL),
-            "genre_liking": F.try_divide(F.aggregate("slots", F.lit(0.0), add_liking), F.size("slots")),
+            "genre_liking": F.try_divide(total_liking, F.size("slots")),
             "popularity": F.log(ITEM.support),
             "activity": F.log(USER.support),
             "vintage": F.tanh((F.col("released") - 2000) / 20),

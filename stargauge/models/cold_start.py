@@ -40,7 +40,7 @@ class LabelModel:
         strength: float = DEFAULT_STRENGTH,
         max_direct: int = MAX_DIRECT_WEIGHTS,
     ) -> "LabelModel":
-        """Every listed film with ratings counts once. ``strength`` penalizes all but the constant."""
+        """Each listed film with ratings counts once. The constant is not penalized."""
         items = BiasModel.fit(ratings, ITEM_MODEL, strength)
         rated = _with_kind(genres).join(items.effects[ITEM], "item_id")
         kinds = materialize(
@@ -100,7 +100,8 @@ def _solve_iteratively(system: DataFrame, kinds: DataFrame) -> DataFrame:
     design = materialize(_per_label(kinds.select("kind", "films")))
 
     def multiply(weights: DataFrame) -> DataFrame:
-        fitted = lookup(design, weights, "label").groupBy("kind").agg(F.sum("value").alias("fitted"))
+        weighted = lookup(design, weights, "label")
+        fitted = weighted.groupBy("kind").agg(F.sum("value").alias("fitted"))
         explained = design.join(fitted, "kind").select(
             "label", (F.col("films") * F.col("fitted")).alias("part")
         )

@@ -7,8 +7,7 @@ from stargauge.functions.dates import utc_date
 from stargauge.functions.numeric import double, power_of_two_floor, root_mean_square, shrunk_mean
 from stargauge.functions.text import genre_labels, release_year
 from stargauge.models.bias import DEFAULT_STRENGTH, ITEM, ITEM_MODEL, ITEM_USER_MODEL, BiasModel
-from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.sizing import estimated_bytes
+from stargauge.operators.joins import lookup
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize
 
@@ -37,23 +36,20 @@ def popularity_gains(
         "plain": mu + F.col("b_i"),
         "extended": mu + b_p + (F.col("residual_sum") - n * b_p) / (n + strength),
     }
-    item_side = lookup(items, bands.select("band", "b_p"), "band").select(
-        "item_id", "band", *(value.alias(name) for name, value in expected.items())
-    )
-
-    def with_items(rows: DataFrame) -> DataFrame:
-        return Lookup.choose(rows, "item_id", estimated_bytes(items)).join(rows, item_side, "inner")
+    banded = lookup(items, bands.select("band", "b_p"), "band")
+    item_side = materialize(banded.withColumns(expected).select("item_id", "band", *expected))
 
     left = {name: F.col("rating") - F.col(name) for name in expected}
     user_effects = (shrunk_mean(left[name], strength).alias(f"b_u_{name}") for name in expected)
-    users = materialize(with_items(train).groupBy("user_id").agg(*user_effects))
-    by_user = Lookup.choose(held_out, "user_id", estimated_bytes(users))
+    users = materialize(lookup(train, item_side, "item_id").groupBy("user_id").agg(*user_effects))
+
+    known_items = lookup(held_out, item_side, "item_id", "inner")
     rmse = (
         root_mean_square(left[name] - F.col(f"b_u_{name}")).alias(f"rmse_{name}")
         for name in expected
     )
     errors = (
-        by_user.join(with_items(held_out), users, "inner")
+        lookup(known_items, users, "user_id", "inner", origin=held_out)
         .groupBy("band")
         .agg(F.count("*").alias("n_scored"), *rmse)
     )
@@ -82,11 +78,10 @@ def third_effect_gains(
         return residuals.unpivot("residual", list(chosen), "feature", "value")
 
     group = ["feature", "value"]
-    effects = materialize(
-        residuals_by(train, features).groupBy(*group).agg(shrunk_mean("residual", strength).alias("b"))
-    )
+    effect = shrunk_mean("residual", strength).alias("effect")
+    effects = materialize(residuals_by(train, features).groupBy(*group).agg(effect))
     scored = residuals_by(held_out, {NO_FEATURE: F.lit(None), **features})
-    rmse = root_mean_square(F.col("residual") - F.coalesce("b", F.lit(0.0)))
+    rmse = root_mean_square(F.col("residual") - F.coalesce("effect", F.lit(0.0)))
     errors = (
         lookup(scored, effects, group, null_safe=True)
         .groupBy("feature")

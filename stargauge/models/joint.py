@@ -45,8 +45,8 @@ def joint_effects(
     )
     users = alone.effects[USER].select("user_id", USER.effect)
     pairs = ratings.select(*PAIR)
-    by_item = Lookup.choose(pairs, "item_id", estimated_bytes(items.select("item_id", "rhs")))
-    by_user = Lookup.choose(pairs, "user_id", estimated_bytes(users))
+    by_item = Lookup.choose(pairs.select("item_id"), estimated_bytes(items.select("item_id", "n")))
+    by_user = Lookup.choose(pairs.select("user_id"), estimated_bytes(users))
 
     def absorbed(item_values: DataFrame) -> DataFrame:
         """How much of the items' values each user's effect takes on."""
@@ -60,12 +60,12 @@ def joint_effects(
         return item_values.join(returned, "item_id").select("item_id", product.alias("product"))
 
     solution = conjugate_gradient(items, "item_id", multiply)
-    item_effects = solution.select("item_id", "n", "x")
+    item_effects = solution.select(F.col("item_id").alias("id"), "n", F.col("x").alias("effect"))
     user_effects = (
         absorbed(solution.select("item_id", F.col("x").alias("value")))
         .join(users, "user_id")
-        .select("user_id", "n", F.col(USER.effect) - F.col("absorbed"))
+        .withColumn("effect", F.col(USER.effect) - F.col("absorbed"))
+        .select(F.col("user_id").alias("id"), "n", "effect")
     )
-    both = {"item": item_effects, "user": user_effects}
-    effects = stack({name: rows.toDF("id", "n", "effect") for name, rows in both.items()}, "subject")
+    effects = stack({"item": item_effects, "user": user_effects}, "subject")
     return effects.withColumn("adjusted_mean", double(alone.mu) + F.col("effect"))

@@ -1,148 +1,68 @@
-"""Each user's best unrated films. Both methods are exact, and neither pairs all users and films."""
+"""Each user's best unrated films by the bias model, without pairing all users with all films.
 
-import math
+The bias model orders the films alike for everyone, so there is one chart, and a user with ``n``
+ratings finds ``k`` unrated films among its first ``n + k``. The chart is cut into pages of 64
+films, and what a user has rated on a page is one bit mask. Most users need only the first page.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import add_up, comparable, dot, double
+from stargauge.functions.numeric import comparable, double
 from stargauge.models.bias import GENRES, ITEM, USER, BiasModel
-from stargauge.models.factorization import FactorModel
-from stargauge.operators import kernels
 from stargauge.operators.joins import lookup
-from stargauge.operators.ordering import top_per_group, with_position
+from stargauge.operators.ordering import sum_before, top_per_group, with_position
 from stargauge.operators.rankings import LIST_LENGTH
 from stargauge.sources.schemas import PAIR
-from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.scratch import materialize_measured
 
 PAGE = 64
 
-# Users fall into classes by the length of their factors. Each class's limit is this much lower.
-TASTE_CLASSES = 10
-CLASS_RATIO = 1.3
-ITEMS_PER_BLOCK = 256
-USERS_PER_SHARD = 20_000
-ROUNDING_MARGIN = 1e-9
-
 
 def recommend_by_effects(model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The full model's top ``k`` for every user it was fitted on: ``rank, item_id, prediction``.
-
-    This model orders the films alike for everyone, so there is one chart, and a user with ``n``
-    ratings finds ``k`` unrated films among its first ``n + k``. The chart is cut into pages of 64
-    films, and what a user has rated on a page is one bit mask.
-    """
-    genre_effects = model.effects[GENRES].select("genres", "b_g")
-    scores = lookup(model.effects[ITEM], genre_effects, "genres", null_safe=True).select(
-        "item_id", (F.col("b_i") + F.col("b_g")).alias("score")
-    )
+    """The top ``k`` of every user of a full model: ``user_id, rank, item_id, prediction``."""
     users = model.effects[USER]
     deepest = (users.agg(F.max("n")).first()[0] or 0) + k
-    ranked = with_position(scores, [comparable("score").desc(), "item_id"])
-    chart, size = materialize_measured(ranked.where(F.col("position") < deepest), n=F.count("*"))
-
+    chart, measured = materialize_measured(
+        _chart(model).where(F.col("position") < deepest), length=F.count("*")
+    )
     rated = (
         lookup(ratings.select(*PAIR), chart.select("item_id", "position"), "item_id", "inner")
         .groupBy("user_id", F.expr(f"position div {PAGE}").alias("page"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, int(position % {PAGE}))")).alias("rated"))
     )
-    last_page = F.expr(f"(least(n + {k}, {size['n']}) - 1) div {PAGE}")
+    last_page = F.expr(f"(least(n + {k}, {measured['length']}) - 1) div {PAGE}")
     pages = (
         users.select("user_id", "b_u", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
         .join(rated, ["user_id", "page"], "left")
         .withColumn("free", F.bitwise_not(F.coalesce("rated", F.lit(0))))
         .where(F.col("free") != 0)
     )
-    picks = _first_free_positions(pages, k)
     prediction = double(model.mu) + F.col("score") + F.col("b_u")
-    return lookup(picks, chart, "position", "inner").select(
+    return lookup(_first_free_positions(pages, k), chart, "position", "inner").select(
         "user_id", "rank", "item_id", prediction.alias("prediction")
     )
 
 
+def _chart(model: BiasModel) -> DataFrame:
+    """All items with their ``score`` and ``position``, the best first and ties by id."""
+    genre_effects = model.effects[GENRES].select("genres", "b_g")
+    scores = lookup(model.effects[ITEM], genre_effects, "genres", null_safe=True).select(
+        "item_id", (F.col("b_i") + F.col("b_g")).alias("score")
+    )
+    return with_position(scores, [comparable("score").desc(), "item_id"])
+
+
 def _first_free_positions(pages: DataFrame, k: int) -> DataFrame:
     """The chart ``position`` and the ``rank`` of each user's first ``k`` free bits."""
-    earlier = Window.partitionBy("user_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     last_bit = F.least(F.lit(PAGE), k + PAGE - F.bit_count("free")) - 1
     free_up_to_bit = F.bit_count(F.expr(f"shiftleft(free, {PAGE - 1} - bit)"))
     return (
         top_per_group(pages, ["user_id"], ["page"], k)
-        .withColumn("found", F.coalesce(F.sum(F.bit_count("free")).over(earlier), F.lit(0)))
+        .withColumn("found", sum_before(F.bit_count("free"), ["user_id"], ["page"]))
         .where(F.col("found") < k)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
         .withColumn("rank", (F.col("found") + free_up_to_bit).cast("int"))
         .where((F.getbit("free", "bit") == 1) & (F.col("rank") <= k))
         .select("user_id", "b_u", "rank", (F.col("page") * PAGE + F.col("bit")).alias("position"))
     )
-
-
-def recommend_by_taste(
-    model: FactorModel, rated: DataFrame, k: int = LIST_LENGTH, block_size: int = ITEMS_PER_BLOCK
-) -> DataFrame:
-    """A factor model's top ``k`` for every user: ``rank, item_id, prediction``.
-
-    ``rated`` has the distinct pairs that the model was fitted on. For a user whose factors are at
-    most ``r`` long, a film scores at most its effect plus ``r`` times the length of its own. Films
-    are ordered by this reach and cut into blocks. The first block gives each user a provisional
-    list, and further blocks are scored only while their reach could still enter that list.
-    """
-    length = F.sqrt(dot("factors", "factors", model.rank))
-    n_users, longest = model.factors["user"].agg(F.count("*"), F.max(length)).first()
-    limits = [(longest or 0.0) / CLASS_RATIO**number for number in range(TASTE_CLASSES)]
-    users = model.factors["user"].select(
-        "user_id",
-        "factors",
-        (F.col("n") + k).alias("wanted"),
-        add_up((length <= limit).cast("int") for limit in limits[1:]).alias("taste_class"),
-        F.pmod(F.xxhash64("user_id"), F.lit(1 + n_users // USERS_PER_SHARD)).alias("shard"),
-    )
-    items = model.factors["item"].join(model.baseline.effects[ITEM].select("item_id", "b_i"), "item_id")
-    n_items = model.factors["item"].count()
-    reaches = items.select(
-        "item_id", "b_i", "factors", F.posexplode(F.lit(limits)).alias("taste_class", "limit")
-    ).withColumn("reach", F.col("b_i") + F.col("limit") * length + ROUNDING_MARGIN)
-    blocks = materialize(
-        with_position(reaches, ["taste_class", F.desc("reach"), "item_id"])
-        .withColumn("position", F.col("position") - F.col("taste_class").cast("long") * n_items)
-        .withColumn("block", F.expr(f"position div {block_size}"))
-    )
-
-    def unrated_scores(tasks: DataFrame) -> DataFrame:
-        tile = ["taste_class", "block", "shard"]
-        films = lookup(materialize(tasks.select(*tile).distinct()), blocks, tile[:2], "inner")
-        tiles = tasks.groupBy(*tile).cogroup(films.groupBy(*tile))
-        scores = tiles.applyInArrow(kernels.leading_scores, kernels.SCORE_SCHEMA)
-        return scores.join(rated.select(*PAIR), list(PAIR), "anti")
-
-    def best(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["user_id"], [F.desc("score"), "item_id"], k)
-
-    first_block = users.withColumns({"block": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    provisional = materialize(best(unrated_scores(first_block)))
-    floors = provisional.where(F.col("rank") == k).select("user_id", F.col("score").alias("floor"))
-    unsettled = materialize(
-        users.join(floors, "user_id", "left")
-        .fillna(-math.inf, ["floor"])
-        .withColumn("depth", _blocks_in_reach(blocks, block_size, math.ceil(n_items / block_size)))
-        .where(F.col("depth") > 1)
-    )
-    later_blocks = unsettled.withColumn("block", F.explode(F.sequence(F.lit(1), F.col("depth") - 1)))
-    lists = best(provisional.drop("rank").unionByName(unrated_scores(later_blocks)))
-    prediction = double(model.baseline.mu) + F.col("score") + F.col("b_u")
-    return lists.join(model.baseline.effects[USER].select("user_id", "b_u"), "user_id").select(
-        "user_id", "rank", "item_id", prediction.alias("prediction")
-    )
-
-
-def _blocks_in_reach(blocks: DataFrame, block_size: int, n_blocks: int) -> Column:
-    """How many blocks can hold a film at a user's ``floor``, judged at the blocks 1, 2, 4, ..."""
-    probed = [2**power * block_size for power in range(n_blocks.bit_length())]
-    leaders = blocks.where(F.col("position").isin(probed)).select("block", "taste_class", "reach")
-    reaches: dict[int, list[float]] = {}
-    for block, _, reach in sorted(leaders.collect()):
-        reaches.setdefault(block, []).append(reach)
-    depth = F.lit(n_blocks).cast("long")
-    for block, by_class in reversed(reaches.items()):
-        is_out_of_reach = F.lit(by_class)[F.col("taste_class")] < F.col("floor")
-        depth = F.when(is_out_of_reach, block).otherwise(depth)
-    return depth

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double, mapped
 from stargauge.models.bias import Term, Terms, centre, overall_mean, rating_totals
-from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.sizing import estimated_bytes
+from stargauge.operators.joins import lookup
+from stargauge.operators.skew import gather
 from stargauge.sources.scratch import materialize, materialize_measured
 
 GRID = tuple(quarters / 4 for quarters in range(41))
@@ -69,10 +69,9 @@ class GridModel:
     def _residual_sums(self, ratings: DataFrame, term: Term) -> DataFrame:
         keys = [*self.scenario, term.key]
         attached = self._attach(ratings, "left")
-        if len(self.sums) == 1 and len(self.grid) > 2:
-            # A key's rows lie scattered, so partial sums would turn each narrow row into a wide
-            # one. Gather them first; unlike a repartition, a rebalance still splits a hot key.
-            attached = attached.hint("rebalance", *keys)
+        rows_are_narrower_than_sums = len(self.sums) == 1 and len(self.grid) > 2
+        if rows_are_narrower_than_sums:
+            attached = gather(attached, keys, origin=ratings)
         slots = (
             " - ".join(["rating - mu", *(self._effect(t, slot, _sql(strength)) for t in self.sums)])
             for slot, strength in enumerate(self.grid)
@@ -84,14 +83,12 @@ class GridModel:
         attached = rows
         for term, table in self.sums.items():
             side = table.withColumnsRenamed({"n": term.support, "residual_sum": f"sum_{term.name}"})
-            keyed = rows if term.key in rows.columns else attached
             keys = [*self.scenario, term.key]
-            way = Lookup.choose(keyed, keys, estimated_bytes(side), term.null_is_group)
-            attached = way.join(attached, side, how)
+            attached = lookup(attached, side, keys, how, term.null_is_group, origin=rows)
         return attached
 
     def _effect(self, term: Term, slot: int | str, strength: str) -> str:
-        """An attached effect as SQL text, which is far quicker to build than hundreds of columns."""
+        """An attached effect as SQL text, of which hundreds are quicker to build than columns."""
         index = "" if term == next(iter(self.sums)) else f"[{slot}]"
         return f"sum_{term.name}{index} / ({term.support} + {strength})"
 

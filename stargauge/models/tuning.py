@@ -30,6 +30,8 @@ from stargauge.sources.scratch import materialize
 # Spark stops generating code for a stage with more than a hundred fields.
 STRENGTHS_PER_PASS = 64
 
+Score = tuple[float | None, float | None]
+
 TUNED = "tuned"
 # The methods that reports compare: a model, and a strength that is given, tuned or irrelevant.
 METHODS = {
@@ -72,7 +74,7 @@ class ErrorCurves:
     def best_strength(self, terms: Terms) -> float | None:
         return lowest(self.rmse[terms])
 
-    def score(self, terms: Terms, strength: float | str | None) -> tuple[float | None, float | None]:
+    def score(self, terms: Terms, strength: float | str | None) -> Score:
         """The strength and the error of one of the ``METHODS``."""
         errors = self.rmse[terms]
         if strength is None:
@@ -120,7 +122,7 @@ def error_curves(
     return ErrorCurves(train.sparkSession, n_scored, rmse)
 
 
-def curves_on_test(splits: Splits, terms: Terms, attributes: DataFrame | None = None) -> ErrorCurves:
+def curves_on_test(splits: Splits, terms: Terms, attributes: DataFrame | None) -> ErrorCurves:
     """The curves of a model fitted on ``train`` and scored on ``test``."""
     skips_cold_rows = set(PAIR) <= {term.key for term in terms}
     held_out = splits.drawn_for_test if skips_cold_rows else splits.test
@@ -160,7 +162,7 @@ def cross_validate(
     All ratings of one user and item share a fold, so a repeat cannot leak into training.
     """
     own_fold = (pair_number(seed, 8) % folds).cast("int").alias("fold")
-    held_out = materialize(use_all_cores(ratings, *PAIR).select(*PAIR, "rating", own_fold))
+    held_out = materialize(use_all_cores(ratings).select(*PAIR, "rating", own_fold))
     other_folds = F.array(*((F.col("fold") + step) % folds for step in range(1, folds)))
     train = held_out.withColumn("fold", F.explode(other_folds))
     by_strength = (

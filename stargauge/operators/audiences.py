@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.joins import lookup
 from stargauge.operators.profiles import count_by
+from stargauge.operators.skew import gather
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
 
@@ -61,9 +62,8 @@ def _buckets(rated: DataFrame, min_rows: int) -> DataFrame:
         bins = (f"hash_{band} BETWEEN {lo}L AND {hi - 1}L" for lo, hi in pairwise(edges))
         lowest = (f"min(IF({is_in_bin}, hash_{band}, NULL))" for is_in_bin in bins)
         buckets.append(f"xxhash64({', '.join(lowest)})")
-    # Gathering each item's rows first keeps the wide partial signatures out of the shuffle.
     return (
-        rated.hint("rebalance", "item_id")
+        gather(rated, ["item_id"])
         .selectExpr("item_id", *hashes)
         .groupBy("item_id")
         .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(buckets)})").alias("buckets"))

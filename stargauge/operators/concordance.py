@@ -6,11 +6,11 @@ bits divide into a low and a high half, and every pair is a low row with a high
 The pairs that the second column orders the same way are then a running count of the low rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import lookup
-from stargauge.operators.ordering import with_position
+from stargauge.operators.ordering import sum_before, with_position
 from stargauge.sources.scratch import materialize, materialize_measured
 
 SCORE_BUCKET = 0.01
@@ -55,8 +55,7 @@ def count_concordance(
 
 def _merge_in_order(counts: DataFrame, within: list[str], order: str) -> DataFrame:
     """Add up the counts, crediting each high row with the low rows that come before it."""
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    lower_before = F.sum("low").over(earlier) - F.col("low")
+    lower_before = sum_before(F.col("low"), within, [order])
     return (
         counts.withColumn("n_agree", F.col("n_agree") + F.col("high") * lower_before)
         .groupBy(*within)

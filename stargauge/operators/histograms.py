@@ -1,4 +1,4 @@
-"""Distributions as tables of bins. Bins include their upper edge, and the first its lower one too."""
+"""Distributions as tables of bins. A bin includes its upper edge, the first also its lower one."""
 
 import math
 from collections.abc import Mapping
@@ -21,8 +21,7 @@ def equal_width_bins(subjects: Mapping[str, DataFrame], bins: int = DEFAULT_BINS
 
     A subject's bins cover its whole range and are centred on multiples of their width.
     """
-    as_double = F.col("value").cast("double")
-    values = stack({name: v.toDF("value").select(as_double) for name, v in subjects.items()}, "subject")
+    values = stack({name: rows.toDF("value") for name, rows in subjects.items()}, "subject")
     spark = values.sparkSession
     ranges = values.groupBy("subject").agg(F.min("value"), F.max("value")).collect()
     layouts = local_frame(
@@ -45,7 +44,7 @@ def equal_width_bins(subjects: Mapping[str, DataFrame], bins: int = DEFAULT_BINS
 
 
 def fixed_bins(values: DataFrame, start: int, stop: int, step: int) -> DataFrame:
-    """Bin a one-column table at fixed breaks: ``bin, lo, hi, n``. Values outside are not counted."""
+    """Bin a one-column table at fixed breaks: ``bin, lo, hi, n``. Values outside are left out."""
     if step <= 0 or stop <= start or (stop - start) % step:
         raise ValueError("the breaks must rise from start to stop in whole steps")
     value = values[0]

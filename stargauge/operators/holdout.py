@@ -8,9 +8,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import Lookup, enrich
+from stargauge.operators.joins import enrich, lookup
 from stargauge.operators.sampling import Draw, flag_drawn, with_tickets
-from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 
@@ -41,8 +40,7 @@ def flag_unseen(candidates: DataFrame, training: DataFrame, keys: Sequence[str])
     flagged = candidates
     for key in keys:
         table = unseen.where(F.col(UNSEEN_FLAGS[key])).select(key, UNSEEN_FLAGS[key])
-        way = Lookup.choose(candidates, key, estimated_bytes(table), null_safe=True)
-        flagged = way.join(flagged, table)
+        flagged = lookup(flagged, table, key, null_safe=True, origin=candidates)
     return flagged.fillna(False, [UNSEEN_FLAGS[key] for key in keys])
 
 
@@ -53,8 +51,7 @@ def flag_unscorable(candidates: DataFrame, training: DataFrame, genres: DataFram
         return enrich(rows.select("item_id").distinct(), genres)
 
     items = materialize(flag_unseen(with_genres(candidates), with_genres(training), ["genres"]))
-    by_item = Lookup.choose(candidates, "item_id", estimated_bytes(items))
-    return by_item.join(flag_unseen(candidates, training, PAIR), items)
+    return lookup(flag_unseen(candidates, training, PAIR), items, "item_id", origin=candidates)
 
 
 def is_cold(keys: Sequence[str] = tuple(UNSEEN_FLAGS)) -> Column:

@@ -22,12 +22,14 @@ def match_events(requests: DataFrame, events: DataFrame, window_micros: int) ->
 
     Both tables have a non-null user and item and a time ``at``. Events must be distinct.
     """
-    ends = requests.select(*PAIR, "request_id", "at", F.explode(F.lit([_OPENS, _CLOSES])).alias("kind"))
     kind = F.col("kind")
-    marks = ends.unionByName(
-        events.select(*PAIR, "event_id", "rating", "at", F.lit(_EVENT).alias("kind")),
-        allowMissingColumns=True,
-    ).withColumn("at", F.unix_micros("at") + F.when(kind == _CLOSES, window_micros).otherwise(0))
+    happenings = events.select(*PAIR, "at", "event_id", "rating", F.lit(_EVENT).alias("kind"))
+    marks = (
+        requests.select(*PAIR, "at", "request_id")
+        .withColumn("kind", F.explode(F.lit([_OPENS, _CLOSES])))
+        .unionByName(happenings, allowMissingColumns=True)
+        .withColumn("at", F.unix_micros("at") + F.when(kind == _CLOSES, window_micros).otherwise(0))
+    )
     order = [*PAIR, "at", "kind", "event_id", "request_id"]
     timeline = materialize(with_position(marks, order, weight=kind == _EVENT))
 

@@ -5,22 +5,16 @@ only if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Bey
 is shuffled, and every hot key is first spread over as many tasks as its share of the rows needs.
 """
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.sizing import broadcast_limit, estimated_bytes
-from stargauge.session import shuffle_partitions
+from stargauge.operators.skew import Salt, key_columns
 
-# Sampling only decides which keys are spread out. Every row takes part in the join.
-SAMPLED_SHARE = 0.01
-# Keys beyond the hottest thousand hold under 0.1% of the rows each; adaptive execution splits them.
-MAX_HOT_KEYS = 1000
-PIECES_PER_TASK = 2
 # A table this many times larger than the wanted keys is filtered before it is shuffled.
 PREFILTER_RATIO = 20
 
@@ -37,65 +31,63 @@ def stack(parts: Mapping[str | bool, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
 
 
+def enrich(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Append each item's catalogue columns, null if it is unlisted. No row is lost or doubled."""
+    added = [name for name in catalogue.columns if name != "item_id"]
+    return lookup(rows, catalogue, "item_id").select(*rows.columns, *added)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, as a left, inner, semi or anti join that survives hot keys.
 
-    With ``null_safe`` a null key is a value like any other and matches a null key.
+    With ``null_safe`` a null key is a value like any other and matches a null key. In a chain of
+    lookups, pass the rows that it began with as ``origin``: hot keys are then sought there, which
+    does not run the earlier joins a second time.
     """
-    return Lookup.choose(rows, on, estimated_bytes(table), null_safe).join(rows, table, how)
-
-
-def enrich(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Append each item's catalogue columns, null if it is unlisted. No row is lost or doubled."""
-    added = [name for name in catalogue.columns if name != "item_id"]
-    return lookup(rows, catalogue, "item_id").select(*rows.columns, *added)
+    keys = [on] if isinstance(on, str) else on
+    way = Lookup.choose(key_columns(rows, keys, origin), estimated_bytes(table), null_safe)
+    return way.join(rows, table, how)
 
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A way to join certain rows to tables of a certain size, chosen once and used many times."""
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     null_safe: bool = False
     broadcast: bool = False
     wanted_keys: DataFrame | None = None
-    pieces: Column | None = None
+    salt: Salt | None = None
 
     @classmethod
-    def choose(
-        cls, rows: DataFrame, on: str | Sequence[str], table_bytes: int, null_safe: bool = False
-    ) -> "Lookup":
-        keys = (on,) if isinstance(on, str) else tuple(on)
-        limit = broadcast_limit(rows)
+    def choose(cls, row_keys: DataFrame, table_bytes: int, null_safe: bool = False) -> "Lookup":
+        """Broadcast a small table, filter a large one by a few rows' keys, or else salt."""
+        keys, limit = row_keys.columns, broadcast_limit(row_keys)
         if table_bytes <= limit:
             return cls(keys, null_safe, broadcast=True)
-        row_keys = rows.select(*keys)
-        key_bytes = estimated_bytes(row_keys)
-        if key_bytes > limit:
-            return cls(keys, null_safe, pieces=pieces_per_key(row_keys))
-        if table_bytes > PREFILTER_RATIO * key_bytes:
+        if estimated_bytes(row_keys) <= min(limit, table_bytes // PREFILTER_RATIO):
             return cls(keys, null_safe, wanted_keys=row_keys.distinct())
-        return cls(keys, null_safe)
+        return cls(keys, null_safe, salt=Salt.for_hot_keys(row_keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """The same rows as a plain join gives, whichever way was chosen."""
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
         if self.broadcast:
             return self._equi_join(rows, F.broadcast(table), how)
         if self.wanted_keys is not None:
             table = self._equi_join(table, F.broadcast(self.wanted_keys), "semi")
-        if self.pieces is None:
+        if self.salt is None:
             return self._equi_join(rows, table, how)
-        # Unlike a random number, the input partition is the same when a task is retried, and
-        # unlike a hash of the row, it also separates identical copies.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % self.pieces)
-        repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        salted = rows.withColumn(_SALT, self.salt.of_row())
+        repeated = table.withColumn(_SALT, F.explode(self.salt.all_of_key()))
         return self._equi_join(salted, repeated, how, _SALT).drop(_SALT)
 
     def _equi_join(self, left: DataFrame, right: DataFrame, how: str, *more: str) -> DataFrame:
@@ -105,18 +97,3 @@ class Lookup:
         renamed = {key: f"_right_{key}" for key in keys}
         matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def pieces_per_key(keys: DataFrame) -> Column | None:
-    """An expression for the number of tasks that a key's rows need, or None if no key is hot."""
-    typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in keys.dtypes)
-    fingerprint = f"xxhash64({typed})"
-    sampled = keys.sample(fraction=SAMPLED_SHARE, seed=0).select(F.expr(fingerprint).alias("key"))
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    piece_size = counts.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(keys.sparkSession))
-    hot = {key: math.ceil(n / piece_size) for key, n in counts.items() if n > piece_size}
-    if not hot:
-        return None
-    listed = ", ".join(f"{key}L" for key in hot)
-    mapped = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
-    return F.expr(f"IF({fingerprint} IN ({listed}), map({mapped})[{fingerprint}], 1)")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import broadcast_limit, estimated_bytes
+from stargauge.operators.sizing import broadcast_limit, is_small
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured
 
@@ -28,6 +28,12 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def sum_before(value: Column, group: Sequence[str], order: Order) -> Column:
+    """The sum of ``value`` over the earlier rows of a row's group, which must fit one task."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(value).over(so_far) - value
+
+
 def with_position(
     rows: DataFrame, order: Order, weight: Column | None = None, size: int | None = None
 ) -> DataFrame:
@@ -38,13 +44,16 @@ def with_position(
     whose known or estimated ``size`` in bytes would allow a broadcast need just one range.
     """
     weight = (F.lit(1) if weight is None else weight).cast("long")
-    if (estimated_bytes(rows) if size is None else size) <= broadcast_limit(rows):
+    fits_one_range = is_small(rows) if size is None else size <= broadcast_limit(rows)
+    if not fits_one_range:
+        # Choosing the ranges reads the rows a second time. Storing them also shows their true size.
+        rows = materialize(rows)
+        fits_one_range = is_small(rows)
+    if fits_one_range:
         ranged = _numbered(rows.repartition(1)).withColumn("_start", F.lit(0))
     else:
-        # Choosing the ranges reads the rows a second time, so they are stored first.
-        ranged = _with_starts(_numbered(materialize(rows).repartitionByRange(*order)), weight)
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("_start") + F.sum(weight).over(within) - weight
+        ranged = _with_starts(_numbered(rows.repartitionByRange(*order)), weight)
+    position = F.col("_start") + sum_before(weight, ["_range"], order)
     return ranged.select(*rows.columns, position.alias("position"))
 
 
@@ -96,7 +105,7 @@ def _spots(total: int, steps: int) -> list[Fraction]:
     return [Fraction(step * (total - 1), steps) for step in range(steps + 1)]
 
 
-def _interpolate(values: Sequence[float], ends: Sequence[int], spots: list[Fraction]) -> list[float]:
+def _interpolate(values: Sequence, ends: Sequence, spots: list[Fraction]) -> list[float]:
     """The values at fractional positions, given the position at which each value's copies end."""
 
     def value_at(position: int) -> float:

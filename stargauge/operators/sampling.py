@@ -23,7 +23,7 @@ from stargauge.operators.ordering import (
     with_position,
 )
 from stargauge.operators.sizing import use_all_cores
-from stargauge.sources.schemas import PAIR, RATING_COLUMNS
+from stargauge.sources.schemas import RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 
 BANDS = 4
@@ -59,7 +59,7 @@ def stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
 def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Store the ratings with a ticket for each draw, so that the digests are computed only once."""
     tickets = {draw.ticket: pair_number(draw.seed, TICKET_HEX_DIGITS).cast("int") for draw in draws}
-    return materialize(use_all_cores(ratings.select(*RATING_COLUMNS), *PAIR).withColumns(tickets))
+    return materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumns(tickets))
 
 
 def flag_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:

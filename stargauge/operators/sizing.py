@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts files into pieces of at least this size, however many cores are idle.
 LEAST_SPLIT_BYTES = 4 << 20
+NEGLIGIBLE_BYTES = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,8 +22,8 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal out a table that is too small to give each core a split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = LEAST_SPLIT_BYTES // 8 < estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
-    return rows.repartition(cores, *keys) if is_narrow else rows
+    is_narrow = NEGLIGIBLE_BYTES < estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
+    return rows.repartition(cores) if is_narrow else rows

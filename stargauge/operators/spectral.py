@@ -1,8 +1,8 @@
 """The leading principal components of a sparse user-by-item matrix X.
 
-This is subspace iteration (Halko, Martinsson and Tropp, 2011): a block of item vectors is multiplied
-by X'X until the variance it explains settles. A multiplication is two joins and two aggregations.
-Both sides' vectors stay distributed; only square matrices of the block's width are collected.
+This is subspace iteration (Halko, Martinsson and Tropp, 2011): a block of item vectors is
+multiplied by X'X until the variance it explains settles. A multiplication is two joins and two
+aggregations. All vectors stay distributed; only square matrices of the block's width are collected.
 """
 
 from itertools import count
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.hashing import uniform
 from stargauge.operators import kernels
 from stargauge.operators.joins import Lookup, lookup
+from stargauge.operators.skew import gather
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured
 
@@ -48,11 +49,13 @@ def leading_components(cells: DataFrame, k: int = COMPONENTS) -> DataFrame:
     centred = lookup(cells, items.drop("squares"), "item_id").select(
         "user_id", "item_id", (F.col("e") - F.col("centre")).alias("x")
     )
-    matrix, users = materialize_measured(centred, n=F.approx_count_distinct("user_id"))
+    matrix, users = materialize_measured(
+        gather(centred, ["user_id"], origin=cells), n=F.approx_count_distinct("user_id")
+    )
     width = k + SPARE_VECTORS
     row_bytes = (width + 1) * _BYTES_PER_NUMBER
-    by_item = Lookup.choose(matrix, "item_id", totals["n"] * row_bytes)
-    by_user = Lookup.choose(matrix, "user_id", users["n"] * row_bytes)
+    by_item = Lookup.choose(matrix.select("item_id"), totals["n"] * row_bytes)
+    by_user = Lookup.choose(matrix.select("user_id"), users["n"] * row_bytes)
 
     basis, explained = _first_guess(items, totals["squares"], width), 0.0
     for passes in count(1):

@@ -17,7 +17,7 @@ Precedence = Callable[[Column, Column], Column]
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's latest rating of each item. A null time is oldest; ties take the higher rating."""
+    """Each user's latest rating of each item. A null time is oldest; ties take the higher one."""
     latest = F.max(F.struct("rated_at", "rating")).alias("latest")
     return ratings.groupBy(*PAIR).agg(latest).select(*PAIR, "latest.rating", "latest.rated_at")
 

@@ -82,6 +82,6 @@ def parse_delivery(spark: SparkSession, rating_files: str, catalogue_files: str)
 
 def parse_once(lines: DataFrame, *keep: str) -> DataFrame:
     """Parse rating lines for several readers. Only rejected lines keep their text."""
-    parsed = delimited.parse_rating_lines(use_all_cores(lines, "line"))
+    parsed = delimited.parse_rating_lines(use_all_cores(lines.select(*keep, "line")))
     text = F.when(delimited.is_rejected(), F.col("line")).alias("line")
     return materialize(parsed.select(*keep, "status", *RATING_COLUMNS, text))

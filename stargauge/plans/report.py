@@ -46,7 +46,9 @@ def write_report(ratings: DataFrame, catalogue: DataFrame, output: str) -> Table
     return effects | errors | popularity
 
 
-def _effect_tables(train: DataFrame, dev: DataFrame, titles: DataFrame, genres: DataFrame) -> Tables:
+def _effect_tables(
+    train: DataFrame, dev: DataFrame, titles: DataFrame, genres: DataFrame
+) -> Tables:
     model = BiasModel.fit(train, FULL_MODEL, RAW, genres)
     items = model.effects[ITEM]
     activity = materialize(profiles.count_by(dev, "user_id"))

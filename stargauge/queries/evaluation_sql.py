@@ -9,7 +9,8 @@ _FEATURES = r"""unnest(['none', 'genres', 'release_year', 'month', 'weekday']) A
 
 TEMPORAL_BACKTEST = f"""WITH {USABLE},
 dated AS (
-    SELECT *, year(rated_at AT TIME ZONE 'UTC')::INT AS year FROM usable WHERE rated_at IS NOT NULL),
+    SELECT *, year(rated_at AT TIME ZONE 'UTC')::INT AS year
+    FROM usable WHERE rated_at IS NOT NULL),
 past AS (
     SELECT years.year, user_id, item_id, [genres] AS genres, rating
     FROM (SELECT DISTINCT year FROM dated) AS years JOIN dated ON dated.year < years.year),

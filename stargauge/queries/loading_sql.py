@@ -11,7 +11,8 @@ earlier AS (
         PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC)),
 later AS (
     SELECT * FROM versions QUALIFY 1 = row_number() OVER (
-        PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, is_new DESC, rating DESC))"""
+        PARTITION BY user_id, item_id
+        ORDER BY rated_at DESC NULLS LAST, is_new DESC, rating DESC))"""
 
 CAST_ITEMS = f"WITH {PARSED_ITEMS} SELECT id_text, item_id, title, genres FROM parsed_items"
 

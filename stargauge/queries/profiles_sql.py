@@ -48,8 +48,8 @@ FROM bins LEFT JOIN activity ON x > lo AND x <= hi GROUP BY bin, lo, hi"""
 AUDIT_RATINGS = """WITH counts AS (
     SELECT count(*) AS n_rows, count(*) FILTER (rating IS NULL) AS null_rating,
         count(*) FILTER (NOT isfinite(rating)) AS not_finite,
-        count(*) FILTER (isfinite(rating) AND rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5))
-            AS off_scale,
+        count(*) FILTER (isfinite(rating)
+            AND rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)) AS off_scale,
         count(*) FILTER (rated_at IS NULL) AS null_time,
         count(*) FILTER (item_id NOT IN (SELECT item_id FROM movies)) AS unlisted_item,
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS repeated_row,

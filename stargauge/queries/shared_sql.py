@@ -80,7 +80,7 @@ test AS (SELECT * EXCLUDE (band, drawn, warm) FROM inner_draw WHERE warm)"""
 
 
 def fitted(source: str, strengths: str | int, model: str = "model") -> str:
-    """``<model>_mean``, ``_items``, ``_users`` and ``_genres``, fitted anew for each ``strength``."""
+    """``<model>_mean``, ``_items``, ``_users`` and ``_genres``, fitted for each ``strength``."""
     listed = strengths if isinstance(strengths, str) else f"SELECT {strengths}::DOUBLE"
     return f"""{model}_mean AS (
     SELECT strength, (SELECT avg(rating) FROM {source}) AS mu FROM ({listed}) AS listed(strength)),

@@ -8,9 +8,9 @@ from stargauge.sources.dataset import Dataset
 from stargauge.sources.scratch import scratch_location
 from stargauge.streaming.effects import ItemEffects, UserEffects
 from stargauge.streaming.ingest import LatestRatings, LineIngest
-from stargauge.streaming.job import parquet_stream
 from stargauge.streaming.monitoring import DailyError, WeeklyCharts
 from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrivals
+from stargauge.streaming.sources import parquet_stream
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The results of :mod:`stargauge.queries.streams`, stated as DuckDB SQL over the whole input."""
 
-from stargauge.queries.shared_sql import DEFAULT_MODEL, EVENTS, PARSED_RATINGS, USABLE, attached, rms
+from stargauge.queries.shared_sql import (
+    DEFAULT_MODEL,
+    EVENTS,
+    PARSED_RATINGS,
+    USABLE,
+    attached,
+    rms,
+)
 
 _EVENT_TIME = "coalesce(rated_at, received_at) AT TIME ZONE 'UTC'"
 
@@ -51,7 +58,8 @@ weekly AS (
 effects AS (
     SELECT week, item_id, title, count(*) AS n, sum(rating - mu) / (count(*) + 3) AS b_i
     FROM weekly GROUP BY week, item_id, title)
-SELECT week, row_number() OVER (PARTITION BY week ORDER BY round(b_i, 9) DESC, item_id)::INT AS rank,
+SELECT week,
+    row_number() OVER (PARTITION BY week ORDER BY round(b_i, 9) DESC, item_id)::INT AS rank,
     item_id, title, n, b_i
 FROM effects QUALIFY rank <= 10"""
 

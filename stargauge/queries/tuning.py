@@ -25,7 +25,8 @@ def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: the test error of predicting the training mean for every row."""
     splits = Splits(Dataset(spark, data_dir).ratings)
     mu = double(splits.train.agg(F.avg("rating")).first()[0])
-    return overall_error(splits.test.withColumn("prediction", mu)).select(mu.alias("mu"), "n", "rmse")
+    error = overall_error(splits.test.withColumn("prediction", mu))
+    return error.select(mu.alias("mu"), "n", "rmse")
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     splits = Splits(data.ratings)
     model = BiasModel.fit(splits.train, FULL_MODEL, RAW, data.genres)
-    predictions = (model.prediction(terms).alias(f"p_{name}") for terms, name in MODEL_NAMES.items())
-    return model.attach(splits.drawn_for_test, "inner").select(*PAIR, "rating", *predictions)
+    predictions = {f"p_{name}": model.prediction(terms) for terms, name in MODEL_NAMES.items()}
+    test = model.attach(splits.drawn_for_test, "inner")
+    return test.withColumns(predictions).select(*PAIR, "rating", *predictions)
 
 
 def sweep_item(spark: SparkSession, data_dir: str) -> DataFrame:

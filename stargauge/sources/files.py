@@ -66,4 +66,4 @@ class NewFolder:
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

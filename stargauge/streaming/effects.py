@@ -26,7 +26,7 @@ _ITEM_TOTALS = "item_id bigint, n bigint, total double"
 
 
 class ItemEffects(EventJob):
-    """The mean and the item effects over the history and all events. A restart keeps the history."""
+    """The mean and the item effects over all events and the history as of the first start."""
 
     def __init__(self, history: DataFrame, output: str, strength: float = DEFAULT_STRENGTH):
         super().__init__(history.sparkSession, output)
@@ -51,7 +51,7 @@ class ItemEffects(EventJob):
 
 
 class UserEffects(EventJob):
-    """The effects of the users who rate, against an item model that is frozen at the first start."""
+    """The effects of the users who rate, against an item model frozen at the first start."""
 
     def __init__(self, history: DataFrame, output: str, strength: float = DEFAULT_STRENGTH):
         super().__init__(history.sparkSession, output)

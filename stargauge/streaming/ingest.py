@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from stargauge.plans.loading import parse_once
 from stargauge.sources import delimited, schemas
 from stargauge.sources.dataset import usable_ratings
-from stargauge.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
+from stargauge.streaming.job import StreamJob
 from stargauge.streaming.tables import latest_by
 
 _LINE_COUNTS = ("n_blank", "n_accepted", "n_rejected")
-
-
-def text_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` of the text files that land in a folder."""
-    reader = spark.readStream.schema("line string").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.text(folder).select("_metadata.file_name", "line")
+_LEDGER = (
+    "file_name string, n_blank bigint, n_accepted bigint, n_rejected bigint, "
+    "total double, last_rated_at timestamp"
+)
+_QUARANTINE = "file_name string, reason string, bad_line string"
+_LATEST = "user_id bigint, item_id bigint, event_id bigint, rating double, rated_at timestamp"
 
 
 class LineIngest(StreamJob):
@@ -24,13 +24,8 @@ class LineIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.ratings = self.table("ratings", f"file_name string, {schemas.RATINGS}")
-        self.quarantine = self.table("quarantine", "file_name string, reason string, bad_line string")
-        self._ledger = self.table(
-            "ledger",
-            "file_name string, n_blank bigint, n_accepted bigint, n_rejected bigint, "
-            "total double, last_rated_at timestamp",
-            _merge_entries,
-        )
+        self.quarantine = self.table("quarantine", _QUARANTINE)
+        self._ledger = self.table("ledger", _LEDGER, _merge_entries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_once(batch, "file_name")
@@ -58,8 +53,7 @@ class LatestRatings(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._latest = latest_by(*schemas.PAIR, order=("rated_at", "event_id"))
-        schema = "user_id bigint, item_id bigint, event_id bigint, rating double, rated_at timestamp"
-        self._ratings = self.table("ratings", schema, self._latest)
+        self._ratings = self.table("ratings", _LATEST, self._latest)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return usable_ratings(source).select(*schemas.PAIR, "event_id", "rating", "rated_at")

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: sources, a checkpoint beside their tables, and how they run."""
+"""What all streaming jobs share: a checkpoint beside their tables, and how they are run."""
 
 import threading
 from abc import ABC, abstractmethod
@@ -15,23 +15,10 @@ from stargauge.streaming.tables import BatchTable, Combine
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MAX_BYTES_PER_BATCH = 64 << 30
 
 _settings_lock = threading.Lock()
 
 
-def parquet_stream(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, with a declared schema."""
-    limit = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    # Spark takes a plain path for a folder. As a glob pattern it may also name a file.
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**limit).parquet(f"{parent}{slash}{{{name}}}")
-
-
 class StreamJob(ABC):
     """A job that keeps tables under ``output`` current. Started again there, it resumes."""
 
@@ -40,7 +27,7 @@ class StreamJob(ABC):
         self.output = output
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, with an ``interval`` like "1 minute", keep going."""
+        """Process what has arrived and stop or, given an ``interval`` like "1 minute", go on."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(source)

@@ -19,6 +19,10 @@ from stargauge.sources.scratch import materialize
 from stargauge.streaming.job import EventJob
 from stargauge.streaming.tables import latest_by, summed_by
 
+_DAYS = "day date, n bigint, n_late bigint, n_scored bigint, squared_error double"
+_WEEKLY_TOTALS = "week date, item_id bigint, n bigint, total double"
+_CHARTS = "week date, rank int, item_id bigint, title string, n bigint, b_i double, batch bigint"
+
 
 class DailyError(EventJob):
     """A model's error and coverage for each UTC day, and how many events came over a day late."""
@@ -26,8 +30,7 @@ class DailyError(EventJob):
     def __init__(self, model: BiasModel, output: str):
         super().__init__(model.spark, output)
         self._model = model
-        schema = "day date, n bigint, n_late bigint, n_scored bigint, squared_error double"
-        self._days = self.table("days", schema, summed_by("day"))
+        self._days = self.table("days", _DAYS, summed_by("day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
@@ -55,15 +58,9 @@ class WeeklyCharts(EventJob):
         super().__init__(titles.sparkSession, output)
         self._titles = titles
         self._strength = strength
-        self._totals = self.table(
-            "totals", "week date, item_id bigint, n bigint, total double", summed_by("week", "item_id")
-        )
+        self._totals = self.table("totals", _WEEKLY_TOTALS, summed_by("week", "item_id"))
         # A chart never gets shorter, so its newest rows replace all of the older ones.
-        self._charts = self.table(
-            "charts",
-            "week date, rank int, item_id bigint, title string, n bigint, b_i double, batch bigint",
-            latest_by("week", "rank", order=("batch",)),
-        )
+        self._charts = self.table("charts", _CHARTS, latest_by("week", "rank", order=("batch",)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         week = week_start(_event_day()).alias("week")
@@ -72,10 +69,8 @@ class WeeklyCharts(EventJob):
         totals = materialize(self._totals.read().where(F.col("week").isin(changed_weeks)))
         means = materialize(totals.groupBy("week").agg(overall_mean().alias("mu")))
         effects = shrink(centre(lookup(totals, means, "week"), F.col("mu")), ITEM, self._strength)
-        charts = enrich(materialize(best_items(effects, ["week"])), self._titles).select(
-            "week", "rank", "item_id", "title", "n", "b_i", F.lit(batch_id).cast("long").alias("batch")
-        )
-        self._charts.commit(charts, batch_id)
+        charts = enrich(materialize(best_items(effects, ["week"])), self._titles)
+        self._charts.commit(charts.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self._charts.read().drop("batch")

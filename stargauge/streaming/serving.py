@@ -11,7 +11,14 @@ from stargauge.sources.dataset import usable_ratings
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize, materialize_measured
 from stargauge.streaming.job import StreamJob
-from stargauge.streaming.tables import latest_by
+from stargauge.streaming.tables import concatenated, latest_by
+
+_PREDICTIONS = "request_id bigint, prediction double, known_user boolean, known_item boolean"
+_OUTCOMES = "request_id bigint, n_events bigint, event_id bigint, rating double"
+_ARRIVALS = (
+    "user_id bigint, item_id bigint, at timestamp, "
+    "request_id bigint, event_id bigint, rating double"
+)
 
 
 class RequestScoring(StreamJob):
@@ -21,8 +28,7 @@ class RequestScoring(StreamJob):
         super().__init__(genres.sparkSession, output)
         self._model = model
         self._genres = genres
-        schema = "request_id bigint, prediction double, known_user boolean, known_item boolean"
-        self._predictions = self.table("predictions", schema)
+        self._predictions = self.table("predictions", _PREDICTIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(enrich(batch.select("request_id", *PAIR), self._genres))
@@ -40,8 +46,8 @@ class RequestScoring(StreamJob):
 
 def arrivals(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Requests and usable rating events as one stream, each with the time ``at`` which it came."""
-    asked = requests.select(*PAIR, F.col("requested_at").alias("at"), "request_id")
-    rated = usable_ratings(feed).select(*PAIR, F.col("received_at").alias("at"), "event_id", "rating")
+    asked = requests.withColumnRenamed("requested_at", "at")
+    rated = usable_ratings(feed).withColumnRenamed("received_at", "at").drop("rated_at")
     return asked.unionByName(rated, allowMissingColumns=True)
 
 
@@ -56,18 +62,10 @@ class RequestOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, output: str, window_micros: int = MICROS_PER_DAY):
         super().__init__(spark, output)
         self._window = window_micros
-        self._arrivals = self.table(
-            "arrivals",
-            "user_id bigint, item_id bigint, at timestamp, request_id bigint, event_id bigint, "
-            "rating double",
-            combine=lambda rows: rows,
-        )
+        self._arrivals = self.table("arrivals", _ARRIVALS, concatenated)
         # Events are only ever added, so a request's outcome with the most events is its newest.
-        self._outcomes = self.table(
-            "outcomes",
-            "request_id bigint, n_events bigint, event_id bigint, rating double",
-            latest_by("request_id", order=("n_events",)),
-        )
+        newest = latest_by("request_id", order=("n_events",))
+        self._outcomes = self.table("outcomes", _OUTCOMES, newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = self._arrivals.commit(batch, batch_id)

@@ -1,27 +1,27 @@
 """Parquet tables that a stream updates exactly once, at a cost that follows the batch.
 
-Each micro-batch is published as a small table of its own, so a batch that is replayed after a stop
-replaces its first attempt. Reading combines the batches, for instance by adding up totals or by
-keeping the latest row of each key. Now and then the combined rows are stored in their place.
+Each micro-batch is published as a part of its own, so a batch that is replayed after a stop
+replaces its first attempt. Reading combines the parts, for instance by adding up totals or by
+keeping the latest row of each key. Every eight parts of equal span are merged into one, which keeps
+both the number of parts and the number of times a row is rewritten logarithmic.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.session import local_frame
 from stargauge.sources import files, snapshots
 
 Combine = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_COMPACTION = 20
-
-_BATCH, _UP_TO = "batch", "upto"
+PARTS_PER_MERGE = 8
 
 
 def summed_by(*keys: str) -> Combine:
-    """Combine batches by adding up all other columns for each key."""
+    """Combine parts by adding up all other columns for each key."""
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
@@ -31,7 +31,7 @@ def summed_by(*keys: str) -> Combine:
 
 
 def latest_by(*keys: str, order: tuple[str, ...]) -> Combine:
-    """Combine batches by keeping each key's row that is greatest in ``order``; null is least."""
+    """Combine parts by keeping each key's row that is greatest in ``order``; null is least."""
 
     def combine(rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*keys, *order)]
@@ -41,8 +41,13 @@ def latest_by(*keys: str, order: tuple[str, ...]) -> Combine:
     return combine
 
 
+def concatenated(rows: DataFrame) -> DataFrame:
+    """Combine parts by keeping all of their rows, for a log that is read in every batch."""
+    return rows
+
+
 class BatchTable:
-    """A table that one streaming query writes. Without ``combine`` its batches are appended."""
+    """A table that one streaming query writes. Without ``combine`` it is only appended to."""
 
     def __init__(
         self,
@@ -50,46 +55,60 @@ class BatchTable:
         location: str,
         schema: str,
         combine: Combine | None = None,
-        compact_every: int = BATCHES_PER_COMPACTION,
+        parts_per_merge: int = PARTS_PER_MERGE,
     ):
         self._spark = spark
         self._location = location
         self._schema = schema
         self._combine = combine
-        self._compact_every = compact_every
-        self._current: list[files.NewFolder] = []
+        self._parts_per_merge = parts_per_merge
+        self._made: list[tuple[int, files.NewFolder]] = []
         self._superseded: list[files.NewFolder] = []
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish one batch's rows and return them as read back."""
-        written = self._publish(rows, _BATCH, batch_id)
-        if self._combine and (batch_id + 1) % self._compact_every == 0:
-            self._compact(batch_id)
+        written = self._publish(rows, batch_id, batch_id)
+        span = 1
+        while self._combine and (batch_id + 1) % (span * self._parts_per_merge) == 0:
+            span *= self._parts_per_merge
+        first = batch_id + 1 - span
+        # A replayed batch may find that its first attempt has already done the merge.
+        if span > 1 and not snapshots.is_published(self._spark, self._part(first, batch_id)):
+            self._merge(first, batch_id)
         return written
 
-    def read(self) -> DataFrame:
+    def read(self, first_batch: int = 0) -> DataFrame:
         """The table as of the last published batch."""
-        parts = {}
+        # Names sort by first batch, last batch and attempt, so the widest and newest part remains.
+        newest = {}
         for version in snapshots.complete_versions(self._spark, files.child(self._location, "*")):
-            name = version.split("/")[-2]
-            if name.endswith(_UP_TO):
-                parts.clear()
-            parts[name] = version
+            first, last = map(int, version.split("/")[-2].split("-"))
+            newest[first] = last, version
+        parts, covered = [], first_batch - 1
+        for first, (last, version) in newest.items():
+            if first > covered:
+                parts.append(version)
+                covered = last
         if not parts:
             return local_frame(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*parts.values())
+        rows = self._spark.read.schema(self._schema).parquet(*parts)
         return self._combine(rows) if self._combine else rows
 
-    def _compact(self, batch_id: int) -> None:
-        """Store the combined rows. This run's older parts go one compaction later, for readers."""
-        obsolete, self._superseded, self._current = self._superseded, self._current, []
-        self._publish(self.read(), _UP_TO, batch_id)
+    def _merge(self, first: int, last: int) -> None:
+        """Replace parts by one. Those that this run made go at the next merge, to spare readers."""
+        obsolete = self._superseded
+        self._superseded = [folder for start, folder in self._made if start >= first]
+        self._made = [(start, folder) for start, folder in self._made if start < first]
+        self._publish(self.read(first), first, last)
         for folder in obsolete:
             folder.remove()
 
-    def _publish(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        location = files.child(self._location, f"{batch_id:010d}-{kind}")
+    def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        location = self._part(first, last)
         if self._combine and not files.exists(self._spark, location):
-            self._current.append(files.NewFolder(self._spark, location))
-        snapshots.write_table(rows, location)
+            self._made.append((first, files.NewFolder(self._spark, location)))
+        snapshots.write_table(rows.to(StructType.fromDDL(self._schema)), location)
         return snapshots.read_table(self._spark, location, self._schema)
+
+    def _part(self, first: int, last: int) -> str:
+        return files.child(self._location, f"{first:010d}-{last:010d}")

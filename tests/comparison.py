@@ -42,7 +42,8 @@ def assert_same_rows(actual: Rows, expected: Rows | Iterable[tuple]) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(actual.columns, expected.columns, strict=True):
         wrong = np.flatnonzero(~_same_values(got, wanted))[:3]
-        assert not len(wrong), f"{actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+        examples = [table.take(wrong).to_pylist() for table in (actual, expected)]
+        assert not len(wrong), "{} != {}".format(*examples)
 
 
 def _as_table(rows: Rows) -> pa.Table:

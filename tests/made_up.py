@@ -38,8 +38,26 @@ USERS = [-5, 0, *range(1, 60), 2**40, 2**63 - 1]
 ITEMS = [-2, 0, *range(1, 90), 2**35]
 STARS = [0.5, 1, 2, 2.5, 3, 3, 3.5, 4, 4, 4, 4.5, 5, 5]
 FAULTY_STARS = [None, math.nan, math.inf, -math.inf, -1, 0, 3.7, 10]
-GENRES = [None, "", "|", "Drama", "drama", " Drama |Comedy", "Comedy|Drama|Drama", "ÉPIC||épic", "Z"]
-TITLES = [None, "", "Quay (1995)", "Quay (1995)  ", "Tide (2001)\u2028", "(1999) Fog", 'É, "x" (１９９９)']
+GENRES = [
+    None,
+    "",
+    "|",
+    "Drama",
+    "drama",
+    " Drama |Comedy",
+    "Comedy|Drama|Drama",
+    "ÉPIC||épic",
+    "Z",
+]
+TITLES = [
+    None,
+    "",
+    "Quay (1995)",
+    "Quay (1995)  ",
+    "Tide (2001)\u2028",
+    "(1999) Fog",
+    'É, "x" (１９９９)',
+]
 BAD_RATING_LINES = [
     "",
     "   ",
@@ -60,7 +78,17 @@ BAD_RATING_LINES = [
     "1::2::3::12345678901",
     "1234567890123456789::2::3::4",
 ]
-ODD_ITEM_LINES = ["", " ", "x::a", "5", "6::only", " 007 ::a: b::c::d", "8:::x:::", "９::a::b", "-2::a::b"]
+ODD_ITEM_LINES = [
+    "",
+    " ",
+    "x::a",
+    "5",
+    "6::only",
+    " 007 ::a: b::c::d",
+    "8:::x:::",
+    "９::a::b",
+    "-2::a::b",
+]
 
 
 def ratings_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -108,17 +136,19 @@ def _stars(luck: random.Random) -> float | None:
 
 
 def _pair(luck: random.Random, newcomers: tuple[int, ...] = ()) -> tuple[int, int]:
-    user = HOT_USER if luck.random() < 0.33 else luck.choice([*USERS, *newcomers * 3])
-    item = HOT_ITEM if luck.random() < 0.33 else luck.choice([*ITEMS, *ITEMS[:12] * 6, *newcomers * 3])
+    users, items = [*USERS, *newcomers * 3], [*ITEMS, *ITEMS[:12] * 6, *newcomers * 3]
+    user = HOT_USER if luck.random() < 0.33 else luck.choice(users)
+    item = HOT_ITEM if luck.random() < 0.33 else luck.choice(items)
     return user, item
 
 
 def _history(luck: random.Random) -> list[tuple]:
-    edges = [None, datetime(1969, 12, 31, 23, 30, tzinfo=UTC), NEW_YEAR - timedelta(days=365, hours=1)]
+    before_epoch = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+    edges = [None, before_epoch, NEW_YEAR - timedelta(days=365, hours=1)]
     times = [NEW_YEAR - timedelta(hours=luck.randrange(1, 30_000)) for _ in range(40)] + edges
     rows = [(*_pair(luck), _stars(luck), luck.choice(times)) for _ in range(1200)]
     flood = [(HOT_USER, HOT_ITEM, 4.0, None)] * 600
-    island = [(200 + step, 300 - step - offset, 2.0, None) for step in range(6) for offset in (0, 1)]
+    island = [(200 + step, 300 - step - side, 2.0, None) for step in range(6) for side in (0, 1)]
     never_usable = [(777, 777, None, None)]
     return rows + rows[:30] + flood + island + never_usable
 
@@ -134,7 +164,7 @@ def _feed(luck: random.Random) -> list[tuple]:
 
 
 def _requests(luck: random.Random, feed: list[tuple]) -> list[tuple]:
-    leads = [timedelta(hours=hours, microseconds=tick) for hours in (0, 5, 24) for tick in (-1, 0, 1)]
+    leads = [timedelta(hours=h, microseconds=tick) for h in (0, 5, 24) for tick in (-1, 0, 1)]
     followed = [(user, item, at - luck.choice(leads)) for _, user, item, _, _, at in feed[:150]]
     anonymous = [(None, HOT_ITEM, NEW_YEAR)] * 70 + [(1, None, NEW_YEAR), (None, None, NEW_YEAR)]
     return [(number, *request) for number, request in enumerate(followed + anonymous)]
@@ -156,10 +186,8 @@ def _rating_lines(luck: random.Random, history: list[tuple]) -> list[str]:
 
 
 def _item_lines(luck: random.Random) -> list[str]:
-    lines = [
-        f"{luck.choice(ITEMS[1:70] + [900, 902])}::{luck.choice(TITLES[1:])}::{luck.choice(GENRES[1:])}"
-        for _ in range(120)
-    ]
+    fields = [ITEMS[1:70] + [900, 902], TITLES[1:], GENRES[1:]]
+    lines = ["::".join(str(luck.choice(values)) for values in fields) for _ in range(120)]
     return lines + ODD_ITEM_LINES
 
 

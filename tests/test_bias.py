@@ -11,7 +11,16 @@ from tests.comparison import assert_same_rows
 from tests.made_up import ratings_frame
 
 GENRE_STRINGS = [(10, "Action|Comedy"), (20, "Drama"), (30, "Action|Comedy"), (40, "Comedy")]
-TRAIN = [(1, 10, 5), (1, 20, 3), (1, 30, 4), (2, 10, 4), (2, 20, 2), (3, 10, 4.5), (3, 30, 3.5), (3, 40, 2)]
+TRAIN = [
+    (1, 10, 5),
+    (1, 20, 3),
+    (1, 30, 4),
+    (2, 10, 4),
+    (2, 20, 2),
+    (3, 10, 4.5),
+    (3, 30, 3.5),
+    (3, 40, 2),
+]
 TEST = [(2, 30, 3), (3, 20, 2.5), (1, 40, 3)]
 
 EFFECTS = {
@@ -53,8 +62,8 @@ def test_effects_and_error_are_those_worked_out_by_hand(spark, models, strength)
 
 
 def test_a_sweep_longer_than_one_pass_gives_the_same_errors(spark, genres):
-    grid = [step / 25 for step in range(76)]
-    curves = error_curves(ratings_frame(spark, TRAIN), ratings_frame(spark, TEST), FULL_MODEL, genres, grid)
+    train, test = ratings_frame(spark, TRAIN), ratings_frame(spark, TEST)
+    curves = error_curves(train, test, FULL_MODEL, genres, [step / 25 for step in range(76)])
 
     for strength, expected in ERRORS.items():
         errors = [curves.rmse[terms][strength] for terms in MODEL_NAMES]

@@ -63,9 +63,9 @@ def test_fixed_bins_include_their_upper_edge(spark):
 
 
 def test_automatic_bins_are_centred_and_a_constant_gets_one(spark):
-    subjects = {"spread": column_of(spark, [1, 3, 3 + 1e-12, 3.1, 7]), "flat": column_of(spark, [2, 2])}
+    spread, flat = column_of(spark, [1, 3, 3 + 1e-12, 3.1, 7]), column_of(spark, [2, 2])
     assert_same_rows(
-        equal_width_bins(subjects, bins=4),
+        equal_width_bins({"spread": spread, "flat": flat}, bins=4),
         [
             ("spread", 1, 1, 3, 3),
             ("spread", 2, 3, 5, 1),

@@ -54,7 +54,8 @@ def test_without_events_the_bootstrap_has_no_figures(empty):
 def test_concordance_equals_a_count_of_all_pairs(spark):
     luck = random.Random(5)
     large = [(1, luck.randrange(70) / 7, luck.randrange(-60, 60) / 500) for _ in range(400)]
-    rows = local_frame(spark, [*large, (2, 1, 0), (2, 1, 5)], "user int, truth double, score double")
+    undecided = [(2, 1, 0), (2, 1, 5)]
+    rows = local_frame(spark, large + undecided, "user int, truth double, score double")
 
     pairs = [(high[2], low[2]) for high, low in permutations(large, 2) if high[1] > low[1]]
     expected = (1, len(pairs), sum(a > b for a, b in pairs), sum(a == b for a, b in pairs))

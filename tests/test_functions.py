@@ -12,12 +12,13 @@ from stargauge.session import local_frame
 
 
 def evaluate(spark, expression, kind, values):
-    return [row[0] for row in local_frame(spark, zip(values), f"x {kind}").select(expression).collect()]
+    rows = local_frame(spark, zip(values), f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_only_real_numbers_are_finite(spark):
     values = [0.0, -1e300, math.nan, math.inf, -math.inf, None]
-    assert evaluate(spark, is_finite("x"), "double", values) == [True, True, False, False, False, None]
+    assert evaluate(spark, is_finite("x"), "double", values) == [True] * 2 + [False] * 3 + [None]
 
 
 def test_powers_of_two_are_exact_at_their_edges(spark):
@@ -44,7 +45,7 @@ def test_the_release_year_must_end_the_title(spark):
 
 
 def test_dates_ignore_the_session_time_zone(shuffling):
-    instants = [datetime(2024, 1, 7, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 12, tzinfo=UTC)]
+    instants = [datetime(2024, 1, 7, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 12, tzinfo=UTC)]
     days = evaluate(shuffling, utc_date("x"), "timestamp", instants)
     weeks = evaluate(shuffling, week_start(utc_date("x")), "timestamp", instants)
     assert days == [date(2024, 1, 7), date(1969, 12, 31)]

@@ -27,7 +27,8 @@ RATING = st.tuples(
 @example([(user, 1, user % 4, None) for user in range(40)], Fraction(1))
 def test_a_sample_takes_the_first_rows_of_every_band(spark, rows, fraction):
     draw = Draw(7, fraction)
-    assert_same_rows(stratified_sample(ratings_frame(spark, rows), draw), brute_force.sample(rows, draw))
+    sample = stratified_sample(ratings_frame(spark, rows), draw)
+    assert_same_rows(sample, brute_force.sample(rows, draw))
 
 
 def test_continuous_ratings_and_a_flood_of_copies_are_sampled_exactly(shuffling):

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import Lookup, lookup
+from stargauge.operators.skew import gather
 from stargauge.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
@@ -28,27 +29,35 @@ def test_a_salted_lookup_equals_a_plain_join(shuffling, how, null_safe):
     assert_same_rows(lookup(rows, table, "key", how, null_safe), plain)
 
 
-def test_no_task_receives_a_whole_hot_key(spark):
+@pytest.mark.parametrize(
+    "shuffle",
+    [
+        lambda rows: lookup(rows, keyed_table(rows.sparkSession), "key"),
+        lambda rows: gather(rows, ["key"]),
+    ],
+    ids=["lookup", "gather"],
+)
+def test_no_task_receives_a_whole_hot_key(spark, shuffle):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")
-    joined = lookup(skewed_rows(session), keyed_table(session), "key")
+    shuffled = shuffle(skewed_rows(session))
 
-    loads = [n for _, n in joined.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    loads = [n for _, n in shuffled.select(F.spark_partition_id()).groupBy(1).count().collect()]
     assert sum(loads) == N_ROWS
     assert max(loads) < N_ROWS / 7
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     rows = skewed_rows(spark)
-    assert Lookup.choose(rows, "key", table_bytes=1 << 20).broadcast
-    assert not Lookup.choose(rows, "key", table_bytes=1 << 30).broadcast
+    assert Lookup.choose(rows, table_bytes=1 << 20).broadcast
+    assert not Lookup.choose(rows, table_bytes=1 << 30).broadcast
 
 
 def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark):
     rows = materialize(spark.range(795, 805).select(F.col("id").alias("key")))
-    way = Lookup.choose(rows, "key", table_bytes=1 << 40)
+    way = Lookup.choose(rows, table_bytes=1 << 40)
 
     assert way.wanted_keys is not None
     expected = [(key, key if key < 800 else None) for key in range(795, 805)]

@@ -6,7 +6,8 @@ import pytest
 
 from stargauge.models.bias import FULL_MODEL, ITEM, USER, BiasModel
 from stargauge.models.factorization import ResidualMatrix
-from stargauge.models.recommendations import recommend_by_effects, recommend_by_taste
+from stargauge.models.recommendations import recommend_by_effects
+from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.queries import recommendations, structure
 from stargauge.queries.recommendations_sql import SCORED_BASELINE
 from stargauge.session import local_frame
@@ -78,7 +79,8 @@ def test_pruned_taste_lists_equal_scoring_every_film(tiny):
     expected = []
     for user, taste, b_u in zip(users.user_id, users.factors, users.b_u, strict=True):
         scores = np.stack(items.factors) @ taste + items.b_i
-        unrated = sorted((-s, item) for s, item in zip(scores, items.item_id) if (user, item) not in rated)
+        ranked = sorted(zip(-scores, items.item_id, strict=True))
+        unrated = [(negated, item) for negated, item in ranked if (user, item) not in rated]
         for rank, (negated, item) in enumerate(unrated[:10], 1):
             expected.append((user, rank, item, model.baseline.mu + b_u - negated))
 
@@ -107,7 +109,8 @@ def test_a_user_who_rated_whole_pages_of_the_chart_gets_the_next_films(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [*PREDICTORS, recommendations.factorization_recommendations, structure.item_taste_groups]
+    "query",
+    [*PREDICTORS, recommendations.factorization_recommendations, structure.item_taste_groups],
 )
 def test_no_ratings_give_no_rows(empty, query):
     assert query(empty.spark, empty.folder).isEmpty()

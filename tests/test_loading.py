@@ -23,10 +23,12 @@ def folder_of(path, contents: dict[str, str | bytes]) -> str:
 
 def test_rating_lines_are_typed_or_quarantined(spark, tmp_path):
     contents = {"a.dat": " 01::2::3.50::60 \r\n1::2::3.5::60\n\n", "b.dat": '1::2::3\n "1::2::3::4'}
-    tables = loading.load_ratings(spark, folder_of(tmp_path / "in", contents), str(tmp_path / "out"))
+    source = folder_of(tmp_path / "in", contents)
+    tables = loading.load_ratings(spark, source, str(tmp_path / "out"))
 
     assert_same_rows(tables["ratings"], [(1, 2, 3.5, at(60))] * 2)
-    assert_same_rows(tables["quarantine"], [("field_count", "1::2::3"), ("bad_value", ' "1::2::3::4')])
+    rejected = [("field_count", "1::2::3"), ("bad_value", ' "1::2::3::4')]
+    assert_same_rows(tables["quarantine"], rejected)
 
 
 def test_no_bad_line_is_accepted_or_lost(spark, tmp_path):
@@ -68,7 +70,10 @@ def test_facts_keep_unlisted_films_and_count_rejected_lines(spark, tmp_path):
 
 
 def test_each_archive_is_joined_to_its_own_catalogue_or_skipped_whole(spark, tmp_path):
-    sound = {RATINGS_MEMBER: "1::5::4::0\r\nbad\r\n1::6::2::0", CATALOGUE_MEMBER: "5::A::x\r\n5::É\r\n"}
+    sound = {
+        RATINGS_MEMBER: "1::5::4::0\r\nbad\r\n1::6::2::0",
+        CATALOGUE_MEMBER: "5::A::x\r\n5::É\r\n",
+    }
     other = {CATALOGUE_MEMBER: "5::B::y", f"backup/{RATINGS_MEMBER}": "9::9::1::0"}
     contents = {
         "first one.zip": zipped(sound),
@@ -78,7 +83,8 @@ def test_each_archive_is_joined_to_its_own_catalogue_or_skipped_whole(spark, tmp
         "altered.zip": zipped(sound, zipfile.ZIP_STORED).replace(b"5::A", b"6::A"),
         "notes.txt": "not an archive",
     }
-    tables = loading.load_exports(spark, folder_of(tmp_path / "in", contents), str(tmp_path / "out"))
+    source = folder_of(tmp_path / "in", contents)
+    tables = loading.load_exports(spark, source, str(tmp_path / "out"))
 
     assert_same_rows(
         tables["facts"],
@@ -88,16 +94,15 @@ def test_each_archive_is_joined_to_its_own_catalogue_or_skipped_whole(spark, tmp
             ("second.zip", 2, 5, 3, at(0), "B", "y"),
         ],
     )
-    assert_same_rows(
-        tables["skipped"],
-        [("incomplete.zip", "missing_member"), ("cut.zip", "unreadable"), ("altered.zip", "unreadable")],
-    )
+    damaged = [("cut.zip", "unreadable"), ("altered.zip", "unreadable")]
+    assert_same_rows(tables["skipped"], [("incomplete.zip", "missing_member"), *damaged])
 
 
 def test_a_large_member_comes_back_whole_and_in_order_from_many_chunks(spark, tmp_path):
     lines = [f"{number}::霧{'é' * (number % 9)}" if number % 7 else "" for number in range(3000)]
     folder = folder_of(tmp_path / "in", {"big.zip": zipped({"m": "\r\n".join(lines)})})
-    members = archives.extract_members(archives.read_archives(spark, folder), ["m"], chunk_bytes=100)
+    found = archives.read_archives(spark, folder)
+    members = archives.extract_members(found, ["m"], chunk_bytes=100)
 
     assert members.chunks.count() > 100
     assert [row.line for row in members.lines("m").orderBy("position").collect()] == lines

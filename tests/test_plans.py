@@ -19,7 +19,13 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import NEW_YEAR, ratings_frame
 
 EARLIER = NEW_YEAR - timedelta(days=1)
-STORED = [(1, 1, 2, EARLIER), (1, 1, 3, NEW_YEAR), (1, 2, 4, None), (2, 1, 5, NEW_YEAR), (3, 3, 1, None)]
+STORED = [
+    (1, 1, 2, EARLIER),
+    (1, 1, 3, NEW_YEAR),
+    (1, 2, 4, None),
+    (2, 1, 5, NEW_YEAR),
+    (3, 3, 1, None),
+]
 DELIVERED = [(1, 1, 1, NEW_YEAR), (1, 2, 4, EARLIER), (2, 1, 1, EARLIER), (4, 4, 2, EARLIER)]
 MERGED = [*DELIVERED[:2], *STORED[3:], DELIVERED[3]]
 
@@ -28,9 +34,11 @@ MERGED = [*DELIVERED[:2], *STORED[3:], DELIVERED[3]]
 def inputs(tmp_path):
     """Two small made-up files."""
     luck = random.Random(1)
-    lines = (f"{luck.randrange(30)}::{luck.randrange(12)}::{luck.randint(1, 5)}::{n}" for n in range(400))
+    rows = [(luck.randrange(30), luck.randrange(12), luck.randint(1, 5), n) for n in range(400)]
+    lines = ["::".join(map(str, row)) for row in rows]
+    films = [f"{n}::Film {n}::Kind {n % 3}" for n in range(10)]
     (tmp_path / "ratings.dat").write_text("\n".join(["a header", *lines]))
-    (tmp_path / "movies.dat").write_text("\n".join(f"{n}::Film {n}::Kind {n % 3}" for n in range(10)))
+    (tmp_path / "movies.dat").write_text("\n".join(films))
     return str(tmp_path / "ratings.dat"), str(tmp_path / "movies.dat")
 
 
@@ -46,7 +54,8 @@ def test_a_restart_reuses_finished_sets_and_rewrites_a_half_written_one(spark, i
     assert_same_rows(second.subsets["train"], train)
     assert [path.parent.name for path in output.glob("*/v00000002")] == ["train"]
 
-    without_a_user = second.subsets["train"].where(F.col("user_id") != second.subsets["test"].first()[0])
+    tested_user = second.subsets["test"].first().user_id
+    without_a_user = second.subsets["train"].where(F.col("user_id") != tested_user)
     with pytest.raises(DataCheckError, match="'test': 1"):
         replace(second, subsets={**second.subsets, "train": without_a_user}).check_coverage()
 
@@ -101,7 +110,8 @@ def test_merging_ratings_again_changes_nothing(spark, tmp_path):
     deliveries.store_ratings(ratings_frame(spark, STORED), str(tmp_path))
     for actions in (["updated"] * 2 + ["unchanged"] * 2 + ["inserted"], ["unchanged"] * 5):
         merged = deliveries.merge_into_ratings(ratings_frame(spark, DELIVERED), str(tmp_path))
-        assert_same_rows(merged, [(*row, action) for row, action in zip(MERGED, actions, strict=True)])
+        expected = [(*row, action) for row, action in zip(MERGED, actions, strict=True)]
+        assert_same_rows(merged, expected)
 
 
 def test_merging_a_catalogue_again_changes_nothing(spark, tmp_path):

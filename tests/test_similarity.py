@@ -22,7 +22,9 @@ def skewed_cells(n_heavy_users: int) -> dict[int, dict[int, float]]:
     return columns
 
 
-@pytest.mark.parametrize(("n_heavy_users", "tile_size"), [(0, 10**6), (0, 20), (1, 20), (4, 500), (6, 500)])
+@pytest.mark.parametrize(
+    ("n_heavy_users", "tile_size"), [(0, 10**6), (0, 20), (1, 20), (4, 500), (6, 500)]
+)
 def test_tiles_shards_and_heavy_users_change_nothing(spark, n_heavy_users, tile_size):
     columns, expected = skewed_cells(n_heavy_users), []
     for (item, left), (other, right) in permutations(columns.items(), 2):

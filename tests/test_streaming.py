@@ -14,10 +14,11 @@ from stargauge.queries import streams_sql
 from stargauge.session import local_frame
 from stargauge.sources.dataset import Dataset
 from stargauge.streaming.effects import ItemEffects, UserEffects
-from stargauge.streaming.ingest import LatestRatings, LineIngest, text_stream
-from stargauge.streaming.job import STATE_STORE_SETTING, parquet_stream
+from stargauge.streaming.ingest import LatestRatings, LineIngest
+from stargauge.streaming.job import STATE_STORE_SETTING
 from stargauge.streaming.monitoring import DailyError, WeeklyCharts
 from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrivals
+from stargauge.streaming.sources import parquet_stream, text_stream
 from stargauge.streaming.tables import BatchTable, summed_by
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import SCHEMAS
@@ -98,8 +99,9 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     landing.mkdir()
     job = LineIngest(spark, str(tmp_path / "output"))
     query = job.start(text_stream(spark, str(landing)), interval="100 milliseconds")
+    made_up_files = {"a.dat": "1::2::4::0\nbad\n\n", "b.dat": "1::2::4::0\n1::3::2::0"}
     try:
-        for name, text in {"a.dat": "1::2::4::0\nbad\n\n", "b.dat": "1::2::4::0\n1::3::2::0"}.items():
+        for name, text in made_up_files.items():
             (tmp_path / name).write_text(text)
             (tmp_path / name).rename(landing / name)
             query.processAllAvailable()
@@ -107,23 +109,24 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     finally:
         query.stop()
 
-    assert_same_rows(job.result().drop("last_rated_at"), [("a.dat", 1, 1, 1, 4), ("b.dat", 0, 2, 0, 3)])
+    ledger = job.result().drop("last_rated_at")
+    assert_same_rows(ledger, [("a.dat", 1, 1, 1, 4), ("b.dat", 0, 2, 0, 3)])
     assert_same_rows(job.quarantine.read(), [("a.dat", "field_count", "bad")])
     assert job.ratings.read().count() == 3
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
-def test_compaction_and_replays_keep_the_totals_and_spare_earlier_runs(spark, tmp_path):
+def test_merges_and_replays_keep_the_totals_and_spare_earlier_runs(spark, tmp_path):
     schema = "key string, n bigint"
 
     def run(batch_ids):
-        table = BatchTable(spark, str(tmp_path), schema, summed_by("key"), compact_every=2)
+        table = BatchTable(spark, str(tmp_path), schema, summed_by("key"), parts_per_merge=2)
         for batch_id in batch_ids:
             table.commit(local_frame(spark, [("k", 10**batch_id)], schema), batch_id)
         return table.read()
 
     assert run([]).isEmpty()
     assert_same_rows(run([0, 1]), [("k", 11)])
-    assert_same_rows(run([1, 2, 2, 3, 4, 5, 6]), [("k", 1_111_111)])
-    assert (tmp_path / "0000000000-batch").exists()
-    assert not (tmp_path / "0000000002-batch").exists()
+    assert_same_rows(run([1, 2, 2, 3, 3, 4, 5, 6]), [("k", 1_111_111)])
+    assert (tmp_path / "0000000000-0000000000").exists()
+    assert not (tmp_path / "0000000002-0000000002").exists()

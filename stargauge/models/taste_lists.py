@@ -70,10 +70,11 @@ def recommend_by_taste(
 
 def _classify_users(model: FactorModel, k: int) -> tuple[DataFrame, list[float]]:
     """The users with their class, and the greatest length of factors in each class."""
-    length = model.factor_length()
-    n_users, longest = model.factors["user"].agg(F.count("*"), F.max(length)).first()
+    measured = model.factors["user"].withColumn("length", model.factor_length())
+    length = F.col("length")
+    n_users, longest = measured.agg(F.count("*"), F.max(length)).first()
     limits = [(longest or 0.0) / CLASS_RATIO**number for number in range(LENGTH_CLASSES)]
-    users = model.factors["user"].select(
+    users = measured.select(
         "user_id",
         "factors",
         (F.col("n") + k).alias("wanted"),

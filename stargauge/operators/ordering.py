@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import broadcast_limit, is_small
+from stargauge.operators.sizing import NEGLIGIBLE_BYTES, broadcast_limit, estimated_bytes
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured
 
@@ -41,15 +41,16 @@ def with_position(
 
     The rows are cut into ranges of the sort order. Each range counts on from the total of the
     ranges before it, so only one number per shuffle partition is collected and broadcast. Rows
-    whose known or estimated ``size`` in bytes would allow a broadcast need just one range.
+    whose known or estimated ``size`` in bytes is negligible need just one range.
     """
     weight = (F.lit(1) if weight is None else weight).cast("long")
-    fits_one_range = is_small(rows) if size is None else size <= broadcast_limit(rows)
-    if not fits_one_range:
+    one_range = min(NEGLIGIBLE_BYTES, broadcast_limit(rows))
+    size = estimated_bytes(rows) if size is None else size
+    if size > one_range:
         # Choosing the ranges reads the rows a second time. Storing them also shows their true size.
         rows = materialize(rows)
-        fits_one_range = is_small(rows)
-    if fits_one_range:
+        size = estimated_bytes(rows)
+    if size <= one_range:
         ranged = _numbered(rows.repartition(1)).withColumn("_start", F.lit(0))
     else:
         ranged = _with_starts(_numbered(rows.repartitionByRange(*order)), weight)

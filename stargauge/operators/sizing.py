@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from stargauge.session import core_count
+
 # Spark cuts files into pieces of at least this size, however many cores are idle.
 LEAST_SPLIT_BYTES = 4 << 20
+# A single task is done with this much sooner than a shuffle could spread it.
 NEGLIGIBLE_BYTES = 1 << 20
 
 
@@ -24,6 +27,6 @@ def is_small(rows: DataFrame) -> bool:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal out a table that is too small to give each core a split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     is_narrow = NEGLIGIBLE_BYTES < estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
     return rows.repartition(cores) if is_narrow else rows

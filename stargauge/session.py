@@ -33,6 +33,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

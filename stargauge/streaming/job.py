@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.session import core_count
 from stargauge.sources import files
 from stargauge.sources.dataset import feed_events
 from stargauge.sources.scratch import scratch_scope
@@ -35,7 +36,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.child(self.output, "checkpoint"))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -75,14 +76,19 @@ class EventJob(StreamJob):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State can outgrow the heap, so it goes to RocksDB unless the session names another store."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts now, where the session has not made its own choice.
+
+    State can outgrow the heap, so it goes to RocksDB. Each partition opens a store in every batch
+    and adaptive execution cannot merge them, so there is one per core.
+    """
+    defaults = {STATE_STORE_SETTING: ROCKSDB, "spark.sql.shuffle.partitions": core_count(spark)}
     with _settings_lock:
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            yield
-            return
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
             yield
         finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)

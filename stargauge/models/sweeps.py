@@ -57,7 +57,7 @@ class GridModel:
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """The rows whose keys are all known, once per ``lambda``, with ``mu`` and the effects.
+        """The rows whose keys are all known, once per ``slot`` and ``lambda``, with effects.
 
         Aggregate the result: the rows multiply only after the last join, inside a single stage.
         """

@@ -1,5 +1,6 @@
 """Choosing the regularization strength, and comparing models by their held-out error."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -113,12 +114,11 @@ def error_curves(
     n_scored = 0
     for start in range(0, len(grid), STRENGTHS_PER_PASS):
         fitted = GridModel.fit(train, terms, grid[start : start + STRENGTHS_PER_PASS], attributes)
-        measures = [root_mean_square(error_of(model)) for model in models]
-        points = fitted.score(held_out).groupBy("lambda").agg(F.count("*"), *measures)
-        for strength, count, *errors in points.collect():
-            n_scored = count
-            for model, error in zip(models, errors, strict=True):
-                rmse[model][strength] = error
+        squares = [F.sum(error_of(model) * error_of(model)) for model in models]
+        points = fitted.score(held_out).groupBy("slot").agg(F.count("*"), *squares)
+        for slot, n_scored, *totals in points.collect():
+            for model, total in zip(models, totals, strict=True):
+                rmse[model][fitted.grid[slot]] = math.sqrt(total / n_scored)
     return ErrorCurves(train.sparkSession, n_scored, rmse)
 
 

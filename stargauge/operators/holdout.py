@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import enrich, lookup
+from stargauge.operators.joins import enrich, lookup, stack
 from stargauge.operators.sampling import Draw, flag_drawn, with_tickets
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
@@ -19,24 +19,26 @@ TEST_DRAW = Draw(seed=1986, fraction=Fraction(1, 5))
 UNSEEN_FLAGS = {"user_id": "new_user", "item_id": "new_item", "genres": "new_genres"}
 
 
-def unseen_values(candidates: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values of each key that only candidates have, with a flag that tells which key it is."""
-    both = training.select(*keys, F.lit(True).alias("trains")).unionByName(
-        candidates.select(*keys, F.lit(False).alias("trains"))
-    )
+def unseen_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of each key that only ``held_out`` rows have, flagged by which key it is."""
     grouped_by = [(F.grouping(key) == 0).alias(UNSEEN_FLAGS[key]) for key in keys]
-    values = both.groupingSets([[key] for key in keys], *keys).agg(
-        F.bool_or("trains").alias("trains"), *grouped_by
+    values = rows.groupingSets([[key] for key in keys], *keys).agg(
+        F.bool_and("held_out").alias("held_out"), *grouped_by
     )
-    return values.where(~F.col("trains")).drop("trains")
+    return values.where(F.col("held_out")).drop("held_out")
+
+
+def both_sides(held_out: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of two tables in one, with a flag for the rows that are ``held_out``."""
+    return stack({True: held_out.select(*keys), False: training.select(*keys)}, "held_out")
 
 
-def flag_unseen(candidates: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Tell for each key on its own whether no training row has the candidate's value of it.
+def flag_unseen(candidates: DataFrame, sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell for each key on its own whether the training side lacks the candidate's value of it.
 
     Unseen values are far fewer than known ones, so joining to them is cheap. Null is a value too.
     """
-    unseen = materialize(unseen_values(candidates, training, keys))
+    unseen = materialize(unseen_values(sides, keys))
     flagged = candidates
     for key in keys:
         table = unseen.where(F.col(UNSEEN_FLAGS[key])).select(key, UNSEEN_FLAGS[key])
@@ -46,12 +48,11 @@ def flag_unseen(candidates: DataFrame, training: DataFrame, keys: Sequence[str])
 
 def flag_unscorable(candidates: DataFrame, training: DataFrame, genres: DataFrame) -> DataFrame:
     """Add each candidate's ``genres`` and the flags ``new_user``, ``new_item``, ``new_genres``."""
-
-    def with_genres(rows: DataFrame) -> DataFrame:
-        return enrich(rows.select("item_id").distinct(), genres)
-
-    items = materialize(flag_unseen(with_genres(candidates), with_genres(training), ["genres"]))
-    return lookup(flag_unseen(candidates, training, PAIR), items, "item_id", origin=candidates)
+    wanted = enrich(candidates.select("item_id").distinct(), genres)
+    known = enrich(training.select("item_id").distinct(), genres)
+    items = materialize(flag_unseen(wanted, both_sides(wanted, known, ["genres"]), ["genres"]))
+    flagged = flag_unseen(candidates, both_sides(candidates, training, PAIR), PAIR)
+    return lookup(flagged, items, "item_id", origin=candidates)
 
 
 def is_cold(keys: Sequence[str] = tuple(UNSEEN_FLAGS)) -> Column:
@@ -66,9 +67,9 @@ class Holdout:
     """
 
     def __init__(self, ticketed: DataFrame, draw: Draw):
-        flagged = flag_drawn(ticketed, draw)
-        self.drawn = flagged.where(F.col("drawn")).select(*ticketed.columns)
-        self.undrawn = flagged.where(~F.col("drawn")).select(*ticketed.columns)
+        self._sides = flag_drawn(ticketed, draw).withColumnRenamed("drawn", "held_out")
+        self.drawn = self._sides.where(F.col("held_out")).select(*ticketed.columns)
+        self.undrawn = self._sides.where(~F.col("held_out")).select(*ticketed.columns)
 
     @property
     def warm(self) -> DataFrame:
@@ -80,7 +81,7 @@ class Holdout:
 
     @cached_property
     def _checked(self) -> DataFrame:
-        return materialize(flag_unseen(self.drawn, self.undrawn, PAIR))
+        return materialize(flag_unseen(self.drawn, self._sides, PAIR))
 
 
 class Splits:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.holdout import UNSEEN_FLAGS, Splits, unseen_values
-from stargauge.operators.joins import enrich, union_all
+from stargauge.operators.holdout import UNSEEN_FLAGS, Splits, both_sides, unseen_values
+from stargauge.operators.joins import enrich, stack
 from stargauge.operators.profiles import count_groups
 from stargauge.plans.loading import parse_delivery
+from stargauge.session import local_frame
 from stargauge.sources import files, schemas, snapshots
 
 PARSED_TABLES = ("ratings", "catalogue", "line_counts")
@@ -34,26 +35,29 @@ class PreparedData:
     def sizes(self) -> DataFrame:
         """Rows, users, items, genre strings and mean rating of all ``facts`` and of each subset."""
         tables = {"facts": enrich(self.ratings, self.catalogue), **self.subsets}
-        return union_all(
-            rows.agg(
-                F.lit(name).alias("subset"),
-                F.count("*").alias("n_rows"),
-                F.count_distinct("user_id").alias("n_users"),
-                F.count_distinct("item_id").alias("n_items"),
-                count_groups("genres").alias("n_genres"),
-                F.avg("rating").alias("mean_rating"),
-            )
-            for name, rows in tables.items()
+        counts = {
+            "n_rows": F.count("*"),
+            "n_users": F.count_distinct("user_id"),
+            "n_items": F.count_distinct("item_id"),
+            "n_genres": count_groups("genres"),
+        }
+        measures = {**counts, "mean_rating": F.avg("rating")}
+        figures = (
+            stack(tables, "subset")
+            .groupBy("subset")
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
         )
+        names = local_frame(self.ratings.sparkSession, zip(tables), "subset string")
+        return names.join(figures, "subset", "left").fillna(0, list(counts))
 
     def check_coverage(self) -> None:
         """Fail unless every held-out user, item and genre string occurs on its training side."""
-        unseen = union_all(
-            unseen_values(self.subsets[held_out], self.subsets[training], list(UNSEEN_FLAGS))
-            .withColumn("subset", F.lit(held_out))
-            for held_out, training in TRAINING_SIDES.items()
-        )
-        if counts := dict(unseen.groupBy("subset").count().collect()):
+        keys = list(UNSEEN_FLAGS)
+        unseen = {
+            name: unseen_values(both_sides(self.subsets[name], self.subsets[training], keys), keys)
+            for name, training in TRAINING_SIDES.items()
+        }
+        if counts := dict(stack(unseen, "subset").groupBy("subset").count().collect()):
             raise DataCheckError(f"held-out keys without training rows: {counts}")
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stargauge.session import core_count
+from stargauge.session import core_count, set_if_unset
 from stargauge.sources import files
 from stargauge.sources.dataset import feed_events
 from stargauge.sources.scratch import scratch_scope
@@ -84,10 +84,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """
     defaults = {STATE_STORE_SETTING: ROCKSDB, "spark.sql.shuffle.partitions": core_count(spark)}
     with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = set_if_unset(spark, defaults)
         try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
             yield
         finally:
             for name in unset:

@@ -104,7 +104,7 @@ class BiasModel:
         first, *later = terms
         totals = rating_totals(ratings, first.key)
         if attributes is not None:
-            totals = lookup(totals, attributes, first.key)
+            totals = totals.join(attributes, first.key, "left")
         model = cls.from_totals(totals, first, strength)
         for term in later:
             sums = materialize(model.residual_sums(ratings, term))
@@ -122,6 +122,7 @@ class BiasModel:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the effect tables belong to."""
         return next(iter(self.effects.values())).sparkSession
 
     def reduced_to(self, terms: Terms) -> "BiasModel":
@@ -140,14 +141,19 @@ class BiasModel:
         """The effect table that adding ``term`` to this model would give."""
         return shrink(self.residual_sums(ratings, term), term, self.strength)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, how: str = "left", attributes: DataFrame | None = None
+    ) -> DataFrame:
         """Add every effect, its support and any attributes that the rows do not have yet.
 
-        An unknown key leaves nulls, or with ``how="inner"`` removes the row.
+        An unknown key leaves nulls, or with ``how="inner"`` removes the row. The model knows the
+        attributes of its training items; pass ``attributes`` again to cover new items too.
         """
         attached = rows
+        if attributes is not None:
+            attached = lookup(rows, attributes, next(iter(self.effects)).key)
         for term, table in self.effects.items():
-            unwanted = {"total", "residual_sum", *rows.columns} - {term.key}
+            unwanted = {"total", "residual_sum", *attached.columns} - {term.key}
             side = table.withColumnRenamed("n", term.support).drop(*unwanted)
             attached = lookup(attached, side, term.key, how, term.null_is_group, origin=rows)
         return attached
@@ -162,9 +168,12 @@ class BiasModel:
         """What :meth:`prediction` leaves of a row's rating."""
         return F.col("rating") - self.prediction(terms)
 
-    def predict(self, rows: DataFrame, unknown: float | None = None) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, attributes: DataFrame | None = None, unknown: float | None = None
+    ) -> DataFrame:
         """Every row with its effects and ``prediction``, by default null for an unknown key."""
-        return self.attach(rows).withColumn("prediction", self.prediction(unknown=unknown))
+        attached = self.attach(rows, attributes=attributes)
+        return attached.withColumn("prediction", self.prediction(unknown=unknown))
 
     def predict_known(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, for just the rows whose keys all have training rows."""

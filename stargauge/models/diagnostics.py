@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stargauge.functions.text import genre_labels
 from stargauge.models.bias import DEFAULT_STRENGTH, GENRES, ITEM, USER, BiasModel
 from stargauge.operators.histograms import equal_width_bins
-from stargauge.operators.joins import enrich
 from stargauge.operators.rankings import LIST_LENGTH, best_items
 
 
@@ -36,5 +35,5 @@ def distributions(raw_model: BiasModel, activity: DataFrame) -> DataFrame:
 
 def genre_charts(items: DataFrame, catalogue: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` items with the highest effect under each single genre ``label``."""
-    labelled = enrich(items, catalogue).withColumn("label", F.explode(genre_labels("genres")))
-    return best_items(labelled, ["label"], k)
+    listed = items.join(catalogue, "item_id")
+    return best_items(listed.withColumn("label", F.explode(genre_labels("genres"))), ["label"], k)

@@ -12,9 +12,9 @@ from stargauge.functions.numeric import double
 from stargauge.models.bias import DEFAULT_STRENGTH, USER, BiasModel
 from stargauge.operators.joins import Lookup, stack
 from stargauge.operators.linear import conjugate_gradient
-from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import estimated_bytes
 
 ACCURACY = 1e-3
 # What floating-point summation can lose per rating. It matters only for billions of them.

@@ -48,7 +48,7 @@ class GridModel:
         within = (scenario,) if scenario else ()
         totals = rating_totals(ratings, *within, first.key)
         if attributes is not None:
-            totals = lookup(totals, attributes, first.key)
+            totals = totals.join(attributes, first.key, "left")
         sums = centre(_store_with_mean(totals, scenario), F.col("mu")).drop("total")
         model = cls(tuple(map(float, grid)), within, {first: sums})
         for term in later:

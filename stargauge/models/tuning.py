@@ -23,10 +23,10 @@ from stargauge.models.bias import (
 )
 from stargauge.models.sweeps import GRID, GridModel, error_of
 from stargauge.operators.holdout import Splits
-from stargauge.operators.sizing import use_all_cores
 from stargauge.session import concurrently, local_frame
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import use_all_cores
 
 # Spark stops generating code for a stage with more than a hundred fields.
 STRENGTHS_PER_PASS = 64

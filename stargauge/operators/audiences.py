@@ -4,6 +4,7 @@ Each band of a film's signature deals the users into three bins and keeps the lo
 Two audiences with overlap ``j`` agree in a band with a probability of about ``j ** 3``, so the 32
 bands find over 95% of the pairs at an overlap of one half and nearly all above it. The three values
 of a band come from different users, so a user who rated everything cannot fill a bucket alone.
+Films with the very same audience would, so only one of them is searched for and checked.
 """
 
 from itertools import pairwise
@@ -35,22 +36,16 @@ def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> Da
 
     # Few films share a bucket, and only their audiences have to be counted exactly.
     links = materialize(lookup(rated, suspects.select("item_id"), "item_id", "semi").distinct())
-    sizes = count_by(links, "item_id").where(F.col("n") >= min_audience)
-    candidates = materialize(_candidates(materialize(suspects.join(sizes, "item_id"))))
-    n_common, ids = F.col("n_common"), ("item_id", "other_id")
-    return (
-        lookup(links, candidates, "item_id", "inner")
-        .join(links.withColumnRenamed("item_id", "other_id"), ["user_id", "other_id"], "semi")
-        .groupBy(*ids, "n_both")
-        .agg(F.count("*").alias("n_common"))
-        .select(
-            F.least(*ids).alias("item_id"),
-            F.greatest(*ids).alias("other_id"),
-            n_common,
-            (n_common / (F.col("n_both") - n_common)).alias("overlap"),
-        )
-        .where(F.col("overlap") >= MIN_OVERLAP)
+    films = materialize(_with_originals(links, min_audience))
+    originals = films.where(F.col("item_id") == F.col("original")).drop("original")
+    candidates = materialize(_candidates(materialize(suspects.join(originals, "item_id"))))
+    with_itself = originals.select(
+        "item_id",
+        F.col("item_id").alias("other_id"),
+        F.col("n").alias("n_common"),
+        F.lit(1.0).alias("overlap"),
     )
+    return _for_all_copies(materialize(_verify(candidates, links).unionByName(with_itself)), films)
 
 
 def _buckets(rated: DataFrame, min_rows: int) -> DataFrame:
@@ -83,3 +78,46 @@ def _candidates(buckets: DataFrame) -> DataFrame:
         .select("item_id", "other_id", (n + other_n).alias("n_both"))
         .distinct()
     )
+
+
+def _verify(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidates that qualify, found by looking up the smaller audience in the larger."""
+    n_common = F.col("n_common")
+    return (
+        lookup(links, candidates, "item_id", "inner")
+        .join(links.withColumnRenamed("item_id", "other_id"), ["user_id", "other_id"], "semi")
+        .groupBy("item_id", "other_id", "n_both")
+        .agg(F.count("*").alias("n_common"))
+        .withColumn("overlap", n_common / (F.col("n_both") - n_common))
+        .where(F.col("overlap") >= MIN_OVERLAP)
+        .drop("n_both")
+    )
+
+
+def _with_originals(links: DataFrame, min_audience: int) -> DataFrame:
+    """Each film's audience size ``n``, and the lowest ``original`` with the very same audience."""
+    checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in ("first", "second"))
+    audiences = materialize(
+        links.groupBy("item_id")
+        .agg(F.count("*").alias("n"), F.concat_ws(":", *checksums).alias("audience"))
+        .where(F.col("n") >= min_audience)
+    )
+    lowest = audiences.groupBy("audience").agg(F.min("item_id").alias("original"))
+    return lookup(audiences, lowest, "audience").drop("audience")
+
+
+def _for_all_copies(pairs: DataFrame, films: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of all films that they stand for."""
+    left = films.select(F.col("original").alias("item_id"), F.col("item_id").alias("left"))
+    right = left.toDF("other_id", "right")
+    half_expanded = materialize(lookup(left, pairs, "item_id", "inner"))
+    return (
+        lookup(half_expanded, right, "other_id", "inner")
+        .where((F.col("item_id") != F.col("other_id")) | (F.col("left") < F.col("right")))
+        .select(
+            F.least("left", "right").alias("item_id"),
+            F.greatest("left", "right").alias("other_id"),
+            "n_common",
+            "overlap",
+        )
+    )

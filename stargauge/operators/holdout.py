@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import enrich, lookup, stack
+from stargauge.operators.joins import lookup, stack
 from stargauge.operators.sampling import Draw, flag_drawn, with_tickets
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
@@ -48,8 +48,8 @@ def flag_unseen(candidates: DataFrame, sides: DataFrame, keys: Sequence[str]) ->
 
 def flag_unscorable(candidates: DataFrame, training: DataFrame, genres: DataFrame) -> DataFrame:
     """Add each candidate's ``genres`` and the flags ``new_user``, ``new_item``, ``new_genres``."""
-    wanted = enrich(candidates.select("item_id").distinct(), genres)
-    known = enrich(training.select("item_id").distinct(), genres)
+    wanted = candidates.select("item_id").distinct().join(genres, "item_id", "left")
+    known = training.select("item_id").distinct().join(genres, "item_id", "left")
     items = materialize(flag_unseen(wanted, both_sides(wanted, known, ["genres"]), ["genres"]))
     flagged = flag_unseen(candidates, both_sides(candidates, training, PAIR), PAIR)
     return lookup(flagged, items, "item_id", origin=candidates)

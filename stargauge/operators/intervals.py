@@ -20,7 +20,7 @@ _OPENS, _EVENT, _CLOSES = range(3)
 def match_events(requests: DataFrame, events: DataFrame, window_micros: int) -> DataFrame:
     """Each request's ``n_events`` in the window, and the ``event_id`` and ``rating`` of the first.
 
-    Both tables have a non-null user and item and a time ``at``. Events must be distinct.
+    Both tables have a non-null user and item and a time ``at`` in microseconds. No event repeats.
     """
     kind = F.col("kind")
     happenings = events.select(*PAIR, "at", "event_id", "rating", F.lit(_EVENT).alias("kind"))
@@ -28,7 +28,7 @@ def match_events(requests: DataFrame, events: DataFrame, window_micros: int) ->
         requests.select(*PAIR, "at", "request_id")
         .withColumn("kind", F.explode(F.lit([_OPENS, _CLOSES])))
         .unionByName(happenings, allowMissingColumns=True)
-        .withColumn("at", F.unix_micros("at") + F.when(kind == _CLOSES, window_micros).otherwise(0))
+        .withColumn("at", F.col("at") + F.when(kind == _CLOSES, window_micros).otherwise(0))
     )
     order = [*PAIR, "at", "kind", "event_id", "request_id"]
     timeline = materialize(with_position(marks, order, weight=kind == _EVENT))

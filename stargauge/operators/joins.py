@@ -3,6 +3,7 @@
 Catalogues and effect tables grow with the data, so none is broadcast on trust. A table is broadcast
 only if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join
 is shuffled, and every hot key is first spread over as many tasks as its share of the rows needs.
+Two tables that both have one row per key cannot be skewed, and use a plain join instead.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import broadcast_limit, estimated_bytes
 from stargauge.operators.skew import Salt, key_columns
+from stargauge.sources.sizing import broadcast_limit, estimated_bytes
 
 # A table this many times larger than the wanted keys is filtered before it is shuffled.
 PREFILTER_RATIO = 20

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import NEGLIGIBLE_BYTES, broadcast_limit, estimated_bytes
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.sizing import NEGLIGIBLE_BYTES, broadcast_limit, estimated_bytes
 
 Order = Sequence[Column | str]
 

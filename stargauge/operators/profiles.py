@@ -1,6 +1,6 @@
 """Sizes, counts and faults of a rating table.
 
-Each of these aggregates by item before it consults the catalogue, so no rating passes a join.
+Wherever they can, these aggregate by item before they consult the catalogue.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from stargauge.functions.dates import utc_date
 from stargauge.functions.numeric import is_finite
 from stargauge.functions.text import genre_labels
 from stargauge.operators.histograms import fixed_bins
-from stargauge.operators.joins import enrich, lookup, stack
+from stargauge.operators.joins import lookup, stack
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 
@@ -40,10 +40,11 @@ def activity_histogram(users: DataFrame) -> DataFrame:
 def support_by_key(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """The ratings behind every item, user and genre string: ``subject, label, n``."""
     items = count_by(ratings, "item_id")
+    by_genres = items.join(genres, "item_id", "left").groupBy("genres")
     counts = {
         "item": items,
         "user": count_by(ratings, "user_id"),
-        "genres": enrich(items, genres).groupBy("genres").agg(F.sum("n").alias("n")),
+        "genres": by_genres.agg(F.sum("n").alias("n")),
     }
     labelled = {
         subject: rows.select(rows[0].cast("string").alias("label"), "n")
@@ -59,7 +60,8 @@ def summarize(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         F.avg("rating").alias("mu"),
         F.stddev_pop("rating").alias("rmse"),
     )
-    of_items = enrich(ratings.select("item_id").distinct(), genres).agg(
+    items = ratings.select("item_id").distinct().join(genres, "item_id", "left")
+    of_items = items.agg(
         F.struct(F.count("*").alias("n"), count_groups("genres").alias("n_genres"))
     )
     of_users = count_by(ratings.select(*PAIR).distinct(), "user_id").agg(
@@ -102,7 +104,7 @@ def count_faults(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     listed = catalogue.select("item_id", F.lit(True).alias("listed"))
     faults = [*of_rows, "unlisted_item"]
     return (
-        enrich(by_item, listed)
+        by_item.join(listed, "item_id", "left")
         .withColumn("unlisted_item", F.when(F.col("listed").isNull(), F.col("n_rows")))
         .agg(*(_total(name).alias(name) for name in ["n_rows", *faults]))
         .unpivot("n_rows", faults, "fault", "n")

@@ -22,9 +22,9 @@ from stargauge.operators.ordering import (
     quantiles_of_counts,
     with_position,
 )
-from stargauge.operators.sizing import use_all_cores
 from stargauge.sources.schemas import RATING_COLUMNS
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import use_all_cores
 
 BANDS = 4
 TICKET_HEX_DIGITS = 2

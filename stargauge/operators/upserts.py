@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import is_small
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import is_small
 
 INSERTED = "inserted"
 UPDATED = "updated"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import enrich, lookup, union_all
-from stargauge.operators.sizing import use_all_cores
 from stargauge.session import concurrently
 from stargauge.sources import archives, delimited
 from stargauge.sources.schemas import FACT_COLUMNS, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import use_all_cores
 from stargauge.sources.snapshots import write_tables
 
 RATINGS_MEMBER = "export/ratings.dat"

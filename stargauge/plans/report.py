@@ -55,10 +55,10 @@ def _effect_tables(
     rankings = [_ranking(term.name, model.effects[term], term, titles) for term in FULL_MODEL]
     regularized = shrink(items, ITEM, DEFAULT_STRENGTH)
     return {
-        "item_effects": enrich(items, titles),
+        "item_effects": items.join(titles, "item_id", "left"),
         "user_effects": model.effects[USER],
         "genre_effects": model.effects[GENRES],
-        "shrinkage": enrich(diagnostics.shrinkage(items), titles),
+        "shrinkage": diagnostics.shrinkage(items).join(titles, "item_id", "left"),
         "rankings": union_all([*rankings, _ranking("item_regularized", regularized, ITEM, titles)]),
         "histograms": diagnostics.distributions(model, activity),
         "activity_histogram": profiles.activity_histogram(activity),
@@ -77,7 +77,7 @@ def _error_tables(splits: Splits, genres: DataFrame) -> Tables:
 def _popularity_tables(dev: DataFrame, titles: DataFrame) -> Tables:
     profile = materialize(profiles.item_profile(dev))
     trend = smooth_trend(profile, "n", "mean_rating")
-    return {"popularity": enrich(profile, titles), "popularity_trend": trend}
+    return {"popularity": profile.join(titles, "item_id", "left"), "popularity_trend": trend}
 
 
 def _ranking(subject: str, effects: DataFrame, term: Term, titles: DataFrame) -> DataFrame:

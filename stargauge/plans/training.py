@@ -8,7 +8,6 @@ from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.models.sweeps import GRID
 from stargauge.models.tuning import curves_on_test
 from stargauge.operators.holdout import Splits
-from stargauge.operators.joins import enrich
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.snapshots import write_table
 
@@ -31,6 +30,6 @@ def score_batch(
 ) -> DataFrame:
     """Write each request's effects and ``prediction``, which is null if any key is unknown."""
     model = BiasModel.load(requests.sparkSession, model_location)
-    predicted = model.predict(enrich(requests.select("request_id", *PAIR), genres))
+    predicted = model.predict(requests, genres)
     effects = [term.effect for term in model.effects]
     return write_table(predicted.select("request_id", *PAIR, *effects, "prediction"), output)

@@ -17,7 +17,7 @@ from stargauge.models.bias import (
 )
 from stargauge.models.extensions import genre_affinity
 from stargauge.operators.holdout import Splits
-from stargauge.operators.joins import enrich, lookup
+from stargauge.operators.joins import enrich
 from stargauge.operators.profiles import count_by
 from stargauge.operators.rankings import extremes
 from stargauge.sources.dataset import Dataset
@@ -68,7 +68,7 @@ def join_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's stored rows beside its effect and the usable rows behind it, null if none."""
     data = Dataset(spark, data_dir)
     stored = count_by(data.raw_ratings, "item_id").withColumnRenamed("n", "n_rows")
-    return lookup(stored, _items(data.ratings, RAW).drop("residual_sum"), "item_id")
+    return stored.join(_items(data.ratings, RAW).drop("residual_sum"), "item_id", "left")
 
 
 def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:

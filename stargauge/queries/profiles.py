@@ -7,7 +7,6 @@ from stargauge.models.bias import FULL_MODEL, RAW, USER, BiasModel
 from stargauge.models.diagnostics import distributions
 from stargauge.operators import profiles
 from stargauge.operators.holdout import Splits
-from stargauge.operators.joins import enrich
 from stargauge.operators.smoothing import smooth_trend
 from stargauge.sources.dataset import Dataset
 
@@ -38,14 +37,15 @@ def item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated film's title, number of ratings and mean rating."""
     data = Dataset(spark, data_dir)
-    profile = enrich(profiles.item_profile(data.ratings), data.titles)
+    profile = profiles.item_profile(data.ratings).join(data.titles, "item_id", "left")
     return profile.select("item_id", "title", "n", "mean_rating")
 
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film of the development set once, with its title: the labels of a report's rankings."""
     data = Dataset(spark, data_dir)
-    return enrich(Splits(data.ratings).dev.select("item_id").distinct(), data.titles)
+    items = Splits(data.ratings).dev.select("item_id").distinct()
+    return items.join(data.titles, "item_id", "left")
 
 
 def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:

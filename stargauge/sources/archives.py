@@ -7,16 +7,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.sources import unzip
+from stargauge.sources import files, schemas, unzip
 from stargauge.sources.scratch import materialize
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_name`` and ``content`` of the non-empty zip files in a folder, each under 2 GB."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+def read_archives(spark: SparkSession, location: str) -> DataFrame:
+    """``archive_name`` and ``content``, from a ``.parquet`` table or a folder of zip files.
+
+    Spark passes over files of no bytes, and cannot read one of 2 GB or more.
+    """
+    if files.is_parquet(location):
+        return spark.read.schema(schemas.ARCHIVES).parquet(location)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(location)
     return found.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
 
 

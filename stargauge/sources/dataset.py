@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.functions.numeric import is_finite
 from stargauge.sources import delimited, files, schemas
+from stargauge.sources.archives import read_archives
+from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import is_small
 
 
 def usable_ratings(rows: DataFrame) -> DataFrame:
@@ -26,6 +29,7 @@ class Dataset:
     folder: str
 
     def location(self, name: str) -> str:
+        """The path of a table."""
         return files.child(self.folder, f"{name}.parquet")
 
     @property
@@ -45,10 +49,12 @@ class Dataset:
 
     @property
     def titles(self) -> DataFrame:
+        """Each listed film's title."""
         return self.catalogue.select("item_id", "title")
 
     @property
     def genres(self) -> DataFrame:
+        """Each listed film's genre string."""
         return self.catalogue.select("item_id", "genres")
 
     @property
@@ -58,8 +64,9 @@ class Dataset:
 
     @property
     def events(self) -> DataFrame:
-        """The feed's usable ratings, each once."""
-        return feed_events(self.feed)
+        """The feed's usable ratings, each once. Many are stored, since lookups reread them."""
+        events = feed_events(self.feed)
+        return events if is_small(events) else materialize(events)
 
     @property
     def requests(self) -> DataFrame:
@@ -69,7 +76,7 @@ class Dataset:
     @property
     def archives(self) -> DataFrame:
         """Zipped exports from other sites, one row per archive."""
-        return self._read("rating_archives", schemas.ARCHIVES)
+        return read_archives(self.spark, self.location("rating_archives"))
 
     @property
     def rating_lines(self) -> DataFrame:

@@ -6,7 +6,7 @@ Parsing uses built-in expressions only, so it runs inside the scan and no line c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.sources import schemas
+from stargauge.sources import files, schemas
 
 # The line formats: user_id::item_id::rating::epoch seconds, and item_id::title::genres.
 DELIMITER = "::"
@@ -21,7 +21,7 @@ BAD_VALUE = "bad_value"
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``line`` and its sortable ``position``, from text files or a ``.parquet`` table of lines."""
-    if location.rstrip("/").endswith(".parquet"):
+    if files.is_parquet(location):
         table = spark.read.schema(schemas.LINES).parquet(location)
         return table.select("line", F.struct("file_name", "line_no").alias("position"))
     position = F.struct(

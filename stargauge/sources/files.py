@@ -8,6 +8,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a path is named like a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order."""
     system, path = _resolve(spark, pattern)

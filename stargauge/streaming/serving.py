@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.dates import MICROS_PER_DAY
 from stargauge.models.bias import ITEM, USER, BiasModel
 from stargauge.operators.intervals import match_events
-from stargauge.operators.joins import enrich, lookup
+from stargauge.operators.joins import lookup
 from stargauge.sources.dataset import usable_ratings
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize, materialize_measured
@@ -16,8 +16,7 @@ from stargauge.streaming.tables import concatenated, latest_by
 _PREDICTIONS = "request_id bigint, prediction double, known_user boolean, known_item boolean"
 _OUTCOMES = "request_id bigint, n_events bigint, event_id bigint, rating double"
 _ARRIVALS = (
-    "user_id bigint, item_id bigint, at timestamp, "
-    "request_id bigint, event_id bigint, rating double"
+    "user_id bigint, item_id bigint, at bigint, request_id bigint, event_id bigint, rating double"
 )
 
 
@@ -31,8 +30,8 @@ class RequestScoring(StreamJob):
         self._predictions = self.table("predictions", _PREDICTIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = materialize(enrich(batch.select("request_id", *PAIR), self._genres))
-        answers = self._model.predict(requests, unknown=0).select(
+        requests = materialize(batch.select("request_id", *PAIR))
+        answers = self._model.predict(requests, self._genres, unknown=0).select(
             "request_id",
             "prediction",
             F.isnotnull(USER.effect).alias("known_user"),
@@ -45,9 +44,12 @@ class RequestScoring(StreamJob):
 
 
 def arrivals(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """Requests and usable rating events as one stream, each with the time ``at`` which it came."""
-    asked = requests.withColumnRenamed("requested_at", "at")
-    rated = usable_ratings(feed).withColumnRenamed("received_at", "at").drop("rated_at")
+    """Requests and usable rating events as one stream, with the microsecond ``at`` which they came.
+
+    The time is a plain number, because Parquet keeps no statistics for Spark's default timestamps.
+    """
+    asked = requests.withColumn("at", F.unix_micros("requested_at"))
+    rated = usable_ratings(feed).withColumn("at", F.unix_micros("received_at"))
     return asked.unionByName(rated, allowMissingColumns=True)
 
 
@@ -71,18 +73,15 @@ class RequestOutcomes(StreamJob):
         new = self._arrivals.commit(batch, batch_id)
         pairs, span = materialize_measured(
             new.groupBy(*PAIR).agg(F.min("at").alias("first"), F.max("at").alias("last")),
-            first=F.coalesce(F.min(F.unix_micros("first")), F.lit(0)),
-            last=F.coalesce(F.max(F.unix_micros("last")), F.lit(0)),
-        )
-        earliest, last_request, latest = (
-            F.timestamp_micros(F.lit(micros))
-            for micros in (span["first"] - self._window, span["last"], span["last"] + self._window)
+            first=F.coalesce(F.min("first"), F.lit(0)),
+            last=F.coalesce(F.max("last"), F.lit(0)),
         )
         at, is_request = F.col("at"), F.isnotnull("request_id")
-        recent = self._arrivals.read().where(at.between(earliest, latest))
-        nearby = materialize(lookup(recent, pairs.select(*PAIR), PAIR, "semi"))
+        is_in_reach = at.between(span["first"] - self._window, span["last"] + self._window)
+        logged = self._arrivals.read().where(is_in_reach)
+        nearby = materialize(lookup(logged, pairs.select(*PAIR), PAIR, "semi"))
         matched = match_events(
-            nearby.where(is_request & (at <= last_request)),
+            nearby.where(is_request & (at <= span["last"])),
             nearby.where(~is_request).distinct(),
             self._window,
         )

@@ -65,3 +65,10 @@ def test_pairs_right_at_both_limits_are_found_beside_a_user_who_rated_everything
         rows += [(user, 2 * pair + 1, 3) for user in [0, *users[3:]]]
     ratings = ratings_frame(shuffling, rows + rows[:50])
     assert_finds_the_overlaps(shared_audiences(ratings), ratings)
+
+
+def test_films_with_the_very_same_audience_are_paired_with_each_other_and_their_kin(spark):
+    audiences = {item: range(12) if item % 3 else range(1, 14) for item in range(30)}
+    rows = [(user, item, 3) for item, users in audiences.items() for user in users]
+    ratings = ratings_frame(spark, rows)
+    assert_finds_the_overlaps(shared_audiences(ratings), ratings)

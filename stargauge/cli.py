@@ -18,7 +18,7 @@ SHOWN_ROWS = 20
 OPTIONS = {
     "ratings": "rating files: a text file, a folder or glob of them, or a .parquet table of lines",
     "catalogue": "catalogue files, in the same forms as the rating files",
-    "archives": "a folder of zipped exports",
+    "archives": "zipped exports: a folder of zip files, or a .parquet table of them",
     "data": "a folder of Parquet tables, such as ratings.parquet and movies.parquet",
     "model": "the location of the saved model",
     "name": "the query to run; the command 'queries' lists them",
@@ -28,7 +28,7 @@ OPTIONS = {
 
 def analyse(spark: SparkSession, ratings: str, catalogue: str, output: str) -> DataFrame:
     """Go from delimited files to model scores and the final validation error."""
-    return analysis.analyse(spark, ratings, catalogue, output)
+    return analysis.analyse(spark, ratings, catalogue, output).orderBy("rmse", ascending=False)
 
 
 def prepare(spark: SparkSession, ratings: str, catalogue: str, output: str) -> DataFrame:

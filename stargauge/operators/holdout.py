@@ -73,10 +73,12 @@ class Holdout:
 
     @property
     def warm(self) -> DataFrame:
+        """The drawn rows that a model of the undrawn ones can score."""
         return self._checked.where(~is_cold(PAIR)).select(*self.drawn.columns)
 
     @property
     def cold(self) -> DataFrame:
+        """The other drawn rows."""
         return self._checked.where(is_cold(PAIR)).select(*self.drawn.columns)
 
     @cached_property
@@ -103,6 +105,7 @@ class Splits:
 
     @property
     def dev(self) -> DataFrame:
+        """All ratings but those of ``validation``. The final model is fitted on these."""
         return self._ticketed_dev.select(*RATING_COLUMNS)
 
     @property
@@ -117,18 +120,22 @@ class Splits:
 
     @property
     def validation(self) -> DataFrame:
+        """The ratings kept back to judge the final model."""
         return self._outer.warm.select(*RATING_COLUMNS)
 
     @property
     def train(self) -> DataFrame:
+        """The rows of ``dev`` on which candidate models are fitted."""
         return self._inner.undrawn.select(*RATING_COLUMNS)
 
     @property
     def test(self) -> DataFrame:
+        """The rows of ``dev`` on which candidate models are compared."""
         return self._inner.warm.select(*RATING_COLUMNS)
 
     @property
     def dropped(self) -> DataFrame:
+        """The rows that were drawn for ``test`` but could not have been scored."""
         return self._inner.cold.select(*RATING_COLUMNS)
 
     @property

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.models import evaluation, extensions
 from stargauge.models.bias import FULL_MODEL, ITEM_USER_MODEL, BiasModel
+from stargauge.models.recommendations import recommend_by_effects
+from stargauge.operators.joins import enrich
+from stargauge.operators.rankings import extremes
 from stargauge.sources.dataset import Dataset
+from stargauge.sources.scratch import materialize
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,20 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.pairwise_accuracy(_full_model(data), data.events)
 
 
+def drifting_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films that are now rated furthest above and below the model: its stalest effects."""
+    data = Dataset(spark, data_dir)
+    drifts = materialize(evaluation.item_drift(_full_model(data), data.events))
+    return enrich(extremes(drifts, "item_id", "drift"), data.titles)
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the films recommended from the history were later rated as highly as predicted."""
+    data = Dataset(spark, data_dir)
+    lists = recommend_by_effects(_full_model(data), data.ratings)
+    return evaluation.list_outcomes(lists, data.events)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the absolute training error within each genre string."""
     data = Dataset(spark, data_dir)

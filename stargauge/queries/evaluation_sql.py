@@ -1,6 +1,7 @@
 """The results of :mod:`stargauge.queries.evaluation`, stated as DuckDB SQL."""
 
-from stargauge.queries.shared_sql import DEFAULT_MODEL, EVENTS, USABLE, attached, fitted, rms
+from stargauge.queries.recommendations_sql import RECOMMEND_UNSEEN
+from stargauge.queries.shared_sql import DEFAULT_MODEL, EVENTS, USABLE, attached, ends, fitted, rms
 
 _FEATURES = r"""unnest(['none', 'genres', 'release_year', 'month', 'weekday']) AS feature,
     unnest([NULL, genres, nullif(regexp_extract(title, '\(([0-9]{4})\) *$', 1), ''),
@@ -69,6 +70,19 @@ FROM verdicts AS liked JOIN verdicts AS other
     ON liked.user_id = other.user_id AND liked.verdict > other.verdict
 GROUP BY liked.user_id"""
 
+DRIFTING_ITEMS = f"""WITH {DEFAULT_MODEL}, {EVENTS},
+drifts AS (
+    SELECT item_id, title, count(*) AS n,
+        sum(rating - mu - b_i - b_u - b_g) / (count(*) + 3) AS drift
+    FROM {attached("feed_events")} GROUP BY item_id, title)
+SELECT side, rank, item_id, drift, n, title FROM {ends("drifts", "item_id", "drift")}"""
+
+RECOMMENDATION_OUTCOMES = f"""WITH {EVENTS}, lists AS ({RECOMMEND_UNSEEN}),
+verdicts AS (SELECT user_id, item_id, avg(rating) AS rating FROM feed_events GROUP BY ALL)
+SELECT rank, count(*) AS n_recommended, count(rating) AS n_rated,
+    avg(prediction) FILTER (rating IS NOT NULL) AS mean_prediction, avg(rating) AS mean_rating
+FROM lists LEFT JOIN verdicts USING (user_id, item_id) GROUP BY rank"""
+
 POPULARITY_EFFECT = f"""WITH {DEFAULT_MODEL}, {EVENTS},
 item_bands AS (SELECT item_id, pow(2, floor(log2(n_item)))::BIGINT AS band FROM model_items),
 training AS (SELECT * FROM {attached("usable")} JOIN item_bands USING (item_id)),

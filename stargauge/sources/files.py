@@ -22,7 +22,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files at or below the paths that match a glob pattern."""
     system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path) or []
+    matches = system.globStatus(path)
+    if not matches:
+        raise FileNotFoundError(pattern)
     return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 

@@ -44,6 +44,8 @@ def inputs(tmp_path):
 
 def test_a_restart_reuses_finished_sets_and_rewrites_a_half_written_one(spark, inputs, tmp_path):
     output = tmp_path / "out"
+    with pytest.raises(FileNotFoundError):
+        prepare(spark, str(tmp_path / "mistyped"), inputs[1], str(output))
     first = prepare(spark, *inputs, str(output))
     train = first.subsets["train"].toArrow()
     half_written = output / "train" / "v00000001"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.joins import lookup
 from stargauge.operators.ordering import sum_before, with_position
+from stargauge.operators.skew import Salt
 from stargauge.sources.scratch import materialize, materialize_measured
 
 SCORE_BUCKET = 0.01
@@ -22,21 +23,27 @@ def count_concordance(
     """For each group with pairs that differ in ``truth``: ``n_pairs``, ``n_agree``, ``n_tied``.
 
     A pair agrees if its higher ``truth`` has the higher ``score`` and is tied if the scores are
-    equal. Running counts are taken within narrow buckets of the score and then across the buckets'
-    totals, so a large group is never gathered in one task.
+    equal. A hot group is cut into narrow buckets of the score. Its running counts are taken within
+    each bucket and then across the buckets' totals, so it is never gathered in one task.
     """
     rows = materialize(rows.select(group, truth, score))
     numbers, measured = materialize_measured(
         with_position(rows.select(truth).distinct(), [truth]), greatest=F.max("position")
     )
     bits = list(range(max((measured["greatest"] or 0).bit_length(), 1)))
+    numbered = lookup(rows, numbers, truth)
+    if salt := Salt.for_hot_keys(rows.select(group)):
+        bucket = F.when(salt.pieces > 1, F.floor(F.col(score) / bucket_width)).otherwise(0)
+        bucketed = numbered.withColumn("bucket", bucket).repartition(group, "bucket")
+    else:
+        bucketed = numbered.repartition(group).withColumn("bucket", F.lit(0))
+
     is_high = F.getbit("position", "bit")
     divided = [group, "bit", "leading_bits"]
     by_score = (
-        lookup(rows, numbers, truth)
-        .withColumn("bit", F.explode(F.lit(bits)))
+        bucketed.withColumn("bit", F.explode(F.lit(bits)))
         .withColumn("leading_bits", F.expr("shiftright(position, bit + 1)"))
-        .groupBy(*divided, F.floor(F.col(score) / bucket_width).alias("bucket"), score)
+        .groupBy(*divided, "bucket", score)
         .agg(F.sum(1 - is_high).alias("low"), F.sum(is_high).alias("high"))
         .withColumns({"n_agree": F.lit(0), "n_tied": F.col("low") * F.col("high")})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import enrich, lookup, union_all
+from stargauge.operators.joins import enrich, lookup, stack
 from stargauge.session import concurrently
 from stargauge.sources import archives, delimited
 from stargauge.sources.schemas import FACT_COLUMNS, RATING_COLUMNS
@@ -19,7 +19,7 @@ Tables = dict[str, DataFrame]
 
 def load_ratings(spark: SparkSession, source: str, output: str) -> Tables:
     """Write the rating files at ``source`` as ``ratings``, and bad lines to ``quarantine``."""
-    parsed = parse_once(delimited.read_lines(spark, source))
+    parsed = materialize(typed_lines(delimited.read_lines(spark, source)))
     tables = {
         "ratings": delimited.accepted_ratings(parsed),
         "quarantine": delimited.rejected_lines(parsed),
@@ -35,9 +35,17 @@ def load_items(spark: SparkSession, source: str, output: str) -> Tables:
 
 def load_facts(spark: SparkSession, rating_files: str, catalogue_files: str, output: str) -> Tables:
     """Write ``facts``, every rating with its title and genres, and the inputs' ``line_counts``."""
-    parsed = parse_delivery(spark, rating_files, catalogue_files)
-    facts = enrich(parsed["ratings"], parsed["catalogue"])
-    return write_tables({"facts": facts, "line_counts": parsed["line_counts"]}, output)
+    item_lines = delimited.parse_item_lines(delimited.read_lines(spark, catalogue_files))
+    rating_lines, catalogue = concurrently(
+        spark,
+        lambda: materialize(typed_lines(delimited.read_lines(spark, rating_files))),
+        lambda: materialize(delimited.latest_items(item_lines)),
+    )
+    tables = {
+        "facts": enrich(delimited.accepted_ratings(rating_lines), catalogue),
+        "line_counts": count_lines(rating_lines, item_lines),
+    }
+    return write_tables(tables, output)
 
 
 def load_exports(
@@ -64,24 +72,15 @@ def load_exports(
     return write_tables(tables, output)
 
 
-def parse_delivery(spark: SparkSession, rating_files: str, catalogue_files: str) -> Tables:
-    """The ``ratings`` and ``catalogue`` of a delivery, with the ``line_counts`` of each input."""
-    item_lines = delimited.parse_item_lines(delimited.read_lines(spark, catalogue_files))
-    rating_lines, catalogue = concurrently(
-        spark,
-        lambda: parse_once(delimited.read_lines(spark, rating_files)),
-        lambda: materialize(delimited.latest_items(item_lines)),
-    )
-    line_counts = union_all(
-        lines.agg(F.lit(name).alias("input"), *delimited.line_counts())
-        for name, lines in (("ratings", rating_lines), ("catalogue", item_lines))
-    )
-    ratings = delimited.accepted_ratings(rating_lines)
-    return {"ratings": ratings, "catalogue": catalogue, "line_counts": line_counts}
-
-
-def parse_once(lines: DataFrame, *keep: str) -> DataFrame:
-    """Parse rating lines for several readers. Only rejected lines keep their text."""
+def typed_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Rating lines in the form to store for several readers. Only rejected ones keep their text."""
     parsed = delimited.parse_rating_lines(use_all_cores(lines.select(*keep, "line")))
     text = F.when(delimited.is_rejected(), F.col("line")).alias("line")
-    return materialize(parsed.select(*keep, "status", *RATING_COLUMNS, text))
+    return parsed.select(*keep, "status", *RATING_COLUMNS, text)
+
+
+def count_lines(rating_lines: DataFrame, item_lines: DataFrame) -> DataFrame:
+    """The blank, accepted and rejected lines of each parsed ``input`` of a delivery."""
+    inputs = {"ratings": rating_lines, "catalogue": item_lines}
+    counts = {name: lines.agg(*delimited.line_counts()) for name, lines in inputs.items()}
+    return stack(counts, "input")

@@ -1,19 +1,20 @@
 """From delimited files to stored development, validation, training and test sets."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.operators.holdout import UNSEEN_FLAGS, Splits, both_sides, unseen_values
 from stargauge.operators.joins import enrich, stack
 from stargauge.operators.profiles import count_groups
-from stargauge.plans.loading import parse_delivery
+from stargauge.plans.loading import count_lines, typed_lines
 from stargauge.session import local_frame
-from stargauge.sources import files, schemas, snapshots
+from stargauge.sources import delimited, files, schemas, snapshots
 
-PARSED_TABLES = ("ratings", "catalogue", "line_counts")
 SUBSETS = ("dev", "validation", "train", "test")
 TRAINING_SIDES = {"validation": "dev", "test": "train"}
 
@@ -66,26 +67,34 @@ def prepare(
 ) -> PreparedData:
     """Parse both inputs, make both hold-outs and store everything under ``output``.
 
+    Beside the four sets there are the parsed ``rating_lines``, rejected ones included, the
+    ``catalogue`` and the ``line_counts`` of both inputs.
+
     A run that follows a stopped one writes only the tables that were not finished. The hold-outs
     depend on nothing but the ratings, so old and new tables always fit together.
     """
     _claim(spark, output, [rating_files, catalogue_files])
 
-    def unfinished(names: tuple[str, ...]) -> list[str]:
+    def unfinished(names: Iterable[str]) -> list[str]:
         return [n for n in names if not snapshots.is_published(spark, files.child(output, n))]
 
-    def read(name: str, schema: str) -> DataFrame:
+    def read(name: str, schema: StructType | str) -> DataFrame:
         return snapshots.read_table(spark, files.child(output, name), schema)
 
-    if names := unfinished(PARSED_TABLES):
-        parsed = parse_delivery(spark, rating_files, catalogue_files)
-        snapshots.write_tables({name: parsed[name] for name in names}, output)
-    ratings, catalogue = read("ratings", schemas.RATINGS), read("catalogue", schemas.CATALOGUE)
-
-    if names := unfinished(SUBSETS):
-        splits = Splits(ratings)
-        subsets = {name: enrich(getattr(splits, name), catalogue) for name in names}
-        snapshots.write_tables(subsets, output)
+    item_lines = delimited.parse_item_lines(delimited.read_lines(spark, catalogue_files))
+    parsed = {
+        "rating_lines": typed_lines(delimited.read_lines(spark, rating_files)),
+        "catalogue": delimited.latest_items(item_lines),
+    }
+    snapshots.write_tables({name: parsed[name] for name in unfinished(parsed)}, output)
+    rating_lines, catalogue = (read(name, rows.schema) for name, rows in parsed.items())
+
+    ratings = delimited.accepted_ratings(rating_lines)
+    splits = Splits(ratings)
+    tables = {name: enrich(getattr(splits, name), catalogue) for name in unfinished(SUBSETS)}
+    if unfinished(["line_counts"]):
+        tables["line_counts"] = count_lines(rating_lines, item_lines)
+    snapshots.write_tables(tables, output)
 
     prepared = PreparedData(ratings, catalogue, {n: read(n, schemas.FACTS) for n in SUBSETS})
     prepared.check_coverage()

@@ -29,4 +29,4 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal out a table that is too small to give each core a split."""
     cores = core_count(rows.sparkSession)
     is_narrow = NEGLIGIBLE_BYTES < estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
-    return rows.repartition(cores) if is_narrow else rows
+    return rows.repartition(cores) if is_narrow and len(rows.inputFiles()) < cores else rows

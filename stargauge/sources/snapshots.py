@@ -80,6 +80,8 @@ def read_table(
 
 
 def _write_each(write, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    if not tables:
+        return {}
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write, rows, files.child(folder, name)) for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, *writes), strict=True))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.plans.loading import parse_once
+from stargauge.plans.loading import typed_lines
 from stargauge.sources import delimited, schemas
 from stargauge.sources.dataset import usable_ratings
+from stargauge.sources.scratch import materialize
 from stargauge.streaming.job import StreamJob
 from stargauge.streaming.tables import latest_by
 
@@ -28,7 +29,7 @@ class LineIngest(StreamJob):
         self._ledger = self.table("ledger", _LEDGER, _merge_entries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_once(batch, "file_name")
+        parsed = materialize(typed_lines(batch, "file_name"))
         self.ratings.commit(delimited.accepted_ratings(parsed, "file_name"), batch_id)
         self.quarantine.commit(delimited.rejected_lines(parsed, "file_name"), batch_id)
         entries = parsed.groupBy("file_name").agg(

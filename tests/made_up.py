@@ -160,7 +160,11 @@ def _feed(luck: random.Random) -> list[tuple]:
         received = NEW_YEAR + timedelta(hours=luck.randrange(0, 400, 4))
         rated = None if luck.random() < 0.1 else received - luck.choice(delays)
         events.append((event_id, *_pair(luck, (777, 900, 901, 902)), _stars(luck), rated, received))
-    return events + luck.sample(events, 40) + events[:1] * 100
+    wrong_clocks = [
+        (10_000 + year, HOT_USER, 1, 2.0, datetime(year, 10, 10, tzinfo=UTC), NEW_YEAR)
+        for year in (1, 1582, 9999)
+    ]
+    return events + luck.sample(events, 40) + events[:1] * 100 + wrong_clocks
 
 
 def _requests(luck: random.Random, feed: list[tuple]) -> list[tuple]:

@@ -1,3 +1,3 @@
-"""Rating analytics on Spark: load ratings, hold some out, fit bias models and judge them."""
+"""Rating analytics on Spark: load ratings, hold some out, fit bias models and evaluate them."""
 
 __version__ = "0.1.0"

@@ -5,7 +5,7 @@ shrunk ones before them, so their tables hold an array of sums with one slot per
 a single aggregation. The number of passes therefore depends on the terms and not on the grid.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,41 @@ from stargauge.sources.scratch import materialize, materialize_measured
 GRID = tuple(quarters / 4 for quarters in range(41))
 
 
+@dataclass(frozen=True)
+class Scenarios:
+    """One model for each of a few ``values`` of a ``column``, such as the folds or the years.
+
+    A row is scored by the model of its own value. It trains every model for which
+    ``trains(own value, model's value)`` holds.
+    """
+
+    column: str
+    values: Sequence[int]
+    trains: Callable[[Column, Column], Column]
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every model that it trains, with that model's value in the column."""
+        every_value = F.explode(F.lit(list(self.values)).cast("array<int>"))
+        return self._keep_training(self._set_aside(rows).withColumn(self.column, every_value))
+
+    def repeat_by_lookup(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Like :meth:`repeat` and a lookup by model and key, but each row is shuffled only once."""
+        return self._keep_training(lookup(self._set_aside(rows), table, key, "inner"))
+
+    def _set_aside(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed(self.column, "_own")
+
+    def _keep_training(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.trains(F.col("_own"), F.col(self.column))).drop("_own")
+
+
 @dataclass(frozen=True)
 class GridModel:
     """The bias model at every strength of a grid, and optionally for several scenarios at once."""
 
     grid: tuple[float, ...]
-    scenario: tuple[str, ...]
     sums: Mapping[Term, DataFrame]
+    scenarios: Scenarios | None = None
 
     @classmethod
     def fit(
@@ -35,25 +63,17 @@ class GridModel:
         terms: Terms,
         grid: Sequence[float] = GRID,
         attributes: DataFrame | None = None,
-        scenario: str | None = None,
+        scenarios: Scenarios | None = None,
     ) -> "GridModel":
-        """Fit like :meth:`BiasModel.fit`, for all strengths.
-
-        ``scenario`` names a column with a handful of values, such as a fold or a year. Each value
-        gets a model of its own, fitted to its rows and applied to the rows that carry it.
-        """
+        """Fit like :meth:`BiasModel.fit`, for all strengths and scenarios."""
         if not grid or min(grid) < 0:
             raise ValueError("the grid needs at least one strength, and none may be negative")
         first, *later = terms
-        within = (scenario,) if scenario else ()
-        totals = rating_totals(ratings, *within, first.key)
-        if attributes is not None:
-            totals = totals.join(attributes, first.key, "left")
-        sums = centre(_store_with_mean(totals, scenario), F.col("mu")).drop("total")
-        model = cls(tuple(map(float, grid)), within, {first: sums})
+        sums = _first_sums(ratings, first.key, attributes, scenarios)
+        model = cls(tuple(map(float, grid)), {first: _named_for(first, sums)}, scenarios)
         for term in later:
             sums = materialize(model._residual_sums(ratings, term))
-            model = replace(model, sums={**model.sums, term: sums})
+            model = replace(model, sums={**model.sums, term: _named_for(term, sums)})
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -63,29 +83,36 @@ class GridModel:
         """
         strengths = F.posexplode(F.expr(f"array({', '.join(map(_sql, self.grid))})"))
         effects = {term.effect: F.expr(self._effect(term, "slot", "lambda")) for term in self.sums}
-        attached = self._attach(rows, "inner").select("*", strengths.alias("slot", "lambda"))
-        return attached.withColumns(effects)
+        attached = self._attach(rows, list(self.sums), "inner", origin=rows)
+        return attached.select("*", strengths.alias("slot", "lambda")).withColumns(effects)
 
     def _residual_sums(self, ratings: DataFrame, term: Term) -> DataFrame:
-        keys = [*self.scenario, term.key]
-        attached = self._attach(ratings, "left")
-        rows_are_narrower_than_sums = len(self.sums) == 1 and len(self.grid) > 2
+        first, *later = self.sums
+        if self.scenarios:
+            origin = self.scenarios.repeat(ratings)
+            rows = self.scenarios.repeat_by_lookup(ratings, self.sums[first], first.key)
+        else:
+            origin, rows = ratings, self._attach(ratings, [first], "left", origin=ratings)
+        rows = self._attach(rows, later, "left", origin)
+        rows_are_narrower_than_sums = not later and len(self.grid) > 2
         if rows_are_narrower_than_sums:
-            attached = gather(attached, keys, origin=ratings)
+            rows = gather(rows, self._keys(term), origin)
         slots = (
             " - ".join(["rating - mu", *(self._effect(t, slot, _sql(strength)) for t in self.sums)])
             for slot, strength in enumerate(self.grid)
         )
         sums = F.expr(f"array({', '.join(f'sum({residual})' for residual in slots)})")
-        return attached.groupBy(*keys).agg(F.count("*").alias("n"), sums.alias("residual_sum"))
+        by_key = rows.groupBy(self._keys(term))
+        return by_key.agg(F.count("*").alias("n"), sums.alias("residual_sum"))
 
-    def _attach(self, rows: DataFrame, how: str) -> DataFrame:
-        attached = rows
-        for term, table in self.sums.items():
-            side = table.withColumnsRenamed({"n": term.support, "residual_sum": f"sum_{term.name}"})
-            keys = [*self.scenario, term.key]
-            attached = lookup(attached, side, keys, how, term.null_is_group, origin=rows)
-        return attached
+    def _attach(self, rows: DataFrame, terms: list[Term], how: str, origin: DataFrame) -> DataFrame:
+        for term in terms:
+            rows = lookup(rows, self.sums[term], self._keys(term), how, term.null_is_group, origin)
+        return rows
+
+    def _keys(self, term: Term) -> list[str]:
+        """The finer key comes first, because Spark sorts much faster by a telling first column."""
+        return [term.key, self.scenarios.column] if self.scenarios else [term.key]
 
     def _effect(self, term: Term, slot: int | str, strength: str) -> str:
         """An attached effect as SQL text, of which hundreds are quicker to build than columns."""
@@ -98,13 +125,37 @@ def error_of(terms: Terms) -> Column:
     return F.col("rating") - add_up([F.col("mu"), *(F.col(term.effect) for term in terms)])
 
 
-def _store_with_mean(totals: DataFrame, scenario: str | None) -> DataFrame:
-    if scenario is None:
-        stored, measured = materialize_measured(totals, mu=overall_mean())
-        return stored.withColumn("mu", double(measured["mu"]))
-    stored = materialize(totals)
-    means = dict(stored.groupBy(scenario).agg(overall_mean()).collect())
-    return stored.withColumn("mu", mapped(F.col(scenario), means).cast("double"))
+def rmse_of(terms: Terms) -> Column:
+    """Aggregate: the root mean square of :func:`error_of`, which is never null in such rows."""
+    return F.sqrt(F.sum(error_of(terms) * error_of(terms)) / F.count("*"))
+
+
+def _first_sums(
+    ratings: DataFrame, key: str, attributes: DataFrame | None, scenarios: Scenarios | None
+) -> DataFrame:
+    """Each key's count, residual sum and attributes, and the mean ``mu`` of its model."""
+
+    def with_attributes(totals: DataFrame) -> DataFrame:
+        return totals if attributes is None else totals.join(attributes, key, "left")
+
+    if scenarios:
+        totals = (
+            scenarios.repeat(rating_totals(ratings, key, scenarios.column))
+            .groupBy(key, scenarios.column)
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        )
+        stored = materialize(with_attributes(totals))
+        means = dict(stored.groupBy(scenarios.column).agg(overall_mean()).collect())
+        mu = mapped(F.col(scenarios.column), means).cast("double")
+    else:
+        totals = rating_totals(ratings, key)
+        stored, measured = materialize_measured(with_attributes(totals), mu=overall_mean())
+        mu = double(measured["mu"])
+    return centre(stored.withColumn("mu", mu), F.col("mu")).drop("total")
+
+
+def _named_for(term: Term, sums: DataFrame) -> DataFrame:
+    return sums.withColumnsRenamed({"n": term.support, "residual_sum": f"sum_{term.name}"})
 
 
 def _sql(strength: float) -> str:

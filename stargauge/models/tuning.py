@@ -1,6 +1,6 @@
 """Choosing the regularization strength, and comparing models by their held-out error."""
 
-import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.hashing import pair_number
-from stargauge.functions.numeric import COMPARED_DECIMALS, root_mean_square
+from stargauge.functions.numeric import COMPARED_DECIMALS
 from stargauge.models.bias import (
     DEFAULT_STRENGTH,
     FULL_MODEL,
@@ -21,7 +21,7 @@ from stargauge.models.bias import (
     USER,
     Terms,
 )
-from stargauge.models.sweeps import GRID, GridModel, error_of
+from stargauge.models.sweeps import GRID, GridModel, Scenarios, rmse_of
 from stargauge.operators.holdout import Splits
 from stargauge.session import concurrently, local_frame
 from stargauge.sources.schemas import PAIR
@@ -58,7 +58,7 @@ WHOLE_STRENGTHS = tuple(map(float, range(11)))
 INTERPOLATION_POINTS = 24
 
 
-def lowest(errors: Mapping):
+def lowest[Setting](errors: Mapping[Setting, float | None]) -> Setting | None:
     """The setting with the lowest error, the smallest of several tied ones, or None without any."""
     scored = [(round(e, COMPARED_DECIMALS), key) for key, e in errors.items() if e is not None]
     return min(scored)[1] if scored else None
@@ -114,11 +114,11 @@ def error_curves(
     n_scored = 0
     for start in range(0, len(grid), STRENGTHS_PER_PASS):
         fitted = GridModel.fit(train, terms, grid[start : start + STRENGTHS_PER_PASS], attributes)
-        squares = [F.sum(error_of(model) * error_of(model)) for model in models]
-        points = fitted.score(held_out).groupBy("slot").agg(F.count("*"), *squares)
-        for slot, n_scored, *totals in points.collect():
-            for model, total in zip(models, totals, strict=True):
-                rmse[model][fitted.grid[slot]] = math.sqrt(total / n_scored)
+        points = fitted.score(held_out).groupBy("slot").agg(F.count("*"), *map(rmse_of, models))
+        for slot, count, *errors in points.collect():
+            n_scored = count
+            for model, error in zip(models, errors, strict=True):
+                rmse[model][fitted.grid[slot]] = error
     return ErrorCurves(train.sparkSession, n_scored, rmse)
 
 
@@ -162,18 +162,19 @@ def cross_validate(
     All ratings of one user and item share a fold, so a repeat cannot leak into training.
     """
     own_fold = (pair_number(seed, 8) % folds).cast("int").alias("fold")
-    held_out = materialize(use_all_cores(ratings).select(*PAIR, "rating", own_fold))
-    other_folds = F.array(*((F.col("fold") + step) % folds for step in range(1, folds)))
-    train = held_out.withColumn("fold", F.explode(other_folds))
-    by_strength = (
-        GridModel.fit(train, ITEM_USER_MODEL, grid, scenario="fold")
-        .score(held_out)
-        .groupBy("lambda", "fold")
-        .agg(F.count("*").alias("n"), root_mean_square(error_of(ITEM_USER_MODEL)).alias("rmse"))
-        .groupBy("lambda")
+    folded = materialize(use_all_cores(ratings).select(*PAIR, "rating", own_fold))
+    on_other_folds = Scenarios("fold", range(folds), trains=operator.ne)
+    model = GridModel.fit(folded, ITEM_USER_MODEL, grid, scenarios=on_other_folds)
+    by_slot = dict(
+        model.score(folded)
+        .groupBy("slot", "fold")
+        .agg(F.count("*").alias("n"), rmse_of(ITEM_USER_MODEL).alias("rmse"))
+        .groupBy("slot")
         .agg(F.struct(F.sum("n"), F.avg("rmse"), F.min("rmse"), F.max("rmse")))
+        .collect()
     )
-    figures = dict.fromkeys(map(float, grid), (0, None, None, None)) | dict(by_strength.collect())
+    unscored = (0, None, None, None)
+    figures = {strength: by_slot.get(slot, unscored) for slot, strength in enumerate(model.grid)}
     best = lowest({strength: mean for strength, (_, mean, _, _) in figures.items()})
     return local_frame(
         ratings.sparkSession,
@@ -199,7 +200,7 @@ def separate_strengths(
         .withColumn("lambda_user", F.explode(F.lit(grid)))
         .withColumn(USER.effect, user_sum / (n_user + F.col("lambda_user")))
         .groupBy("lambda", "lambda_user")
-        .agg(F.count("*"), root_mean_square(error_of(ITEM_USER_MODEL)))
+        .agg(F.count("*"), rmse_of(ITEM_USER_MODEL))
     )
     figures = {(of_item, of_user): (0, None) for of_item in grid for of_user in grid}
     figures |= {row[:2]: row[2:] for row in combinations.collect()}

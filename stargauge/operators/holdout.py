@@ -120,7 +120,7 @@ class Splits:
 
     @property
     def validation(self) -> DataFrame:
-        """The ratings kept back to judge the final model."""
+        """The ratings kept back to assess the final model."""
         return self._outer.warm.select(*RATING_COLUMNS)
 
     @property

@@ -66,7 +66,7 @@ def load_exports(
     facts = lookup(
         delimited.accepted_ratings(rating_lines, "archive_name"),
         materialize(delimited.latest_items(item_lines, "archive_name")),
-        ["archive_name", "item_id"],
+        ["item_id", "archive_name"],
     )
     tables = {"facts": facts.select("archive_name", *FACT_COLUMNS), "skipped": members.skipped()}
     return write_tables(tables, output)

@@ -5,7 +5,7 @@ created last, and readers take the newest one that counts. A job that stops ther
 previous version readable, and no job overwrites or removes stored data. One job writes at a time.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -79,7 +79,9 @@ def read_table(
     return reader.parquet(current_version(spark, location))
 
 
-def _write_each(write, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def _write_each(
+    write: Callable[[DataFrame, str], DataFrame], tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession

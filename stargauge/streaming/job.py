@@ -57,6 +57,7 @@ class StreamJob(ABC):
         """The job's main table as it stands. It can be read while the stream runs."""
 
     def table(self, name: str, schema: str, combine: Combine | None = None) -> BatchTable:
+        """One of the job's tables, beside its checkpoint so that their batch numbers agree."""
         return BatchTable(self.spark, files.child(self.output, name), schema, combine)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

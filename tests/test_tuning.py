@@ -28,7 +28,8 @@ def test_the_number_of_jobs_does_not_grow_with_the_grid(tiny):
 @pytest.mark.parametrize("dataset", ["tiny", "odd"])
 def test_no_strength_in_the_range_beats_the_refined_one(dataset, request):
     data = request.getfixturevalue(dataset)
-    train, events = data.ratings.toPandas(), data.events.toPandas()
+    train = data.ratings.toPandas()
+    events = data.events.select("user_id", "item_id", "rating").toPandas()
     _, strength, rmse = refine_lambda(data.spark, data.folder).first()
 
     assert 0 <= strength <= 10

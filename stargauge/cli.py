@@ -12,6 +12,7 @@ from stargauge.queries.index import all_queries
 from stargauge.session import build_session
 from stargauge.sources.dataset import Dataset
 from stargauge.sources.snapshots import write_table
+from stargauge.streaming.services import SERVICES
 
 SHOWN_ROWS = 20
 
@@ -22,6 +23,8 @@ OPTIONS = {
     "data": "a folder of Parquet tables, such as ratings.parquet and movies.parquet",
     "model": "the location of the saved model",
     "name": "the query to run; the command 'queries' lists them",
+    "service": f"the streaming job: {', '.join(SERVICES)}",
+    "interval": "keep running, with a batch this often, such as '1 minute'; else catch up and stop",
     "output": "the location to write to",
 }
 
@@ -64,33 +67,44 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     return write_table(all_queries()[name](spark, data), output)
 
 
-COMMANDS = (analyse, prepare, unpack, report, train, predict, query)
+def stream(
+    spark: SparkSession, service: str, data: str, output: str, interval: str | None = None
+) -> DataFrame:
+    """Start a streaming job, or resume it where it stopped."""
+    job, source = SERVICES[service](Dataset(spark, data), output)
+    job.start(source, interval).awaitTermination()
+    return job.result()
+
+
+COMMANDS = (analyse, prepare, unpack, report, train, predict, query, stream)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's parameters."""
+    """One subcommand per function, with an option for each parameter after the session."""
+    choices = {"name": all_queries(), "service": SERVICES}
     parser = argparse.ArgumentParser(prog="stargauge", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(job=None)
-    for job in COMMANDS:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in list(inspect.signature(job).parameters)[1:]:
-            choices = all_queries() if option == "name" else None
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
+    for run in COMMANDS:
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        _, *options = inspect.signature(run).parameters.values()
+        for option in options:
             command.add_argument(
-                f"--{option}",
-                required=True,
-                choices=choices,
-                metavar=option.upper(),
-                help=OPTIONS[option],
+                f"--{option.name}",
+                required=option.default is option.empty,
+                choices=choices.get(option.name),
+                metavar=option.name.upper(),
+                help=OPTIONS[option.name],
             )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    if job := options.pop("job"):
-        job(build_session(), **options).show(SHOWN_ROWS, truncate=60)
+    if run := options.pop("run"):
+        run(build_session(), **options).show(SHOWN_ROWS, truncate=60)
     else:
         for name, function in all_queries().items():
             print(f"{name}: {function.__doc__}")

@@ -2,72 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.models.bias import FULL_MODEL, BiasModel
-from stargauge.sources import schemas
 from stargauge.sources.dataset import Dataset
 from stargauge.sources.scratch import scratch_location
-from stargauge.streaming.effects import ItemEffects, UserEffects
-from stargauge.streaming.ingest import LatestRatings, LineIngest
-from stargauge.streaming.monitoring import DailyError, WeeklyCharts
-from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrivals
-from stargauge.streaming.sources import parquet_stream
+from stargauge.streaming import services
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger, one row per file, of loading the delivered rating lines as a stream."""
-    lines = parquet_stream(spark, Dataset(spark, data_dir).location("rating_lines"), schemas.LINES)
-    return LineIngest(spark, scratch_location(spark, "ingest")).catch_up(lines)
+    return _catch_up(services.ingest_lines, Dataset(spark, data_dir))
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each film, from a feed with late and repeated events."""
-    job = LatestRatings(spark, scratch_location(spark, "latest"))
-    return job.catch_up(_feed(Dataset(spark, data_dir)))
+    return _catch_up(services.latest_ratings, Dataset(spark, data_dir))
 
 
 def stream_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regularized item effects of the history, kept current with the feed."""
-    data = Dataset(spark, data_dir)
-    return ItemEffects(data.ratings, scratch_location(spark, "item-effects")).catch_up(_feed(data))
+    return _catch_up(services.item_effects, Dataset(spark, data_dir))
 
 
 def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of the users in the feed, updated against the history's item model."""
-    data = Dataset(spark, data_dir)
-    return UserEffects(data.ratings, scratch_location(spark, "user-effects")).catch_up(_feed(data))
+    return _catch_up(services.user_effects, Dataset(spark, data_dir))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every request as it arrives, visitors and unknown films included."""
-    data = Dataset(spark, data_dir)
-    model = BiasModel.fit(data.ratings, FULL_MODEL, attributes=data.genres)
-    job = RequestScoring(model, data.genres, scratch_location(spark, "scoring"))
-    return job.catch_up(_requests(data))
+    return _catch_up(services.score_requests, Dataset(spark, data_dir))
 
 
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's error and coverage on each day of the feed."""
-    data = Dataset(spark, data_dir)
-    model = BiasModel.fit(data.ratings, FULL_MODEL, attributes=data.genres)
-    return DailyError(model, scratch_location(spark, "daily-error")).catch_up(_feed(data))
+    return _catch_up(services.daily_error, Dataset(spark, data_dir))
 
 
 def stream_weekly_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated films of each week of the feed, small samples discounted."""
-    data = Dataset(spark, data_dir)
-    return WeeklyCharts(data.titles, scratch_location(spark, "charts")).catch_up(_feed(data))
+    return _catch_up(services.weekly_charts, Dataset(spark, data_dir))
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the rating that its user gave that film within a day, if any."""
-    data = Dataset(spark, data_dir)
-    job = RequestOutcomes(spark, scratch_location(spark, "outcomes"))
-    return job.catch_up(arrivals(_requests(data), _feed(data)))
+    return _catch_up(services.request_outcomes, Dataset(spark, data_dir))
 
 
-def _feed(data: Dataset) -> DataFrame:
-    return parquet_stream(data.spark, data.location("rating_feed"), schemas.FEED)
-
-
-def _requests(data: Dataset) -> DataFrame:
-    return parquet_stream(data.spark, data.location("score_requests"), schemas.REQUESTS)
+def _catch_up(service: services.Service, data: Dataset) -> DataFrame:
+    job, source = service(data, scratch_location(data.spark, "stream"))
+    return job.catch_up(source)

@@ -19,7 +19,7 @@ from stargauge.models.bias import (
 from stargauge.sources import files, snapshots
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
-from stargauge.streaming.job import EventJob
+from stargauge.streaming.job import EventJob, frozen_model
 from stargauge.streaming.tables import summed_by
 
 _ITEM_TOTALS = "item_id bigint, n bigint, total double"
@@ -56,9 +56,7 @@ class UserEffects(EventJob):
     def __init__(self, history: DataFrame, output: str, strength: float = DEFAULT_STRENGTH):
         super().__init__(history.sparkSession, output)
         location = files.child(output, "history_model")
-        if not snapshots.is_published(self.spark, location):
-            BiasModel.fit(history, ITEM_USER_MODEL, strength).save(location)
-        self._frozen = BiasModel.load(self.spark, location)
+        self._frozen = frozen_model(history, ITEM_USER_MODEL, location, strength=strength)
         schema = "user_id bigint, n_new bigint, new_sum double"
         self._events = self.table("event_sums", schema, summed_by("user_id"))
 

@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.models.bias import DEFAULT_STRENGTH, BiasModel, Terms
 from stargauge.session import core_count, set_if_unset
-from stargauge.sources import files
+from stargauge.sources import files, snapshots
 from stargauge.sources.dataset import feed_events
 from stargauge.sources.scratch import scratch_scope
 from stargauge.streaming.tables import BatchTable, Combine
@@ -76,6 +77,19 @@ class EventJob(StreamJob):
         return feed_events(source)
 
 
+def frozen_model(
+    history: DataFrame,
+    terms: Terms,
+    location: str,
+    attributes: DataFrame | None = None,
+    strength: float = DEFAULT_STRENGTH,
+) -> BiasModel:
+    """Fit and save a model at a job's first start. Every restart gets that same model back."""
+    if not snapshots.is_published(history.sparkSession, location):
+        BiasModel.fit(history, terms, strength, attributes).save(location)
+    return BiasModel.load(history.sparkSession, location)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a query that starts now, where the session has not made its own choice.

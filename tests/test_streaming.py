@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stargauge import cli
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.queries import streams_sql
 from stargauge.session import local_frame
 from stargauge.sources.dataset import Dataset
+from stargauge.streaming import services
 from stargauge.streaming.effects import ItemEffects, UserEffects
 from stargauge.streaming.ingest import LatestRatings, LineIngest
 from stargauge.streaming.job import STATE_STORE_SETTING
@@ -21,7 +23,7 @@ from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrival
 from stargauge.streaming.sources import parquet_stream, text_stream
 from stargauge.streaming.tables import BatchTable, summed_by
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import SCHEMAS
+from tests.made_up import NEW_YEAR, SCHEMAS, write_dataset
 
 FEED = ["rating_feed"]
 CASES = {
@@ -116,6 +118,23 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_a_restarted_service_keeps_its_first_model_and_counts_nothing_twice(spark, tmp_path):
+    def tables(history_rating: float, event_ids: list[int]) -> dict[str, list[tuple]]:
+        feed = [(event_id, 1, 1, 5.0, NEW_YEAR, NEW_YEAR) for event_id in event_ids]
+        return {"ratings": [(1, 1, history_rating, None)], "rating_feed": feed}
+
+    data, output = Dataset(spark, str(tmp_path / "data")), str(tmp_path / "output")
+    for run, content in enumerate([tables(3.0, [1]), tables(0.5, [1, 2])]):
+        write_dataset(tmp_path, content)
+        for name in SCHEMAS:
+            Path(data.location(name)).mkdir(parents=True, exist_ok=True)
+            (tmp_path / f"{name}.parquet").rename(Path(data.location(name), f"{run}.parquet"))
+        cli.main(["stream", "--service", "daily_error", "--data", data.folder, "--output", output])
+
+    job, _ = services.daily_error(data, output)
+    assert_same_rows(job.result(), [(NEW_YEAR.date(), 2, 0, 2, 2.0)])
+
+
 def test_merges_and_replays_keep_the_totals_and_spare_earlier_runs(spark, tmp_path):
     schema = "key string, n bigint"
 

@@ -12,6 +12,7 @@ from stargauge.functions.numeric import double
 from stargauge.models.bias import DEFAULT_STRENGTH, USER, BiasModel
 from stargauge.operators.joins import Lookup, stack
 from stargauge.operators.linear import conjugate_gradient
+from stargauge.operators.skew import gather
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
 from stargauge.sources.sizing import estimated_bytes
@@ -44,7 +45,8 @@ def joint_effects(
         )
     )
     users = alone.effects[USER].select("user_id", USER.effect)
-    pairs = ratings.select(*PAIR)
+    # Every pass sums by user, which partial aggregation does best if a user's rows lie together.
+    pairs = materialize(gather(ratings.select(*PAIR), ["user_id"]).sortWithinPartitions("user_id"))
     by_item = Lookup.choose(pairs.select("item_id"), estimated_bytes(items.select("item_id", "n")))
     by_user = Lookup.choose(pairs.select("user_id"), estimated_bytes(users))
 

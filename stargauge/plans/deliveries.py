@@ -45,6 +45,7 @@ class ItemModelStore:
         self._location = location
 
     def create(self, ratings: DataFrame) -> None:
+        """Start the store from a rating history."""
         with snapshots.new_version(self._spark, self._location) as folder:
             latest = upserts.latest_ratings(ratings)
             stored = snapshots.write_parquet(latest, files.child(folder, "ratings"))

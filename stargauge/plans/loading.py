@@ -9,13 +9,11 @@ from stargauge.sources import archives, delimited
 from stargauge.sources.schemas import FACT_COLUMNS, RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 from stargauge.sources.sizing import use_all_cores
-from stargauge.sources.snapshots import write_tables
+from stargauge.sources.snapshots import Tables, write_tables
 
 RATINGS_MEMBER = "export/ratings.dat"
 CATALOGUE_MEMBER = "export/movies.dat"
 
-Tables = dict[str, DataFrame]
-
 
 def load_ratings(spark: SparkSession, source: str, output: str) -> Tables:
     """Write the rating files at ``source`` as ``ratings``, and bad lines to ``quarantine``."""

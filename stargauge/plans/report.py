@@ -23,9 +23,7 @@ from stargauge.operators.smoothing import smooth_trend
 from stargauge.plans.analysis import curve_tables
 from stargauge.session import concurrently
 from stargauge.sources.scratch import materialize
-from stargauge.sources.snapshots import write_tables
-
-Tables = dict[str, DataFrame]
+from stargauge.sources.snapshots import Tables, write_tables
 
 
 def write_report(ratings: DataFrame, catalogue: DataFrame, output: str) -> Tables:

@@ -16,7 +16,7 @@ from stargauge.operators.joins import enrich, stack
 from stargauge.sources.dataset import Dataset
 from stargauge.sources.schemas import PAIR, RATING_COLUMNS
 from stargauge.sources.scratch import scratch_location
-from stargauge.sources.snapshots import write_tables
+from stargauge.sources.snapshots import Tables, write_tables
 
 _CANDIDATE_COLUMNS = ("event_id", *PAIR, "rating")
 
@@ -75,6 +75,6 @@ def _dev_with_origin(splits: Splits) -> DataFrame:
     return stack({False: splits.never_drawn, True: splits.returned}, "returned")
 
 
-def _write_enriched(subsets: dict[str, DataFrame], data: Dataset) -> dict[str, DataFrame]:
+def _write_enriched(subsets: Tables, data: Dataset) -> Tables:
     enriched = {name: enrich(rows, data.catalogue) for name, rows in subsets.items()}
     return write_tables(enriched, scratch_location(data.spark, "holdout"))

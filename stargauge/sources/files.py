@@ -65,9 +65,11 @@ class NewFolder:
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
+        """Remove the folder and everything in it."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends normally."""
         self._system.deleteOnExit(self._path)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from stargauge.session import concurrently
 from stargauge.sources import files
 
+Tables = dict[str, DataFrame]
+
 MARKER = "_COMPLETE"
 VERSION_DIGITS = 8
 VERSIONS = "v" + "[0-9]" * VERSION_DIGITS
@@ -55,12 +57,12 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
         return write_parquet(rows, folder)
 
 
-def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+def write_tables(tables: Mapping[str, DataFrame], output: str) -> Tables:
     """Publish each table in a folder of its name under ``output`` and return them as read back."""
     return _write_each(write_table, tables, output)
 
 
-def write_parts(parts: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_parts(parts: Mapping[str, DataFrame], folder: str) -> Tables:
     """Write several tables into one version folder, so that they are published together."""
     return _write_each(write_parquet, parts, folder)
 
@@ -81,7 +83,7 @@ def read_table(
 
 def _write_each(
     write: Callable[[DataFrame, str], DataFrame], tables: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
+) -> Tables:
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession

@@ -10,10 +10,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stargauge.session import set_if_unset
 from stargauge.sources import files
 
 # Keys and fitted values hardly repeat, so dictionaries would only cost time and hide the true size.
@@ -21,8 +24,10 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, files.NewFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, files.NewFolder] = WeakKeyDictionary()
 _scope: ContextVar[files.NewFolder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
@@ -34,8 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stargauge-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).absolute().as_uri()
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
@@ -59,9 +63,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     spark = rows.sparkSession
-    location = scratch_location(spark, "table")
-    rows.write.options(**WRITE_OPTIONS).parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = files.NewFolder(spark, scratch_location(spark, "table"))
+    rows.write.options(**WRITE_OPTIONS).mode("append").parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,6 +77,27 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may pass whatever it started from.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files when its table is stored, not at some garbage collection."""
+    changed = set_if_unset(spark, SHUFFLE_CLEANUP)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def _application_folder(spark: SparkSession) -> files.NewFolder:
     application = spark.sparkContext.applicationId
     with _lock:

@@ -20,11 +20,6 @@ class Corpus:
         """``doc_id, text, lang, source, n_chars``."""
         return use_all_cores(self._read("documents"))
 
-    @property
-    def labels(self) -> DataFrame:
-        """``doc_id, quality, toxic`` for some of the documents. A label is 0 or 1."""
-        return self._read("labels")
-
     @property
     def pages(self) -> DataFrame:
         """``page_id, url, html`` as crawled."""
@@ -35,5 +30,9 @@ class Corpus:
         """``vec_id, embedding``."""
         return self._read("embeddings")
 
+    def labels(self, name: str) -> DataFrame:
+        """``doc_id, label`` for some documents, from the column ``quality`` or ``toxic``."""
+        return self._read("labels").select("doc_id", name).toDF("doc_id", "label")
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.child(self.folder, f"{name}.parquet"))

@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm import mixing, personal_data, quality_rules, urls
+from stargauge.llm import (
+    jaccard,
+    mixing,
+    neighbours,
+    personal_data,
+    pieces,
+    quality_rules,
+    substrings,
+    toxicity,
+    urls,
+)
 from stargauge.llm.corpus import Corpus
+from stargauge.llm.quality_classifier import QualityClassifier, size_class
 
 URL_RULES = {
     "org/": urls.ALLOW,
@@ -17,11 +28,40 @@ URL_RULES = {
 MIX = {"weights": (3, 1, 2), "scale": 1.5, "max_rate": 2}
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that it repeats from earlier ones."""
+    return substrings.remove_repeats(Corpus(spark, data_dir).documents)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner products."""
+    vectors = Corpus(spark, data_dir).embeddings
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return pieces.tokenize(Corpus(spark, data_dir).documents, pieces.PieceModel())
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     return urls.judge_urls(Corpus(spark, data_dir).pages, urls.rule_table(spark, URL_RULES))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link takes a similarity of 0.9 in three-word shingles."""
+    docs = Corpus(spark, data_dir).documents
+    return jaccard.similarity_components(docs, shingle_words=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without a quarter of the labels and flagged from 0.3."""
+    corpus = Corpus(spark, data_dir)
+    network = toxicity.fit_toxicity(corpus.documents, corpus.labels("toxic").where(~_held_out()))
+    return _predictions(toxicity.score_toxicity(corpus.documents, network), 0.3)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts by kind, a digest of the base spans, and all spans."""
 
@@ -51,6 +91,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(Corpus(spark, data_dir).documents)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without a quarter of the labels and good from 0.7."""
+    corpus = Corpus(spark, data_dir)
+    labels = corpus.labels("quality").where(~_held_out())
+    classifier = QualityClassifier.fit(corpus.documents, labels, [size_class()])
+    return _predictions(classifier.score(corpus.documents), 0.7)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies of each document bring its source to its target number of words."""
     return mixing.plan_mix(Corpus(spark, data_dir).documents, **MIX).drop("row_key")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, *details)

@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stargauge.llm.kernels.ragged import by_slice
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,3 +38,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark would compute it anew for every element wherever an array function's lambda names it.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def on_texts(kernel: Callable[..., pa.Array], result_type: str, *others: Column | str) -> Column:
+    """The result of a kernel that takes a column of whole texts, and any ``others`` beside it."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return by_slice(kernel, *columns)
+
+    return F.arrow_udf(apply, result_type)(whole_text(), *others)

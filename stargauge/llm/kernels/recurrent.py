@@ -1,7 +1,7 @@
 """A bidirectional GRU with attention pooling that scores overlapping windows of words.
 
-A word enters as its own hashed embedding beside the mean embedding of its character n-grams, so
-that new inflections and misspellings resemble known words. Arrays run over step, feature, window.
+A word enters as its own hashed embedding beside the summed embeddings of its character n-grams,
+so that new inflections and misspellings resemble known words. Arrays run over step, feature, window.
 """
 
 from typing import NamedTuple
@@ -12,15 +12,16 @@ import pyarrow.compute as pc
 
 from stargauge.llm.kernels.ragged import Ragged, bytes_of, ranges
 from stargauge.llm.kernels.training import Adam, Weights, balanced_batches, descend, sigmoid
-from stargauge.llm.kernels.words import GOLDEN, bare_words, hash_strings, split_words
+from stargauge.llm.kernels.words import bare_words, hash_strings, scramble, split_words
 
 WINDOW, STRIDE = 32, 24
 EMBEDDING, HIDDEN = 4, 8
 SLOT_BITS = 18
-GRAM_BYTES = 4
+GRAM_BYTES, STEM_BYTES = 4, 8
+GRAM_WEIGHT = 0.5
 WINDOWS_AT_ONCE = 512
 BATCH_TEXTS = 32
-DENSE_RATE, EMBEDDING_RATE = 0.01, 1.0
+DENSE_RATE, EMBEDDING_RATE = 0.01, 0.2
 
 _DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
 
@@ -86,9 +87,9 @@ class WindowNetwork:
             gradients, by_input = self.gradients(inputs[worst].transpose(0, 2, 1), labels[chosen])
             optimiser.step(gradients)
             seen = words[worst].ravel()
-            by_word, grams = by_input.transpose(0, 2, 1).reshape(len(seen), -1), windows.grams_of(seen)
-            by_gram = (by_word[:, EMBEDDING:-1] / grams.lengths[:, None])[grams.owners]
-            slots = windows.word_slots[seen]
+            slots, grams = windows.word_slots[seen], windows.grams_of(seen)
+            by_word = by_input.transpose(0, 2, 1).reshape(len(seen), -1)
+            by_gram = by_word[grams.owners, EMBEDDING:-1] * GRAM_WEIGHT
             descend(self.weights["words"], slots, by_word[:, :EMBEDDING], EMBEDDING_RATE)
             descend(self.weights["grams"], grams.values, by_gram, EMBEDDING_RATE)
         return self
@@ -110,7 +111,7 @@ class WindowNetwork:
         """One row per word: its embedding, that of its characters, and a 1 for the biases."""
         grams, table = windows.grams_of(words), self.weights["words"]
         sums = Ragged(self.weights["grams"].take(grams.values, axis=0), grams.offsets).reduce(np.add)
-        parts = table[windows.word_slots[words]], sums / grams.lengths[:, None], np.ones(len(words))
+        parts = table[windows.word_slots[words]], sums * GRAM_WEIGHT, np.ones(len(words))
         return np.column_stack(parts).astype(table.dtype)
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -200,13 +201,17 @@ def _worst(logits: Ragged) -> np.ndarray:
 
 
 def _grams(words: pa.Array) -> Ragged:
-    """The slots of each word's byte n-grams, with marks for its two ends."""
+    """The slots of each word's byte n-grams, with marks for its two ends, and of its stems."""
     opening, closing, nothing = (pa.scalar(mark, words.type) for mark in ("<", ">", ""))
     marked = pc.binary_join_element_wise(opening, words, closing, nothing)
     data = bytes_of(pc.ascii_rpad(marked, GRAM_BYTES))
-    starts = ranges(data.offsets[:-1], data.lengths - GRAM_BYTES + 1)
-    packed = sum(np.roll(data.values, -at).astype(np.uint32) << 8 * at for at in range(GRAM_BYTES))
-    return Ragged(_slots(packed[starts.values] * GOLDEN), starts.offsets)
+    # Negative turns are the stems, which start with the word and are so many bytes longer.
+    n_stems = np.minimum(data.lengths, STEM_BYTES) - GRAM_BYTES
+    turns = ranges(-n_stems, n_stems + data.lengths - GRAM_BYTES + 1)
+    starts = np.repeat(data.offsets[:-1], turns.lengths) + np.maximum(turns.values, 0)
+    spare_bits = 8 * (8 - GRAM_BYTES + np.minimum(turns.values, 0))
+    eights = np.ndarray(len(data.values), "<u8", data.values.tobytes() + bytes(8), strides=[1])
+    return Ragged(_slots(scramble(eights[starts] << spare_bits.view(np.uint64))), turns.offsets)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

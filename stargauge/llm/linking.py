@@ -92,9 +92,9 @@ class Linker:
             sets = self.sets.toDF(f"{side}_id", side)
             joined = lookup(joined, sets, f"{side}_id", "inner", origin=candidates)
         common = F.size(F.array_intersect("a", "b")).cast("long")
-        union = F.size("a") - common + F.size("b")
-        reaches = common * self.threshold.denominator >= union * self.threshold.numerator
-        return joined.where(reaches).withColumn("similarity", common / union)
+        both, share = F.size("a").cast("long") + F.size("b"), self.threshold / (1 + self.threshold)
+        linked = joined.where(common * share.denominator >= both * share.numerator)
+        return linked.withColumn("similarity", common / (both - common))
 
 
 def exact_share(threshold: float) -> Fraction:

@@ -7,6 +7,7 @@ search forbids all other transitions. Either way the ids are those of the Senten
 """
 
 import os
+import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -146,7 +147,9 @@ def _vocabulary(model: ModelProto) -> Vocabulary:
     terms = character_hashes(np.array([*map(ord, "".join(endings))]))
     keys = Ragged(terms * GOLDEN ** places.values.astype(np.uint64), places.offsets).reduce(np.add)
     key_pieces = np.array([ids.get(ending, NO_PIECE) for ending in endings], dtype=np.int32)
-    hashes, lengths = np.zeros(len(kinds), np.uint64), np.ones(len(kinds), np.int32)
+    # The unknown piece hashes like a character that no text can hold, and so merges with nothing.
+    hashes = character_hashes(np.full(len(kinds), sys.maxunicode + 1))
+    lengths = np.ones(len(kinds), np.int32)
     whole, order = key_pieces != NO_PIECE, np.argsort(keys)
     hashes[key_pieces[whole]], lengths[key_pieces[whole]] = keys[whole], places.lengths[whole]
     keys = np.append(keys[order], np.iinfo(np.uint64).max)

@@ -56,11 +56,12 @@ def labelled_sample(
     )
     # Thinning each label to about twice its allowance first leaves little to rank.
     available = F.when(F.col("label") == 1, counts["positive"]).otherwise(counts["negative"])
-    thinned = examples.where(uniform("key") * available < max_texts)
+    draw = uniform("key")
+    thinned = examples.where(draw * available < max_texts)
     fitting = thinned.where(F.col("size") <= max_bytes // 2)
     chosen = materialize(
-        top_per_group(fitting, ["label"], ["key"], max_texts // 2)
-        .withColumn("used", F.sum("size").over(Window.partitionBy("label").orderBy("key")))
+        top_per_group(fitting, ["label"], [draw], max_texts // 2)
+        .withColumn("used", F.sum("size").over(Window.partitionBy("label").orderBy(draw)))
         .where(F.col("used") <= max_bytes // 2)
         .select("key", "label")
     )

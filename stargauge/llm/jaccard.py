@@ -1,9 +1,7 @@
-"""An exact Jaccard self-join on word shingles, by adaptive prefixes (Wang, Li and Feng, 2012).
+"""An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
-Order all shingles by rarity. Two sets that overlap enough must share their first common shingle
-within a short prefix of each, their first two within prefixes one longer, and so on. Each text
-picks the prefix that costs it least: a longer one meets more postings, but demands more matches and
-so sends fewer candidates to verification.
+A first count rules out the texts whose rarest shingles are all their own. The others get their
+:mod:`~stargauge.llm.prefixes`, from which :mod:`~stargauge.llm.linking` finds the components.
 
 Exact copies count as one text. Texts and shingles are told apart by 64-bit hashes.
 """
@@ -11,21 +9,18 @@ Exact copies count as one text. Texts and shingles are told apart by 64-bit hash
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.kernels.words import shingle_sets
-from stargauge.llm.linking import Linker, exact_share
+from stargauge.llm.linking import Linker, with_both_sides
+from stargauge.llm.prefixes import adaptive_prefixes, exact_share, least_overlap, prefix_postings
 from stargauge.llm.text import on_texts, text_key
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# The most matches that a text may demand of its candidates.
-MAX_MATCHES = 8
-# The cost of verifying one shingle of a candidate, where meeting one posting costs 1.
-VERIFICATION_COST = 0.1
 # The first count covers the share of shingles that a prefix holds, and this much more.
 PROBE_MARGIN = 0.12
 
@@ -60,7 +55,8 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, exact_share(threshold))
     firsts = materialize(grouped.where(F.isnotnull("size")).select("id", "first").distinct())
-    rows = lookup(docs.select(F.struct("*").alias("row"), text_key().alias("id")), firsts, "id")
+    keyed = docs.select(F.struct("*").alias("row"), text_key().alias("id"))
+    rows = lookup(keyed, firsts, "id")
     is_first = (F.col("id") == F.col("first.id")) & F.expr("row.doc_id <=> first.doc_id")
     chosen = rows.where(is_first).dropDuplicates(["id"])
     return rows.where(F.isnull("first")).union(chosen).select("row.*")
@@ -77,9 +73,7 @@ def similar_pairs(
         rows, linker, postings = _index(docs, shingle_words, exact_share(threshold))
         links = materialize(linker.links(postings))
         names = materialize(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id")))
-    named = links
-    for side in "ab":
-        named = lookup(named, names.toDF(f"{side}_id", side), f"{side}_id", origin=links)
+    named = with_both_sides(links, names)
     return named.selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS other_id", "similarity")
 
 
@@ -97,7 +91,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
             .agg(F.count("*").alias("size"), first.alias("first"))
             .where(F.col("size") > 1)
         )
-        release(rows, linker.sets, postings)
+        release(rows, linker.sets, linker.prefixes)
     return lookup(members, groups, "group")
 
 
@@ -120,13 +114,8 @@ def _index(
     release(probes)
     texts = lookup(keyed.select("id", "text"), wanted, "id", "semi").distinct()
     sets = materialize(texts.select("id", shingled(1.0)).select("id", "set.shingles"))
-
-    # The j-th common shingle leaves room for an overlap of j and whatever follows it.
-    matches = "least(a.matches, b.matches)"
-    reach = f"least(a.n, b.n, {matches} + least(a.n - a.priority, b.n - b.priority))"
-    overlap = threshold / (1 + threshold)
-    is_match = f"{reach} * {overlap.denominator} >= (a.n + b.n) * {overlap.numerator}"
-    return rows, Linker(sets, threshold, is_match, matches), adaptive_prefixes(sets, threshold)
+    prefixes = adaptive_prefixes(sets, threshold)
+    return rows, Linker(sets, threshold, prefixes), prefix_postings(prefixes, threshold)
 
 
 def _texts_with_shared_prefix(probes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -145,41 +134,4 @@ def _texts_with_shared_prefix(probes: DataFrame, threshold: Fraction) -> DataFra
     )
     texts = probes.where(F.col("n") > 0).select("id", "n").distinct().join(own, "id", "left")
     shareable = F.col("n") - F.coalesce("own", F.lit(0))
-    return texts.where(shareable >= _least_overlap(threshold)).select("id")
-
-
-def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``bucket, id, priority, n, matches``: the shared shingles in the prefix of each set.
-
-    ``priority`` is the shingle's position in its set. A candidate must turn up in ``matches`` of
-    the prefix's posting lists, so their total length over ``matches`` estimates the candidates.
-    """
-    size = F.size("shingles").cast("long").alias("n")
-    tokens = sets.select("id", size, "shingles").select("*", F.explode("shingles").alias("bucket"))
-    counts = materialize(tokens.groupBy("bucket").count().where(F.col("count") > 1))
-
-    whole_set = Window.partitionBy("id")
-    by_rarity = whole_set.orderBy("count", "bucket").rowsBetween(Window.unboundedPreceding, 0)
-    commonest_first = whole_set.orderBy(F.desc("count"), F.desc("bucket"))
-    # The prefix that demands so many matches ends with the shingle of that level.
-    overlap, level = _least_overlap(threshold), F.col("level")
-    ranked = (
-        lookup(tokens.drop("shingles"), counts, "bucket", "inner")
-        .withColumn("from_end", F.row_number().over(commonest_first))
-        .withColumn("level", overlap - F.col("from_end") + 1)
-        .where(level <= F.least(overlap, F.lit(MAX_MATCHES)))
-        .withColumn("met", F.sum(F.col("count") - 1).over(by_rarity))
-    )
-    cost = F.col("met") * (1 + F.try_divide(VERIFICATION_COST * F.col("n"), level))
-    cheapest = F.min_by(level, F.when(level > 0, F.struct(cost, level))).over(whole_set)
-    position = (F.col("n") - F.col("from_end") + 1).alias("priority")
-    prefixes = ranked.withColumn("matches", cheapest).where(level <= F.col("matches"))
-    postings = materialize(prefixes.select("bucket", "id", position, "n", "matches"))
-    release(counts)
-    return postings
-
-
-def _least_overlap(threshold: Fraction) -> Column:
-    """The fewest shingles that a set of size ``n`` shares with any partner."""
-    above, below = threshold.numerator, threshold.denominator
-    return F.expr(f"(n * {above} + {below - 1}) DIV {below}")
+    return texts.where(shareable >= least_overlap(threshold)).select("id")

@@ -31,15 +31,14 @@ TILE = 256
 class Linker:
     """Links the ``sets`` (``id, shingles``) whose Jaccard similarity reaches ``threshold``.
 
-    Candidates come from *postings*: distinct rows of ``bucket, id, priority`` and further columns.
-    A low priority marks a likely leader. ``is_match`` and ``matches_needed`` are SQL on the
-    postings ``a`` and ``b`` of one bucket. A pair is verified if it matches in enough buckets.
+    Candidates come from *postings*: distinct rows of ``bucket, id, n, position``. A set of size
+    ``n`` claims by one that its shingles before ``position`` need not count for this bucket. With
+    adaptive ``prefixes``, a candidate is verified only if those share enough shingles.
     """
 
     sets: DataFrame
     threshold: Fraction
-    is_match: str = "true"
-    matches_needed: str = "1"
+    prefixes: DataFrame | None = None
 
     def components(self, postings: DataFrame) -> DataFrame:
         """``node, root`` for every linked id but the lowest of its component, which is the root."""
@@ -79,29 +78,35 @@ class Linker:
         return self._verify(_tiled_pairs(described)).select("a_id", "b_id", "similarity")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
+        def is_enough(common: Column, both_sizes: Column) -> Column:
+            share = self.threshold / (1 + self.threshold)
+            return common.cast("long") * share.denominator >= both_sizes * share.numerator
+
+        room = F.expr("least(a.n - a.position, b.n - b.position) + 1")
         ends = [f"{side}.{name} AS {side}_{name}" for side in "ab" for name in ("id", "component")]
         candidates = materialize(
-            pairs.where(self.is_match)
-            .selectExpr(*ends, f"{self.matches_needed} AS needed")
-            .groupBy("a_id", "b_id", "a_component", "b_component", "needed")
-            .count()
-            .where(F.col("count") >= F.col("needed"))
+            pairs.where(is_enough(room, F.expr("a.n + b.n")))
+            .selectExpr(*ends, "a.n + b.n AS n_both")
+            .distinct()
         )
-        joined = candidates
-        for side in "ab":
-            sets = self.sets.toDF(f"{side}_id", side)
-            joined = lookup(joined, sets, f"{side}_id", "inner", origin=candidates)
-        common = F.size(F.array_intersect("a", "b")).cast("long")
-        both, share = F.size("a").cast("long") + F.size("b"), self.threshold / (1 + self.threshold)
-        linked = joined.where(common * share.denominator >= both * share.numerator)
-        return linked.withColumn("similarity", common / (both - common))
+        if self.prefixes is not None:
+            demand = F.struct("matches", F.col("prefix.shingle").alias("prefix"))
+            candidates = materialize(
+                with_both_sides(candidates, self.prefixes.select("id", demand))
+                .where("size(array_intersect(a.prefix, b.prefix)) >= least(a.matches, b.matches)")
+                .drop("a", "b")
+            )
+        common, n_both = F.size(F.array_intersect("a", "b")), F.col("n_both")
+        linked = with_both_sides(candidates, self.sets).where(is_enough(common, n_both))
+        return linked.withColumn("similarity", common / (n_both - common))
 
 
-def exact_share(threshold: float) -> Fraction:
-    """A similarity threshold as the fraction that it was written as, so that ties are exact."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"a similarity threshold must be above 0 and at most 1, not {threshold}")
-    return Fraction(threshold).limit_denominator(1_000_000)
+def with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Stored pairs of ``a_id, b_id`` with their values ``a, b`` from a table of id and value."""
+    joined = pairs
+    for side in "ab":
+        joined = lookup(joined, table.toDF(f"{side}_id", side), f"{side}_id", "inner", origin=pairs)
+    return joined
 
 
 def _unlinked(postings: DataFrame) -> DataFrame:
@@ -112,8 +117,9 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     """``bucket, size, main, outsiders, leader`` of the buckets that span several components.
 
     ``main`` is the largest component. The leader comes from a smallest one and has not led before.
+    Of those it has the lowest position, and so the fewest shingles that the others lack.
     """
-    posting = F.struct("priority", *(name for name in members.columns if name != "priority"))
+    posting = F.struct("position", "id", "n", "component")
     volunteer = F.min(F.when(~F.col("has_led"), posting)).alias("posting")
     return (
         members.groupBy("bucket", "component")

@@ -1,7 +1,8 @@
 """Removing the paragraphs and passages that a document repeats from an earlier one.
 
 Paragraphs collide in MinHash bands, colliding ones are verified by their exact Jaccard similarity,
-and each connected component stays only in its first document.
+and each connected component stays only in its first document. A bucket too crowded to pair up is
+divided by its members' rarest shingles, which loses no similar pair.
 
 A passage pasted into the middle of a paragraph leaves the two paragraphs dissimilar, so no banding
 of whole paragraphs can find it. For those, a one-row band slides along the text: the *anchor* of a
@@ -12,11 +13,12 @@ exactly. Texts, paragraphs, passages and shingles are told apart by 64-bit hashe
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.kernels.passages import Sketcher
-from stargauge.llm.linking import Linker, exact_share
+from stargauge.llm.linking import CROWD, Linker
+from stargauge.llm.prefixes import adaptive_prefixes, exact_share, prefix_postings
 from stargauge.llm.text import on_texts, text_key
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
@@ -104,13 +106,8 @@ def _collisions(docs: DataFrame, sketcher: Sketcher) -> tuple[DataFrame, DataFra
     paragraphs = originals.select(*_DOCUMENT, F.inline("paragraphs"))
     bands = paragraphs.select("id", F.explode("bands").alias("bucket"))
     buckets = materialize(_shared(bands, "bucket", "id", F.count("*").alias("size")))
-    # The paragraph whose buckets are fullest lies at the centre of its copies, and should lead.
-    priority = -F.sum("size").over(Window.partitionBy("id"))
-    postings = materialize(
-        lookup(bands, buckets, "bucket", "inner")
-        .distinct()
-        .select("bucket", "id", priority.alias("priority"))
-    )
+    in_shared = lookup(bands, buckets, "bucket", "inner")
+    postings = materialize(in_shared.select("bucket", "id", "size").distinct())
     ids = materialize(postings.select("id").distinct())
     anchors = originals.select(*_DOCUMENT, F.explode("anchors").alias("anchor"))
     colliding = materialize(_shared(anchors, "anchor", "doc_id").select("anchor"))
@@ -129,10 +126,15 @@ def _repeated_paragraphs(evidence: DataFrame, postings: DataFrame, share: Fracti
     """For each document, the ``ids`` of its paragraphs whose component begins in an earlier one."""
     paragraphs = evidence.select(*_DOCUMENT, F.inline("paragraphs"))
     sets = materialize(paragraphs.select("id", "shingles").distinct())
+    crowded = materialize(postings.where(F.col("size") > CROWD).select("id").distinct())
+    prefixes = adaptive_prefixes(materialize(sets.join(crowded, "id")), share)
+    sizes = sets.select("id", F.size("shingles").cast("long").alias("n"), F.lit(1).alias("position"))
+    in_bands = postings.where(F.col("size") <= CROWD).drop("size").join(sizes, "id")
+    postings = prefix_postings(prefixes, share).unionByName(in_bands)
     roots = Linker(sets, share).components(postings).toDF("id", "root")
     component = F.coalesce("root", "id").alias("component")
     members = materialize(lookup(paragraphs, roots, "id").select(*_DOCUMENT, "id", component))
-    release(sets)
+    release(sets, crowded, prefixes)
     firsts = materialize(_shared(members, "component", "doc_id"))
     later = lookup(members, firsts, "component", "inner").where(F.col("doc_id") > F.col("first"))
     return _by_document(later, "id", "ids")

@@ -25,7 +25,7 @@ def test_a_crowded_bucket_that_no_leader_helps_is_still_searched_whole(spark, mo
     monkeypatch.setattr(linking, "TILE", 7)
     twins = [(member, [member // 2]) for member in range(60)]
     sets = local_frame(spark, twins, "id bigint, shingles array<bigint>")
-    postings = sets.selectExpr("0L AS bucket", "id", "0 AS priority")
+    postings = sets.selectExpr("0L AS bucket", "id", "1L AS n", "1L AS position")
 
     roots = linking.Linker(sets, Fraction(1, 2)).components(postings)
     assert_same_rows(roots, [(member, member - 1) for member in range(1, 60, 2)])

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from stargauge.llm import jaccard, linking
+from stargauge.llm.prefixes import adaptive_prefixes
 from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, edited, lowest_reachable, prose, shingles_of
@@ -76,9 +77,9 @@ def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones(spark):
     rows += [(n, common) for n in range(4, 300)]
     sets = local_frame(spark, rows, "id bigint, shingles array<bigint>")
 
-    # For 1, 2 and 3 matches the first set's prefix costs 9, 8 and 8.3.
-    postings = jaccard.adaptive_prefixes(sets, Fraction(9, 10)).where("id IN (0, 2)")
-    assert_same_rows(postings.groupBy("id", "matches").count(), [(0, 2, 4), (2, 1, 3)])
+    # For 3, 4 and 5 matches the first set's candidates cost 48.3, 48 and 49.
+    prefixes = adaptive_prefixes(sets, Fraction(9, 10)).where("id IN (0, 2)")
+    assert_same_rows(prefixes.selectExpr("id", "matches", "size(prefix)"), [(0, 4, 6), (2, 1, 3)])
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -16,6 +16,7 @@ from stargauge.llm.kernels.words import shingle_sets
 from stargauge.llm.linking import Linker, with_both_sides
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, least_overlap, prefix_postings
 from stargauge.llm.text import on_texts, text_key
+from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -56,7 +57,7 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, exact_share(threshold))
     firsts = materialize(grouped.where(F.isnotnull("size")).select("id", "first").distinct())
     keyed = docs.select(F.struct("*").alias("row"), text_key().alias("id"))
-    rows = lookup(keyed, firsts, "id")
+    rows = lookup_for_texts(keyed, firsts, "id")
     is_first = (F.col("id") == F.col("first.id")) & F.expr("row.doc_id <=> first.doc_id")
     chosen = rows.where(is_first).dropDuplicates(["id"])
     return rows.where(F.isnull("first")).union(chosen).select("row.*")
@@ -112,7 +113,7 @@ def _index(
     rows = materialize(probes.drop("shingles"))
     wanted = materialize(_texts_with_shared_prefix(probes, threshold))
     release(probes)
-    texts = lookup(keyed.select("id", "text"), wanted, "id", "semi").distinct()
+    texts = lookup_for_texts(keyed.select("id", "text"), wanted, "id", "semi").distinct()
     sets = materialize(texts.select("id", shingled(1.0)).select("id", "set.shingles"))
     prefixes = adaptive_prefixes(sets, threshold)
     return rows, Linker(sets, threshold, prefixes), prefix_postings(prefixes, threshold)

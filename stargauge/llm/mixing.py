@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.text import WORD, count_matches, whole_text
+from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import Lookup, lookup
 from stargauge.operators.ordering import sum_before, with_position
 from stargauge.session import local_frame
@@ -89,7 +90,8 @@ def mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: int = 2
         ),
         further=F.max("further"),
     )
-    rows = lookup(docs.select(F.struct("*").alias("row"), _row_key()), wanted, "row_key", "inner")
+    keyed = docs.select(F.struct("*").alias("row"), _row_key())
+    rows = lookup_for_texts(keyed, wanted, "row_key", "inner")
     copies = rows.select("row", F.col("each").alias("n"))
     if measured["further"]:
         lots = F.explode(F.sequence("further", F.lit(1), F.lit(-LOT_SIZE))).alias("n")

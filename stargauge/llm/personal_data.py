@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.text import bind, whole_text
+from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -76,8 +77,8 @@ class Findings:
 
     def _attach(self, docs: DataFrame) -> DataFrame:
         keyed = docs.select(F.struct("*").alias("row"), _digest())
-        none = F.array().cast(_SPANS)
-        return lookup(keyed, self.spans, "digest").withColumn("spans", F.coalesce("spans", none))
+        spans = F.coalesce("spans", F.array().cast(_SPANS))
+        return lookup_for_texts(keyed, self.spans, "digest").withColumn("spans", spans)
 
 
 def extract(

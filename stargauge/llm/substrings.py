@@ -20,6 +20,7 @@ from stargauge.llm.kernels.passages import Sketcher
 from stargauge.llm.linking import CROWD, Linker
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, prefix_postings
 from stargauge.llm.text import on_texts, text_key
+from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -100,7 +101,7 @@ def _collisions(docs: DataFrame, sketcher: Sketcher) -> tuple[DataFrame, DataFra
     firsts = materialize(_shared(long_enough, "key", "doc_id"))
     later = lookup(long_enough, firsts, "key", "inner").where(F.col("doc_id") > F.col("first"))
     copies = materialize(later.select(*_DOCUMENT).distinct())
-    originals = materialize(lookup(sketches, copies, _DOCUMENT, "anti"))
+    originals = materialize(lookup_for_texts(sketches, copies, _DOCUMENT, "anti"))
     release(sketches, firsts)
 
     paragraphs = originals.select(*_DOCUMENT, F.inline("paragraphs"))

@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into SentencePiece ids, and check that they decode to its text."""
-    return pieces.tokenize(docs, pieces.PieceModel())
+    return pieces.PieceModel().tokenize(docs)
 
 
 STAGES = [

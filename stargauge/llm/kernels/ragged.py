@@ -1,6 +1,6 @@
 """Lists of unequal length, held as one flat array and the offsets at which each list starts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -93,11 +93,15 @@ def as_binary(strings: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(strings.offsets) - 1, buffers)
 
 
-def by_slice(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
-    """Apply a function to a few megabytes of whole texts, or lists of their ids, at a time."""
+def slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
+    """The columns in parts that each hold a few megabytes of whole texts, or of lists of ids."""
     is_ids = pa.types.is_list(texts.type)
     sizes = pc.multiply(pc.list_value_length(texts), 4) if is_ids else pc.binary_length(texts)
     turns = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    cuts = [0, *np.flatnonzero(np.diff(turns)) + 1, len(texts)]
-    slices = ([column[start:stop] for column in (texts, *others)] for start, stop in pairwise(cuts))
-    return pa.concat_arrays([function(*columns) for columns in slices])
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(turns)) + 1, len(texts)]):
+        yield [column[start:stop] for column in (texts, *others)]
+
+
+def by_slice(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
+    """Apply a function to one of the :func:`slices` at a time, however large the batch is."""
+    return pa.concat_arrays([function(*columns) for columns in slices(texts, *others)])

@@ -15,11 +15,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from stargauge.llm.kernels.ragged import Ragged, by_slice, ranges
+from stargauge.llm.kernels.ragged import Ragged, by_slice, ranges, slices
 from stargauge.llm.kernels.viterbi import (
     DIRECTORY_BITS,
     NO_PIECE,
@@ -66,8 +68,7 @@ class PieceModel:
             for texts in batches:
                 yield by_slice(segmenter.encode, texts)
 
-        prefixed = F.when(text != "", F.concat(F.lit(self._prefix), F.make_valid_utf8(text)))
-        ids = F.arrow_udf(encode_batches, "array<int>")(prefixed.otherwise(""))
+        ids = F.arrow_udf(encode_batches, "array<int>")(self._prefixed(text))
         return F.when(text.isNotNull(), ids)
 
     def decode(self, ids: Column) -> Column:
@@ -85,20 +86,36 @@ class PieceModel:
         start = F.when(text.startswith(self._prefix), len(self._prefix) + 1).otherwise(1)
         return F.when(ids.isNotNull(), F.substr(text, start))
 
+    def tokenize(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, token_ids, n_tokens, round_trip`` for every row, repeated rows included.
 
-def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, token_ids, n_tokens, round_trip`` for every row, repeated rows included.
+        ``round_trip`` tells that decoding the ids gives the text back. A null text has null ids
+        and no tokens. Other columns are ignored, and no rows give no rows.
+        """
+        vocabulary, spellings = self._vocabulary, self._spellings
 
-    ``round_trip`` tells that decoding the ids gives the text back. A null text has null ids and
-    no tokens. Other columns are ignored, and no rows give no rows.
-    """
-    text, ids = F.col("text").cast("string"), F.col("token_ids")
-    return docs.select("doc_id", "text", model.encode(text).alias("token_ids")).select(
-        "doc_id",
-        ids,
-        F.coalesce(F.array_size(ids), F.lit(0)).cast("long").alias("n_tokens"),
-        model.decode(ids).eqNullSafe(text).alias("round_trip"),
-    )
+        # One worker does both directions, and hands each slice on before it starts the next.
+        def encode_and_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            segmenter = Segmenter(vocabulary)
+            for batch in batches:
+                for texts, doc_ids, has_text in slices(*batch.columns):
+                    ids = segmenter.encode(texts)
+                    is_same = pc.equal(join_pieces(ids, spellings), texts.cast(pa.binary()))
+                    yield pa.record_batch([doc_ids, has_text, ids, is_same], names=schema.names)
+
+        text = F.col("text").cast("string")
+        rows = docs.select(self._prefixed(text), "doc_id", text.isNotNull().alias("has_text"))
+        schema = rows.schema[1:].add("ids", ArrayType(IntegerType())).add("round_trip", "boolean")
+        return rows.mapInArrow(encode_and_check, schema).select(
+            "doc_id",
+            F.when(F.col("has_text"), F.col("ids")).alias("token_ids"),
+            F.size("ids").cast("long").alias("n_tokens"),
+            "round_trip",
+        )
+
+    def _prefixed(self, text: Column) -> Column:
+        prefixed = F.concat(F.lit(self._prefix), F.make_valid_utf8(text))
+        return F.when(text != "", prefixed).otherwise("").alias("text")
 
 
 def _check_supported(model: ModelProto) -> None:

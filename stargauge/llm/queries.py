@@ -41,7 +41,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return pieces.tokenize(Corpus(spark, data_dir).documents, pieces.PieceModel())
+    return pieces.PieceModel().tokenize(Corpus(spark, data_dir).documents)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

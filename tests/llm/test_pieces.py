@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from stargauge.llm.pieces import DEFAULT_MODEL, SPACE_MARK, PieceModel, tokenize
+from stargauge.llm.pieces import DEFAULT_MODEL, SPACE_MARK, PieceModel
 from stargauge.session import local_frame
+from tests.comparison import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 
@@ -44,17 +45,19 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, kind, request):
     texts = ["".join(luck.choices(pieces + fillers * 100, k=12)) for _ in range(1500)]
     texts += [prose(luck, 20_000, 50), *ODD_TEXTS[1:]]
 
-    rows = tokenize(documents(spark, enumerate(texts)), PieceModel(path)).toArrow().sort_by("doc_id")
+    rows = PieceModel(path).tokenize(documents(spark, enumerate(texts))).toArrow().sort_by("doc_id")
     assert rows["token_ids"].to_pylist() == library.encode(texts, num_threads=1)
     assert all(rows["round_trip"].to_pylist())
 
 
 def test_nulls_repeats_and_the_space_mark_survive_a_round_trip(spark, model):
     rows = [(None, None), (1, ""), (2, f"a{SPACE_MARK}b"), (2, f"a{SPACE_MARK}b")]
-    found = tokenize(documents(spark, rows), model).collect()
+    found = model.tokenize(documents(spark, rows)).collect()
 
     assert [tuple(row) for row in found[:2]] == [(None, None, 0, True), (1, [], 0, True)]
     assert found[2] == found[3] and found[2].round_trip
+    there_and_back = model.decode(model.encode(F.col("text")))
+    assert_same_rows(documents(spark, rows).select("doc_id", there_and_back), rows)
 
 
 def test_any_ids_can_be_decoded(spark, model):
@@ -66,7 +69,7 @@ def test_any_ids_can_be_decoded(spark, model):
 
 
 def test_no_documents_give_no_tokens(spark, model):
-    assert tokenize(documents(spark, []), model).isEmpty()
+    assert model.tokenize(documents(spark, [])).isEmpty()
 
 
 def test_a_model_that_would_lose_text_is_refused(merge_file, tmp_path):

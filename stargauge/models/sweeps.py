@@ -7,6 +7,7 @@ a single aggregation. The number of passes therefore depends on the terms and no
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +36,20 @@ class Scenarios:
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every model that it trains, with that model's value in the column."""
         every_value = F.explode(F.lit(list(self.values)).cast("array<int>"))
-        return self._keep_training(self._set_aside(rows).withColumn(self.column, every_value))
+        repeated = rows.withColumnRenamed(self.column, "_own").withColumn(self.column, every_value)
+        return repeated.where(self.trains(F.col("_own"), F.col(self.column))).drop("_own")
 
-    def repeat_by_lookup(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """Like :meth:`repeat` and a lookup by model and key, but each row is shuffled only once."""
-        return self._keep_training(lookup(self._set_aside(rows), table, key, "inner"))
+    def pack(self, sums: DataFrame, term: Term) -> DataFrame:
+        """A term's table with one row per key, which maps each model to its own figures."""
+        figures = [name for name in sums.columns if name in (term.support, f"sum_{term.name}", "mu")]
+        entries = F.collect_list(F.struct(self.column, F.struct(*figures)))
+        by_key = sums.groupBy(sums.drop(self.column, *figures).columns)
+        return materialize(by_key.agg(F.map_from_entries(entries).alias(f"of_{term.name}")))
 
-    def _set_aside(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed(self.column, "_own")
-
-    def _keep_training(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.trains(F.col("_own"), F.col(self.column))).drop("_own")
+    def unpack(self, rows: DataFrame, term: Term) -> DataFrame:
+        """Give repeated rows their model's figures from a table of :meth:`pack`."""
+        own = F.try_element_at(f"of_{term.name}", F.col(self.column)).alias("_figures")
+        return rows.select("*", own).select("*", "_figures.*").drop("_figures")
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,7 @@ class GridModel:
         grid: Sequence[float] = GRID,
         attributes: DataFrame | None = None,
         scenarios: Scenarios | None = None,
+        origin: DataFrame | None = None,
     ) -> "GridModel":
         """Fit like :meth:`BiasModel.fit`, for all strengths and scenarios."""
         if not grid or min(grid) < 0:
@@ -72,31 +77,34 @@ class GridModel:
         sums = _first_sums(ratings, first.key, attributes, scenarios)
         model = cls(tuple(map(float, grid)), {first: _named_for(first, sums)}, scenarios)
         for term in later:
-            sums = materialize(model._residual_sums(ratings, term))
+            sums = materialize(model.residual_sums(ratings, term, origin or ratings))
             model = replace(model, sums={**model.sums, term: _named_for(term, sums)})
         return model
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
         """The rows whose keys are all known, once per ``slot`` and ``lambda``, with effects.
 
         Aggregate the result: the rows multiply only after the last join, inside a single stage.
         """
         strengths = F.posexplode(F.expr(f"array({', '.join(map(_sql, self.grid))})"))
         effects = {term.effect: F.expr(self._effect(term, "slot", "lambda")) for term in self.sums}
-        attached = self._attach(rows, list(self.sums), "inner", origin=rows)
+        attached = self._attach(rows, list(self.sums), "inner", origin or rows)
         return attached.select("*", strengths.alias("slot", "lambda")).withColumns(effects)
 
-    def _residual_sums(self, ratings: DataFrame, term: Term) -> DataFrame:
-        first, *later = self.sums
-        if self.scenarios:
-            origin = self.scenarios.repeat(ratings)
-            rows = self.scenarios.repeat_by_lookup(ratings, self.sums[first], first.key)
-        else:
-            origin, rows = ratings, self._attach(ratings, [first], "left", origin=ratings)
-        rows = self._attach(rows, later, "left", origin)
-        rows_are_narrower_than_sums = not later and len(self.grid) > 2
+    def residual_sums(self, ratings: DataFrame, term: Term, origin: DataFrame) -> DataFrame:
+        """What this model leaves of its training ratings at each strength, summed by another key.
+
+        A rating is repeated for its scenarios only after the last shuffle that it goes through.
+        """
+        rows, scenarios = ratings, self.scenarios
+        for earlier, sums in self.sums.items():
+            table = scenarios.pack(sums, earlier) if scenarios else sums
+            rows = lookup(rows, table, earlier.key, "left", earlier.null_is_group, origin)
+        rows_are_narrower_than_sums = len(self.sums) == 1 and (scenarios or len(self.grid) > 2)
         if rows_are_narrower_than_sums:
-            rows = gather(rows, self._keys(term), origin)
+            rows = gather(rows, [term.key], origin)
+        if scenarios:
+            rows = reduce(scenarios.unpack, self.sums, scenarios.repeat(rows))
         slots = (
             " - ".join(["rating - mu", *(self._effect(t, slot, _sql(strength)) for t in self.sums)])
             for slot, strength in enumerate(self.grid)

@@ -107,14 +107,20 @@ def error_curves(
     terms: Terms,
     attributes: DataFrame | None = None,
     grid: Sequence[float] = GRID,
+    origin: DataFrame | None = None,
 ) -> ErrorCurves:
-    """Fit on ``train`` at every strength and score the held-out rows whose keys are all known."""
+    """Fit on ``train`` at every strength and score the held-out rows whose keys are all known.
+
+    If both were drawn from one ``origin``, hot keys are sought only there.
+    """
     models = [terms[:length] for length in range(len(terms) + 1)]
     rmse = {model: dict.fromkeys(map(float, grid)) for model in models}
     n_scored = 0
     for start in range(0, len(grid), STRENGTHS_PER_PASS):
-        fitted = GridModel.fit(train, terms, grid[start : start + STRENGTHS_PER_PASS], attributes)
-        points = fitted.score(held_out).groupBy("slot").agg(F.count("*"), *map(rmse_of, models))
+        strengths = grid[start : start + STRENGTHS_PER_PASS]
+        fitted = GridModel.fit(train, terms, strengths, attributes, origin=origin)
+        by_slot = fitted.score(held_out, origin).groupBy("slot")
+        points = by_slot.agg(F.count("*"), *map(rmse_of, models))
         for slot, count, *errors in points.collect():
             n_scored = count
             for model, error in zip(models, errors, strict=True):
@@ -126,7 +132,7 @@ def curves_on_test(splits: Splits, terms: Terms, attributes: DataFrame | None) -
     """The curves of a model fitted on ``train`` and scored on ``test``."""
     skips_cold_rows = set(PAIR) <= {term.key for term in terms}
     held_out = splits.drawn_for_test if skips_cold_rows else splits.test
-    return error_curves(splits.train, held_out, terms, attributes)
+    return error_curves(splits.train, held_out, terms, attributes, origin=splits.origin)
 
 
 def nested_curves(splits: Splits, genres: DataFrame) -> tuple[ErrorCurves, ErrorCurves]:
@@ -135,7 +141,7 @@ def nested_curves(splits: Splits, genres: DataFrame) -> tuple[ErrorCurves, Error
     on_test, on_validation = concurrently(
         genres.sparkSession,
         lambda: curves_on_test(splits, FULL_MODEL, genres),
-        lambda: error_curves(dev, validation, FULL_MODEL, genres),
+        lambda: error_curves(dev, validation, FULL_MODEL, genres, origin=splits.origin),
     )
     return on_test, on_validation
 

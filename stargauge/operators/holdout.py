@@ -33,7 +33,9 @@ def both_sides(held_out: DataFrame, training: DataFrame, keys: Sequence[str]) ->
     return stack({True: held_out.select(*keys), False: training.select(*keys)}, "held_out")
 
 
-def flag_unseen(candidates: DataFrame, sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+def flag_unseen(
+    candidates: DataFrame, sides: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """Tell for each key on its own whether the training side lacks the candidate's value of it.
 
     Unseen values are far fewer than known ones, so joining to them is cheap. Null is a value too.
@@ -42,7 +44,7 @@ def flag_unseen(candidates: DataFrame, sides: DataFrame, keys: Sequence[str]) ->
     flagged = candidates
     for key in keys:
         table = unseen.where(F.col(UNSEEN_FLAGS[key])).select(key, UNSEEN_FLAGS[key])
-        flagged = lookup(flagged, table, key, null_safe=True, origin=candidates)
+        flagged = lookup(flagged, table, key, null_safe=True, origin=origin or candidates)
     return flagged.fillna(False, [UNSEEN_FLAGS[key] for key in keys])
 
 
@@ -66,7 +68,8 @@ class Holdout:
     An item has one genre string, so the genres of a warm row always stay in training too.
     """
 
-    def __init__(self, ticketed: DataFrame, draw: Draw):
+    def __init__(self, ticketed: DataFrame, draw: Draw, origin: DataFrame | None = None):
+        self._origin = origin or ticketed
         self._sides = flag_drawn(ticketed, draw).withColumnRenamed("drawn", "held_out")
         self.drawn = self._sides.where(F.col("held_out")).select(*ticketed.columns)
         self.undrawn = self._sides.where(~F.col("held_out")).select(*ticketed.columns)
@@ -83,7 +86,7 @@ class Holdout:
 
     @cached_property
     def _checked(self) -> DataFrame:
-        return materialize(flag_unseen(self.drawn, self._sides, PAIR))
+        return materialize(flag_unseen(self.drawn, self._sides, PAIR, self._origin))
 
 
 class Splits:
@@ -103,6 +106,11 @@ class Splits:
         self._validation_draw = validation_draw
         self._test_draw = test_draw
 
+    @cached_property
+    def origin(self) -> DataFrame:
+        """All ratings, with tickets. The sets are random parts of it, and share its hot keys."""
+        return with_tickets(self._ratings, self._validation_draw, self._test_draw)
+
     @property
     def dev(self) -> DataFrame:
         """All ratings but those of ``validation``. The final model is fitted on these."""
@@ -149,9 +157,8 @@ class Splits:
 
     @cached_property
     def _outer(self) -> Holdout:
-        ticketed = with_tickets(self._ratings, self._validation_draw, self._test_draw)
-        return Holdout(ticketed, self._validation_draw)
+        return Holdout(self.origin, self._validation_draw)
 
     @cached_property
     def _inner(self) -> Holdout:
-        return Holdout(self._ticketed_dev, self._test_draw)
+        return Holdout(self._ticketed_dev, self._test_draw, self.origin)

@@ -10,16 +10,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.skew import Salt, key_columns
+from stargauge.sources.scratch import materialize_measured
 from stargauge.sources.sizing import broadcast_limit, estimated_bytes
 
 # A table this many times larger than the wanted keys is filtered before it is shuffled.
 PREFILTER_RATIO = 20
+# The rows of each side that one task pairs up for a key of a many-to-many join.
+TILE_ROWS = 1024
 
 _SALT = "_salt"
+_TILE = ("_tile_row", "_tile_column")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,15 +52,40 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, as a left, inner, semi or anti join that survives hot keys.
 
-    With ``null_safe`` a null key is a value like any other and matches a null key. In a chain of
-    lookups, pass the rows that it began with as ``origin``: hot keys are then sought there, which
-    does not run the earlier joins a second time.
+    With ``null_safe`` a null key is a value like any other and matches a null key. Pass as
+    ``origin`` the table that the rows come from, before any joins or random draws. Hot keys are
+    then sought there, once for all its parts, and no earlier join runs a second time.
     """
     keys = [on] if isinstance(on, str) else on
     way = Lookup.choose(key_columns(rows, keys, origin), estimated_bytes(table), null_safe)
     return way.join(rows, table, how)
 
 
+def join_many(
+    left: DataFrame, right: DataFrame, on: str, weights: Sequence[Column] | None = None
+) -> DataFrame:
+    """An inner join of two stored tables that may both have many rows for a key.
+
+    The pairs of a key that is large on either side are cut into tiles for different tasks.
+    ``weights`` tell for each side how many rows a wide row stands for.
+    """
+    sides, cuts = (left, right), []
+    for rows, name, weight in zip(sides, _TILE, weights or [F.lit(1)] * 2, strict=True):
+        pieces = F.least(F.ceil(F.sum(weight) / TILE_ROWS), F.count("*"))
+        cuts.append(rows.groupBy(on).agg(pieces.alias(name)).where(F.col(name) > 1))
+    tiles, measured = materialize_measured(cuts[0].join(cuts[1], on, "full"), n=F.count("*"))
+    if not measured["n"]:
+        return left.join(right, on)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup(rows, tiles, on).fillna(1, list(_TILE))
+        piece = F.pmod(F.xxhash64(*rows.columns), own).alias(own)
+        partners = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return counted.select(*rows.columns, piece, partners)
+
+    return dealt(left, *_TILE).join(dealt(right, *reversed(_TILE)), [on, *_TILE]).drop(*_TILE)
+
+
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A way to join certain rows to tables of a certain size, chosen once and used many times."""

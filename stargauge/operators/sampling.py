@@ -56,9 +56,16 @@ def stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
     return flag_drawn(with_tickets(ratings, draw), draw).drop(draw.ticket)
 
 
+def ticket_columns(*draws: Draw) -> dict[str, Column]:
+    """The ticket of each draw, for a job that is about to store the ratings anyway."""
+    return {draw.ticket: pair_number(draw.seed, TICKET_HEX_DIGITS).cast("int") for draw in draws}
+
+
 def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the ratings with a ticket for each draw, so that the digests are computed only once."""
-    tickets = {draw.ticket: pair_number(draw.seed, TICKET_HEX_DIGITS).cast("int") for draw in draws}
+    """The ratings stored with a ticket for each draw, so that digests are computed only once."""
+    tickets = ticket_columns(*draws)
+    if tickets.keys() <= set(ratings.columns):
+        return ratings.select(*RATING_COLUMNS, *tickets)
     return materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumns(tickets))
 
 

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.session import shuffle_partitions
+from stargauge.sources.sizing import estimated_bytes
 
 # The sample only decides which keys are divided. No result depends on it.
 SAMPLED_SHARE = 0.01
@@ -15,6 +17,7 @@ SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 # Pieces are a fraction of a task's fair share, since several can be hashed to the same task.
 PIECES_PER_TASK = 4
+REMEMBERED_SEARCHES = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,7 +28,18 @@ class Salt:
 
     @classmethod
     def for_hot_keys(cls, keys: DataFrame) -> "Salt | None":
-        """The salt for the rows of which these are the key columns, or None if no key is hot."""
+        """The salt for the rows of which these are the key columns, or None if no key is hot.
+
+        The same columns of the same table are searched only once.
+        """
+        spark = keys.sparkSession
+        table = keys.semanticHash(), estimated_bytes(keys), *keys.dtypes
+        setting = spark.sparkContext.applicationId, shuffle_partitions(spark)
+        return _remembered(_Search((*table, *setting), keys))
+
+    @classmethod
+    def search(cls, keys: DataFrame) -> "Salt | None":
+        """Like :meth:`for_hot_keys`, but always from a new scan of the keys."""
         typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in keys.dtypes)
         fingerprint = f"xxhash64({typed})"
         counts = dict(
@@ -59,6 +73,17 @@ class Salt:
         return F.sequence(F.lit(0), self.pieces - 1)
 
 
+@dataclass(frozen=True)
+class _Search:
+    identity: tuple
+    keys: DataFrame = field(compare=False)
+
+
+@lru_cache(REMEMBERED_SEARCHES)
+def _remembered(search: _Search) -> Salt | None:
+    return Salt.search(search.keys)
+
+
 def gather(rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows into one task, or into several if the key is hot.
 
@@ -70,6 +95,6 @@ def gather(rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
 
 
 def key_columns(rows: DataFrame, keys: Sequence[str], origin: DataFrame | None) -> DataFrame:
-    """The rows' keys, taken from their ``origin`` before some joins if it has them already."""
+    """The rows' keys, taken from the ``origin`` that they were drawn from if it has them."""
     has_keys = origin is not None and set(keys) <= set(origin.columns)
     return (origin if has_keys else rows).select(*keys)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stargauge.models.bias import FULL_MODEL, RAW, USER, BiasModel
 from stargauge.models.diagnostics import distributions
 from stargauge.operators import profiles
-from stargauge.operators.holdout import Splits
 from stargauge.operators.smoothing import smooth_trend
 from stargauge.sources.dataset import Dataset
 
@@ -42,9 +41,9 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film of the development set once, with its title: the labels of a report's rankings."""
+    """Each rated film once, with its title. A hold-out leaves them all in the development set."""
     data = Dataset(spark, data_dir)
-    items = Splits(data.ratings).dev.select("item_id").distinct()
+    items = data.ratings.select("item_id").distinct()
     return items.join(data.titles, "item_id", "left")
 
 

@@ -1,13 +1,16 @@
 """Properties of the physical plans on which speed at scale depends."""
 
+import operator
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
 from stargauge.models.bias import FULL_MODEL
-from stargauge.models.sweeps import GridModel
+from stargauge.models.sweeps import GridModel, Scenarios
 from stargauge.operators.holdout import Splits
-from stargauge.queries import effects, loading, profiles
+from stargauge.operators.skew import Salt
+from stargauge.queries import effects, loading, profiles, tuning
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -42,6 +45,29 @@ def test_a_sweep_multiplies_rows_only_after_its_last_shuffle(odd):
     assert from_the_top[:2] == ["posexplode", "Exchange"]
 
 
+@pytest.mark.parametrize("n_fitted", [1, 2])
+def test_ratings_are_repeated_for_their_folds_only_after_their_last_shuffle(odd, n_fitted):
+    folded = odd.ratings.selectExpr("*", "int(pmod(hash(user_id, item_id), 5)) AS fold")
+    folds = Scenarios("fold", range(5), operator.ne)
+    model = GridModel.fit(folded, FULL_MODEL[:n_fitted], [3], odd.genres, folds)
+    plan = plan_of(model.residual_sums(folded, FULL_MODEL[n_fitted], folded))
+
+    between = plan[plan.index("partial_sum") : plan.index("explode([0,1,2,3,4])")]
+    assert between and "Exchange" not in between
+
+
+def test_the_final_validation_seeks_hot_users_and_films_once(odd, monkeypatch):
+    searched, search = [], Salt.search
+    monkeypatch.setattr(Salt, "search", lambda keys: searched.extend(keys.columns) or search(keys))
+    context = odd.spark.sparkContext
+    context.setJobGroup("final validation", "")
+    tuning.final_validation(odd.spark, odd.folder).collect()
+    context.setJobGroup("", "")
+
+    assert searched.count("user_id") == searched.count("item_id") == 1
+    assert len(context.statusTracker().getJobIdsForGroup("final validation")) <= 92
+
+
 def test_rankings_are_cut_short_before_they_are_shuffled(tiny):
     overall = plan_of(effects.extreme_items(tiny.spark, tiny.folder))
     per_group = plan_of(effects.top_items_per_genre(tiny.spark, tiny.folder))

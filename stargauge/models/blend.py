@@ -29,8 +29,6 @@ from stargauge.operators.linear import ridge_weights
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize
 
-# Labels are hashed into this many slots, which bounds the size of a user's row of likings.
-LABEL_SLOTS = 4096
 # With little data the penalty keeps the correction near zero, and the blend near its baseline.
 PENALTY = 10.0
 
@@ -50,21 +48,20 @@ class BlendModel:
         cls, ratings: DataFrame, catalogue: DataFrame, penalty: float = PENALTY
     ) -> "BlendModel":
         """Fit the baseline and the likings, and regress the baseline's errors on the features."""
-        slots = F.transform(genre_labels("genres"), lambda name: F.pmod(F.hash(name), LABEL_SLOTS))
         attributes = catalogue.select(
             "item_id",
-            F.array_distinct(slots).alias("slots"),
+            F.array_distinct(genre_labels("genres")).alias("labels"),
             release_year("title").alias("released"),
         )
         baseline = BiasModel.fit(ratings, ITEM_USER_MODEL, attributes=attributes)
         liking = F.struct(F.count("*").alias("n"), F.sum(baseline.residual()).alias("total"))
         likings = materialize(
             baseline.attach(ratings)
-            .withColumn("slot", F.explode("slots"))
-            .groupBy("user_id", "slot")
+            .withColumn("label", F.explode("labels"))
+            .groupBy("user_id", "label")
             .agg(liking.alias("liking"))
             .groupBy("user_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("slot", "liking"))).alias("likings"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("label", "liking"))).alias("likings"))
         )
         model = cls(baseline, likings, {})
         features = model._features(leave_out=True)
@@ -111,18 +108,18 @@ class BlendModel:
             total = F.col(term.effect) * (F.col(term.support) + self.baseline.strength)
             return (total - own(earlier)) / (F.col(term.support) + padding)
 
-        def add_liking(so_far: Column, slot: Column) -> Column:
-            liking = F.try_element_at("likings", slot)
+        def add_liking(so_far: Column, label: Column) -> Column:
+            liking = F.try_element_at("likings", label)
             shrunk = (liking["total"] - own(ITEM_USER_MODEL)) / (liking["n"] + padding)
             return so_far + F.coalesce(shrunk, F.lit(0.0))
 
-        total_liking = F.aggregate("slots", F.lit(0.0), add_liking)
+        total_liking = F.aggregate("labels", F.lit(0.0), add_liking)
         day = utc_date("rated_at")
         features = {
             "constant": F.lit(1.0),
             "item_effect": effect(ITEM, MEAN_MODEL),
             "user_effect": effect(USER, ITEM_MODEL),
-            "genre_liking": F.try_divide(total_liking, F.size("slots")),
+            "genre_liking": F.try_divide(total_liking, F.size("labels")),
             "popularity": F.log(ITEM.support),
             "activity": F.log(USER.support),
             "vintage": F.tanh((F.col("released") - 2000) / 20),

@@ -1,27 +1,29 @@
-"""Finding films that largely the same people rated, by MinHash and an exact check.
-
-Each band of a film's signature deals the users into three bins and keeps the lowest hash in each.
-Two audiences with overlap ``j`` agree in a band with a probability of about ``j ** 3``, so the 32
-bands find over 95% of the pairs at an overlap of one half and nearly all above it. The three values
-of a band come from different users, so a user who rated everything cannot fill a bucket alone.
-Films with the very same audience would, so only one of them is searched for and checked.
+"""Finding films that largely the same people rated, by prefix filtering and an exact check.
+
+Order every audience from its least to its most active user. Two audiences that overlap by half
+share a user among the first third of the smaller one. Only such users bring films together, so
+users who rate everything, and therefore come last, pair up no films that could not qualify. A short
+MinHash signature turns most of the remaining pairs away, and is the only step that can lose one:
+about 0.5% of those at an overlap of exactly one half. Of films with the very same audience, only
+one is searched for and checked.
 """
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import lookup
+from stargauge.operators.joins import join_many, lookup
+from stargauge.operators.ordering import sum_before
 from stargauge.operators.profiles import count_by
 from stargauge.operators.skew import gather
 from stargauge.sources.schemas import PAIR
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import materialize, release
 
 MIN_AUDIENCE = 10
 MIN_OVERLAP = 0.5
-BANDS = 32
-BINS_PER_BAND = 3
+# A signature holds four bits of each of 32 min-hashes. About 17 of them agree at an overlap of one
+# half, and 2 by chance.
+SIGNATURE_WORDS, HASHES_PER_WORD = 2, 16
+LEAST_AGREEMENT = 10
 
 
 def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> DataFrame:
@@ -29,16 +31,17 @@ def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> Da
 
     A few qualifying pairs can be missed. The figures of those returned are exact.
     """
-    rated = ratings.select(*PAIR)
-    buckets = materialize(_buckets(rated, min_audience))
-    shared = materialize(count_by(buckets, "bucket").where(F.col("n") > 1).drop("n"))
-    suspects = materialize(lookup(buckets, shared, "bucket", "semi"))
-
-    # Few films share a bucket, and only their audiences have to be counted exactly.
-    links = materialize(lookup(rated, suspects.select("item_id"), "item_id", "semi").distinct())
-    films = materialize(_with_originals(links, min_audience))
+    rated = materialize(ratings.select(*PAIR).distinct())
+    films = materialize(_with_originals(rated, min_audience))
     originals = films.where(F.col("item_id") == F.col("original")).drop("original")
-    candidates = materialize(_candidates(materialize(suspects.join(originals, "item_id"))))
+    links = materialize(lookup(rated, originals, "item_id", "semi"))
+    release(rated)
+    candidates = materialize(
+        prefix_matches(links)
+        .where(_agreement() >= LEAST_AGREEMENT)
+        .select("item_id", "other_id", (F.col("n") + F.col("other_n")).alias("n_both"))
+        .distinct()
+    )
     with_itself = originals.select(
         "item_id",
         F.col("item_id").alias("other_id"),
@@ -48,36 +51,58 @@ def shared_audiences(ratings: DataFrame, min_audience: int = MIN_AUDIENCE) -> Da
     return _for_all_copies(materialize(_verify(candidates, links).unionByName(with_itself)), films)
 
 
-def _buckets(rated: DataFrame, min_rows: int) -> DataFrame:
-    """One ``bucket`` per item and band. Repeated rows do not change a lowest hash."""
-    hashes = [f"xxhash64({band}, user_id) AS hash_{band}" for band in range(BANDS)]
-    edges = [2**64 * step // BINS_PER_BAND - 2**63 for step in range(BINS_PER_BAND + 1)]
-    buckets = []
-    for band in range(BANDS):
-        bins = (f"hash_{band} BETWEEN {lo}L AND {hi - 1}L" for lo, hi in pairwise(edges))
-        lowest = (f"min(IF({is_in_bin}, hash_{band}, NULL))" for is_in_bin in bins)
-        buckets.append(f"xxhash64({', '.join(lowest)})")
-    return (
-        gather(rated, ["item_id"])
-        .selectExpr("item_id", *hashes)
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(buckets)})").alias("buckets"))
-        .where(F.col("n") >= min_rows)
-        .select("item_id", F.explode("buckets").alias("bucket"))
-    )
+def prefix_matches(links: DataFrame) -> DataFrame:
+    """Two films, the smaller first, for each common user who leaves them room to qualify.
 
+    A film's ``room`` at a user is the number of its users who are at least as active.
+    """
+    activity = materialize(count_by(links, "user_id").toDF("user_id", "activity"))
+    ranked = materialize(lookup(links, activity, "user_id"))
+    n, room, other_n = F.col("n"), F.col("room"), F.col("other_n")
+    # Counting by activity first keeps a film's window short, however many users it has.
+    levels = materialize(
+        ranked.groupBy("item_id", "activity")
+        .count()
+        .withColumn("n", F.sum("count").over(Window.partitionBy("item_id")))
+        .withColumn("room", n - sum_before(F.col("count"), ["item_id"], ["activity"]))
+        .where((F.col("activity") > 1) & (room >= MIN_OVERLAP * n))
+        .join(_signatures(links), "item_id")
+    )
+    in_prefix = lookup(ranked, levels, ["item_id", "activity"], "inner")
+    prefixes = materialize(in_prefix.select(*PAIR, "n", "room", "signature"))
+    release(activity, ranked, levels)
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs that share a bucket and are close enough in size to qualify, the smaller item first."""
-    others = buckets.withColumnsRenamed({"item_id": "other_id", "n": "other_n"})
-    n, other_n = F.col("n"), F.col("other_n")
+    smaller = prefixes.where(_could_qualify(room, n + n))
+    others = prefixes.toDF("user_id", "other_id", "other_n", "other_room", "other_signature")
     is_smaller = (n < other_n) | ((n == other_n) & (F.col("item_id") < F.col("other_id")))
-    return (
-        lookup(buckets, others, "bucket", "inner")
-        .where(is_smaller & (n >= MIN_OVERLAP * other_n))
-        .select("item_id", "other_id", (n + other_n).alias("n_both"))
-        .distinct()
+    has_room = _could_qualify(F.least(room, "other_room"), n + other_n)
+    return join_many(smaller, others, "user_id").where(is_smaller & has_room)
+
+
+def _could_qualify(n_common: Column, n_both: Column) -> Column:
+    return n_common >= MIN_OVERLAP * (n_both - n_common)
+
+
+def _signatures(links: DataFrame) -> DataFrame:
+    words = (
+        " | ".join(
+            f"shiftleft(min(xxhash64({word}, {slot}, user_id)) & 15, {4 * slot})"
+            for slot in range(HASHES_PER_WORD)
+        )
+        for word in range(SIGNATURE_WORDS)
     )
+    signature = F.expr(f"array({', '.join(words)})").alias("signature")
+    return gather(links, ["item_id"]).groupBy("item_id").agg(signature)
+
+
+def _agreement() -> Column:
+    """The number of min-hashes in which the signatures of a pair do not differ by any bit."""
+    counts = []
+    for word in range(SIGNATURE_WORDS):
+        difference = f"signature[{word}] ^ other_signature[{word}]"
+        folded = " | ".join(f"shiftright({difference}, {bit})" for bit in range(4))
+        counts.append(f"bit_count(~({folded}) & {int('1' * HASHES_PER_WORD, 16)}L)")
+    return F.expr(" + ".join(counts))
 
 
 def _verify(candidates: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,14 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stargauge.models.bias import FULL_MODEL, ITEM, USER, BiasModel
-from stargauge.models.factorization import ResidualMatrix
+from stargauge.models.blend import BlendModel
+from stargauge.models.factorization import ResidualMatrix, taste_groups
 from stargauge.models.recommendations import recommend_by_effects
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.queries import recommendations, structure
 from stargauge.queries.recommendations_sql import SCORED_BASELINE
 from stargauge.session import local_frame
+from stargauge.sources import schemas
+from stargauge.sources.dataset import Dataset
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import ratings_frame
@@ -43,9 +47,30 @@ def test_ratings_without_any_pattern_do_little_harm(odd, query):
     assert error_ratio(scored.to_pandas()) < 1.02
 
 
-def test_dividing_hot_keys_among_blocks_keeps_the_gain(tiny):
-    model = ResidualMatrix(tiny.ratings, block_cells=(1, 400)).factorize()
-    assert error_ratio(model.predict_known(tiny.events).toPandas()) < 0.98
+def test_factors_and_groups_depend_on_neither_partitions_nor_divided_hot_keys(tiny):
+    def learn(partitions: int, broadcast_limit: str) -> tuple:
+        session = tiny.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000 // partitions)
+        is_moved = F.xxhash64("user_id", "item_id") % 3 == 0
+        hot_film = F.when(is_moved, 2**40).otherwise(F.col("item_id"))
+        ratings = Dataset(session, tiny.folder).ratings.withColumn("item_id", hot_film)
+        model = ResidualMatrix(ratings).factorize(iterations=3)
+        predicted = model.predict_known(ratings).select("user_id", "item_id", "prediction")
+        return predicted.toArrow(), taste_groups(model).toArrow()
+
+    for whole, divided in zip(learn(1, "32m"), learn(5, "-1"), strict=True):
+        assert_same_rows(divided, whole)
+
+
+def test_every_genre_label_has_a_liking_of_its_own(spark):
+    films = [(item, None, f"label {item}") for item in range(500)]
+    ratings = ratings_frame(spark, [(1, item, 1 + item % 5) for item, *_ in films])
+    model = BlendModel.fit(ratings, local_frame(spark, films, schemas.CATALOGUE))
+
+    assert len(model.likings.first().likings) == len(films)
 
 
 def test_some_rank_beats_the_bias_model(small):

@@ -4,9 +4,11 @@ from collections import defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from stargauge.operators.audiences import shared_audiences
-from stargauge.operators.similarity import item_similarities
+from stargauge.operators import joins
+from stargauge.operators.audiences import prefix_matches, shared_audiences
+from stargauge.operators.similarity import co_rating_sums, deal_to_tiles, item_similarities
 from stargauge.queries.structure import approx_shared_audiences
 from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
@@ -22,6 +24,11 @@ def skewed_cells(n_heavy_users: int) -> dict[int, dict[int, float]]:
     return columns
 
 
+def cells_frame(spark, columns: dict[int, dict[int, float]]):
+    rows = [(user, item, e) for item, column in columns.items() for user, e in column.items()]
+    return local_frame(spark, rows, "user_id bigint, item_id bigint, e double")
+
+
 @pytest.mark.parametrize(
     ("n_heavy_users", "tile_size"), [(0, 10**6), (0, 20), (1, 20), (4, 500), (6, 500)]
 )
@@ -33,10 +40,42 @@ def test_tiles_shards_and_heavy_users_change_nothing(spark, n_heavy_users, tile_
         if len(common) >= 5 and any(x) and any(y):
             cosine = math.sumprod(x, y) / math.hypot(*x) / math.hypot(*y)
             expected.append((item, other, len(common), cosine))
-    rows = [(user, item, e) for item, column in columns.items() for user, e in column.items()]
-    cells = local_frame(spark, rows, "user_id bigint, item_id bigint, e double")
 
-    assert_same_rows(item_similarities(cells, tile_size=tile_size), expected)
+    assert_same_rows(item_similarities(cells_frame(spark, columns), tile_size=tile_size), expected)
+
+
+def test_only_wanted_items_are_compared(shuffling):
+    cells = cells_frame(shuffling, skewed_cells(6))
+    is_wanted = F.col("item_id").isin(0, 7, 40)
+    found = item_similarities(cells, tile_size=500, wanted=cells.where(is_wanted))
+
+    assert_same_rows(found, item_similarities(cells).where(is_wanted))
+    sums = co_rating_sums(cells.withColumn("is_wanted", is_wanted), 5, 500)
+    assert sums.count() == 89 + 88 + 87
+
+
+def test_tiles_get_no_more_rows_than_a_self_join_and_share_heavy_users(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    blocks = {"block": F.pmod(F.hash("item_id"), 3000), "is_wanted": F.lit(True)}
+    dealt = deal_to_tiles(cells_frame(session, skewed_cells(10)).withColumns(blocks), {})
+
+    loads = dealt.select("user_id", F.spark_partition_id()).toPandas().value_counts()
+    assert loads.sum() <= 10 * math.comb(90, 2) + 140 * math.comb(4, 2)
+    assert loads.max() < math.comb(90, 2) / 2
+
+
+@pytest.mark.parametrize("n_omnivores", [3, 10])
+def test_users_who_rate_everything_bring_no_films_together(spark, n_omnivores):
+    def matches(n_films: int) -> int:
+        own = [(4 * film + step, film) for film in range(n_films) for step in range(8)]
+        everything = [(-1 - user, film) for film in range(n_films) for user in range(n_omnivores)]
+        links = local_frame(spark, own + everything, "user_id bigint, item_id bigint")
+        return prefix_matches(links).count()
+
+    assert 0 < matches(2000) <= 4.1 * matches(500)
 
 
 def assert_finds_the_overlaps(found, ratings):

@@ -17,7 +17,7 @@ from stargauge.operators import kernels
 from stargauge.operators.joins import Lookup, lookup
 from stargauge.operators.skew import gather
 from stargauge.session import local_frame
-from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.scratch import materialize, materialize_measured, release
 
 COMPONENTS = 10
 # Further vectors in the block, which make the leading ones converge much sooner.
@@ -58,9 +58,11 @@ def leading_components(cells: DataFrame, k: int = COMPONENTS) -> DataFrame:
     by_user = Lookup.choose(matrix.select("user_id"), users["n"] * row_bytes)
 
     basis, explained = _first_guess(items, totals["squares"], width), 0.0
+    image = basis
     for passes in count(1):
-        scores = _sum_vectors(by_item.join(matrix, basis), "user_id", width)
+        scores, previous = _sum_vectors(by_item.join(matrix, basis), "user_id", width), image
         image = materialize(_sum_vectors(by_user.join(matrix, scores), "item_id", width))
+        release(previous)
         lengths, to_basis = _orthonormalizer(_gram(image, width))
         basis, width = _times(image, to_basis), len(lengths)
         before, explained = explained, lengths[:k].sum()
@@ -68,6 +70,7 @@ def leading_components(cells: DataFrame, k: int = COMPONENTS) -> DataFrame:
             break
 
     basis = materialize(basis)
+    release(image)
     _, polish = _orthonormalizer(_gram(basis, width))
     covariance = _gram(_sum_vectors(by_item.join(matrix, basis), "user_id", width), width)
     variances, axes = np.linalg.eigh(polish.T @ covariance @ polish)

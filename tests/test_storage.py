@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.operators.graph import lowest_reachable
 from stargauge.sources import files, scratch, snapshots
 from tests.comparison import assert_same_rows
 
@@ -60,6 +61,23 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 1
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    own = scratch.materialize(spark.range(1))
+    published = snapshots.write_table(spark.range(1), str(tmp_path))
+    paths = [local_path(table.inputFiles()[0]) for table in (own, published)]
+    scratch.release(own, published)
+
+    assert [path.exists() for path in paths] == [False, True]
+
+
+def test_an_iteration_leaves_none_of_its_earlier_passes(spark):
+    chain = spark.range(40).selectExpr("id AS low", "id + 1 AS high")
+    with scratch.scratch_scope(spark):
+        roots = lowest_reachable(chain)
+        assert len(list(local_path(roots.inputFiles()[0]).parents[1].iterdir())) <= 2
+        assert_same_rows(roots, [(node, 0) for node in range(1, 41)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,22 +7,37 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.session import local_frame
 from stargauge.sources import files, schemas, unzip
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import materialize, materialize_measured
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
+# Spark reads a file whole, which suits many small ones. A larger one is opened by its own task.
+MAX_BYTES_READ_WHOLE = 256 << 20
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """``archive_name`` and ``content``, from a ``.parquet`` table or a folder of zip files.
 
-    Spark passes over files of no bytes, and cannot read one of 2 GB or more.
+def read_archives(
+    spark: SparkSession, location: str, max_whole: int = MAX_BYTES_READ_WHOLE
+) -> DataFrame:
+    """``archive_name`` and ``content``, from a ``.parquet`` table, a zip file or a folder of them.
+
+    Every file that ends in ``.zip``, in any case, has a row. One that is empty or has more than
+    ``max_whole`` bytes has its ``uri`` instead of content, and is opened through Arrow.
     """
     if files.is_parquet(location):
         return spark.read.schema(schemas.ARCHIVES).parquet(location)
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(location)
-    return found.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
+    found = spark.read.load(location, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
+    fitting = found.where(F.col("length") <= max_whole)
+    rows = fitting.select(F.col("_metadata.file_path").alias("uri"), "content")
+    listed = local_frame(spark, zip(found.inputFiles()), "listed string")
+    is_same_file = F.expr("replace(listed, ':///', ':/') = replace(uri, ':///', ':/')")
+    others, measured = materialize_measured(listed.join(rows, is_same_file, "anti"), n=F.count("*"))
+    if measured["n"]:
+        rows = rows.union(others.repartition(measured["n"]).select("listed", F.lit(None)))
+    file_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    return rows.select(F.url_decode(file_name).alias("archive_name"), "content", "uri")
 
 
 @dataclass(frozen=True)
@@ -54,7 +69,7 @@ def extract_members(
     A deflated member can only be read from its start, so one task streams it. Its chunks are then
     dealt out over the cluster, which lets all tasks share the parsing of even one huge archive.
     """
-    chunks = archives.select("archive_name", "content").mapInArrow(
+    chunks = archives.mapInArrow(
         lambda batches: unzip.inflate(batches, members, chunk_bytes), unzip.CHUNK_SCHEMA
     )
     return Members(materialize(chunks.repartition("archive_name", "chunk_no")))

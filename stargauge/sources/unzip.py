@@ -2,11 +2,14 @@
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 CHUNK_SCHEMA = "archive_name string, member string, chunk_no bigint, text string, problem string"
 UNREADABLE = "unreadable"
@@ -41,12 +44,12 @@ _ARROW_SCHEMA = pa.schema(
 def inflate(
     batches: Iterable[pa.RecordBatch], members: Sequence[str], chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(archive_name, content)`` rows into text chunks, in batches of bounded size."""
+    """Turn archives, given by ``content`` or ``uri``, into text chunks in bounded batches."""
     pending, size = [], 0
     for batch in batches:
-        for name, content in zip(batch["archive_name"], batch["content"], strict=True):
-            for row in _archive_rows(content.as_py(), members, chunk_bytes):
-                pending.append({"archive_name": name.as_py(), **row})
+        for source in (entry.as_py() for entry in batch.to_struct_array()):
+            for row in _archive_rows(source, members, chunk_bytes):
+                pending.append({"archive_name": source["archive_name"], **row})
                 size += len(row.get("text", ""))
                 if size >= chunk_bytes or len(pending) >= CHUNKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
@@ -55,12 +58,24 @@ def inflate(
         yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
 
 
-def _archive_rows(content: bytes, members: Sequence[str], chunk_bytes: int) -> Iterator[dict]:
+@contextmanager
+def _opened(source: dict) -> Iterator[zipfile.ZipFile]:
+    """An archive in memory, or one that is read as a seekable stream and may be of any size."""
+    if source["content"] is None and source.get("uri"):
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", source["uri"]))
+        stream = system.open_input_file(path)
+    else:
+        stream = io.BytesIO(source["content"])
+    with stream, zipfile.ZipFile(stream) as archive:
+        yield archive
+
+
+def _archive_rows(source: dict, members: Sequence[str], chunk_bytes: int) -> Iterator[dict]:
     """Either one row that names the archive's problem, or chunks that end at line breaks."""
-    if problem := _find_problem(content, members):
+    if problem := _find_problem(source, members):
         yield {"problem": problem}
         return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with _opened(source) as archive:
         for member in members:
             with archive.open(member) as stream:
                 chunk_no = 0
@@ -70,10 +85,10 @@ def _archive_rows(content: bytes, members: Sequence[str], chunk_bytes: int) -> I
                     chunk_no += 1
 
 
-def _find_problem(content: bytes, members: Sequence[str]) -> str | None:
+def _find_problem(source: dict, members: Sequence[str]) -> str | None:
     """Read the members to their checksums, so that a damaged archive yields no rows at all."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with _opened(source) as archive:
             if not set(members) <= set(archive.namelist()):
                 return INCOMPLETE
             for member in members:

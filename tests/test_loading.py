@@ -106,3 +106,17 @@ def test_a_large_member_comes_back_whole_and_in_order_from_many_chunks(spark, tm
 
     assert members.chunks.count() > 100
     assert [row.line for row in members.lines("m").orderBy("position").collect()] == lines
+
+
+def test_no_archive_vanishes_whatever_its_name_or_size(spark, tmp_path):
+    sound = zipped({RATINGS_MEMBER: "1::5::4::0", CATALOGUE_MEMBER: "5::A::x"})
+    source = folder_of(tmp_path / "in", {"UPPER.ZIP": sound, "é+ 5%.zip": sound, "empty.zip": b""})
+    # A zip may follow any other bytes, and a hole in a file takes no room on disk.
+    with open(tmp_path / "in" / "very large.zip", "wb") as huge:
+        huge.seek(2**31 + 1)
+        huge.write(sound)
+    tables = loading.load_exports(spark, source, str(tmp_path / "out"))
+
+    loaded = ["UPPER.ZIP", "é+ 5%.zip", "very large.zip"]
+    assert_same_rows(tables["facts"], [(name, 1, 5, 4, at(0), "A", "x") for name in loaded])
+    assert_same_rows(tables["skipped"], [("empty.zip", "unreadable")])

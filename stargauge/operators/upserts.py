@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.sources.layered import overlay
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
 from stargauge.sources.sizing import is_small
@@ -22,50 +23,40 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(latest).select(*PAIR, "latest.rating", "latest.rated_at")
 
 
-def upsert_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Merge ratings into a table of latest ratings. At equal times the delivery wins."""
+def rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The :func:`changes` to a table of latest ratings. At equal times the delivery wins."""
 
     def is_not_older(new: Column, old: Column) -> Column:
         return old["rated_at"].isNull() | (new["rated_at"] >= old["rated_at"])
 
-    return upsert(current, latest_ratings(delivered), PAIR, is_not_older)
+    return changes(current, latest_ratings(delivered), PAIR, is_not_older)
 
 
-def upsert(
+def changes(
     current: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
     replaces: Precedence = lambda new, old: F.lit(True),
 ) -> DataFrame:
-    """Merge two tables that each have one row per key. Nothing is deleted.
+    """The incoming rows that change a table. Both have one row per key, and nothing is deleted.
 
     The result has the columns of ``incoming``, the ``action`` taken and, for updated rows, the
     struct of ``replaced`` values. ``replaces(new, old)`` decides between two rows with one key.
     If the delivery is small enough to broadcast, the rows it does not touch are not shuffled.
     """
     keys = list(keys)
-    values = [name for name in incoming.columns if name not in keys]
-    arriving = materialize(incoming).select(*keys, F.struct(*values).alias("new"))
-    stored = current.select(*keys, F.struct(*values).alias("old"))
-
-    touched = arriving.select(*keys)
-    if is_small(touched):
-        matched = stored.join(F.broadcast(touched), keys, "semi").join(arriving, keys, "full")
-        untouched = stored.join(F.broadcast(touched), keys, "anti")
-        both = matched.unionByName(untouched, allowMissingColumns=True)
-    else:
-        both = stored.join(arriving, keys, "full")
-
-    new, old = F.col("new"), F.col("old")
-    action = (
-        F.when(old.isNull(), INSERTED)
-        .when(new.isNotNull() & replaces(new, old) & ~new.eqNullSafe(old), UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    winner = F.when(F.col("action") == UNCHANGED, old).otherwise(new)
-    return both.withColumn("action", action).select(
-        *keys,
-        *(winner[name].alias(name) for name in values),
-        "action",
-        F.when(F.col("action") == UPDATED, old).alias("replaced"),
-    )
+    values = F.struct(*(name for name in incoming.columns if name not in keys))
+    arriving, stored = materialize(incoming), current.select(*keys, values.alias("replaced"))
+    if is_small(touched := arriving.select(*keys)):
+        stored = stored.join(F.broadcast(touched), keys, "semi")
+
+    old = F.col("replaced")
+    is_update = replaces(values, old) & ~values.eqNullSafe(old)
+    action = F.when(old.isNull(), INSERTED).when(is_update, UPDATED).alias("action")
+    matched = arriving.join(stored, keys, "left").select(*incoming.columns, action, old)
+    return matched.where(F.isnotnull("action"))
+
+
+def with_changes(current: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after some stored :func:`changes`, with the ``action`` taken on every row."""
+    return overlay(current.withColumn("action", F.lit(UNCHANGED)), changed, keys)

@@ -1,7 +1,8 @@
 """Applying a delivery to stored ratings, a stored catalogue or a saved item model.
 
 Every job publishes a new version of its table in one step. A stop leaves the old version readable,
-and applying the same delivery again changes no value.
+and applying the same delivery again changes no value. The ratings are a layered table, so a
+delivery writes the ratings that it changes and not the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +11,38 @@ from pyspark.sql import functions as F
 from stargauge.models.bias import DEFAULT_STRENGTH, ITEM, BiasModel, rating_totals
 from stargauge.operators import upserts
 from stargauge.sources import files, schemas, snapshots
+from stargauge.sources.layered import LayeredTable
+from stargauge.sources.scratch import materialize
 
 TOTALS_SCHEMA = "item_id bigint, n bigint, total double"
 
 
+def stored_ratings(spark: SparkSession, location: str) -> LayeredTable:
+    """The table that :func:`store_ratings` starts at a location."""
+    return LayeredTable(spark, location, schemas.RATINGS, schemas.PAIR)
+
+
 def store_ratings(ratings: DataFrame, location: str) -> DataFrame:
     """Start a table of each user's latest rating of each item."""
-    return snapshots.write_table(upserts.latest_ratings(ratings), location)
+    table = stored_ratings(ratings.sparkSession, location)
+    with snapshots.new_version(table.spark, location) as folder:
+        return table.write_all(upserts.latest_ratings(ratings), folder)
 
 
 def merge_into_ratings(delivered: DataFrame, location: str) -> DataFrame:
     """Merge ratings into a table of :func:`store_ratings`, noting each row's ``action``."""
-    current = snapshots.read_table(delivered.sparkSession, location, schemas.RATINGS)
-    merged = upserts.upsert_ratings(current, delivered)
-    return snapshots.write_table(merged.drop("replaced"), location)
+    table = stored_ratings(delivered.sparkSession, location)
+    current = table.read()
+    with snapshots.new_version(table.spark, location) as folder:
+        changed = table.write_changes(upserts.rating_changes(current, delivered), folder)
+    return upserts.with_changes(current, changed, table.keys)
 
 
 def merge_into_catalogue(delivered: DataFrame, location: str) -> DataFrame:
     """Merge one row per item into a stored catalogue, noting each row's ``action``."""
     current = snapshots.read_table(delivered.sparkSession, location, schemas.CATALOGUE)
-    merged = upserts.upsert(current, delivered, ["item_id"])
-    return snapshots.write_table(merged.drop("replaced"), location)
+    changed = materialize(upserts.changes(current, delivered, ["item_id"]))
+    return snapshots.write_table(upserts.with_changes(current, changed, ["item_id"]), location)
 
 
 class ItemModelStore:
@@ -43,21 +55,19 @@ class ItemModelStore:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
+        self._ratings = stored_ratings(spark, location)
 
     def create(self, ratings: DataFrame) -> None:
         """Start the store from a rating history."""
         with snapshots.new_version(self._spark, self._location) as folder:
-            latest = upserts.latest_ratings(ratings)
-            stored = snapshots.write_parquet(latest, files.child(folder, "ratings"))
+            stored = self._ratings.write_all(upserts.latest_ratings(ratings), folder)
             snapshots.write_parquet(rating_totals(stored, "item_id"), files.child(folder, "totals"))
 
     def apply(self, delivered: DataFrame) -> None:
         """Add the new ratings of a delivery to the totals and exchange the revised ones."""
-        merged = upserts.upsert_ratings(self._read("ratings", schemas.RATINGS), delivered)
-        totals = self._read("totals", TOTALS_SCHEMA)
+        changed, totals = upserts.rating_changes(self._ratings.read(), delivered), self._totals()
         with snapshots.new_version(self._spark, self._location) as folder:
-            stored = snapshots.write_parquet(merged, files.child(folder, "ratings"))
-            changes = stored.where(F.col("action") != upserts.UNCHANGED).select(
+            changes = self._ratings.write_changes(changed, folder).select(
                 "item_id",
                 (F.col("action") == upserts.INSERTED).cast("long").alias("n"),
                 (F.col("rating") - F.coalesce("replaced.rating", F.lit(0.0))).alias("total"),
@@ -71,8 +81,8 @@ class ItemModelStore:
 
     def model(self, strength: float = DEFAULT_STRENGTH) -> BiasModel:
         """The model as of now."""
-        return BiasModel.from_totals(self._read("totals", TOTALS_SCHEMA), ITEM, strength)
+        return BiasModel.from_totals(self._totals(), ITEM, strength)
 
-    def _read(self, part: str, schema: str) -> DataFrame:
+    def _totals(self) -> DataFrame:
         folder = snapshots.current_version(self._spark, self._location)
-        return self._spark.read.schema(schema).parquet(files.child(folder, part))
+        return self._spark.read.schema(TOTALS_SCHEMA).parquet(files.child(folder, "totals"))

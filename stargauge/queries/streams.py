@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargauge.sources import files
 from stargauge.sources.dataset import Dataset
 from stargauge.sources.scratch import scratch_location
 from stargauge.streaming import services
+from stargauge.streaming.job import EventJob
+
+# These runs see their whole feed at the start, so its size tells how large the state will get.
+FEED_BYTES_PER_STATE_PARTITION = 32 << 20
+LEAST_STATE_PARTITIONS = 4
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +55,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(service: services.Service, data: Dataset) -> DataFrame:
     job, source = service(data, scratch_location(data.spark, "stream"))
-    return job.catch_up(source)
+    if not isinstance(job, EventJob):
+        return job.catch_up(source)
+    size = files.total_bytes(data.spark, data.location("rating_feed"))
+    return job.catch_up(source, LEAST_STATE_PARTITIONS + size // FEED_BYTES_PER_STATE_PARTITION)

@@ -1,7 +1,8 @@
 """Effects that follow the rating feed.
 
 The tables hold counts and sums, which a batch can add to. Every new rating moves the mean and with
-it every item effect, so storing the effects themselves would mean rewriting all of them each time.
+it every item effect, so storing those would mean rewriting all of them each time. User effects rest
+on a frozen mean, and are stored as they change.
 """
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ from stargauge.sources import files, snapshots
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
 from stargauge.streaming.job import EventJob, frozen_model
-from stargauge.streaming.tables import summed_by
+from stargauge.streaming.tables import latest_by, summed_by
 
 _ITEM_TOTALS = "item_id bigint, n bigint, total double"
+_USER_EFFECTS = "user_id bigint, n_history bigint, n_new bigint, b_u double"
 
 
 class ItemEffects(EventJob):
@@ -59,6 +61,7 @@ class UserEffects(EventJob):
         self._frozen = frozen_model(history, ITEM_USER_MODEL, location, strength=strength)
         schema = "user_id bigint, n_new bigint, new_sum double"
         self._events = self.table("event_sums", schema, summed_by("user_id"))
+        self._effects = self.table("effects", _USER_EFFECTS, latest_by("user_id", order=("n_new",)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch.select(*PAIR, "rating"))
@@ -69,11 +72,12 @@ class UserEffects(EventJob):
             .groupBy("user_id")
             .agg(F.count("*").alias("n_new"), F.sum(residual).alias("new_sum"))
         )
-        self._events.commit(sums, batch_id)
-
-    def result(self) -> DataFrame:
+        users = self._events.commit(sums, batch_id).select("user_id")
+        so_far = summed_by("user_id")(self._events.read_parts().join(users, "user_id", "semi"))
         history = self._frozen.effects[USER].withColumnRenamed("n", "n_history")
-        both = self._events.read().join(history, "user_id", "left").fillna(0)
+        both = so_far.join(history.join(users, "user_id", "semi"), "user_id", "left").fillna(0)
         total, n = F.col("residual_sum") + F.col("new_sum"), F.col("n_history") + F.col("n_new")
-        effect = total / (n + self._frozen.strength)
-        return both.select("user_id", "n_history", "n_new", effect.alias("b_u"))
+        self._effects.commit(both.withColumn("b_u", total / (n + self._frozen.strength)), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._effects.read()

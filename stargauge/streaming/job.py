@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.models.bias import DEFAULT_STRENGTH, BiasModel, Terms
-from stargauge.session import core_count, set_if_unset
+from stargauge.session import set_if_unset, shuffle_partitions
 from stargauge.sources import files, snapshots
 from stargauge.sources.dataset import feed_events
 from stargauge.sources.scratch import scratch_scope
-from stargauge.streaming.tables import BatchTable, Combine
+from stargauge.streaming.tables import BatchTable, Combine, concatenated
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,8 +29,14 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an ``interval`` like "1 minute", go on."""
+    def start(
+        self, source: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop or, given an ``interval`` like "1 minute", go on.
+
+        The checkpoint keeps the ``state_partitions`` of the first start for good, so choose them
+        for the job's whole life. They default to the session's shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(source)
@@ -37,12 +44,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.child(self.output, "checkpoint"))
             .trigger(**trigger)
         )
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, state_partitions or shuffle_partitions(self.spark)):
             return writer.start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the :meth:`result`."""
-        self.start(source).awaitTermination()
+        self.start(source, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands. It can be read while the stream runs."""
 
-    def table(self, name: str, schema: str, combine: Combine | None = None) -> BatchTable:
+    def table(self, name: str, schema: str, combine: Combine = concatenated) -> BatchTable:
         """One of the job's tables, beside its checkpoint so that their batch numbers agree."""
         return BatchTable(self.spark, files.child(self.output, name), schema, combine)
 
@@ -91,17 +98,15 @@ def frozen_model(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts now, where the session has not made its own choice.
-
-    State can outgrow the heap, so it goes to RocksDB. Each partition opens a store in every batch
-    and adaptive execution cannot merge them, so there is one per core.
-    """
-    defaults = {STATE_STORE_SETTING: ROCKSDB, "spark.sql.shuffle.partitions": core_count(spark)}
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Settings for a query that starts now. State can outgrow the heap, so it goes to RocksDB."""
     with _settings_lock:
-        unset = set_if_unset(spark, defaults)
+        usual = shuffle_partitions(spark)
+        unset = set_if_unset(spark, {STATE_STORE_SETTING: ROCKSDB, PARTITIONS_SETTING: usual})
+        spark.conf.set(PARTITIONS_SETTING, partitions)
         try:
             yield
         finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
             for name in unset:
                 spark.conf.unset(name)

@@ -65,10 +65,9 @@ class WeeklyCharts(EventJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         week = week_start(_event_day()).alias("week")
         added = self._totals.commit(rating_totals(batch, week, "item_id"), batch_id)
-        # A sender's clock can give dates that Python cannot hand back, so weeks travel as numbers.
-        mondays = added.select(F.unix_date("week")).distinct().collect()
-        changed_weeks = [F.date_from_unix_date(F.lit(day)) for (day,) in mondays]
-        totals = materialize(self._totals.read().where(F.col("week").isin(changed_weeks)))
+        weeks = materialize(added.select("week").distinct())
+        parts = lookup(self._totals.read_parts(), weeks, "week", "semi")
+        totals = materialize(summed_by("week", "item_id")(parts))
         means = materialize(totals.groupBy("week").agg(overall_mean().alias("mu")))
         effects = shrink(centre(lookup(totals, means, "week"), F.col("mu")), ITEM, self._strength)
         charts = enrich(materialize(best_items(effects, ["week"])), self._titles)

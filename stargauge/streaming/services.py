@@ -12,15 +12,21 @@ from stargauge.streaming.ingest import LatestRatings, LineIngest
 from stargauge.streaming.job import StreamJob, frozen_model
 from stargauge.streaming.monitoring import DailyError, WeeklyCharts
 from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrivals
-from stargauge.streaming.sources import parquet_stream
+from stargauge.streaming.sources import parquet_stream, text_stream
 
 JobAndSource = tuple[StreamJob, DataFrame]
 Service = Callable[[Dataset, str], JobAndSource]
 
 
 def ingest_lines(data: Dataset, output: str) -> JobAndSource:
-    """Load delivered rating lines, with a quarantine and a ledger."""
-    lines = parquet_stream(data.spark, data.location("rating_lines"), schemas.LINES)
+    """Load delivered rating lines, with a quarantine and a ledger.
+
+    They are the text files that land in the folder ``rating_lines``, or else the table of that name.
+    """
+    if files.exists(data.spark, landing := files.child(data.folder, "rating_lines")):
+        lines = text_stream(data.spark, landing)
+    else:
+        lines = parquet_stream(data.spark, data.location("rating_lines"), schemas.LINES)
     return LineIngest(data.spark, output), lines
 
 

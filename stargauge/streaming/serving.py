@@ -11,7 +11,7 @@ from stargauge.sources.dataset import usable_ratings
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize, materialize_measured
 from stargauge.streaming.job import StreamJob
-from stargauge.streaming.tables import concatenated, latest_by
+from stargauge.streaming.tables import latest_by
 
 _PREDICTIONS = "request_id bigint, prediction double, known_user boolean, known_item boolean"
 _OUTCOMES = "request_id bigint, n_events bigint, event_id bigint, rating double"
@@ -64,7 +64,7 @@ class RequestOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, output: str, window_micros: int = MICROS_PER_DAY):
         super().__init__(spark, output)
         self._window = window_micros
-        self._arrivals = self.table("arrivals", _ARRIVALS, concatenated)
+        self._arrivals = self.table("arrivals", _ARRIVALS)
         # Events are only ever added, so a request's outcome with the most events is its newest.
         newest = latest_by("request_id", order=("n_events",))
         self._outcomes = self.table("outcomes", _OUTCOMES, newest)

@@ -42,19 +42,19 @@ def latest_by(*keys: str, order: tuple[str, ...]) -> Combine:
 
 
 def concatenated(rows: DataFrame) -> DataFrame:
-    """Combine parts by keeping all of their rows, for a log that is read in every batch."""
+    """Combine parts by keeping all of their rows, for a table that is only appended to."""
     return rows
 
 
 class BatchTable:
-    """A table that one streaming query writes. Without ``combine`` it is only appended to."""
+    """A table that one streaming query writes."""
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         schema: str,
-        combine: Combine | None = None,
+        combine: Combine = concatenated,
         parts_per_merge: int = PARTS_PER_MERGE,
     ):
         self._spark = spark
@@ -69,7 +69,7 @@ class BatchTable:
         """Publish one batch's rows and return them as read back."""
         written = self._publish(rows, batch_id, batch_id)
         span = 1
-        while self._combine and (batch_id + 1) % (span * self._parts_per_merge) == 0:
+        while (batch_id + 1) % (span * self._parts_per_merge) == 0:
             span *= self._parts_per_merge
         first = batch_id + 1 - span
         # A replayed batch may find that its first attempt has already done the merge.
@@ -79,6 +79,10 @@ class BatchTable:
 
     def read(self, first_batch: int = 0) -> DataFrame:
         """The table as of the last published batch."""
+        return self._combine(self.read_parts(first_batch))
+
+    def read_parts(self, first_batch: int = 0) -> DataFrame:
+        """The rows of all parts before they are combined, for a reader who needs only some keys."""
         # Names sort by first batch, last batch and attempt, so the widest and newest part remains.
         newest = {}
         for version in snapshots.complete_versions(self._spark, files.child(self._location, "*")):
@@ -91,8 +95,7 @@ class BatchTable:
                 covered = last
         if not parts:
             return local_frame(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*parts)
-        return self._combine(rows) if self._combine else rows
+        return self._spark.read.schema(self._schema).parquet(*parts)
 
     def _merge(self, first: int, last: int) -> None:
         """Replace parts by one. Those that this run made go at the next merge, to spare readers."""
@@ -105,7 +108,7 @@ class BatchTable:
 
     def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         location = self._part(first, last)
-        if self._combine and not files.exists(self._spark, location):
+        if not files.exists(self._spark, location):
             self._made.append((first, files.NewFolder(self._spark, location)))
         snapshots.write_table(rows.to(StructType.fromDDL(self._schema)), location)
         return snapshots.read_table(self._spark, location, self._schema)

@@ -10,50 +10,91 @@ from stargauge.plans import analysis, loading, preparation, training
 from stargauge.plans.report import write_report
 from stargauge.queries.index import all_queries
 from stargauge.session import build_session
+from stargauge.sources import delimited
 from stargauge.sources.dataset import Dataset
+from stargauge.sources.scratch import materialize
 from stargauge.sources.snapshots import write_table
 from stargauge.streaming.services import SERVICES
 
 SHOWN_ROWS = 20
 
 OPTIONS = {
-    "ratings": "rating files: a text file, a folder or glob of them, or a .parquet table of lines",
+    "ratings": "rating files: a text file, a folder or glob of them, or a .parquet table of lines; "
+    "with --archives, the name of the member",
     "catalogue": "catalogue files, in the same forms as the rating files",
-    "archives": "zipped exports: a folder of zip files, or a .parquet table of them",
-    "data": "a folder of Parquet tables, such as ratings.parquet and movies.parquet",
+    "archives": "zipped exports: a zip file, a folder of them, or a .parquet table of them",
+    "data": "a folder of Parquet tables, such as ratings.parquet and movies.parquet; "
+    "for report and train, also the output of prepare",
     "model": "the location of the saved model",
     "name": "the query to run; the command 'queries' lists them",
     "service": f"the streaming job: {', '.join(SERVICES)}",
     "interval": "keep running, with a batch this often, such as '1 minute'; else catch up and stop",
+    "state_partitions": "the partitions of the job's state, fixed at its first start; by default "
+    "spark.sql.shuffle.partitions",
     "output": "the location to write to",
 }
 
 
-def analyse(spark: SparkSession, ratings: str, catalogue: str, output: str) -> DataFrame:
-    """Go from delimited files to model scores and the final validation error."""
-    return analysis.analyse(spark, ratings, catalogue, output).orderBy("rmse", ascending=False)
+def analyse(
+    spark: SparkSession,
+    output: str,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+    archives: str | None = None,
+) -> DataFrame:
+    """Go from delimited files, or a zip of them, to model scores and the final validation error."""
+    scores = analysis.analyse(spark, *_inputs(ratings, catalogue, archives), output, archives)
+    return scores.orderBy("rmse", ascending=False)
 
 
-def prepare(spark: SparkSession, ratings: str, catalogue: str, output: str) -> DataFrame:
-    """Turn delimited files into stored dev, validation, train and test sets."""
-    return preparation.prepare(spark, ratings, catalogue, output).sizes()
+def prepare(
+    spark: SparkSession,
+    output: str,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+    archives: str | None = None,
+) -> DataFrame:
+    """Turn delimited files, or a zip of them, into stored dev, validation, train and test sets."""
+    inputs = _inputs(ratings, catalogue, archives)
+    return preparation.prepare(spark, *inputs, output, archives).sizes()
 
 
-def unpack(spark: SparkSession, archives: str, output: str) -> DataFrame:
+def unpack(
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+) -> DataFrame:
     """Load a folder of zipped exports, and show the archives that had to be skipped."""
-    return loading.load_exports(spark, archives, output)["skipped"]
-
-
-def report(spark: SparkSession, data: str, output: str) -> DataFrame:
-    """Write every table behind the report, and show the leaderboard."""
-    tables = Dataset(spark, data)
-    return write_report(tables.ratings, tables.catalogue, output)["leaderboard"].orderBy("step")
+    members = _inputs(ratings, catalogue, archives)
+    return loading.load_exports(spark, archives, output, *members)["skipped"]
 
 
-def train(spark: SparkSession, data: str, model: str) -> DataFrame:
-    """Tune and save the full bias model."""
-    tables = Dataset(spark, data)
-    return training.train(tables.ratings, tables.genres, model).coefficients()
+def report(
+    spark: SparkSession,
+    output: str,
+    data: str | None = None,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+    archives: str | None = None,
+) -> DataFrame:
+    """Write every table behind the report, from tables or from files, and show the leaderboard."""
+    history, films = _history(spark, data, ratings, catalogue, archives)
+    return write_report(history, films, output)["leaderboard"].orderBy("step")
+
+
+def train(
+    spark: SparkSession,
+    model: str,
+    data: str | None = None,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+    archives: str | None = None,
+) -> DataFrame:
+    """Tune and save the full bias model, from tables or from files."""
+    history, films = _history(spark, data, ratings, catalogue, archives)
+    return training.train(history, films.select("item_id", "genres"), model).coefficients()
 
 
 def predict(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
@@ -68,11 +109,16 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
 
 
 def stream(
-    spark: SparkSession, service: str, data: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    service: str,
+    data: str,
+    output: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Start a streaming job, or resume it where it stopped."""
     job, source = SERVICES[service](Dataset(spark, data), output)
-    job.start(source, interval).awaitTermination()
+    job.start(source, interval, state_partitions).awaitTermination()
     return job.result()
 
 
@@ -91,7 +137,8 @@ def build_parser() -> argparse.ArgumentParser:
         _, *options = inspect.signature(run).parameters.values()
         for option in options:
             command.add_argument(
-                f"--{option.name}",
+                f"--{option.name.replace('_', '-')}",
+                type=int if option.annotation == int | None else str,
                 required=option.default is option.empty,
                 choices=choices.get(option.name),
                 metavar=option.name.upper(),
@@ -108,3 +155,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         for name, function in all_queries().items():
             print(f"{name}: {function.__doc__}")
+
+
+def _inputs(ratings: str | None, catalogue: str | None, archives: str | None) -> tuple[str, str]:
+    if archives:
+        return ratings or loading.RATINGS_MEMBER, catalogue or loading.CATALOGUE_MEMBER
+    if not (ratings and catalogue):
+        raise SystemExit("Name the input files with --ratings and --catalogue, or --archives.")
+    return ratings, catalogue
+
+
+def _history(
+    spark: SparkSession,
+    data: str | None,
+    ratings: str | None,
+    catalogue: str | None,
+    archives: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The usable ratings and the catalogue, from whichever input the options name."""
+    if data is None:
+        inputs = _inputs(ratings, catalogue, archives)
+        lines, item_lines = loading.read_delivery(spark, *inputs, archives)
+        return delimited.accepted_ratings(lines), materialize(delimited.latest_items(item_lines))
+    if ratings or catalogue or archives:
+        raise SystemExit("Give either --data or input files, not both.")
+    if preparation.is_prepared(spark, data):
+        return preparation.read_prepared(spark, data)
+    tables = Dataset(spark, data)
+    return tables.ratings, tables.catalogue

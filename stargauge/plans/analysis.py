@@ -13,14 +13,20 @@ from stargauge.sources.snapshots import write_tables
 REPORTED_METHODS = ("mean", "item", "item_user", "item_user_tuned", "item_user_genre_tuned")
 
 
-def analyse(spark: SparkSession, rating_files: str, catalogue_files: str, output: str) -> DataFrame:
+def analyse(
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_files: str,
+    output: str,
+    archives: str | None = None,
+) -> DataFrame:
     """Run the whole analysis and return its ``results``: ``method, lambda, rmse``.
 
     ``output`` receives the prepared ``data``, which a restart reuses, as well as ``test_curves``,
     ``validation_curve`` and ``results``. The method ``final`` is the lowest validation error of
     the full model. The curve also flags the error at the strength that was tuned beforehand.
     """
-    data = prepare(spark, rating_files, catalogue_files, files.child(output, "data"))
+    data = prepare(spark, rating_files, catalogue_files, files.child(output, "data"), archives)
     on_test, on_validation = concurrently(
         spark, lambda: _score_all(data, "test"), lambda: _score_all(data, "validation")
     )
@@ -43,7 +49,7 @@ def curve_tables(
 def _score_all(data: PreparedData, subset: str) -> tuning.ErrorCurves:
     """The error curves on a held-out subset, every row of which must get a prediction."""
     held_out, training = data.subsets[subset], data.subsets[TRAINING_SIDES[subset]]
-    curves = tuning.error_curves(training, held_out, FULL_MODEL)
+    curves = tuning.error_curves(training, held_out, FULL_MODEL, origin=data.subsets["dev"])
     if curves.n_scored != (n_rows := held_out.count()):
         raise DataCheckError(f"only {curves.n_scored} of {n_rows} {subset} rows were predicted")
     return curves

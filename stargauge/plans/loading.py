@@ -70,6 +70,25 @@ def load_exports(
     return write_tables(tables, output)
 
 
+def read_delivery(
+    spark: SparkSession, ratings: str, catalogue: str, zipped: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines of rating and catalogue files, or of such members of ``zipped`` archives.
+
+    Archives count in the order of their names. It is an error if one cannot be used.
+    """
+    if zipped is None:
+        lines = [delimited.read_lines(spark, source) for source in (ratings, catalogue)]
+    else:
+        found = archives.read_archives(spark, zipped)
+        members = archives.extract_members(found, [ratings, catalogue])
+        if (skipped := members.skipped().take(3)) or members.chunks.isEmpty():
+            raise ValueError(f"cannot read {ratings} and {catalogue} in {zipped}: {dict(skipped)}")
+        position = F.struct("archive_name", "position")
+        lines = [members.lines(it).withColumn("position", position) for it in (ratings, catalogue)]
+    return typed_lines(lines[0]), delimited.parse_item_lines(lines[1])
+
+
 def typed_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Rating lines in the form to store for several readers. Only rejected ones keep their text."""
     parsed = delimited.parse_rating_lines(use_all_cores(lines.select(*keep, "line")))

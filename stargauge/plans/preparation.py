@@ -6,12 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stargauge.operators.holdout import UNSEEN_FLAGS, Splits, both_sides, unseen_values
+from stargauge.operators.holdout import (
+    TEST_DRAW,
+    UNSEEN_FLAGS,
+    VALIDATION_DRAW,
+    Splits,
+    both_sides,
+    unseen_values,
+)
 from stargauge.operators.joins import enrich, stack
 from stargauge.operators.profiles import count_groups
-from stargauge.plans.loading import count_lines, typed_lines
+from stargauge.operators.sampling import ticket_columns
+from stargauge.plans.loading import count_lines, read_delivery
 from stargauge.session import local_frame
 from stargauge.sources import delimited, files, schemas, snapshots
 
@@ -19,6 +26,14 @@ SUBSETS = ("dev", "validation", "train", "test")
 TRAINING_SIDES = {"validation": "dev", "test": "train"}
 
 _INPUTS_FILE = "inputs.json"
+_DRAWS = (VALIDATION_DRAW, TEST_DRAW)
+_SCHEMAS = {
+    "rating_lines": ", ".join(
+        ["status string", schemas.RATINGS, *(f"{draw.ticket} int" for draw in _DRAWS)]
+    ),
+    "catalogue": schemas.CATALOGUE,
+    **dict.fromkeys(SUBSETS, schemas.FACTS),
+}
 
 
 class DataCheckError(RuntimeError):
@@ -63,48 +78,68 @@ class PreparedData:
 
 
 def prepare(
-    spark: SparkSession, rating_files: str, catalogue_files: str, output: str
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_files: str,
+    output: str,
+    archives: str | None = None,
 ) -> PreparedData:
     """Parse both inputs, make both hold-outs and store everything under ``output``.
 
     Beside the four sets there are the parsed ``rating_lines``, rejected ones included, the
-    ``catalogue`` and the ``line_counts`` of both inputs.
+    ``catalogue`` and the ``line_counts`` of both inputs. With ``archives``, the inputs are the
+    members of those names.
 
     A run that follows a stopped one writes only the tables that were not finished. The hold-outs
-    depend on nothing but the ratings, so old and new tables always fit together.
+    depend on nothing but the ratings, so old and new tables always fit together. If any input file
+    has changed since, the run is refused.
     """
-    _claim(spark, output, [rating_files, catalogue_files])
 
     def unfinished(names: Iterable[str]) -> list[str]:
         return [n for n in names if not snapshots.is_published(spark, files.child(output, n))]
 
-    def read(name: str, schema: StructType | str) -> DataFrame:
-        return snapshots.read_table(spark, files.child(output, name), schema)
-
-    item_lines = delimited.parse_item_lines(delimited.read_lines(spark, catalogue_files))
-    parsed = {
-        "rating_lines": typed_lines(delimited.read_lines(spark, rating_files)),
-        "catalogue": delimited.latest_items(item_lines),
-    }
+    names = [rating_files, catalogue_files]
+    digests = [files.fingerprint(spark, source) for source in ([archives] if archives else names)]
+    parsed = {}
+    # The line counts are written after the parsed tables, so they show that parsing is done.
+    if unfinished(["line_counts"]):
+        rating_lines, item_lines = read_delivery(spark, *names, archives)
+        parsed["rating_lines"] = rating_lines.withColumns(ticket_columns(*_DRAWS))
+        parsed["catalogue"] = delimited.latest_items(item_lines)
+    _claim(spark, output, json.dumps({"inputs": names, "archives": archives, "digests": digests}))
     snapshots.write_tables({name: parsed[name] for name in unfinished(parsed)}, output)
-    rating_lines, catalogue = (read(name, rows.schema) for name, rows in parsed.items())
 
-    ratings = delimited.accepted_ratings(rating_lines)
+    ratings, catalogue = read_prepared(spark, output)
     splits = Splits(ratings)
     tables = {name: enrich(getattr(splits, name), catalogue) for name in unfinished(SUBSETS)}
-    if unfinished(["line_counts"]):
-        tables["line_counts"] = count_lines(rating_lines, item_lines)
+    if parsed:
+        tables["line_counts"] = count_lines(_read(spark, output, "rating_lines"), item_lines)
     snapshots.write_tables(tables, output)
 
-    prepared = PreparedData(ratings, catalogue, {n: read(n, schemas.FACTS) for n in SUBSETS})
+    subsets = {name: _read(spark, output, name) for name in SUBSETS}
+    prepared = PreparedData(ratings.select(*schemas.RATING_COLUMNS), catalogue, subsets)
     prepared.check_coverage()
     return prepared
 
 
-def _claim(spark: SparkSession, output: str, inputs: list[str]) -> None:
+def is_prepared(spark: SparkSession, output: str) -> bool:
+    """Whether :func:`prepare` has stored its parsed inputs at a location."""
+    return snapshots.is_published(spark, files.child(output, "line_counts"))
+
+
+def read_prepared(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The ratings, with their tickets, and the catalogue that :func:`prepare` stored."""
+    lines, catalogue = (_read(spark, output, name) for name in ("rating_lines", "catalogue"))
+    return delimited.accepted_ratings(lines, *(draw.ticket for draw in _DRAWS)), catalogue
+
+
+def _read(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return snapshots.read_table(spark, files.child(output, name), _SCHEMAS[name])
+
+
+def _claim(spark: SparkSession, output: str, described: str) -> None:
     """Record which inputs the output is made from, and refuse to resume with different ones."""
     location = files.child(output, "inputs")
-    described = json.dumps([{"path": p, "bytes": files.total_bytes(spark, p)} for p in inputs])
     if not snapshots.is_published(spark, location):
         with snapshots.new_version(spark, location) as folder:
             files.write_text(spark, files.child(folder, _INPUTS_FILE), described)

@@ -1,6 +1,7 @@
 """The few file operations that Spark lacks, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -28,6 +29,14 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A digest of the name, length and modification time of every file that a pattern covers."""
+    size = total_bytes(spark, pattern)
+    listing = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{size}:{digest}"
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. It is an error if the file exists."""
     system, path = _resolve(spark, location)

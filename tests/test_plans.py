@@ -3,7 +3,9 @@
 import random
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from stargauge.plans.preparation import DataCheckError, prepare
 from stargauge.plans.report import write_report
 from stargauge.queries import tuning_sql
 from stargauge.session import local_frame
-from stargauge.sources import schemas, snapshots
+from stargauge.sources import layered, schemas, snapshots
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import NEW_YEAR, ratings_frame
+from tests.made_up import NEW_YEAR, ratings_frame, zipped
 
 EARLIER = NEW_YEAR - timedelta(days=1)
 STORED = [
@@ -61,7 +63,8 @@ def test_a_restart_reuses_finished_sets_and_rewrites_a_half_written_one(spark, i
     with pytest.raises(DataCheckError, match="'test': 1"):
         replace(second, subsets={**second.subsets, "train": without_a_user}).check_coverage()
 
-    (tmp_path / "movies.dat").write_text("1::Another catalogue::Kind")
+    ratings = tmp_path / "ratings.dat"
+    ratings.write_text(ratings.read_text().replace("::5::", "::1::"))
     with pytest.raises(DataCheckError, match="other inputs"):
         prepare(spark, *inputs, str(output))
 
@@ -77,6 +80,27 @@ def test_the_command_line_runs_the_analysis_from_text_files(spark, inputs, tmp_p
     assert_same_rows(line_counts, [("ratings", 0, 400, 1), ("catalogue", 0, 10, 0)])
 
 
+def test_the_command_line_goes_from_a_zip_to_the_analysis_and_a_model(spark, inputs, tmp_path):
+    members = {"set/r.dat": Path(inputs[0]).read_text(), "set/m.dat": Path(inputs[1]).read_text()}
+    (tmp_path / "set.zip").write_bytes(zipped(members))
+    analyse = ["analyse", "--archives", f"{tmp_path}/set.zip", "--output", f"{tmp_path}/out"]
+    with pytest.raises(ValueError, match="missing_member"):
+        cli.main(analyse)
+    cli.main([*analyse, "--ratings", "set/r.dat", "--catalogue", "set/m.dat"])
+    cli.main(["train", "--data", f"{tmp_path}/out/data", "--model", f"{tmp_path}/model"])
+    from_files = ["--ratings", inputs[0], "--catalogue", inputs[1]]
+    cli.main(["report", *from_files, "--output", f"{tmp_path}/report"])
+
+    analysed, reported = (
+        snapshots.read_table(spark, f"{tmp_path}/{name}").where("method = 'item_user_genre_tuned'")
+        for name in ("out/results", "report/leaderboard")
+    )
+    assert_same_rows(analysed, reported.drop("step"))
+    assert BiasModel.load(spark, f"{tmp_path}/model").strength == analysed.first()["lambda"]
+    with pytest.raises(SystemExit, match="not both"):
+        cli.main(["train", *from_files, "--data", "tables", "--model", "model"])
+
+
 def test_the_command_line_lists_and_runs_queries(tiny, tmp_path, capsys):
     cli.main(["queries"])
     assert "global_mean: The number of ratings" in capsys.readouterr().out
@@ -116,6 +140,23 @@ def test_merging_ratings_again_changes_nothing(spark, tmp_path):
         assert_same_rows(merged, expected)
 
 
+def test_a_delivery_writes_only_what_it_changes_until_layers_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "MAX_LAYERS", 2)
+    history = [(user, 1, 1, EARLIER) for user in range(5000)]
+    deliveries.store_ratings(ratings_frame(spark, history), str(tmp_path))
+    table = deliveries.stored_ratings(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), snapshots.new_version(spark, str(tmp_path)) as folder:
+        table.write_changes(ratings_frame(spark, [(99, 1, 5, NEW_YEAR)]), folder)
+        raise InterruptedError
+
+    for stars, n_written in [(4, 10), (3, 10), (2, 5010), (5, 10)]:
+        delivered = [(user, 1, stars, NEW_YEAR) for user in range(10)]
+        deliveries.merge_into_ratings(ratings_frame(spark, delivered), str(tmp_path))
+        written = max(tmp_path.iterdir()).rglob("*.parquet")
+        assert sum(pq.read_metadata(path).num_rows for path in written) == n_written
+        assert_same_rows(table.read(), delivered + history[10:])
+
+
 def test_merging_a_catalogue_again_changes_nothing(spark, tmp_path):
     stored = local_frame(spark, [(1, "A", None), (2, "B", "x")], schemas.CATALOGUE)
     delivered = local_frame(spark, [(1, "A", "")], schemas.CATALOGUE)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from stargauge import cli
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.queries import streams_sql
-from stargauge.session import local_frame
+from stargauge.session import local_frame, shuffle_partitions
 from stargauge.sources.dataset import Dataset
 from stargauge.streaming import services
 from stargauge.streaming.effects import ItemEffects, UserEffects
@@ -20,7 +20,7 @@ from stargauge.streaming.ingest import LatestRatings, LineIngest
 from stargauge.streaming.job import STATE_STORE_SETTING
 from stargauge.streaming.monitoring import DailyError, WeeklyCharts
 from stargauge.streaming.serving import RequestOutcomes, RequestScoring, arrivals
-from stargauge.streaming.sources import parquet_stream, text_stream
+from stargauge.streaming.sources import parquet_stream
 from stargauge.streaming.tables import BatchTable, summed_by
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import NEW_YEAR, SCHEMAS, write_dataset
@@ -97,10 +97,10 @@ def test_a_crash_and_a_restart_lose_and_double_nothing(job, outcomes, odd):
 
 
 def test_text_files_are_loaded_as_they_land(spark, tmp_path):
-    landing = tmp_path / "landing"
+    landing = tmp_path / "rating_lines"
     landing.mkdir()
-    job = LineIngest(spark, str(tmp_path / "output"))
-    query = job.start(text_stream(spark, str(landing)), interval="100 milliseconds")
+    job, lines = services.ingest_lines(Dataset(spark, str(tmp_path)), str(tmp_path / "output"))
+    query = job.start(lines, interval="100 milliseconds")
     made_up_files = {"a.dat": "1::2::4::0\nbad\n\n", "b.dat": "1::2::4::0\n1::3::2::0"}
     try:
         for name, text in made_up_files.items():
@@ -129,10 +129,22 @@ def test_a_restarted_service_keeps_its_first_model_and_counts_nothing_twice(spar
         for name in SCHEMAS:
             Path(data.location(name)).mkdir(parents=True, exist_ok=True)
             (tmp_path / f"{name}.parquet").rename(Path(data.location(name), f"{run}.parquet"))
-        cli.main(["stream", "--service", "daily_error", "--data", data.folder, "--output", output])
+        options = ["--data", data.folder, "--output", output, "--state-partitions", "3"]
+        cli.main(["stream", "--service", "daily_error", *options])
 
     job, _ = services.daily_error(data, output)
     assert_same_rows(job.result(), [(NEW_YEAR.date(), 2, 0, 2, 2.0)])
+    assert len(list(Path(output, "checkpoint", "state", "0").glob("[0-9]*"))) == 3
+    assert shuffle_partitions(spark) == 8
+
+
+def test_a_table_that_is_only_appended_to_is_compacted_too(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", parts_per_merge=2)
+    for batch_id in range(8):
+        table.commit(spark.range(2), batch_id)
+
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+    assert_same_rows(table.read(), [(0,), (1,)] * 8)
 
 
 def test_merges_and_replays_keep_the_totals_and_spare_earlier_runs(spark, tmp_path):

@@ -13,6 +13,13 @@ settings.register_profile("spark", max_examples=4, deadline=None, database=None,
 settings.load_profile("spark")
 
 
+def data_folder(scale: str) -> str:
+    """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -43,13 +50,13 @@ def shuffling(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def tiny(spark) -> Dataset:
     """6,000 ratings."""
-    return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    return Dataset(spark, data_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def small(spark) -> Dataset:
     """60,000 ratings: enough for learned models to show what they gain."""
-    return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    return Dataset(spark, data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -41,7 +41,7 @@ class Scenarios:
 
     def pack(self, sums: DataFrame, term: Term) -> DataFrame:
         """A term's table with one row per key, which maps each model to its own figures."""
-        figures = [name for name in sums.columns if name in (term.support, f"sum_{term.name}", "mu")]
+        figures = [it for it in sums.columns if it in (term.support, f"sum_{term.name}", "mu")]
         entries = F.collect_list(F.struct(self.column, F.struct(*figures)))
         by_key = sums.groupBy(sums.drop(self.column, *figures).columns)
         return materialize(by_key.agg(F.map_from_entries(entries).alias(f"of_{term.name}")))

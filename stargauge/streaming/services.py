@@ -21,7 +21,7 @@ Service = Callable[[Dataset, str], JobAndSource]
 def ingest_lines(data: Dataset, output: str) -> JobAndSource:
     """Load delivered rating lines, with a quarantine and a ledger.
 
-    They are the text files that land in the folder ``rating_lines``, or else the table of that name.
+    They are the text files that land in the folder ``rating_lines``, or else that Parquet table.
     """
     if files.exists(data.spark, landing := files.child(data.folder, "rating_lines")):
         lines = text_stream(data.spark, landing)

@@ -1,6 +1,7 @@
 """A second-order factorisation machine (Rendle, 2010) over a text's words, structure and tags."""
 
 import string
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class FactorMachine:
         self.table = np.zeros((SLOTS + MAX_STATISTICS, 1 + RANK), dtype=np.float32)
         self.bias, self.prior = 0.0, prior
 
-    def fit(self, texts: pa.Array, tags: pa.Array, labels: np.ndarray, steps: int) -> "FactorMachine":
+    def fit(self, texts: pa.Array, tags: pa.Array, labels: np.ndarray, steps: int) -> Self:
         """Minimise the cross-entropy by stochastic gradient descent at a falling rate."""
         everything = features(texts, tags)
         if 0 < labels.sum() < len(labels):

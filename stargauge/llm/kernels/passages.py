@@ -22,7 +22,7 @@ class Sketcher(NamedTuple):
     rows: int
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Per text: ``n_words``, ``paragraphs`` with their ``id`` and ``bands``, and ``anchors``."""
+        """Per text: ``n_words``, ``paragraphs`` with ``id`` and ``bands``, and ``anchors``."""
         runs, starts, stops, paragraphs = self._read(texts)
         shingles = runs.shingles(self.shingle_words, starts, stops)
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(starts), 1))

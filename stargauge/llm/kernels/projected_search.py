@@ -29,7 +29,7 @@ class KdTree:
         return np.square(centres - centres.clip(self.low, self.high)).sum(axis=1)
 
     def nearest_leaves(self, centres: np.ndarray, asking: np.ndarray) -> Iterator[tuple]:
-        """Each leaf's members, with the centres that come to it by always taking the nearer half."""
+        """Each leaf's members, with the centres that reach it by always taking the nearer half."""
         if not self.halves:
             yield asking, self.members
             return

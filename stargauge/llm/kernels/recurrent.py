@@ -1,7 +1,7 @@
 """A bidirectional GRU with attention pooling that scores overlapping windows of words.
 
 A word enters as its own hashed embedding beside the summed embeddings of its character n-grams,
-so that new inflections and misspellings resemble known words. Arrays run over step, feature, window.
+so that new inflections and misspellings resemble known words. Array axes are step, feature, window.
 """
 
 from typing import NamedTuple
@@ -110,7 +110,8 @@ class WindowNetwork:
     def embed(self, windows: Windows, words: np.ndarray) -> np.ndarray:
         """One row per word: its embedding, that of its characters, and a 1 for the biases."""
         grams, table = windows.grams_of(words), self.weights["words"]
-        sums = Ragged(self.weights["grams"].take(grams.values, axis=0), grams.offsets).reduce(np.add)
+        of_grams = self.weights["grams"].take(grams.values, axis=0)
+        sums = Ragged(of_grams, grams.offsets).reduce(np.add)
         parts = table[windows.word_slots[words]], sums * GRAM_WEIGHT, np.ones(len(words))
         return np.column_stack(parts).astype(table.dtype)
 
@@ -162,7 +163,7 @@ class WindowNetwork:
         totals = np.bincount(labels, minlength=2)[:, None] + 1
         for name, (clean, toxic) in counts.items():
             # The toxic count is lowered and the clean one raised by about two standard errors.
-            surely = np.square([np.sqrt(clean) + 1.5, np.maximum(np.sqrt(toxic) - 1, 1e-3)]) / totals
+            surely = np.square([clean**0.5 + 1.5, np.maximum(toxic**0.5 - 1, 1e-3)]) / totals
             self.weights[name][:, 0] = np.maximum(np.log(surely[1] / surely[0]), 0)
 
 

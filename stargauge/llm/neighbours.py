@@ -1,4 +1,4 @@
-"""Approximate search for the largest inner products, by a few stable projections (Sun et al., 2014).
+"""Approximate search for the largest inner products, by stable projections (Sun et al., 2014).
 
 The vectors are dealt into shards and the queries into blocks, both of bounded size. For each shard
 and block, a task indexes the shard's Gaussian projections in a kd-tree and verifies each query's

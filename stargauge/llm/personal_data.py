@@ -211,8 +211,8 @@ def _passes_check(kind: Column, match: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0).cast("array<int>")
     terms = F.transform(from_right, lambda digit, place: digit * (1 + place % 2))
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term + (term > 9).cast("int"))
-    return total % 10 == 0
+    digit_sums = F.transform(terms, lambda term: F.when(term > 9, term - 9).otherwise(term))
+    return F.aggregate(digit_sums, F.lit(0), lambda so_far, term: so_far + term) % 10 == 0
 
 
 def _digest() -> Column:

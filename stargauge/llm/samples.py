@@ -20,7 +20,7 @@ MAX_BYTES = 20_000_000
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts with their tags and labels. ``prior`` is the log odds among all labelled texts."""
+    """Whole texts with their tags and labels. ``prior`` is the log odds of all labelled texts."""
 
     texts: pa.Array
     tags: pa.Array

@@ -129,7 +129,7 @@ def _repeated_paragraphs(evidence: DataFrame, postings: DataFrame, share: Fracti
     sets = materialize(paragraphs.select("id", "shingles").distinct())
     crowded = materialize(postings.where(F.col("size") > CROWD).select("id").distinct())
     prefixes = adaptive_prefixes(materialize(sets.join(crowded, "id")), share)
-    sizes = sets.select("id", F.size("shingles").cast("long").alias("n"), F.lit(1).alias("position"))
+    sizes = sets.select("id", F.size("shingles").alias("n"), F.lit(1).alias("position"))
     in_bands = postings.where(F.col("size") <= CROWD).drop("size").join(sizes, "id")
     postings = prefix_postings(prefixes, share).unionByName(in_bands)
     roots = Linker(sets, share).components(postings).toDF("id", "root")

@@ -69,7 +69,8 @@ def test_windows_overlap_and_cover_every_word(n_words):
 
 def test_the_network_s_gradients_match_finite_differences():
     random, network = np.random.default_rng(18), recurrent.WindowNetwork()
-    network.weights = {name: random.normal(0, 0.5, it.shape) for name, it in network.weights.items()}
+    for name, values in network.weights.items():
+        network.weights[name] = random.normal(0, 0.5, values.shape)
     inputs, labels = random.normal(size=(6, 2 * recurrent.EMBEDDING + 1, 4)), np.array([0, 1, 1, 0])
 
     def loss() -> float:
@@ -124,7 +125,7 @@ def test_the_sample_is_bounded_whole_and_the_same_under_other_ids(spark):
     sample = labelled_sample(docs, labels, max_texts=40, max_bytes=16 * 30)
     assert sample.labels.tolist() == [texts.index(text) % 2 for text in sample.texts.to_pylist()]
     assert len(sample.texts) == 30 and sample.labels.sum() == 15 and sample.prior == 0
-    renamed = (rows.withColumn("doc_id", -F.col("doc_id")).repartition(3) for rows in (docs, labels))
+    renamed = (it.withColumn("doc_id", -F.col("doc_id")).repartition(3) for it in (docs, labels))
     assert labelled_sample(*renamed, max_texts=30).texts == sample.texts
 
 

@@ -33,7 +33,9 @@ def exact_links(texts: list, size: int, threshold: float) -> list[tuple[int, int
     return [(i, j, float(share)) for i, j, share in shares if share >= Fraction(str(threshold))]
 
 
-@pytest.mark.parametrize(("session", "size", "threshold"), [("shuffling", 3, 0.9), ("spark", 5, 0.8)])
+@pytest.mark.parametrize(
+    ("session", "size", "threshold"), [("shuffling", 3, 0.9), ("spark", 5, 0.8)]
+)
 def test_components_equal_those_of_comparing_all_pairs(session, size, threshold, request):
     texts = tangled_texts()
     links = [link[:2] for link in exact_links(texts, size, threshold)]

@@ -69,7 +69,7 @@ def test_a_rerun_on_other_partitions_agrees(shuffling, rows, plan):
 
 
 def test_the_mix_repeats_and_drops_whole_rows_also_where_rows_are_repeated(spark):
-    doubled, repeated, unlisted = (1, "a b", "en", "x"), (2, "c d", "en", None), (3, "e f", "en", "y")
+    doubled, repeated, unlisted = (1, "a", "en", "x"), (2, "b", "en", None), (3, "c", "en", "y")
     docs = documents(spark, [doubled] + [repeated] * 1999 + [unlisted] * 1000)
 
     mixed = mixing.mix(docs, {"x": 5, None: 1})

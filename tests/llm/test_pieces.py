@@ -62,7 +62,8 @@ def test_nulls_repeats_and_the_space_mark_survive_a_round_trip(spark, model):
 
 def test_any_ids_can_be_decoded(spark, model):
     start, lone_byte = 1, 3 + 0xC3
-    lists = local_frame(spark, zip([[start], [lone_byte], [-5, None, 10**6], None]), "ids array<int>")
+    ids = [[start], [lone_byte], [-5, None, 10**6], None]
+    lists = local_frame(spark, zip(ids), "ids array<int>")
 
     decoded = [text for (text,) in lists.select(model.decode(F.col("ids"))).collect()]
     assert decoded == ["", "\ufffd", "⁇  ⁇  ⁇ ", None]

@@ -14,7 +14,8 @@ from tests.llm.made_up import ODD_TEXTS, documents, edited, prose
 
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    local_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = local_frame(spark, labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -5,6 +5,8 @@ but the last return the columns that they were given, so further columns ride al
 texts and repeated rows are treated as each operator describes, and no documents give no tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ from stargauge.llm import jaccard, mixing, personal_data, pieces
 from stargauge.llm.corpus import Corpus
 from stargauge.llm.quality_classifier import QualityClassifier, size_class
 from stargauge.llm.queries import MIX
+from stargauge.session import build_session
 from stargauge.sources.scratch import materialize, release
+from stargauge.sources.snapshots import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier, fitted to the corpus's labels, finds likelier bad."""
-    labels = Corpus(spark, sf_dir).labels("quality")
-    return QualityClassifier.fit(docs, labels, [size_class()]).keep_good(docs)
+    corpus = Corpus(spark, sf_dir)
+    classifier = QualityClassifier.fit(corpus.documents, corpus.labels("quality"), [size_class()])
+    return classifier.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and publish the tokens."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the location to write to")
+    options = parser.parse_args()
+    write_table(run(build_session("corpus-pipeline"), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

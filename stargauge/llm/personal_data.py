@@ -25,7 +25,7 @@ FORMS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    IDENTIFIER: r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
+    IDENTIFIER: r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+",
 }
 KINDS = list(FORMS)
 BASE_KINDS = KINDS[:-1]
@@ -91,7 +91,7 @@ def extract(
     """Find the personal data in every whole ``text``.
 
     Matches of a base kind are leftmost and do not overlap within the kind. Those that fail their
-    check (octets, Luhn, number of digits) are dropped. The rest are always spans. A run of eight
+    check (octets, Luhn, number of digits) are dropped. The rest are always spans. A run of six
     or more letters, digits, ``_`` and ``-`` that has a digit and touches no base span is a
     candidate identifier. It is a span if it is one of ``seeds`` or is discovered in one of the
     ``passes``. A pattern's confidence is the mean of its distinct instances' confidence, as if it

@@ -16,10 +16,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargauge.llm.kernels.rounding import round_cells
 from stargauge.llm.text import WORD, count_matches, whole_text
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.ordering import sum_before, with_position
+from stargauge.operators.ordering import with_position
 from stargauge.session import local_frame
 from stargauge.sources.scratch import (
     materialize,
@@ -33,13 +34,14 @@ Weights = Mapping[str | None, float] | Sequence[float]
 MAX_NEWTON_STEPS = 60
 # The expected words of a source may miss its target by this share.
 TOLERANCE = 1e-5
-# Rates are rounded in whole millionths, so that the order of a sum cannot change a decision.
-RATE_UNIT = 1_000_000
-ROUNDING_PHASES = 32
+# Rates keep only so many decimals, so that the order of a sum cannot change a decision.
+RATE_DECIMALS = 6
 # A cell with more documents than this is rounded in several lots, each in a task of its own.
 LOT_SIZE = 512
 
 _BYTES_PER_SOURCE = 128
+_ROUNDED_CELLS = """source string, size bigint, n bigint, source_size bigint, target double,
+    rate double, total bigint"""
 
 
 def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: int = 2) -> DataFrame:
@@ -49,8 +51,8 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: in
     ``weights``: a mapping, in which a missing source weighs nothing, or a sequence that repeats
     over the sources in code point order. No ``target`` exceeds ``max_rate`` times its source, and
     the excess is shared among the others. A document's ``copies`` are its ``rate`` rounded up or
-    down. A source's ``taken`` words miss the target by at most half its longest document, and
-    one more document for each further lot of a crowded cell.
+    down. A source's ``taken`` words usually miss the target by less than its shortest document.
+    At worst it is half its longest, and one more document for each lot of a crowded cell.
 
     A null text has size 0, and documents of size 0 get no copy. A null source is one more source,
     the last in order. Repeated rows are documents of their own, and ties are broken by a hash of
@@ -68,10 +70,11 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: in
             weights,
         )
         sources = _solve_tilts(cells, _with_targets(sources, scale, max_rate), scale, max_rate)
+        rate = F.round(_rate(scale, max_rate), RATE_DECIMALS).alias("rate")
         rated = lookup(cells, sources, "source", "inner", null_safe=True).select(
-            *cells.columns, "source_size", "target", _rate(scale, max_rate).alias("rate")
+            *cells.columns, "source_size", "target", rate
         )
-        cells = materialize(_with_phases(rated))
+        cells = materialize(rated.groupBy("source").applyInArrow(round_cells, _ROUNDED_CELLS))
     copies = _round_into_copies(lookup(sized, cells, ["source", "size"], "inner", null_safe=True))
     return copies.withColumn("taken", F.col("copies") * F.col("size")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies", "row_key"
@@ -176,39 +179,13 @@ def _rate(scale: float, max_rate: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
 
 
-def _with_phases(cells: DataFrame) -> DataFrame:
-    """Add ``units``, the rate in millionths, and the ``phase`` at which a cell starts to round.
-
-    Rounding is systematic: the rates add up over a source's documents from long to short, and a
-    document gets a copy for each whole number that it passes. Of several starting phases, a source
-    takes the one whose words come closest to its target.
-    """
-    cells = cells.withColumn("units", F.round(F.col("rate") * RATE_UNIT).cast("long"))
-    total = F.col("n") * F.col("units")
-    before = sum_before(total % RATE_UNIT, ["source"], [F.desc("size")])
-    cells = materialize(cells.withColumn("before", before))
-    phase = (F.col("before") + F.col("start")) % RATE_UNIT
-    copies = F.call_function("div", phase + total, F.lit(RATE_UNIT))
-    starts = F.lit(list(range(0, RATE_UNIT, RATE_UNIT // ROUNDING_PHASES)))
-    best = materialize(
-        cells.withColumn("start", F.explode(starts))
-        .groupBy("source", "start")
-        .agg(F.abs(F.sum(copies * F.col("size")) - F.max("target")).alias("miss"))
-        .groupBy("source")
-        .agg(F.min_by("start", F.struct("miss", "start")).alias("start"))
-    )
-    phased = lookup(cells, best, "source", "inner", null_safe=True).withColumn("phase", phase)
-    return phased.drop("before", "start")
-
-
 def _round_into_copies(docs: DataFrame) -> DataFrame:
-    lot = F.pmod("row_key", F.ceil(F.col("n") / LOT_SIZE))
-    earlier = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy("row_key")) - 1
-    # A lot goes on from where the lots before it would end if they were equally large.
-    skipped = F.floor(lot * F.col("n") / F.ceil(F.col("n") / LOT_SIZE))
-    phase = (F.col("phase") + (skipped + earlier) * F.col("units")) % RATE_UNIT
-    copies = F.call_function("div", phase + F.col("units"), F.lit(RATE_UNIT))
-    return docs.withColumns({"copies": copies, "rate": F.col("units") / RATE_UNIT})
+    """Deal each cell's ``total`` copies evenly to its ``n`` documents, in the order of a hash."""
+    n, total = F.col("n"), F.col("total")
+    lot = F.pmod("row_key", F.ceil(n / LOT_SIZE))
+    turn = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy("row_key"))
+    carried = (F.pmod(F.xxhash64(lot), n) + turn * total) % n
+    return docs.withColumn("copies", F.call_function("div", carried + total, n))
 
 
 def _row_key() -> Column:

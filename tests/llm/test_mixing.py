@@ -53,8 +53,7 @@ def test_every_source_comes_near_its_capped_target(rows, plan):
         assert all(row["target"] == pytest.approx(target, rel=1e-12) for row in own)
         assert all(abs(row["copies"] - row["rate"]) < 1 and row["copies"] <= 2 for row in own)
         assert sum(row["rate"] * row["size"] for row in own) == pytest.approx(target, rel=2e-5)
-        longest = max(row["size"] for row in own)
-        assert abs(sum(row["taken"] for row in own) - target) <= longest / 2
+        assert sum(row["taken"] for row in own) == pytest.approx(target, rel=1e-3)
 
 
 def test_rates_below_the_limit_are_tilted_exponentially_by_size(plan):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stargauge.llm.kernels.ragged import Ragged, bytes_of, offsets_of, ranges
+from stargauge.llm.kernels.ragged import Ragged, bytes_of, offsets_of, ranges, slices
 from stargauge.llm.kernels.training import balanced_batches, descend, sigmoid
 from stargauge.llm.kernels.words import hash_strings, split_words
 
@@ -62,13 +62,13 @@ class FactorMachine:
 
     def fit(self, texts: pa.Array, tags: pa.Array, labels: np.ndarray, steps: int) -> Self:
         """Minimise the cross-entropy by stochastic gradient descent at a falling rate."""
-        everything = features(texts, tags)
+        rows = [row for part in slices(texts, tags) for row in features(*part).lists()]
         if 0 < labels.sum() < len(labels):
             self.table[:, 1:] = self._random.normal(0, 0.01, (len(self.table), RANK))
         batches = balanced_batches(labels, BATCH_TEXTS, steps, self._random)
         for step, chosen in enumerate(batches):
-            places = ranges(everything.offsets[chosen], everything.lengths[chosen])
-            batch = Ragged(everything.values[places.values], places.offsets)
+            own = [rows[at] for at in chosen]
+            batch = Ragged(np.concatenate(own), offsets_of([*map(len, own)]))
             by_bias, by_row = self.gradients(batch, labels[chosen])
             rate = RATE * (1 - step / steps)
             descend(self.table, batch.values["slot"], by_row, rate)

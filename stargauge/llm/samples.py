@@ -1,17 +1,19 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stargauge.functions.hashing import uniform
 from stargauge.llm.text import text_key, whole_text
 from stargauge.operators.joins import lookup
-from stargauge.operators.ordering import top_per_group
+from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured, release
 
 MAX_TEXTS = 8_000
@@ -54,16 +56,12 @@ def labelled_sample(
         positive=F.count_if(F.col("label") == 1),
         negative=F.count_if(F.col("label") == 0),
     )
-    # Thinning each label to about twice its allowance first leaves little to rank.
+    # Each label is thinned to about twice its allowance, so that only a few keys are fetched.
     available = F.when(F.col("label") == 1, counts["positive"]).otherwise(counts["negative"])
-    draw = uniform("key")
-    thinned = examples.where(draw * available < max_texts)
-    fitting = thinned.where(F.col("size") <= max_bytes // 2)
-    chosen = materialize(
-        top_per_group(fitting, ["label"], [draw], max_texts // 2)
-        .withColumn("used", F.sum("size").over(Window.partitionBy("label").orderBy(draw)))
-        .where(F.col("used") <= max_bytes // 2)
-        .select("key", "label")
+    thinned = examples.where(uniform("key") * available < max_texts)
+    drawn = thinned.orderBy(uniform("key")).take(4 * max_texts)
+    chosen = local_frame(
+        docs.sparkSession, _fitting(drawn, max_texts // 2, max_bytes // 2), "key bigint, label int"
     )
     tags = F.array().cast("array<string>") if tags is None else tags
     fetched = (
@@ -74,7 +72,17 @@ def labelled_sample(
         .toArrow()
         .sort_by("key")
     )
-    release(given, listed, examples, chosen)
+    release(given, listed, examples)
     texts, tags, found = (fetched[name].combine_chunks() for name in ("text", "tags", "label"))
     prior = math.log((counts["positive"] + 1) / (counts["negative"] + 1))
     return Sample(texts, tags, found.to_numpy(), prior)
+
+
+def _fitting(drawn: list[Row], max_texts: int, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """The key and label of each text, in turn, for which its label still has room."""
+    n_texts, n_bytes = Counter(), Counter()
+    for key, size, label in drawn:
+        if n_texts[label] < max_texts and n_bytes[label] + size <= max_bytes:
+            n_texts[label] += 1
+            n_bytes[label] += size
+            yield key, label

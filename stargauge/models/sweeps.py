@@ -35,22 +35,34 @@ class Scenarios:
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every model that it trains, with that model's value in the column."""
-        every_value = F.explode(F.lit(list(self.values)).cast("array<int>"))
-        repeated = rows.withColumnRenamed(self.column, "_own").withColumn(self.column, every_value)
+        own = rows.withColumnRenamed(self.column, "_own")
+        repeated = own.select("*", F.posexplode(self._in_order()).alias("_model", self.column))
         return repeated.where(self.trains(F.col("_own"), F.col(self.column))).drop("_own")
 
     def pack(self, sums: DataFrame, term: Term) -> DataFrame:
-        """A term's table with one row per key, which maps each model to its own figures."""
+        """A term's table with one row per key, whose array has each model's figures or null."""
         figures = [it for it in sums.columns if it in (term.support, f"sum_{term.name}", "mu")]
-        entries = F.collect_list(F.struct(self.column, F.struct(*figures)))
-        by_key = sums.groupBy(sums.drop(self.column, *figures).columns)
-        return materialize(by_key.agg(F.map_from_entries(entries).alias(f"of_{term.name}")))
+        keys, known = sums.drop(self.column, *figures).columns, F.col("known")
+
+        def entry(model: Column, values: Column) -> Column:
+            return F.struct(model.alias("model"), values.alias("figures"))
+
+        absent = F.array_except(self._in_order(), known["model"])
+        entries = F.concat(known, F.transform(absent, lambda model: entry(model, F.lit(None))))
+        return materialize(
+            sums.groupBy(keys)
+            .agg(F.collect_list(entry(F.col(self.column), F.struct(*figures))).alias("known"))
+            .select(*keys, F.sort_array(entries)["figures"].alias(f"of_{term.name}"))
+        )
 
     def unpack(self, rows: DataFrame, term: Term) -> DataFrame:
         """Give repeated rows their model's figures from a table of :meth:`pack`."""
-        own = F.try_element_at(f"of_{term.name}", F.col(self.column)).alias("_figures")
+        own = F.get(f"of_{term.name}", "_model").alias("_figures")
         return rows.select("*", own).select("*", "_figures.*").drop("_figures")
 
+    def _in_order(self) -> Column:
+        return F.lit(sorted(self.values)).cast("array<int>")
+
 
 @dataclass(frozen=True)
 class GridModel:

@@ -21,7 +21,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int = 20,
     dimensions: int = 12,
-    confidence: float = 0.95,
+    confidence: float = 0.98,
     shard_rows: int = 16_384,
     block_rows: int = 4_096,
     seed: int = 0,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.kernels.words import shingle_sets
 from stargauge.llm.linking import Linker, with_both_sides
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, least_overlap, prefix_postings
-from stargauge.llm.text import on_texts, text_key
+from stargauge.llm.text import on_texts, text_key, use_small_batches
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
@@ -105,6 +105,7 @@ def _index(
         kernel = partial(shingle_sets, size=shingle_words, share=share)
         return on_texts(kernel, "struct<n: bigint, shingles: array<bigint>>").alias("set")
 
+    use_small_batches(docs.sparkSession)
     keyed = docs.select("doc_id", "text", text_key().alias("id"))
     probed_share = min(1 - threshold + PROBE_MARGIN, 1.0)
     probes = materialize(

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are some thirty times the size of the text that they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Ragged(NamedTuple):
@@ -97,7 +97,8 @@ def slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
     """The columns in parts that each hold a few megabytes of whole texts, or of lists of ids."""
     is_ids = pa.types.is_list(texts.type)
     sizes = pc.multiply(pc.list_value_length(texts), 4) if is_ids else pc.binary_length(texts)
-    turns = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    offsets = offsets_of(sizes.fill_null(0).to_numpy())
+    turns = offsets[:-1] * round(offsets[-1] / SLICE_BYTES) // (offsets[-1] + 1)
     for start, stop in pairwise([0, *np.flatnonzero(np.diff(turns)) + 1, len(texts)]):
         yield [column[start:stop] for column in (texts, *others)]
 

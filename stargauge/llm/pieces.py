@@ -31,6 +31,7 @@ from stargauge.llm.kernels.viterbi import (
     join_pieces,
 )
 from stargauge.llm.kernels.words import GOLDEN
+from stargauge.llm.text import use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -103,6 +104,7 @@ class PieceModel:
                     is_same = pc.equal(join_pieces(ids, spellings), texts.cast(pa.binary()))
                     yield pa.record_batch([doc_ids, has_text, ids, is_same], names=schema.names)
 
+        use_small_batches(docs.sparkSession)
         text = F.col("text").cast("string")
         rows = docs.select(self._prefixed(text), "doc_id", text.isNotNull().alias("has_text"))
         schema = rows.schema[1:].add("ids", ArrayType(IntegerType())).add("round_trip", "boolean")

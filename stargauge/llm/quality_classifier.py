@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.kernels.factor_machine import FactorMachine
 from stargauge.llm.samples import MAX_BYTES, MAX_TEXTS, labelled_sample
-from stargauge.llm.text import on_texts, whole_text
+from stargauge.llm.text import on_texts, use_small_batches, whole_text
 
 
 def size_class() -> Column:
@@ -51,11 +51,12 @@ class QualityClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score`` for every row: the chance, from 0 to 1, that it is good."""
-        return docs.select("doc_id", self._chance().alias("score"))
+        return docs.select("doc_id", self._chance(docs).alias("score"))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score at least ``threshold``, with all their columns."""
-        return docs.where(self._chance() >= threshold)
+        return docs.where(self._chance(docs) >= threshold)
 
-    def _chance(self) -> Column:
+    def _chance(self, docs: DataFrame) -> Column:
+        use_small_batches(docs.sparkSession)
         return on_texts(self.machine.score, "double", self.tags)

@@ -74,6 +74,7 @@ def labelled_sample(
     )
     release(given, listed, examples)
     texts, tags, found = (fetched[name].combine_chunks() for name in ("text", "tags", "label"))
+    pa.default_memory_pool().release_unused()
     prior = math.log((counts["positive"] + 1) / (counts["negative"] + 1))
     return Sample(texts, tags, found.to_numpy(), prior)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.kernels.passages import Sketcher
 from stargauge.llm.linking import CROWD, Linker
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, prefix_postings
-from stargauge.llm.text import on_texts, text_key
+from stargauge.llm.text import on_texts, text_key, use_small_batches
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
@@ -65,6 +65,7 @@ def remove_repeats(
     """
     share = exact_share(threshold)
     sketcher = Sketcher(min_words, shingle_words, *tune_bands(threshold, recall, max_hashes))
+    use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", text_key().alias("key"))
     with short_lived_shuffles(docs.sparkSession):
         copies, postings, suspects = _collisions(docs.where(F.isnotnull("doc_id")), sketcher)

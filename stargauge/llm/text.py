@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm.kernels.ragged import by_slice
+from stargauge.llm.kernels.ragged import SLICE_BYTES, by_slice
+from stargauge.session import set_if_unset
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python one slice at a time, unless the session has chosen a size of its own.
+
+    Spark's default batch is held outside the heap on both sides, and would crowd a small executor.
+    """
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES})
+
+
 def on_texts(kernel: Callable[..., pa.Array], result_type: str, *others: Column | str) -> Column:
     """The result of a kernel that takes a column of whole texts, and any ``others`` beside it."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stargauge.llm.kernels.recurrent import WindowNetwork
 from stargauge.llm.samples import MAX_BYTES, MAX_TEXTS, labelled_sample
-from stargauge.llm.text import on_texts
+from stargauge.llm.text import on_texts, use_small_batches
 
 
 def fit_toxicity(
@@ -31,5 +31,6 @@ def score_toxicity(docs: DataFrame, network: WindowNetwork) -> DataFrame:
     empty text is scored as one blank window. No other column is read, repeated rows are repeated,
     and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     scored = on_texts(network.score, "struct<score: double, n_windows: bigint, worst_word: bigint>")
     return docs.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")

@@ -3,6 +3,7 @@ import pytest
 
 from stargauge.models import tuning
 from stargauge.models.bias import FULL_MODEL
+from stargauge.operators import skew
 from stargauge.queries.tuning import refine_lambda
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -17,6 +18,8 @@ def test_the_number_of_jobs_does_not_grow_with_the_grid(tiny):
     context = tiny.spark.sparkContext
 
     def count_jobs(size: int) -> int:
+        # Both runs must seek their hot keys themselves.
+        skew._remembered.cache_clear()
         context.setLocalProperty("spark.jobGroup.id", f"grid of {size}")
         tuning.error_curves(tiny.ratings, tiny.ratings, FULL_MODEL, tiny.genres, list(range(size)))
         context.setLocalProperty("spark.jobGroup.id", None)

@@ -34,7 +34,8 @@ CONTEXT_CHARS = 64
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SEPARATOR = r"[^\p{L}\p{N}\n]{0,6}"
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, covered: bigint>>"
+_BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ class Findings:
 
         Positions count code points from 0, and ends are exclusive.
         """
-        return self._attach(docs.select("doc_id", "text")).select("row.doc_id", "spans")
+        spans = F.transform("spans", lambda span: span.dropFields("covered")).alias("spans")
+        return self._attach(docs.select("doc_id", "text")).select("row.doc_id", spans)
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with a tag such as ``[EMAIL]`` in place of each span of the text.
@@ -57,21 +59,8 @@ class Findings:
         Overlapping spans go together, under the tag of the first. A null text stays null.
         """
         text = F.col("row.text").cast("string")
-
-        def replace(done: Column, span: Column) -> Column:
-            kept = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-            tagged = F.concat(done["text"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.struct(
-                F.when(span["start"] >= done["end"], tagged).otherwise(done["text"]).alias("text"),
-                F.greatest(done["end"], span["end"]).alias("end"),
-            )
-
-        redacted = F.aggregate(
-            "spans",
-            F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-            replace,
-            lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-        )
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+        redacted = F.when(F.size("spans") > 0, bind(blocks, _with_tags)).otherwise(text)
         rows = self._attach(docs).select(F.col("row").withField("text", redacted).alias("row"))
         return rows.select("row.*")
 
@@ -114,17 +103,41 @@ def extract(
             patterns = materialize(_trusted_patterns(graph, instances, min_confidence, doubt))
             instances = materialize(_supported_instances(graph, patterns, known))
             release(*outdated)
-        entry = F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")), "kind", "end")
-        in_order = F.transform(
-            F.sort_array(F.collect_list(entry)),
-            lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
-        )
-        found = lookup(mentions, instances, "instance", "semi")
-        spans = materialize(found.groupBy("digest").agg(in_order.alias("spans")))
+        spans = materialize(_spans_by_text(lookup(mentions, instances, "instance", "semi")))
         release(mentions, graph, instances)
     return Findings(spans, patterns)
 
 
+def _spans_by_text(mentions: DataFrame) -> DataFrame:
+    """Each text's ``spans`` in order. A span notes how far the earlier ones have ``covered``."""
+    order = "start", F.array_position(F.lit(KINDS), F.col("kind"))
+    in_text = Window.partitionBy("digest").orderBy(*order)
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    span = F.struct("kind", "start", "end", "covered").alias("span")
+    return (
+        mentions.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, span)))["span"].alias("spans"))
+    )
+
+
+def _with_tags(blocks: Column) -> Column:
+    """A text with its ``spans`` replaced. It comes in blocks, so no cut counts from its start."""
+
+    def between(start: Column, end: Column) -> Column:
+        first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+        around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+        return F.substr(around, start % _BLOCK_CHARS + 1, end - start)
+
+    def up_to_tag(span: Column) -> Column:
+        tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        before = between(span["covered"], span["start"])
+        return F.when(span["start"] >= span["covered"], F.concat(before, tag))
+
+    rest = between(F.array_max("spans.end"), F.size(blocks) * _BLOCK_CHARS)
+    return F.concat_ws("", F.transform("spans", up_to_tag), rest)
+
+
 def _trusted_patterns(
     graph: DataFrame, instances: DataFrame, min_confidence: float, doubt: float
 ) -> DataFrame:

@@ -156,9 +156,11 @@ def _supported_instances(graph: DataFrame, patterns: DataFrame, known: DataFrame
 def _mentions(docs: DataFrame) -> DataFrame:
     """``digest, kind, start, end, instance, patterns`` of base entities and candidates."""
     text = whole_text()
+    # The digest has a step of its own. Beside the generator it would be computed for every match.
     matches = (
         docs.where(text.rlike("[0-9@]"))
-        .select(_digest(), F.inline(F.concat(*(_matches(text, kind) for kind in KINDS))))
+        .select("text", _digest())
+        .select("digest", F.inline(F.concat(*(_matches(text, kind) for kind in KINDS))))
         .distinct()
     )
     # A match's place follows from the lengths of the matches and gaps of its kind before it.

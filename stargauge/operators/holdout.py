@@ -15,6 +15,7 @@ from stargauge.sources.scratch import materialize
 
 VALIDATION_DRAW = Draw(seed=1, fraction=Fraction(1, 10))
 TEST_DRAW = Draw(seed=1986, fraction=Fraction(1, 5))
+DRAWS = (VALIDATION_DRAW, TEST_DRAW)
 
 UNSEEN_FLAGS = {"user_id": "new_user", "item_id": "new_item", "genres": "new_genres"}
 
@@ -65,35 +66,44 @@ def is_cold(keys: Sequence[str] = tuple(UNSEEN_FLAGS)) -> Column:
 class Holdout:
     """One draw from ticketed ratings. A drawn row is warm if its user and item stay in training.
 
-    An item has one genre string, so the genres of a warm row always stay in training too.
+    Where an item has one genre string, the genres of a warm row always stay in training too. Where
+    its rows may differ in a key, name that one in ``more_keys``.
     """
 
-    def __init__(self, ticketed: DataFrame, draw: Draw, origin: DataFrame | None = None):
+    def __init__(
+        self,
+        ticketed: DataFrame,
+        draw: Draw,
+        origin: DataFrame | None = None,
+        more_keys: Sequence[str] = (),
+    ):
         self._origin = origin or ticketed
-        self._sides = flag_drawn(ticketed, draw).withColumnRenamed("drawn", "held_out")
+        self._keys = [*PAIR, *more_keys]
+        self._sides = flag_drawn(ticketed, draw, more_keys).withColumnRenamed("drawn", "held_out")
         self.drawn = self._sides.where(F.col("held_out")).select(*ticketed.columns)
         self.undrawn = self._sides.where(~F.col("held_out")).select(*ticketed.columns)
 
     @property
     def warm(self) -> DataFrame:
         """The drawn rows that a model of the undrawn ones can score."""
-        return self._checked.where(~is_cold(PAIR)).select(*self.drawn.columns)
+        return self._checked.where(~is_cold(self._keys)).select(*self.drawn.columns)
 
     @property
     def cold(self) -> DataFrame:
         """The other drawn rows."""
-        return self._checked.where(is_cold(PAIR)).select(*self.drawn.columns)
+        return self._checked.where(is_cold(self._keys)).select(*self.drawn.columns)
 
     @cached_property
     def _checked(self) -> DataFrame:
-        return materialize(flag_unseen(self.drawn, self._sides, PAIR, self._origin))
+        return materialize(flag_unseen(self.drawn, self._sides, self._keys, self._origin))
 
 
 class Splits:
     """The two nested hold-outs of an analysis. Each is computed when it is first needed.
 
     The ratings divide into ``dev`` and ``validation``; cold rows return to ``dev``, so none is
-    lost. ``dev`` divides into ``train`` and ``test``; here cold rows are ``dropped``.
+    lost. ``dev`` divides into ``train`` and ``test``; here cold rows are ``dropped``. Every set has
+    the rating columns and any ``more_keys``, as :class:`Holdout` describes them.
     """
 
     def __init__(
@@ -101,55 +111,59 @@ class Splits:
         ratings: DataFrame,
         validation_draw: Draw = VALIDATION_DRAW,
         test_draw: Draw = TEST_DRAW,
+        more_keys: Sequence[str] = (),
     ):
         self._ratings = ratings
         self._validation_draw = validation_draw
         self._test_draw = test_draw
+        self._more_keys = more_keys
+        self._columns = [*RATING_COLUMNS, *more_keys]
 
     @cached_property
     def origin(self) -> DataFrame:
         """All ratings, with tickets. The sets are random parts of it, and share its hot keys."""
-        return with_tickets(self._ratings, self._validation_draw, self._test_draw)
+        draws = self._validation_draw, self._test_draw
+        return with_tickets(self._ratings, *draws, keep=self._more_keys)
 
     @property
     def dev(self) -> DataFrame:
         """All ratings but those of ``validation``. The final model is fitted on these."""
-        return self._ticketed_dev.select(*RATING_COLUMNS)
+        return self._ticketed_dev.select(*self._columns)
 
     @property
     def never_drawn(self) -> DataFrame:
         """The rows of ``dev`` that were not drawn for validation."""
-        return self._outer.undrawn.select(*RATING_COLUMNS)
+        return self._outer.undrawn.select(*self._columns)
 
     @property
     def returned(self) -> DataFrame:
         """The rows of ``dev`` that were drawn for validation but could not have been scored."""
-        return self._outer.cold.select(*RATING_COLUMNS)
+        return self._outer.cold.select(*self._columns)
 
     @property
     def validation(self) -> DataFrame:
         """The ratings kept back to assess the final model."""
-        return self._outer.warm.select(*RATING_COLUMNS)
+        return self._outer.warm.select(*self._columns)
 
     @property
     def train(self) -> DataFrame:
         """The rows of ``dev`` on which candidate models are fitted."""
-        return self._inner.undrawn.select(*RATING_COLUMNS)
+        return self._inner.undrawn.select(*self._columns)
 
     @property
     def test(self) -> DataFrame:
         """The rows of ``dev`` on which candidate models are compared."""
-        return self._inner.warm.select(*RATING_COLUMNS)
+        return self._inner.warm.select(*self._columns)
 
     @property
     def dropped(self) -> DataFrame:
         """The rows that were drawn for ``test`` but could not have been scored."""
-        return self._inner.cold.select(*RATING_COLUMNS)
+        return self._inner.cold.select(*self._columns)
 
     @property
     def drawn_for_test(self) -> DataFrame:
         """``test`` and ``dropped`` together, which saves a pass where scoring skips cold rows."""
-        return self._inner.drawn.select(*RATING_COLUMNS)
+        return self._inner.drawn.select(*self._columns)
 
     @property
     def _ticketed_dev(self) -> DataFrame:
@@ -157,8 +171,8 @@ class Splits:
 
     @cached_property
     def _outer(self) -> Holdout:
-        return Holdout(self.origin, self._validation_draw)
+        return Holdout(self.origin, self._validation_draw, more_keys=self._more_keys)
 
     @cached_property
     def _inner(self) -> Holdout:
-        return Holdout(self._ticketed_dev, self._test_draw, self.origin)
+        return Holdout(self._ticketed_dev, self._test_draw, self.origin, self._more_keys)

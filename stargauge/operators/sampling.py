@@ -61,16 +61,19 @@ def ticket_columns(*draws: Draw) -> dict[str, Column]:
     return {draw.ticket: pair_number(draw.seed, TICKET_HEX_DIGITS).cast("int") for draw in draws}
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
+def with_tickets(ratings: DataFrame, *draws: Draw, keep: Sequence[str] = ()) -> DataFrame:
     """The ratings stored with a ticket for each draw, so that digests are computed only once."""
-    tickets = ticket_columns(*draws)
+    tickets, columns = ticket_columns(*draws), [*RATING_COLUMNS, *keep]
     if tickets.keys() <= set(ratings.columns):
-        return ratings.select(*RATING_COLUMNS, *tickets)
-    return materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumns(tickets))
+        return ratings.select(*columns, *tickets)
+    return materialize(use_all_cores(ratings.select(*columns)).withColumns(tickets))
 
 
-def flag_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
-    """Add ``band`` and ``drawn`` to any subset of the rows of :func:`with_tickets`."""
+def flag_drawn(ticketed: DataFrame, draw: Draw, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add ``band`` and ``drawn`` to any subset of the rows of :func:`with_tickets`.
+
+    Rows that agree in all rating columns are drawn in the order of ``tiebreak``, nulls first.
+    """
     cuts, counts = _count_tickets(ticketed, draw)
     deciding, ends = _deciding_tickets(counts, draw.fraction)
     banded = ticketed.withColumn("band", _by_band(cuts, range(len(counts))))
@@ -80,7 +83,7 @@ def flag_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
     sort_keys = {"digest": pair_digest(draw.seed), "origin": F.spark_partition_id()}
     ordered = with_position(
         banded.where(ticket == limit).withColumns(sort_keys),
-        ["band", "digest", "rating", "rated_at", "origin"],
+        ["band", "digest", "rating", "rated_at", *tiebreak, "origin"],
         size=int(counts[range(len(counts)), deciding].sum()) * _SORTED_ROW_BYTES,
     )
     is_within_quota = F.col("position") < _by_band(cuts, ends)

@@ -7,14 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.holdout import (
-    TEST_DRAW,
-    UNSEEN_FLAGS,
-    VALIDATION_DRAW,
-    Splits,
-    both_sides,
-    unseen_values,
-)
+from stargauge.operators.holdout import DRAWS, UNSEEN_FLAGS, Splits, both_sides, unseen_values
 from stargauge.operators.joins import enrich, stack
 from stargauge.operators.profiles import count_groups
 from stargauge.operators.sampling import ticket_columns
@@ -26,10 +19,9 @@ SUBSETS = ("dev", "validation", "train", "test")
 TRAINING_SIDES = {"validation": "dev", "test": "train"}
 
 _INPUTS_FILE = "inputs.json"
-_DRAWS = (VALIDATION_DRAW, TEST_DRAW)
 _SCHEMAS = {
     "rating_lines": ", ".join(
-        ["status string", schemas.RATINGS, *(f"{draw.ticket} int" for draw in _DRAWS)]
+        ["status string", schemas.RATINGS, *(f"{draw.ticket} int" for draw in DRAWS)]
     ),
     "catalogue": schemas.CATALOGUE,
     **dict.fromkeys(SUBSETS, schemas.FACTS),
@@ -104,7 +96,7 @@ def prepare(
     # The line counts are written after the parsed tables, so they show that parsing is done.
     if unfinished(["line_counts"]):
         rating_lines, item_lines = read_delivery(spark, *names, archives)
-        parsed["rating_lines"] = rating_lines.withColumns(ticket_columns(*_DRAWS))
+        parsed["rating_lines"] = rating_lines.withColumns(ticket_columns(*DRAWS))
         parsed["catalogue"] = delimited.latest_items(item_lines)
     _claim(spark, output, json.dumps({"inputs": names, "archives": archives, "digests": digests}))
     snapshots.write_tables({name: parsed[name] for name in unfinished(parsed)}, output)
@@ -130,7 +122,7 @@ def is_prepared(spark: SparkSession, output: str) -> bool:
 def read_prepared(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """The ratings, with their tickets, and the catalogue that :func:`prepare` stored."""
     lines, catalogue = (_read(spark, output, name) for name in ("rating_lines", "catalogue"))
-    return delimited.accepted_ratings(lines, *(draw.ticket for draw in _DRAWS)), catalogue
+    return delimited.accepted_ratings(lines, *(draw.ticket for draw in DRAWS)), catalogue
 
 
 def _read(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Loading delimited files and zip archives into typed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import enrich, lookup, stack
+from stargauge.operators.sampling import Draw, ticket_columns
 from stargauge.session import concurrently
 from stargauge.sources import archives, delimited
 from stargauge.sources.schemas import FACT_COLUMNS, RATING_COLUMNS
@@ -70,6 +73,53 @@ def load_exports(
     return write_tables(tables, output)
 
 
+def pool_exports(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    ratings_member: str = RATINGS_MEMBER,
+    catalogue_member: str = CATALOGUE_MEMBER,
+) -> DataFrame:
+    """The ratings of all sound exports, each with the ``genres`` that its own archive gives.
+
+    ``output`` receives the archives that were ``skipped`` and the ``line_counts`` of the others.
+    """
+    zipped = archives.read_archives(spark, folder)
+    members = archives.extract_members(zipped, [ratings_member, catalogue_member])
+    item_lines = delimited.parse_item_lines(members.lines(catalogue_member))
+    rating_lines, genres = concurrently(
+        spark,
+        lambda: materialize(typed_lines(members.lines(ratings_member), "archive_name")),
+        lambda: materialize(delimited.latest_items(item_lines, "archive_name").drop("title")),
+    )
+    ledger = {"skipped": members.skipped(), "line_counts": count_lines(rating_lines, item_lines)}
+    write_tables(ledger, output)
+    ratings = delimited.accepted_ratings(rating_lines, "archive_name")
+    return lookup(ratings, genres, ["item_id", "archive_name"]).select(*RATING_COLUMNS, "genres")
+
+
+def load_delivery(
+    spark: SparkSession,
+    ratings: str,
+    catalogue: str,
+    output: str,
+    zipped: str | None = None,
+    draws: Sequence[Draw] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The ratings, with tickets for any ``draws``, and the catalogue of :func:`read_delivery`.
+
+    Both are parsed once and stored. ``output`` receives the ``line_counts``.
+    """
+    unstored, item_lines = read_delivery(spark, ratings, catalogue, zipped)
+    rating_lines, items = concurrently(
+        spark,
+        lambda: materialize(unstored.withColumns(ticket_columns(*draws))),
+        lambda: materialize(delimited.latest_items(item_lines)),
+    )
+    write_tables({"line_counts": count_lines(rating_lines, item_lines)}, output)
+    return delimited.accepted_ratings(rating_lines, *(draw.ticket for draw in draws)), items
+
+
 def read_delivery(
     spark: SparkSession, ratings: str, catalogue: str, zipped: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

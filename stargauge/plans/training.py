@@ -5,10 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from stargauge.models.bias import FULL_MODEL, BiasModel
+from stargauge.models.history import effects_as_of
+from stargauge.models.registry import ModelRegistry
 from stargauge.models.sweeps import GRID
-from stargauge.models.tuning import curves_on_test
+from stargauge.models.tuning import ErrorCurves, curves_on_test
 from stargauge.operators.holdout import Splits
 from stargauge.sources.schemas import PAIR
+from stargauge.sources.scratch import scratch_scope
 from stargauge.sources.snapshots import write_table
 
 logger = logging.getLogger(__name__)
@@ -17,19 +20,39 @@ logger = logging.getLogger(__name__)
 def train(ratings: DataFrame, genres: DataFrame, model_location: str) -> BiasModel:
     """Tune the strength on the test set, refit the full model on ``dev``, save it and load it."""
     splits = Splits(ratings)
-    strength = curves_on_test(splits, FULL_MODEL, genres).best_strength(FULL_MODEL)
+    save_tuned(splits.dev, genres, curves_on_test(splits, FULL_MODEL, genres), model_location)
+    return BiasModel.load(ratings.sparkSession, model_location)
+
+
+def save_tuned(dev: DataFrame, genres: DataFrame, on_test: ErrorCurves, location: str) -> None:
+    """Fit the full model on ``dev`` at the strength that did best on the test set, and save it."""
+    strength = on_test.best_strength(FULL_MODEL)
     if strength is None:
         logger.warning("No test row could be scored, so the smallest strength is used.")
         strength = min(GRID)
-    BiasModel.fit(splits.dev, FULL_MODEL, strength, genres).save(model_location)
-    return BiasModel.load(ratings.sparkSession, model_location)
+    BiasModel.fit(dev, FULL_MODEL, strength, genres).save(location)
+
+
+def write_features(ratings: DataFrame, output: str) -> DataFrame:
+    """Write every dated rating with the effects known just before it, and read the table back."""
+    with scratch_scope(ratings.sparkSession):
+        return write_table(effects_as_of(ratings), output)
 
 
 def score_batch(
     requests: DataFrame, genres: DataFrame, model_location: str, output: str
 ) -> DataFrame:
-    """Write each request's effects and ``prediction``, which is null if any key is unknown."""
-    model = BiasModel.load(requests.sparkSession, model_location)
-    predicted = model.predict(requests, genres)
+    """Write each request's effects and ``prediction``, which is null if any key is unknown.
+
+    If the location is a registry, its serving model scores in the way in which it was judged: with
+    the genres that were saved with it, and with unknown keys adding nothing.
+    """
+    registry = ModelRegistry(requests.sparkSession, model_location)
+    if registry.is_serving():
+        release = registry.serving()
+        model, predicted = release.model, release.predict(requests)
+    else:
+        model = BiasModel.load(requests.sparkSession, model_location)
+        predicted = model.predict(requests, genres)
     effects = [term.effect for term in model.effects]
     return write_table(predicted.select("request_id", *PAIR, *effects, "prediction"), output)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.models import tuning
 from stargauge.models.bias import FULL_MODEL, MODEL_NAMES
+from stargauge.operators.holdout import Splits
 from stargauge.operators.joins import stack
-from stargauge.plans.preparation import TRAINING_SIDES, DataCheckError, PreparedData, prepare
+from stargauge.plans.loading import CATALOGUE_MEMBER, RATINGS_MEMBER, pool_exports
+from stargauge.plans.preparation import SUBSETS, TRAINING_SIDES, DataCheckError, prepare
 from stargauge.session import concurrently, local_frame
 from stargauge.sources import files
-from stargauge.sources.snapshots import write_tables
+from stargauge.sources.scratch import scratch_scope
+from stargauge.sources.snapshots import Tables, write_tables
 
 REPORTED_METHODS = ("mean", "item", "item_user", "item_user_tuned", "item_user_genre_tuned")
 
@@ -27,14 +30,26 @@ def analyse(
     the full model. The curve also flags the error at the strength that was tuned beforehand.
     """
     data = prepare(spark, rating_files, catalogue_files, files.child(output, "data"), archives)
-    on_test, on_validation = concurrently(
-        spark, lambda: _score_all(data, "test"), lambda: _score_all(data, "validation")
-    )
-    scores = [(name, *on_test.score(*tuning.METHODS[name])) for name in REPORTED_METHODS]
-    scores.append(("final", *on_validation.score(FULL_MODEL, tuning.TUNED)))
-    results = local_frame(spark, scores, tuning.SCORE_SCHEMA)
-    tables = {**curve_tables(on_test, on_validation), "results": results}
-    return write_tables(tables, output)["results"]
+    return _write_results(spark, data.subsets, output)
+
+
+def analyse_exports(
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    ratings_member: str = RATINGS_MEMBER,
+    catalogue_member: str = CATALOGUE_MEMBER,
+) -> DataFrame:
+    """Like :func:`analyse`, for the pooled zip exports of sites that may disagree about a film.
+
+    A rating keeps the genres of its own archive, so it is held out only if those stay in training
+    too. Unreadable and incomplete archives are listed as ``skipped``, and rejected lines are
+    counted in ``line_counts``. A rerun reads the archives anew and replaces every table.
+    """
+    with scratch_scope(spark):
+        pooled = pool_exports(spark, archives, output, ratings_member, catalogue_member)
+        splits = Splits(pooled, more_keys=["genres"])
+        return _write_results(spark, {name: getattr(splits, name) for name in SUBSETS}, output)
 
 
 def curve_tables(
@@ -46,10 +61,21 @@ def curve_tables(
     return {"test_curves": stack(by_model, "model"), "validation_curve": validation_curve}
 
 
-def _score_all(data: PreparedData, subset: str) -> tuning.ErrorCurves:
+def _write_results(spark: SparkSession, subsets: Tables, output: str) -> DataFrame:
+    on_test, on_validation = concurrently(
+        spark, lambda: _score_all(subsets, "test"), lambda: _score_all(subsets, "validation")
+    )
+    scores = [(name, *on_test.score(*tuning.METHODS[name])) for name in REPORTED_METHODS]
+    scores.append(("final", *on_validation.score(FULL_MODEL, tuning.TUNED)))
+    results = local_frame(spark, scores, tuning.SCORE_SCHEMA)
+    tables = {**curve_tables(on_test, on_validation), "results": results}
+    return write_tables(tables, output)["results"]
+
+
+def _score_all(subsets: Tables, subset: str) -> tuning.ErrorCurves:
     """The error curves on a held-out subset, every row of which must get a prediction."""
-    held_out, training = data.subsets[subset], data.subsets[TRAINING_SIDES[subset]]
-    curves = tuning.error_curves(training, held_out, FULL_MODEL, origin=data.subsets["dev"])
+    held_out, training = subsets[subset], subsets[TRAINING_SIDES[subset]]
+    curves = tuning.error_curves(training, held_out, FULL_MODEL, origin=subsets["dev"])
     if curves.n_scored != (n_rows := held_out.count()):
         raise DataCheckError(f"only {curves.n_scored} of {n_rows} {subset} rows were predicted")
     return curves

@@ -1,6 +1,6 @@
 """The report job: every table behind the charts and rankings of an analysis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.models import diagnostics, tuning
@@ -16,21 +16,45 @@ from stargauge.models.bias import (
     shrink,
 )
 from stargauge.operators import profiles
-from stargauge.operators.holdout import Splits
+from stargauge.operators.holdout import DRAWS, Splits
 from stargauge.operators.joins import enrich, union_all
 from stargauge.operators.rankings import extremes
 from stargauge.operators.smoothing import smooth_trend
 from stargauge.plans.analysis import curve_tables
+from stargauge.plans.loading import load_delivery
+from stargauge.plans.training import save_tuned
 from stargauge.session import concurrently
-from stargauge.sources.scratch import materialize
+from stargauge.sources import files
+from stargauge.sources.scratch import materialize, scratch_scope
 from stargauge.sources.snapshots import Tables, write_tables
 
 
-def write_report(ratings: DataFrame, catalogue: DataFrame, output: str) -> Tables:
+def report_on_files(
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_files: str,
+    output: str,
+    archives: str | None = None,
+) -> Tables:
+    """Go from delimited files to the tables of :func:`write_report` in one run.
+
+    ``output`` also receives the inputs' ``line_counts`` and the tuned ``model``, ready for scoring.
+    Nothing is reused, so a rerun reflects any change in the files. With ``archives``, the inputs
+    are the members of those names.
+    """
+    with scratch_scope(spark):
+        parsed = load_delivery(spark, rating_files, catalogue_files, output, archives, DRAWS)
+        return write_report(*parsed, output, files.child(output, "model"))
+
+
+def write_report(
+    ratings: DataFrame, catalogue: DataFrame, output: str, model_location: str | None = None
+) -> Tables:
     """Write one folder per table under ``output`` and return the tables as read back.
 
     Effects describe the training set; activity and popularity describe the development set. The
-    validation set is only ever scored. A rerun replaces every table.
+    validation set is only ever scored. A rerun replaces every table. Given a ``model_location``,
+    the report's own tuning also serves to save the full model there.
     """
     splits = Splits(ratings)
     train, dev = splits.train, splits.dev
@@ -38,12 +62,19 @@ def write_report(ratings: DataFrame, catalogue: DataFrame, output: str) -> Table
     effects, errors, popularity = concurrently(
         ratings.sparkSession,
         lambda: write_tables(_effect_tables(train, dev, titles, genres), output),
-        lambda: write_tables(_error_tables(splits, genres), output),
+        lambda: write_tables(_error_tables(splits, genres, model_location), output),
         lambda: write_tables(_popularity_tables(dev, titles), output),
     )
     return effects | errors | popularity
 
 
+def error_curves(report: Tables) -> DataFrame:
+    """A written report's three test curves and its ``final`` one, on the validation set."""
+    on_test = report["test_curves"].select("model", "lambda", "n_scored", "rmse")
+    final = report["validation_curve"].select(F.lit("final"), "lambda", "n_validation", "rmse")
+    return on_test.union(final).withColumnRenamed("model", "curve")
+
+
 def _effect_tables(
     train: DataFrame, dev: DataFrame, titles: DataFrame, genres: DataFrame
 ) -> Tables:
@@ -63,8 +94,10 @@ def _effect_tables(
     }
 
 
-def _error_tables(splits: Splits, genres: DataFrame) -> Tables:
+def _error_tables(splits: Splits, genres: DataFrame, model_location: str | None) -> Tables:
     on_test, on_validation = tuning.nested_curves(splits, genres)
+    if model_location:
+        save_tuned(splits.dev, genres, on_test, model_location)
     return {
         **curve_tables(on_test, on_validation),
         "leaderboard": on_test.leaderboard(),

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.plans import analysis, loading, preparation, training
-from stargauge.plans.report import write_report
+from stargauge.plans import analysis, loading, preparation, promotion, training
+from stargauge.plans.report import report_on_files, write_report
 from stargauge.queries.index import all_queries
 from stargauge.session import build_session
 from stargauge.sources import delimited
-from stargauge.sources.dataset import Dataset
+from stargauge.sources.dataset import Dataset, feed_events
 from stargauge.sources.scratch import materialize
 from stargauge.sources.snapshots import write_table
 from stargauge.streaming.services import SERVICES
@@ -25,7 +25,7 @@ OPTIONS = {
     "archives": "zipped exports: a zip file, a folder of them, or a .parquet table of them",
     "data": "a folder of Parquet tables, such as ratings.parquet and movies.parquet; "
     "for report and train, also the output of prepare",
-    "model": "the location of the saved model",
+    "model": "the location of the saved model, or of the models that retrain keeps",
     "name": "the query to run; the command 'queries' lists them",
     "service": f"the streaming job: {', '.join(SERVICES)}",
     "interval": "keep running, with a batch this often, such as '1 minute'; else catch up and stop",
@@ -47,6 +47,19 @@ def analyse(
     return scores.orderBy("rmse", ascending=False)
 
 
+def pool(
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    ratings: str | None = None,
+    catalogue: str | None = None,
+) -> DataFrame:
+    """Analyse the zipped exports of many sites together, and list those that cannot be used."""
+    members = _inputs(ratings, catalogue, archives)
+    scores = analysis.analyse_exports(spark, archives, output, *members)
+    return scores.orderBy("rmse", ascending=False)
+
+
 def prepare(
     spark: SparkSession,
     output: str,
@@ -80,8 +93,11 @@ def report(
     archives: str | None = None,
 ) -> DataFrame:
     """Write every table behind the report, from tables or from files, and show the leaderboard."""
-    history, films = _history(spark, data, ratings, catalogue, archives)
-    return write_report(history, films, output)["leaderboard"].orderBy("step")
+    if data is None:
+        tables = report_on_files(spark, *_inputs(ratings, catalogue, archives), output, archives)
+    else:
+        tables = write_report(*_history(spark, data, ratings, catalogue, archives), output)
+    return tables["leaderboard"].orderBy("step")
 
 
 def train(
@@ -97,6 +113,18 @@ def train(
     return training.train(history, films.select("item_id", "genres"), model).coefficients()
 
 
+def retrain(spark: SparkSession, data: str, ratings: str, catalogue: str, model: str) -> DataFrame:
+    """Retrain with delivered files, and serve the new model only if it does better on the feed."""
+    tables = Dataset(spark, data)
+    newer = feed_events(tables.feed)
+    return promotion.retrain(tables.ratings, tables.genres, ratings, catalogue, newer, model)
+
+
+def features(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Write every rating with the mean and the effects that were known just before it."""
+    return training.write_features(Dataset(spark, data).ratings, output)
+
+
 def predict(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
     """Score the stored requests with a saved model."""
     tables = Dataset(spark, data)
@@ -122,7 +150,19 @@ def stream(
     return job.result()
 
 
-COMMANDS = (analyse, prepare, unpack, report, train, predict, query, stream)
+COMMANDS = (
+    analyse,
+    pool,
+    prepare,
+    unpack,
+    report,
+    train,
+    retrain,
+    features,
+    predict,
+    query,
+    stream,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.plans import training
-from stargauge.plans.analysis import analyse
+from stargauge.plans.analysis import analyse, analyse_exports
 from stargauge.plans.preparation import prepare
-from stargauge.plans.report import write_report
-from stargauge.sources.dataset import Dataset
+from stargauge.plans.promotion import retrain
+from stargauge.plans.report import error_curves, report_on_files, write_report
+from stargauge.sources.dataset import Dataset, feed_events
 from stargauge.sources.scratch import scratch_location
 
 
@@ -45,3 +46,29 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     BiasModel.fit(data.ratings, FULL_MODEL, attributes=data.genres).save(location)
     output = scratch_location(spark, "predictions")
     return training.score_batch(data.requests, data.genres, location, output)
+
+
+def analyse_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the zipped exports of other sites, pooled, to the models' errors."""
+    archives = Dataset(spark, data_dir).location("rating_archives")
+    return analyse_exports(spark, archives, scratch_location(spark, "analysis"))
+
+
+def report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report and a tuned model from the delivered files, and return the error curves."""
+    data = Dataset(spark, data_dir)
+    inputs = data.location("rating_lines"), data.location("movie_lines")
+    return error_curves(report_on_files(spark, *inputs, scratch_location(spark, "report")))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full model before and after the delivery, judged on the feed, and which one serves."""
+    data, registry = Dataset(spark, data_dir), scratch_location(spark, "registry")
+    delivery = data.location("rating_lines"), data.location("movie_lines")
+    return retrain(data.ratings, data.genres, *delivery, feed_events(data.feed), registry)
+
+
+def point_in_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated rating with the mean and the item and user effects known just before it."""
+    ratings = Dataset(spark, data_dir).ratings
+    return training.write_features(ratings, scratch_location(spark, "features"))

@@ -3,12 +3,15 @@
 from stargauge.queries.shared_sql import (
     DEFAULT_MODEL,
     FACTS,
+    PARSED_ITEMS,
+    PARSED_RATINGS,
     SPLITS,
     attached,
     best_strength,
     curves,
     ends,
     fitted,
+    rms,
     score,
     split,
 )
@@ -27,6 +30,27 @@ def _ranking(subject: str, table: str, key: str, effect: str, support: str) -> s
 FROM {ends(table, key, effect)}"""
 
 
+def _contender(name: str, versions: str, catalogue: str) -> str:
+    return f"""{name}_rows AS (
+    SELECT * FROM ({versions}) LEFT JOIN {catalogue} USING (item_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, is_new DESC, rating DESC)),
+{fitted(f"{name}_rows", 3, name)},
+{name}_events AS (
+    SELECT DISTINCT event_id, user_id, item_id, rating, genres
+    FROM rating_feed LEFT JOIN {catalogue} USING (item_id) WHERE isfinite(rating)),
+{name}_figures AS (
+    SELECT '{name}' AS model, (SELECT count(*) FROM {name}_rows) AS n_train,
+        count(n_item + n_user) AS n_warm,
+        {rms("rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0) - coalesce(b_g, 0)")} AS rmse
+    FROM {attached(f"{name}_events", name, "LEFT")})"""
+
+
+def _past(partition: str = "") -> str:
+    return f"""({partition} ORDER BY epoch_us(rated_at)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
 PREPARE_DATASETS = f"""WITH {FACTS}, {split("facts")}
 {" UNION ALL ".join(map(_size, ["facts", "dev", "validation", "train", "test"]))}"""
 
@@ -58,3 +82,33 @@ PREDICT_RATINGS = f"""WITH {DEFAULT_MODEL},
 requests AS (SELECT * FROM score_requests LEFT JOIN movies USING (item_id))
 SELECT request_id, user_id, item_id, b_i, b_u, b_g, mu + b_i + b_u + b_g AS prediction
 FROM {attached("requests", how="LEFT")}"""
+
+REPORT_FROM_FILES = f"""WITH {FACTS}, {split("facts")},
+{curves("on_test", "train", "test")}, {curves("on_validation", "dev", "validation")}
+SELECT 'item' AS curve, strength AS "lambda", n_scored, item AS rmse FROM on_test
+UNION ALL SELECT 'item_user', strength, n_scored, item_user FROM on_test
+UNION ALL SELECT 'item_user_genre', strength, n_scored, item_user_genre FROM on_test
+UNION ALL SELECT 'final', strength, n_scored, item_user_genre FROM on_validation"""
+
+RETRAIN_AND_PROMOTE = f"""WITH {PARSED_RATINGS}, {PARSED_ITEMS},
+history AS (
+    SELECT user_id, item_id, rating, rated_at, false AS is_new FROM ratings WHERE isfinite(rating)),
+merged_items AS (
+    SELECT item_id, genres FROM delivered_items
+    UNION ALL SELECT item_id, genres FROM movies ANTI JOIN delivered_items USING (item_id)),
+{_contender("current", "FROM history", "movies")},
+{_contender("candidate", "FROM history UNION ALL SELECT *, true FROM delivered", "merged_items")}
+SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, model <> 'current') = 1 AS serving
+FROM (FROM current_figures UNION ALL FROM candidate_figures)"""
+
+POINT_IN_TIME_EFFECTS = f"""WITH with_mean AS (
+    SELECT user_id, item_id, rating, rated_at, avg(rating) OVER {_past()} AS mu
+    FROM ratings WHERE isfinite(rating) AND rated_at IS NOT NULL),
+with_item AS (
+    SELECT *, count(*) OVER past AS n_item,
+        coalesce((sum(rating) OVER past - n_item * mu) / (n_item + 3), 0) AS b_i
+    FROM with_mean WINDOW past AS {_past("PARTITION BY item_id")})
+SELECT user_id, item_id, rating, rated_at, n_item, count(*) OVER past AS n_user, mu, b_i,
+    coalesce(sum(rating - mu - b_i) OVER past, 0) / (n_user + 3) AS b_u,
+    mu + b_i + b_u AS prediction
+FROM with_item WINDOW past AS {_past("PARTITION BY user_id")}"""

@@ -1,9 +1,10 @@
 """Personal data: four kinds found by their form, and further identifiers found by their context.
 
-The entities of the four kinds are seeds. The words around them induce lexical patterns, such as
-``contact: {}``. Patterns and instances then score each other on the graph of which occurs in
-which, as in Snowball (Agichtein and Gravano, 2000), and an unseen identifier that trusted patterns
-hold becomes a span too. Everything here runs as DataFrame operations.
+The entities of the four kinds are seeds, and so are values that a text itself labels as private.
+The words around them induce lexical patterns, such as ``contact: {}``. Patterns and instances then
+score each other on the graph of which occurs in which, as in Snowball (Agichtein and Gravano,
+2000), and an unseen identifier that trusted patterns hold becomes a span too. Everything here runs
+as DataFrame operations.
 """
 
 from collections.abc import Sequence
@@ -31,6 +32,18 @@ KINDS = list(FORMS)
 BASE_KINDS = KINDS[:-1]
 # The characters on either side of a mention from which its patterns are read.
 CONTEXT_CHARS = 64
+# Patterns for the names of fields that hold a credential or an identity number.
+PRIVATE_FIELDS = (
+    "(?:access|api|private|secret)[ _-]?key",
+    "iban",
+    "passport",
+    "passw(?:or)?d",
+    "secret",
+    "ssn",
+    "token",
+)
+# A seed is redacted wherever it stands, so a field's value must be too long to be a common number.
+MIN_FIELD_CHARS = 9
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SEPARATOR = r"[^\p{L}\p{N}\n]{0,6}"
@@ -76,13 +89,15 @@ def extract(
     passes: int = 3,
     min_confidence: float = 0.6,
     doubt: float = 2.0,
+    fields: Sequence[str] = PRIVATE_FIELDS,
 ) -> Findings:
     """Find the personal data in every whole ``text``.
 
     Matches of a base kind are leftmost and do not overlap within the kind. Those that fail their
     check (octets, Luhn, number of digits) are dropped. The rest are always spans. A run of six
     or more letters, digits, ``_`` and ``-`` that has a digit and touches no base span is a
-    candidate identifier. It is a span if it is one of ``seeds`` or is discovered in one of the
+    candidate identifier. It is a span if it is one of ``seeds``, if it has nine or more characters
+    and some text assigns it to one of the ``fields``, or if it is discovered in one of the
     ``passes``. A pattern's confidence is the mean of its distinct instances' confidence, as if it
     had ``doubt`` further instances with none. From ``min_confidence`` on it is trusted.
 
@@ -90,8 +105,8 @@ def extract(
     other column is read, and no rows give no findings.
     """
     with short_lived_shuffles(docs.sparkSession):
-        mentions = materialize(_mentions(docs))
-        is_seed = (F.col("kind") != IDENTIFIER) | F.col("instance").isin(*seeds)
+        mentions = materialize(_mentions(docs, fields))
+        is_seed = F.col("is_certain") | F.col("instance").isin(*seeds)
         known = mentions.where(is_seed).select("instance", F.lit(1.0).alias("confidence"))
         graph = materialize(
             mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
@@ -153,8 +168,8 @@ def _supported_instances(graph: DataFrame, patterns: DataFrame, known: DataFrame
     return support.groupBy("instance").agg(confidence.alias("confidence"))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """``digest, kind, start, end, instance, patterns`` of base entities and candidates."""
+def _mentions(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``digest, kind, start, end, instance, patterns, is_certain`` of entities and candidates."""
     text = whole_text()
     # The digest has a step of its own. Beside the generator it would be computed for every match.
     matches = (
@@ -178,10 +193,19 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return (
         placed.withColumn("touches", touches)
         .where(is_base | ~F.col("touches"))
-        .select("digest", "kind", "start", "end", "instance", _patterns().alias("patterns"))
+        .withColumns({"patterns": _patterns(), "is_certain": is_base | _is_value_of(fields)})
+        .select("digest", "kind", "start", "end", "instance", "patterns", "is_certain")
     )
 
 
+def _is_value_of(fields: Sequence[str]) -> Column:
+    """Whether a long mention follows a field's name, as in ``token = "`` or ``"password": ``."""
+    if not fields:
+        return F.lit(False)
+    assignment = rf"""(?i)(?<!\p{{L}})(?:{"|".join(fields)})["']?\h*[:=]\h*["']?\z"""
+    return (F.length("instance") >= MIN_FIELD_CHARS) & F.col("before").rlike(assignment)
+
+
 def _matches(text: Column, kind: str) -> Column:
     def describe(gaps: Column) -> Column:
         return F.transform(

@@ -20,7 +20,7 @@ from stargauge.llm.kernels.rounding import round_cells
 from stargauge.llm.text import WORD, count_matches, whole_text
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.ordering import with_position
+from stargauge.operators.ordering import sum_before, with_position
 from stargauge.session import local_frame
 from stargauge.sources.scratch import (
     materialize,
@@ -36,7 +36,7 @@ MAX_NEWTON_STEPS = 60
 TOLERANCE = 1e-5
 # Rates keep only so many decimals, so that the order of a sum cannot change a decision.
 RATE_DECIMALS = 6
-# A cell with more documents than this is rounded in several lots, each in a task of its own.
+# A cell with more documents than this is ranked in several lots, each in a task of its own.
 LOT_SIZE = 512
 
 _BYTES_PER_SOURCE = 128
@@ -52,15 +52,14 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: in
     over the sources in code point order. No ``target`` exceeds ``max_rate`` times its source, and
     the excess is shared among the others. A document's ``copies`` are its ``rate`` rounded up or
     down. A source's ``taken`` words usually miss the target by less than its shortest document.
-    At worst it is half its longest, and one more document for each lot of a crowded cell.
+    At worst it is half its longest.
 
     A null text has size 0, and documents of size 0 get no copy. A null source is one more source,
     the last in order. Repeated rows are documents of their own, and ties are broken by a hash of
     id, source and text, so that reruns agree. Other columns are ignored; no rows give no rows.
     """
-    size = count_matches(whole_text(), WORD).alias("size")
     with short_lived_shuffles(docs.sparkSession):
-        sized = materialize(docs.select("doc_id", F.col("source").cast("string"), size, _row_key()))
+        sized = materialize(docs.select("doc_id", *_cell_columns(), _row_key()))
         cells = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
         sources = _weigh(
             cells.groupBy("source").agg(
@@ -75,30 +74,28 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: in
             *cells.columns, "source_size", "target", rate
         )
         cells = materialize(rated.groupBy("source").applyInArrow(round_cells, _ROUNDED_CELLS))
-    copies = _round_into_copies(lookup(sized, cells, ["source", "size"], "inner", null_safe=True))
+    copies = _round_into_copies(sized, cells)
     return copies.withColumn("taken", F.col("copies") * F.col("size")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies", "row_key"
     )
 
 
 def mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: int = 2) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` decides."""
+    """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` decides.
+
+    The plan comes down to one rule per cell. Rules grow with the sources and sizes and not with the
+    documents, so they can usually be broadcast and no text is shuffled.
+    """
     plan = plan_mix(docs, weights, scale, max_rate)
-    # Repeated rows share a key, and their copies differ by at most one. Each gets the lower number.
-    # The further copies are all made from one of the rows.
-    least, total = F.min("copies"), F.sum("copies")
-    wanted, measured = materialize_measured(
-        plan.groupBy("row_key").agg(
-            least.alias("each"), (total - least * F.count("*")).alias("further")
-        ),
-        further=F.max("further"),
-    )
-    keyed = docs.select(F.struct("*").alias("row"), _row_key())
-    rows = lookup_for_texts(keyed, wanted, "row_key", "inner")
-    copies = rows.select("row", F.col("each").alias("n"))
+    rules, measured = materialize_measured(_cell_rules(plan), further=F.max("further"))
+    cell = F.struct(*_cell_columns()).alias("cell")
+    keyed = docs.select(F.struct("*").alias("row"), cell, _row_key())
+    rows = lookup_for_texts(keyed, rules, "cell", "inner")
+    copies = rows.selectExpr("row", "each + int(row_key < cutoff) AS n")
     if measured["further"]:
         lots = F.explode(F.sequence("further", F.lit(1), F.lit(-LOT_SIZE))).alias("n")
-        further = rows.where(F.col("further") > 0).dropDuplicates(["row_key"]).select("row", lots)
+        divided = rows.where("row_key = cutoff AND further > 0").dropDuplicates(["row_key"])
+        further = divided.select("row", lots)
         copies = copies.union(further.repartition("n").select("row", F.least("n", F.lit(LOT_SIZE))))
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))
     return copies.select("row", each_copy).select("row.*")
@@ -179,13 +176,47 @@ def _rate(scale: float, max_rate: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
 
 
-def _round_into_copies(docs: DataFrame) -> DataFrame:
-    """Deal each cell's ``total`` copies evenly to its ``n`` documents, in the order of a hash."""
-    n, total = F.col("n"), F.col("total")
-    lot = F.pmod("row_key", F.ceil(n / LOT_SIZE))
-    turn = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy("row_key"))
-    carried = (F.pmod(F.xxhash64(lot), n) + turn * total) % n
-    return docs.withColumn("copies", F.call_function("div", carried + total, n))
+def _round_into_copies(sized: DataFrame, cells: DataFrame) -> DataFrame:
+    """Deal each cell's ``total`` copies evenly to its ``n`` documents, the lowest hashes first.
+
+    A lot is a range of hashes. Neither a lot nor the list of a cell's lots outgrows the root of n.
+    """
+    n, total, cell = F.col("n"), F.col("total"), ["source", "size"]
+    n_lots = F.ceil(F.least(n / LOT_SIZE, F.sqrt(n)))
+    lot = F.floor((F.col("row_key") / 2.0**64 + 0.5) * n_lots)
+    docs = lookup(sized, cells, cell, "inner", null_safe=True).withColumn("lot", lot)
+    starts = materialize(
+        docs.where(n_lots > 1)
+        .groupBy(*cell, "lot")
+        .count()
+        .select(*cell, "lot", sum_before(F.col("count"), cell, ["lot"]).alias("start"))
+    )
+    in_lot = Window.partitionBy(*cell, "lot").orderBy("row_key")
+    turn = F.zeroifnull("start") + F.row_number().over(in_lot)
+    ranked = lookup(docs, starts, [*cell, "lot"], null_safe=True)
+    return ranked.withColumn("copies", F.call_function("div", total + n - turn, n))
+
+
+def _cell_rules(plan: DataFrame) -> DataFrame:
+    """For each ``cell``: its rows get ``each`` copies, and one more if below the ``cutoff`` key.
+
+    Repeated rows share a key, and the plan may round only some of those at the cutoff up. These
+    ``further`` copies are all made from one of the rows.
+    """
+    each, cutoff = F.min("copies"), F.col("row_key").alias("cutoff")
+    further = (F.sum("copies") - each * F.count("*")).alias("further")
+    return (
+        plan.groupBy("source", "size", "row_key")
+        .agg(each.alias("each"), further)
+        .groupBy("source", "size")
+        .agg(F.min(F.struct("each", cutoff, "further")).alias("rule"))
+        .select(F.struct("source", "size").alias("cell"), "rule.*")
+    )
+
+
+def _cell_columns() -> tuple[Column, Column]:
+    source = F.col("source").cast("string").alias("source")
+    return source, count_matches(whole_text(), WORD).alias("size")
 
 
 def _row_key() -> Column:

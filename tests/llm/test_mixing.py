@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stargauge.llm import mixing
+from stargauge.llm import mixing, text_joins
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, words_of
 
@@ -77,5 +77,22 @@ def test_the_mix_repeats_and_drops_whole_rows_also_where_rows_are_repeated(spark
     assert counts == {1: 2, 2: pytest.approx(2998, abs=4)}
 
 
+def test_the_mix_follows_its_plan_where_nothing_may_be_broadcast(shuffling, rows, plan):
+    mixed = mixing.mix(documents(shuffling, rows), (3, 1, 2), 1.5, 2)
+    planned = [(row["doc_id"], row["copies"]) for row in plan.to_pylist() if row["copies"]]
+    assert_same_rows(mixed.groupBy("doc_id").count(), planned)
+
+
+def test_a_crowded_cell_is_mixed_exactly_by_a_rule_of_a_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(text_joins, "MAX_BROADCAST_BYTES", 8000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    docs = documents(session, [(doc_id, "word", "en", "web") for doc_id in range(20_000)])
+
+    mixed = mixing.mix(docs, [1], 1.3)
+    assert mixed.count() == 26_000
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents_give_an_empty_mix(spark):
     assert mixing.mix(documents(spark, []), (3, 1, 2), 1.5).isEmpty()

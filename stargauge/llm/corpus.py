@@ -30,6 +30,11 @@ class Corpus:
         """``vec_id, embedding``."""
         return self._read("embeddings")
 
+    @property
+    def conversations(self) -> DataFrame:
+        """``conv_id, turn, role, text``, one row per turn."""
+        return self._read("conversations")
+
     def labels(self, name: str) -> DataFrame:
         """``doc_id, label`` for some documents, from the column ``quality`` or ``toxic``."""
         return self._read("labels").select("doc_id", name).toDF("doc_id", "label")

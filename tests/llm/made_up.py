@@ -12,7 +12,8 @@ from stargauge.session import local_frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = "ba be do fu ga hi ko lé mi no pu ra sö ti vu wa".split()
 # Names that the operators use for columns of their own.
-CLASHING = "id key row n size score spans group first digest row_key copies cut x node rule".split()
+CLASHING = """id key row n size score spans group first digest row_key copies cut x node rule part
+    word marks shard depth count at codes point leaf tags""".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00", "霧\u00a0😀\u2028é", "x" * 20_000]
 
 
@@ -37,6 +38,11 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(frame)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of ``vec_id, embedding``, beside many clashing columns."""
+    return with_clashing_columns(local_frame(spark, rows, "vec_id bigint, embedding array<float>"))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with further columns that no operator may trip over."""
     return rows.withColumns({name: F.lit(name) for name in CLASHING})

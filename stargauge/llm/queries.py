@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm import (
+    exact_search,
+    filter_audit,
     jaccard,
     mixing,
     neighbours,
@@ -16,6 +18,7 @@ from stargauge.llm import (
 )
 from stargauge.llm.corpus import Corpus
 from stargauge.llm.quality_classifier import QualityClassifier, size_class
+from stargauge.llm.text import count_matches, whole_text, words
 
 URL_RULES = {
     "org/": urls.ALLOW,
@@ -104,6 +107,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(Corpus(spark, data_dir).documents, **MIX).drop("row_key")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, step by step in each of their 120 orders.
+
+    A text fails if it is short (A), repetitive (B), in capitals (C), marked up (D) or a copy (E).
+    """
+    corpus, text = Corpus(spark, data_dir), whole_text()
+    n_words = F.size(words(text)).cast("long")
+    filters = {
+        "A": n_words < 100,
+        "B": 100 * F.size(F.array_distinct(words(text))).cast("long") < 80 * n_words,
+        "C": 100 * count_matches(text, "[A-Z]") > 10 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": filter_audit.LaterCopy(text),
+    }
+    labels = {
+        "good": corpus.labels("quality").where(F.col("label") == 1),
+        "toxic": corpus.labels("toxic").where(F.col("label") == 1),
+    }
+    return filter_audit.audit_filters(corpus.documents, filters, "lang", labels)
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, exactly the twenty best others, in steps of 1/64."""
+    vectors = Corpus(spark, data_dir).embeddings
+    return exact_search.exact_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20, 64)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 

@@ -1,141 +1,140 @@
-"""The search of one shard of vectors for one block of queries, through a kd-tree of projections."""
+"""What tasks do in a projected search: project vectors, index a shard, and search it."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from stargauge.llm.kernels.hits import BestHits
+from stargauge.llm.kernels.kd_tree import Boxes, Splits, squared_radius
+from stargauge.llm.kernels.ragged import Ragged, as_lists, offsets_of
+
 LEAF_SIZE = 128
-QUERIES_AT_ONCE = 512
-# Squared distances within the unit ball that differ by less than this may be rounding error.
-SLACK = 1e-9
-HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-class KdTree:
-    """Halves a set of points along its widest axis until at most ``leaf_size`` are left."""
-
-    def __init__(self, points: np.ndarray, members: np.ndarray, leaf_size: int):
-        own = points[members]
-        self.members, self.low, self.high = members, own.min(axis=0), own.max(axis=0)
-        self.halves = []
-        if len(members) > leaf_size:
-            ordered = members[np.argsort(own[:, np.argmax(self.high - self.low)], kind="stable")]
-            self.halves = [KdTree(points, half, leaf_size) for half in np.array_split(ordered, 2)]
-
-    def gaps(self, centres: np.ndarray) -> np.ndarray:
-        """The squared distance from each centre to this node's box."""
-        return np.square(centres - centres.clip(self.low, self.high)).sum(axis=1)
-
-    def nearest_leaves(self, centres: np.ndarray, asking: np.ndarray) -> Iterator[tuple]:
-        """Each leaf's members, with the centres that reach it by always taking the nearer half."""
-        if not self.halves:
-            yield asking, self.members
-            return
-        nearer = np.argmin([half.gaps(centres[asking]) for half in self.halves], axis=0)
-        for side, half in enumerate(self.halves):
-            yield from half.nearest_leaves(centres, asking[nearer == side])
-
-    def leaves_within(
-        self, centres: np.ndarray, radii: np.ndarray, asking: np.ndarray
-    ) -> Iterator[tuple]:
-        """Each leaf's members, with the centres whose squared radius reaches its box."""
-        asking = asking[self.gaps(centres[asking]) <= radii[asking] + SLACK]
-        if len(asking) and not self.halves:
-            yield asking, self.members
-        for half in self.halves if len(asking) else ():
-            yield from half.leaves_within(centres, radii, asking)
-
-
-class ProjectedIndex:
-    """Vectors, lifted onto the unit sphere so that the largest inner product is the nearest."""
-
-    def __init__(self, vectors: np.ndarray, dimensions: int, seed: int, leaf_size: int):
-        scaled = vectors / np.abs(vectors).max()
-        self.scaled = scaled / np.linalg.norm(scaled, axis=1).max()
-        lift = np.sqrt(np.maximum(1 - np.square(self.scaled).sum(axis=1), 0))
-        self.projection = np.random.default_rng(seed).normal(size=(scaled.shape[1] + 1, dimensions))
-        self.points = np.column_stack([self.scaled, lift]) @ self.projection
-        self.tree = KdTree(self.points, np.arange(len(vectors)), leaf_size)
-        self.n_verified = 0
-
-    def search(self, queries: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's and a vector's number: the ``k`` nearest found, and any that tie.
-
-        Projected neighbours are verified in shells of growing radius. A squared projected distance
-        is the true one times a chi-square variable. So a query stops when its squared radius is
-        ``limit`` times its k-th squared distance: a nearer vector would most likely have shown up.
+# So many pairs of a query and a leaf are considered at once.
+PAIRS_AT_ONCE = 1 << 17
+
+
+class Shard:
+    """Vectors and their points in the order of their ``leaves``. Ties go to the smaller name."""
+
+    def __init__(
+        self, names: np.ndarray, vectors: np.ndarray, points: np.ndarray, leaves: np.ndarray
+    ):
+        self.names, self.vectors, self.points = names, vectors, points
+        by_leaf = Ragged(points, offsets_of(np.bincount(leaves)))
+        self.offsets = by_leaf.offsets
+        self.boxes = Boxes(by_leaf.reduce(np.minimum), by_leaf.reduce(np.maximum))
+        self.n_products = 0
+
+    def search(self, queries: np.ndarray, points: np.ndarray, best: BestHits, limit: float) -> None:
+        """Verify each query's projected neighbours leaf by leaf, from near to far.
+
+        The leaves come in waves of 1, 3, 12 and so on. Each wave raises the query's floor and so
+        shrinks its radius, and the query stops when no further leaf lies within that.
+        """
+        rows, leaves, gaps = self.boxes.reached(points, best.floors, limit)
+        waves = np.ceil(np.log2(np.arange(len(rows)) - np.searchsorted(rows, rows) + 1) / 2)
+        for wave in np.unique(waves):
+            radii = self.boxes.radii(best.floors[rows] / points[rows, -1], leaves, limit)
+            due = np.flatnonzero((waves == wave) & (gaps <= radii))
+            found = [
+                self._verify(leaf, rows[due[leaves[due] == leaf]], queries, points, best, limit)
+                for leaf in np.unique(leaves[due])
+            ]
+            if found:
+                best.add(*map(np.concatenate, zip(*found, strict=True)))
+
+    def _verify(self, leaf: int, rows: np.ndarray, queries, points, best: BestHits, limit: float):
+        """Multiply a leaf, once, with the queries whose radius holds one of its points."""
+        members = slice(*self.offsets[leaf : leaf + 2])
+        own, other = points[rows, :-1], self.points[members, :-1]
+        spans = np.square(own).sum(axis=1)[:, None] + np.square(other).sum(axis=1)
+        spans -= 2 * own @ other.T
+        needs = (best.floors[rows] / points[rows, -1])[:, None]
+        rows = rows[(spans <= squared_radius(needs, self.points[members, -1], limit)).any(axis=1)]
+        scores = queries[rows] @ self.vectors[members].T
+        self.n_products += scores.size
+        row, column = np.nonzero(scores >= best.floors[rows, None])
+        return rows[row], self.names[members][column], scores[row, column]
+
+
+class ProjectedSearch(NamedTuple):
+    """A search for ``k`` hits in so many projected ``dimensions``, up to a chi-square ``limit``."""
+
+    k: int
+    dimensions: int
+    limit: float
+    seed: int
+
+    def project(self, embeddings: pa.Array) -> pa.Array:
+        """Each vector's point. All vectors of one length share one projection."""
+        lengths = pc.list_value_length(embeddings).to_numpy()
+        points = np.empty((len(lengths), self.dimensions + 1))
+        for length in np.unique(lengths):
+            vectors = as_matrix(embeddings.filter(lengths == length))
+            norms = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0)
+            projection = np.random.default_rng(self.seed).normal(size=(length, self.dimensions))
+            points[lengths == length] = np.hstack([vectors / norms @ projection, norms])
+        return as_lists(np.arange(len(points) + 1) * points.shape[1], pa.array(points.ravel()))
+
+    def route(self, boxes: Boxes, points: pa.Array, floors: pa.Array) -> pa.Array:
+        """For each query, the cells whose box lies within its radius, the nearest first."""
+        lists = []
+        for part in _parts(pa.record_batch([points, floors], ["point", "floor"]), boxes):
+            asked = as_matrix(part["point"]), part["floor"].to_numpy()
+            rows, cells, _ = boxes.reached(*asked, self.limit)
+            lists.append(as_lists(np.searchsorted(rows, np.arange(len(part) + 1)), pa.array(cells)))
+        return pa.concat_arrays(lists)
+
+    def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``query_id, ids, score``, from tiles that each bring a shard and then any queries.
+
+        Only the shard is held. The queries stream past it.
         """
-        queries = queries / np.abs(queries).max(axis=1, keepdims=True)
-        queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-        centres, asking = queries @ self.projection[:-1], np.arange(len(queries))
-        inner, outer, kth = (np.full(len(queries), start) for start in (-np.inf, np.inf, np.inf))
-        for rows, members in self.tree.nearest_leaves(centres, asking):
-            if len(members) >= k:
-                outer[rows] = np.sort(self._spans(centres[rows], members))[:, k - 1] + SLACK
-        found = []
-        while len(asking):
-            for rows, members in self.tree.leaves_within(centres, outer, asking):
-                spans = self._spans(centres[rows], members)
-                in_shell = (spans > inner[rows, None]) & (spans <= outer[rows, None])
-                self.n_verified += np.count_nonzero(in_shell)
-                has_any = in_shell.any(axis=1)
-                rows, in_shell = rows[has_any], in_shell[has_any]
-                distances = 2 - 2 * (queries[rows] @ self.scaled[members].T)
-                row, member = np.nonzero(in_shell & (distances <= kth[rows, None] + SLACK))
-                found.append((rows[row], members[member], distances[row, member]))
-            found = [_keep_nearest(*map(np.concatenate, zip(*found, strict=True)), k, kth)]
-            enough = limit * (kth + SLACK)
-            asking = asking[outer[asking] < enough[asking]]
-            inner, outer = outer, np.minimum(2 * outer, enough)
-        return found[0][:2]
-
-    def _spans(self, centres: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """Squared projected distances."""
-        points = self.points[members]
-        lengths = np.square(centres).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
-        return lengths - 2 * centres @ points.T
-
-
-def search_tile(
-    queries: pa.Table, shard: pa.Table, k: int, dimensions: int, limit: float, seed: int
-) -> pa.Table:
-    """``query_id, vec_id, score``: each query's ``k`` best in the shard, ties to the smaller id."""
-    hits = [HITS.empty_table()]
-    if queries.num_rows and shard.num_rows:
-        shard = shard.sort_by("vec_id")
-        vectors, ids = _matrix(shard), shard["vec_id"].to_numpy()
-        index = ProjectedIndex(vectors, dimensions, seed, max(LEAF_SIZE, 2 * k))
-        for start in range(0, queries.num_rows, QUERIES_AT_ONCE):
-            block = queries.slice(start, QUERIES_AT_ONCE)
-            asked = _matrix(block)
-            rows, members = index.search(asked, k, limit)
-            # Adding from left to right gives equal vectors equal scores, as BLAS need not.
-            scores = sum(own[rows] * other[members] for own, other in zip(asked.T, vectors.T))
-            order = np.lexsort((ids[members], -scores, rows))
-            best = order[_places(rows[order]) < k]
-            columns = [block["vec_id"].take(rows[best]), ids[members[best]], scores[best]]
-            hits.append(pa.table(columns, schema=HITS))
-    return pa.concat_tables(hits).combine_chunks()
-
-
-def _keep_nearest(
-    rows: np.ndarray, members: np.ndarray, distances: np.ndarray, k: int, kth: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Note each query's k-th distance in ``kth``, and drop what lies beyond it."""
-    order = np.lexsort((distances, rows))
-    last = order[_places(rows[order]) == k - 1]
-    kth[rows[last]] = distances[last]
-    kept = distances <= kth[rows] + SLACK
-    return rows[kept], members[kept], distances[kept]
-
-
-def _places(groups: np.ndarray) -> np.ndarray:
-    """Each entry's place, from 0, among the equal entries of a sorted array."""
-    return np.arange(len(groups)) - np.searchsorted(groups, groups)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    flat = pc.list_flatten(rows["embedding"]).to_numpy()
-    return flat.astype(np.float64).reshape(rows.num_rows, -1)
+        for _, runs in groupby(_runs(batches), lambda run: run["tile"][0].as_py()):
+            sides = groupby(runs, lambda run: run["leaf"][0].is_valid)
+            members = pa.Table.from_batches(list(next(sides)[1]))
+            ids = members["ids"].combine_chunks()
+            names = pc.list_element(ids, 0)
+            matrices = (as_matrix(members[name]) for name in ("embedding", "point"))
+            shard = Shard(names.to_numpy(), *matrices, members["leaf"].to_numpy())
+            visitors = (run for _, side in sides for run in side)
+            for part in (part for run in visitors for part in _parts(run, shard.boxes)):
+                best = BestHits(self.k, part["floor"].to_numpy())
+                asked = as_matrix(part["embedding"]), as_matrix(part["point"])
+                shard.search(*asked, best, self.limit)
+                found = ids.take(pc.index_in(best.members, names))
+                hits = [part["query_id"].take(best.rows), found, best.scores]
+                yield pa.record_batch(hits, ["query_id", "ids", "score"])
+
+
+def index_shard(rows: pa.Table) -> pa.Table:
+    """A shard's rows in the order of its kd-tree, each with the number of its ``leaf``."""
+    rows = rows.take(pc.sort_indices(pc.list_element(rows["ids"], 0)))
+    n_leaves = 2 ** math.ceil(math.log2(max(len(rows) / LEAF_SIZE, 1)))
+    _, leaves = Splits.halving(as_matrix(rows["point"]), n_leaves)
+    numbers = np.arange(n_leaves).repeat(list(map(len, leaves)))
+    return rows.take(np.concatenate(leaves)).append_column("leaf", pa.array(numbers))
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix of doubles."""
+    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
+
+
+def _parts(queries: pa.RecordBatch, boxes: Boxes) -> Iterator[pa.RecordBatch]:
+    size = max(PAIRS_AT_ONCE // max(boxes.n_leaves, LEAF_SIZE), 1)
+    return (queries.slice(start, size) for start in range(0, len(queries), size))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the tile changes or its queries begin."""
+    for batch in filter(len, batches):
+        tiles = batch["tile"].to_numpy()
+        is_query = batch["leaf"].is_null().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((tiles[1:] != tiles[:-1]) | np.diff(is_query)) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]))

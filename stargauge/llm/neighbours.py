@@ -1,19 +1,40 @@
 """Approximate search for the largest inner products, by stable projections (Sun et al., 2014).
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. For each shard
-and block, a task indexes the shard's Gaussian projections in a kd-tree and verifies each query's
-projected neighbours, from near to far, until a chi-square test says that it has seen enough.
+One Gaussian projection takes all vectors into a few dimensions, where one kd-tree indexes them. Its
+top levels divide the vectors into cells, and each cell's own levels are built once, by a task. A
+query first searches its own cell. It then travels only to the cells whose box lies within the
+radius that a chi-square test leaves open, the nearest first. So each vector is shuffled a fixed
+number of times, however many queries there are.
 """
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm import chi_square
-from stargauge.llm.kernels.projected_search import search_tile
+from stargauge.llm.kernels.kd_tree import Boxes, Splits
+from stargauge.llm.kernels.projected_search import ProjectedSearch, as_matrix, index_shard
+from stargauge.llm.vectors import finite_vectors
+from stargauge.operators.joins import lookup
 from stargauge.operators.ordering import top_per_group
+from stargauge.session import shuffle_partitions
+from stargauge.sources.scratch import (
+    materialize,
+    materialize_measured,
+    release,
+    short_lived_shuffles,
+)
+
+SAMPLED_PER_CELL = 32
+# A query at the edge of its cell tries so many neighbouring ones before it goes any further.
+NEAR_CELLS = 4
+
+_CELL = ["length", "cell"]
+_HITS = "query_id bigint, ids array<bigint>, score double"
 
 
 def nearest_neighbours(
@@ -24,6 +45,7 @@ def nearest_neighbours(
     confidence: float = 0.98,
     shard_rows: int = 16_384,
     block_rows: int = 4_096,
+    sample_rows: int = 500_000,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
@@ -32,42 +54,151 @@ def nearest_neighbours(
     precision, and ties go to the smaller id. Every vector is indexed, and each true neighbour is
     found with a chance of at least ``confidence``. A query never finds its own id.
 
+    The top of the tree is fitted to at most ``sample_rows`` points, for cells of ``shard_rows``. A
+    cell that turns out far larger is cut into pieces. One that draws over ``block_rows`` queries,
+    and over twice the average, is shared by several tasks.
+
     Rows take no part if the id or the vector is null, or the vector is zero or has a null or
     non-finite component. Vectors meet only those of their own length. An id that is repeated counts
     once, with its greatest vector. Other columns are ignored, and an empty table gives no rows.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    limit = chi_square.quantile(confidence, dimensions)
+    # One more is sought, since it may be the query itself.
+    search = ProjectedSearch(k + 1, dimensions, chi_square.quantile(confidence, dimensions), seed)
+    with short_lived_shuffles(vectors.sparkSession):
+        index = _Index.build(vectors, search, shard_rows, sample_rows)
+        asked = _with_points(_usable(queries).withColumnRenamed("vec_id", "query_id"), search)
+        home = F.array(_cell(index.splits))
+        start = {"cells": home, "seen": home, "floor": F.lit(-math.inf)}
+        asked = materialize(asked.withColumns(start))
+        hits = index.visit(asked, block_rows)
+        for most_cells in (NEAR_CELLS, index.boxes.n_leaves):
+            routed = materialize(index.route(asked, hits, most_cells))
+            release(asked)
+            if (asked := routed).where(F.size("cells") > 0).isEmpty():
+                break
+            hits = hits.union(index.visit(asked, block_rows))
+        release(index.rows, index.cells, asked)
+    hits = hits.withColumn("vec_id", F.explode("ids")).where("vec_id != query_id")
+    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True, eq=False)
+class _Index:
+    """The stored ``rows`` of all shards, the ``pieces`` of all ``cells``, and the tree's top."""
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    search: ProjectedSearch
+    rows: DataFrame
+    cells: DataFrame
+    splits: Splits
+    boxes: Boxes
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, search: ProjectedSearch, shard_rows: int, sample_rows: int
+    ) -> "_Index":
+        """Index each distinct vector once. Its copies tie, so only the first few ids can rank."""
+        distinct, measured = materialize_measured(
+            top_per_group(_usable(vectors), ["embedding"], ["vec_id"], search.k)
+            .groupBy("embedding")
+            .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+            .transform(_with_points, search),
+            n=F.count("*"),
+        )
+        splits = _top_splits(distinct, measured["n"], shard_rows, sample_rows)
+        placed = distinct.withColumn("cell", _cell(splits))
+        pieces = F.ceil(F.count("*") / (2 * shard_rows)).alias("pieces")
+        cells = materialize(placed.groupBy(*_CELL).agg(pieces))
+        dealt = lookup(placed, cells, _CELL, "inner")
+        dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("ids"), "pieces")).drop("pieces")
+        schema = dealt.withColumn("leaf", F.col("piece")).schema
+        rows = materialize(dealt.groupBy(*_CELL, "piece").applyInArrow(index_shard, schema))
+        release(distinct)
+        return cls(search, rows, cells, splits, _boxes(rows, len(splits.axes), search.dimensions))
+
+    def route(self, asked: DataFrame, hits: DataFrame, most_cells: int) -> DataFrame:
+        """The queries still under way, with their new ``floor`` and their nearest new ``cells``."""
+        search, boxes = self.search, self.boxes
+
+        @F.arrow_udf("array<bigint>")
+        def reach(points: pa.Array, floors: pa.Array) -> pa.Array:
+            return search.route(boxes, points, floors)
+
+        ranked = top_per_group(hits, ["query_id"], [F.desc("score")], search.k)
+        floors = ranked.where(F.col("rank") == search.k).select("query_id", "score")
+        unseen = F.array_except(reach("point", "floor"), "seen")
         return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .withColumn("length", F.size("embedding"))
-            .groupBy("shard", "block", "length")
+            asked.where(F.size("cells") > 0)
+            .join(floors, "query_id", "left")
+            .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
+            .withColumn("cells", F.slice(unseen, 1, most_cells))
+            .withColumn("seen", F.concat("seen", "cells"))
+            .drop("score")
         )
 
-    def search(tile: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
-        # One more is sought, since it may be the query itself. Each shard has its own projections.
-        return search_tile(block, shard, k + 1, dimensions, limit, seed + tile[0].as_py())
+    def visit(self, asked: DataFrame, block_rows: int) -> DataFrame:
+        """A stored table of the hits that reach each query's ``floor`` in its ``cells``.
 
-    hits = (
-        tiled(queries, "block", blocks, "shard", shards)
-        .cogroup(tiled(vectors, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .where(F.col("query_id") != F.col("vec_id"))
-    )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+        A shard is sent twice only if it has twice the average load, which adds at most half in all.
+        """
+        visits = asked.withColumn("cell", F.explode("cells")).drop("cells", "seen")
+        loads, measured = materialize_measured(
+            visits.groupBy(*_CELL).count().join(self.cells, _CELL), mean=F.avg("count")
+        )
+        n_blocks = F.ceil(F.col("count") / max(block_rows, 2 * (measured["mean"] or 0)))
+        tile = F.xxhash64(*_CELL, "piece", "block").alias("tile")
+        shards = (
+            lookup(self.rows, loads, _CELL, "inner")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .select(tile, "embedding", "point", "leaf", "ids")
+        )
+        visitors = (
+            lookup(visits, loads, _CELL, "inner")
+            .withColumn("block", F.pmod(F.xxhash64("query_id"), n_blocks))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+            .select(tile, "embedding", "point", "query_id", "floor")
+        )
+        return materialize(
+            shards.unionByName(visitors, allowMissingColumns=True)
+            .repartition(shuffle_partitions(visits.sparkSession), "tile")
+            .sortWithinPartitions("tile", F.asc_nulls_last("leaf"), "query_id")
+            .mapInArrow(self.search.answer, _HITS)
+        )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    is_nonzero = F.exists("embedding", lambda component: component != 0)
-    return (
-        rows.where(F.isnotnull("vec_id") & is_finite & is_nonzero)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max("embedding").alias("embedding"))
-    )
+    return finite_vectors(rows.where(F.exists("embedding", lambda component: component != 0)))
+
+
+def _with_points(rows: DataFrame, search: ProjectedSearch) -> DataFrame:
+    point = F.arrow_udf(search.project, "array<double>")("embedding")
+    return rows.withColumns({"length": F.size("embedding"), "point": point})
+
+
+def _cell(splits: Splits) -> Column:
+    def locate(points: pa.Array) -> pa.Array:
+        return pa.array(splits.locate(as_matrix(points)))
+
+    return F.arrow_udf(locate, "bigint")("point")
+
+
+def _top_splits(points: DataFrame, n_points: int, shard_rows: int, sample_rows: int) -> Splits:
+    """The top levels of the tree, from a sample that depends on nothing but the ids."""
+    wanted = min(n_points / shard_rows, sample_rows / SAMPLED_PER_CELL)
+    n_cells = 2 ** math.ceil(math.log2(max(wanted, 1)))
+    size, draw = min(n_cells * SAMPLED_PER_CELL, sample_rows), F.xxhash64("ids")
+    thinned = points.where(draw % max(n_points // (2 * size), 1) == 0)
+    sample = thinned.orderBy(draw).limit(size).select("point").toArrow()["point"]
+    if not len(sample):
+        return Splits(np.zeros(1, np.int64), np.zeros(1))
+    return Splits.halving(as_matrix(sample), min(n_cells, 2 ** (len(sample).bit_length() - 1)))[0]
+
+
+def _boxes(rows: DataFrame, n_cells: int, dimensions: int) -> Boxes:
+    """The boxes of the top levels around all points. The sample bounds the number of cells."""
+    coordinates = [F.col("point")[axis] for axis in range(dimensions + 1)]
+    corners = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+    low, high = np.full((2, n_cells, len(coordinates)), np.nan)
+    for cell, *found in rows.groupBy("cell").agg(*corners).collect():
+        low[cell], high[cell] = found
+    return Boxes(low, high)

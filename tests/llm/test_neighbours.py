@@ -1,17 +1,35 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from stargauge.llm import chi_square
-from stargauge.llm.kernels.projected_search import ProjectedIndex
+from stargauge.llm import chi_square, neighbours
+from stargauge.llm.kernels import projected_search
+from stargauge.llm.kernels.hits import BestHits
+from stargauge.llm.kernels.projected_search import ProjectedSearch, Shard, as_matrix, index_shard
 from stargauge.llm.neighbours import nearest_neighbours
-from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
-from tests.llm.made_up import with_clashing_columns
+from tests.llm.made_up import embeddings
 
 
-def embeddings(spark, rows):
-    return with_clashing_columns(local_frame(spark, rows, "vec_id bigint, embedding array<float>"))
+def clustered(n_clusters: int, spread: float) -> np.ndarray:
+    """Unit vectors, in clusters of fifty."""
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(n_clusters, 32)).repeat(50, axis=0)
+    vectors += random.normal(0, spread, vectors.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def search_one_shard(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[BestHits, int]:
+    """The hits, and the number of inner products that they took."""
+    search = ProjectedSearch(k, 12, chi_square.quantile(0.95, 12), 0)
+    points, centres = (search.project(pa.array(it.tolist())) for it in (vectors, queries))
+    rows = index_shard(pa.table({"ids": [[at] for at in range(len(vectors))], "point": points}))
+    names = np.ravel(rows["ids"].to_pylist())
+    shard = Shard(names, vectors[names], as_matrix(rows["point"]), rows["leaf"].to_numpy())
+    best = BestHits(k, np.full(len(queries), -np.inf))
+    shard.search(queries, as_matrix(centres), best, search.limit)
+    return best, shard.n_products
 
 
 def test_recall_against_brute_force_across_shards_and_blocks(spark):
@@ -32,16 +50,52 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark):
     assert len(recalls) == 150 and np.mean(recalls) >= 0.95
 
 
-def test_the_stopping_test_spares_most_of_clustered_vectors():
-    random = np.random.default_rng(8)
-    vectors = random.normal(size=(100, 32)).repeat(50, axis=0) + random.normal(0, 0.2, (5000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, queries = ProjectedIndex(vectors, 12, 0, 32), vectors[::50]
+def test_the_stopping_test_spares_most_of_clustered_vectors(monkeypatch):
+    monkeypatch.setattr(projected_search, "LEAF_SIZE", 32)
+    queries = (vectors := clustered(100, 0.2))[::50]
 
-    found = set(zip(*index.search(queries, 10, chi_square.quantile(0.95, 12)), strict=True))
+    best, n_products = search_one_shard(queries, vectors, 10)
+    found = set(zip(best.rows, best.members, strict=True))
     nearest = np.argsort(-queries @ vectors.T)[:, :10]
     assert np.mean([(row, member) in found for (row, _), member in np.ndenumerate(nearest)]) > 0.95
-    assert index.n_verified < 0.1 * len(queries) * len(vectors)
+    assert n_products < 0.1 * len(queries) * len(vectors)
+
+
+def test_no_product_is_computed_twice_even_where_nothing_can_be_spared():
+    vectors = np.random.default_rng(10).normal(size=(2000, 64))
+    best, n_products = search_one_shard(vectors[:30], vectors, len(vectors))
+    assert n_products == len(best.rows) == 30 * len(vectors)
+
+
+def test_queries_visit_few_cells_of_clustered_vectors_however_many_there_are(spark, monkeypatch):
+    visit, n_visits = neighbours._Index.visit, []
+
+    def counting(index, asked, block_rows):
+        n_visits[-1] += asked.selectExpr("explode(cells)").count()
+        return visit(index, asked, block_rows)
+
+    monkeypatch.setattr(neighbours._Index, "visit", counting)
+    for matrix in (clustered(40, 0.03), clustered(160, 0.03)):
+        n_visits.append(0)
+        vectors = embeddings(spark, enumerate(matrix.tolist()))
+        found = nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, shard_rows=250)
+        pairs = set(found.select("query_id", "vec_id").collect())
+        nearest = np.argsort(-matrix[::20] @ matrix.T)[:, 1:21]
+        assert np.mean([(20 * row, it) in pairs for (row, _), it in np.ndenumerate(nearest)]) > 0.95
+    # Sending every query to every cell would take 800 and 12,800 visits.
+    assert n_visits[0] < 200 and n_visits[1] < 6 * n_visits[0]
+
+
+def test_an_overfull_cell_and_a_crowd_of_queries_are_divided_without_loss(shuffling):
+    matrix = clustered(20, 0.03).astype(np.float32).astype(np.float64)
+    asked = matrix[[*range(0, 1000, 50), *[7] * 200]]
+    queries = embeddings(shuffling, enumerate(asked.tolist(), 5000))
+    vectors = embeddings(shuffling, enumerate(matrix.tolist()))
+
+    sizes = {"shard_rows": 30, "block_rows": 10, "sample_rows": 128}
+    found = nearest_neighbours(queries, vectors, k=3, confidence=0.999999, **sizes)
+    nearest = np.ndenumerate(np.argsort(-asked @ matrix.T)[:, :3])
+    assert_same_rows(found.drop("score"), [(5000 + row, at + 1, it) for (row, at), it in nearest])
 
 
 def test_faulty_vectors_take_no_part_and_a_repeated_row_counts_once(spark):

@@ -1,102 +1,87 @@
 """Quality rules: two fixed limits, then a search for outliers within each language and source.
 
 Every text becomes a short vector of transformed statistics. The minimum covariance determinant
-estimate (Rousseeuw and Van Driessen, 1999) finds the centre and scatter of each group's most
-concentrated documents, which junk cannot pull towards itself. Documents that lie too far from that
-centre by Mahalanobis distance are rejected. Everything here runs as DataFrame operations, the
-matrix inverses included, so the number of groups has no limit.
+estimate finds the centre and scatter of each group's most concentrated documents, which junk cannot
+pull towards itself. Documents that lie too far from that centre by Mahalanobis distance are
+rejected. All scales come from the corpus, and everything runs as DataFrame operations.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm import chi_square
+from stargauge.llm.robust_scatter import MAX_STEPS, RobustScatter
 from stargauge.llm.text import WORD, bind, count_matches, whole_text, words
-from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.ordering import sum_before
-from stargauge.sources.scratch import (
-    materialize,
-    materialize_measured,
-    release,
-    short_lived_shuffles,
-)
+from stargauge.operators.joins import lookup
+from stargauge.sources.scratch import materialize, short_lived_shuffles
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 
-# Each transformed statistic, and the least spread that it is granted. Most texts have no symbol
-# and no repeat at all, so without that the scatter would be singular and the first one an outlier.
+# Each transformed statistic, and the variance that chance alone gives it. For a Poisson count n,
+# that of ln(n) is 1/n and that of sqrt(n) is 1/4. Repeated words come two windows at a time.
 FEATURES = {
-    "ln(n_words)": 1.0,
-    "ln(word_chars / n_words)": 0.15,
-    "sqrt(n_symbols / word_chars)": 0.04,
-    "sqrt(n_capitals / word_chars)": 0.07,
-    "sqrt(n_punctuation / word_chars)": 0.07,
-    "sqrt(n_dup_lines / n_lines)": 0.25,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    "ln(n_words)": "1 / n_words",
+    "ln(n_lines)": "1 / n_lines",
+    "ln(word_chars / n_words)": "1 / word_chars",
+    "sqrt(n_symbols / word_chars)": "1 / (4 * word_chars)",
+    "sqrt(n_capitals / word_chars)": "1 / (4 * word_chars)",
+    "sqrt(n_punctuation / word_chars)": "1 / (4 * word_chars)",
+    "sqrt(n_dup_lines / n_lines)": "1 / (4 * n_lines)",
+    "sqrt(n_repeat_words / n_words)": f"{2 * REPEAT_WINDOW} / (4 * n_words)",
 }
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-MAX_STEPS = 20
-# A fit is done when a step lowers no group's log determinant by more than this.
-TOLERANCE = 0.01
-# Distances are counted in bins of equal ratio, this many to a factor of e.
-BINS_PER_E = 32
-
-_SIZE = len(FEATURES)
-_PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
-_BYTES_PER_ESTIMATE = 8 * (_SIZE + 2) ** 2
-_WHOLE_CORPUS = 0
-
 
 def judge_quality(
     docs: DataFrame,
     groups: Sequence[str] = ("lang", "source"),
     support: float = 0.75,
     confidence: float = 0.9999,
-    min_group: int = 50,
+    corpus_weight: float = 100.0,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """``doc_id``, the base statistics, ``base_failed, kept, distance`` for every row of ``docs``.
+    """``doc_id``, the base statistics, ``base_failed, kept, distance, converged`` for every row.
 
     A text fails the base rules with under ten words or over a fifth of them in repeated windows.
     It is not kept, has no distance and does not enter the estimates. Each of those rests on the
     ``support`` share of its group, and keeps what a normal group would fill with ``confidence``.
+    Every group has its own estimate, in which the whole corpus's counts as ``corpus_weight`` more
+    documents. If it still moves after ``max_steps``, there is a warning and ``converged`` is false.
 
-    A null text is empty, and so fails. A null language or source is a value like any other.
-    Groups of under ``min_group`` documents are judged by the estimate of the whole corpus, and in
-    a corpus that small all that pass the base rules are kept. Repeated rows count each time and
-    ties in distance are treated alike. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and so fails. A text of any length is counted whole. A null language or
+    source is a value like any other. Copies and repeated rows each get a verdict of their own but
+    enter an estimate once, so that spam cannot become the norm. Ties in distance are treated alike.
+    Other columns are ignored, and no rows give no rows.
     """
+    estimator = RobustScatter(len(FEATURES), support, corpus_weight, max_steps)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    vector = F.array(*(F.expr(feature) / spread for feature, spread in FEATURES.items()))
+    vectors = {
+        name: F.when(~base_failed, F.array(*map(F.expr, terms)))
+        for name, terms in {"x": FEATURES.keys(), "noise": FEATURES.values()}.items()
+    }
     group = F.xxhash64(F.to_json(F.struct(*groups)))
     with short_lived_shuffles(docs.sparkSession):
         measured = materialize(
             docs.select("doc_id", group.alias("group"), F.inline(F.array(statistics(whole_text()))))
             .withColumn("base_failed", base_failed)
-            .withColumn("x", F.when(~base_failed, vector))
+            .withColumns(vectors)
         )
-        both_groups = F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group")
-        points = measured.where(~F.col("base_failed")).select(both_groups, "x")
-        estimates = robust_estimates(points, support, min_group)
-    overall = estimates.where(F.col("group") == _WHOLE_CORPUS).first()
-    fitted = lookup(measured, estimates, "group").withColumns(
-        {name: F.coalesce(name, F.lit(overall and overall[name])) for name in ("centre", "inverse")}
-    )
-    is_near = F.coalesce("squared", F.lit(0.0)) <= chi_square.quantile(confidence, _SIZE)
-    return _with_squared_distance(fitted).select(
+        estimates = estimator.fit(measured.where(~F.col("base_failed")))
+    is_near = F.col("squared") <= chi_square.quantile(confidence, len(FEATURES))
+    return estimator.with_distance(lookup(measured, estimates, "group")).select(
         "doc_id",
         *BASE_STATISTICS,
         "base_failed",
         (~F.col("base_failed") & is_near).alias("kept"),
         F.sqrt("squared").alias("distance"),
+        F.when(~F.col("base_failed"), F.col("converged")).alias("converged"),
     )
 
 
@@ -120,107 +105,6 @@ def statistics(text: Column) -> Column:
     return bind(words(text), lambda words: bind(lines, lambda lines: counts(words, lines)))
 
 
-def robust_estimates(points: DataFrame, support: float, min_group: int) -> DataFrame:
-    """``group, centre, inverse, log_det`` of the vectors ``x`` in each large enough ``group``.
-
-    From the medians, each concentration step refits to the points nearest to the last estimate,
-    which lowers the determinant. The identity is added to each scatter, as the least spread.
-    """
-    # Rounded values are few, so their exact median needs little memory in any group.
-    medians = F.array(*(F.median(F.round(F.col("x")[i], 1)) for i in range(_SIZE)))
-    identity = [float(i == j) for i in range(_SIZE) for j in range(_SIZE)]
-    estimates, measured = materialize_measured(
-        points.groupBy("group")
-        .agg(medians.alias("centre"), F.count("*").alias("n"))
-        .where(F.col("n") >= min_group)
-        .select("group", "centre", F.lit(identity).alias("inverse"))
-        .withColumn("log_det", F.lit(float("inf"))),
-        n=F.count("*"),
-    )
-    way = Lookup.choose(points.select("group"), measured["n"] * _BYTES_PER_ESTIMATE)
-    for _ in range(MAX_STEPS):
-        refitted, measured = materialize_measured(
-            _concentrate(way.join(points, estimates, "inner"), support), gain=F.max("gain")
-        )
-        release(estimates)
-        estimates = refitted
-        if (measured["gain"] or 0) <= TOLERANCE:
-            break
-    return estimates.drop("gain")
-
-
-def _concentrate(points: DataFrame, support: float) -> DataFrame:
-    """One concentration step in one pass: sum the moments by bin of distance, keep the near bins.
-
-    The bin in which the support ends counts in part, so that the share is met exactly.
-    """
-    terms = {f"m{i}": f"d{i}" for i in range(_SIZE)} | {f"m{i}{j}": f"d{i}*d{j}" for i, j in _PAIRS}
-    bins = (
-        _with_squared_distance(points)
-        .groupBy("group", F.floor(F.log1p("squared") * BINS_PER_E).alias("bin"))
-        .agg(
-            F.count("*").alias("n"),
-            F.max("log_det").alias("log_det"),
-            *(F.max(F.col("centre")[i]).alias(f"c{i}") for i in range(_SIZE)),
-            *(F.sum(F.expr(term)).alias(name) for name, term in terms.items()),
-        )
-    )
-    wanted = support * F.sum("n").over(Window.partitionBy("group"))
-    share = F.least((wanted - sum_before(F.col("n"), ["group"], ["bin"])) / F.col("n"), F.lit(1.0))
-    moments = (
-        bins.withColumn("share", share)
-        .where(F.col("share") > 0)
-        .groupBy("group")
-        .agg(
-            F.max("log_det").alias("before"),
-            *(F.max(f"c{i}").alias(f"c{i}") for i in range(_SIZE)),
-            *(F.expr(f"sum(share * {name}) / sum(share * n)").alias(name) for name in terms),
-        )
-    )
-    # The inner part of a normal cloud is narrower than the whole by this known factor.
-    widening = support / chi_square.cdf(chi_square.quantile(support, _SIZE), _SIZE + 2)
-    scatter = ", ".join(
-        f"{widening}D * (m{min(i, j)}{max(i, j)} - m{i} * m{j}) + {int(i == j)}"
-        for i in range(_SIZE)
-        for j in range(_SIZE)
-    )
-    return moments.select(
-        "group",
-        F.array(*(F.col(f"c{i}") + F.col(f"m{i}") for i in range(_SIZE))).alias("centre"),
-        F.inline(F.array(_invert(F.expr(f"array({scatter})")))),
-        "before",
-    ).selectExpr("group", "centre", "inverse", "log_det", "before - log_det AS gain")
-
-
-def _invert(matrix: Column) -> Column:
-    """``inverse, log_det`` of a positive definite matrix stored row by row, by Gauss-Jordan."""
-
-    def eliminate(state: Column, k: Column) -> Column:
-        entries = state["inverse"]
-        pivot = entries[k * (_SIZE + 1)]
-
-        def entry(value: Column, slot: Column) -> Column:
-            row, column = (slot / _SIZE).cast("int"), slot % _SIZE
-            return (
-                F.when((row == k) & (column == k), 1 / pivot)
-                .when(row == k, value / pivot)
-                .when(column == k, -value / pivot)
-                .otherwise(value - entries[row * _SIZE + k] * entries[k * _SIZE + column] / pivot)
-            )
-
-        log_det = state["log_det"] + F.log(pivot)
-        return F.struct(F.transform(entries, entry).alias("inverse"), log_det.alias("log_det"))
-
-    start = F.struct(matrix.alias("inverse"), F.lit(0.0).alias("log_det"))
-    return F.aggregate(F.lit(list(range(_SIZE))), start, eliminate)
-
-
-def _with_squared_distance(points: DataFrame) -> DataFrame:
-    offsets = {f"d{i}": F.expr(f"x[{i}] - centre[{i}]") for i in range(_SIZE)}
-    terms = (f"{1 + (i < j)} * inverse[{i * _SIZE + j}] * d{i} * d{j}" for i, j in _PAIRS)
-    return points.withColumns(offsets).withColumn("squared", F.expr(" + ".join(terms)))
-
-
 def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a window that occurs more than once.
 

@@ -2,12 +2,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from stargauge.llm.quality_rules import BASE_STATISTICS, FEATURES, judge_quality, robust_estimates
+from stargauge.llm import chi_square
+from stargauge.llm.quality_rules import BASE_STATISTICS, FEATURES, judge_quality
+from stargauge.llm.robust_scatter import RobustScatter
 from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words_of
 
+POINTS = "group bigint, x array<double>, noise array<double>"
+
 
 def base_statistics(text: str | None) -> tuple:
     """The five counts and whether they fail the base rules, in plain Python."""
@@ -17,8 +22,23 @@ def base_statistics(text: str | None) -> tuple:
     counts = Counter(windows)
     repeated = {at + step for at, it in enumerate(windows) if counts[it] > 1 for step in range(5)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
-    counted = len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
-    return *counted, len(words) < 10 or 5 * len(repeated) > len(words)
+    counted = len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines))
+    return *counted, len(repeated), len(words) < 10 or 5 * len(repeated) > len(words)
+
+
+def plain_estimate(x, noise, centre, scatter, prior_weight: float) -> tuple[np.ndarray, ...]:
+    """The centre, scatter and floor after many concentration steps, each by a full sort."""
+    size, floor, prior = x.shape[1], np.exp(np.log(noise).mean(axis=0)), (centre, scatter)
+    widening = 0.75 / chi_square.cdf(chi_square.quantile(0.75, size), size + 2)
+    own = 0.75 * len(x) / (0.75 * len(x) + prior_weight)
+    for _ in range(50):
+        squared = ((x - centre) @ np.linalg.inv(scatter) * (x - centre)).sum(axis=1)
+        weights = np.clip(0.75 * len(x) - squared.argsort().argsort(), 0, 1)
+        shift = np.average(x, axis=0, weights=weights) - prior[0]
+        spread = np.cov(x.T, aweights=weights, bias=True) + (1 - own) * np.outer(shift, shift)
+        centre = prior[0] + own * shift
+        scatter = own * (widening * spread + np.diag(floor)) + (1 - own) * prior[1]
+    return centre, scatter, floor
 
 
 def test_base_statistics_equal_a_plain_count(spark):
@@ -57,20 +77,58 @@ def test_estimates_recover_a_correlated_cloud_beside_a_cluster_of_outliers(spark
     mixing = 10 * (np.eye(size) + 0.3)
     cloud = random.normal(size=(6000, size)) @ mixing
     outliers = random.normal(size=(600, size)) + 200 * np.eye(size)[0]
-    rows = [(1, point) for point in cloud.tolist()]
-    rows += [(2, point) for point in np.vstack([cloud, outliers]).tolist()]
+    rows = [(1, point, [1.0] * size) for point in cloud.tolist()]
+    rows += [(2, point, [1.0] * size) for point in np.vstack([cloud, outliers]).tolist()]
 
-    points = local_frame(spark, rows, "group bigint, x array<double>")
-    clean, spoiled = robust_estimates(points, 0.75, 50).orderBy("group").collect()
-    inverse = np.reshape(clean.inverse, (size, size))
+    points = local_frame(spark, rows, POINTS)
+    clean, spoiled = RobustScatter(size).fit(points).orderBy("group").collect()
+    inverse = np.linalg.inv(np.reshape(clean.scatter, (size, size)))
     assert np.abs(mixing @ inverse @ mixing - np.eye(size)).max() < 0.15
     assert abs(clean.log_det + np.linalg.slogdet(inverse)[1]) < 1e-9
     assert np.abs(spoiled.centre).max() < 1.5
 
 
-def test_too_few_documents_are_judged_by_the_base_rules_alone(spark):
+def test_distances_equal_those_of_a_plain_fit_in_groups_of_any_size(spark):
+    random, groups = np.random.default_rng(17), np.repeat(range(4), [1, 6, 49, 90])
+    x = random.standard_t(4, (len(groups), 3)) @ random.normal(size=(3, 3)) + groups[:, None]
+    x, noise = (x * [100, 1, 0.1]).round(3), random.uniform(0.001, 0.01, x.shape)
+    low, median, high = np.percentile(x, [25, 50, 75], axis=0)
+    start = np.diag(((high - low) / 1.349) ** 2 + np.exp(np.log(noise).mean(axis=0)))
+    prior, expected = plain_estimate(x, noise, median, start, 0)[:2], []
+    for group in range(4):
+        own = x[groups == group], noise[groups == group]
+        centre, scatter, floor = plain_estimate(*own, *prior, 20)
+        for offset, variance in zip(own[0] - centre, own[1], strict=True):
+            widened = scatter + np.diag(np.maximum(variance - floor, 0))
+            expected.append((group, offset @ np.linalg.solve(widened, offset), True))
+
+    points = local_frame(spark, zip(groups, x.tolist(), noise.tolist(), strict=True), POINTS)
+    estimator = RobustScatter(3, prior_weight=20)
+    found = estimator.with_distance(points.join(estimator.fit(points), "group"))
+    assert_same_rows(found.select("group", "squared", "converged"), expected)
+
+
+def test_groups_of_nearly_the_same_size_are_judged_alike_and_a_broken_correlation_is_seen(spark):
+    luck = random.Random(18)
+    tables = [prose(luck, luck.randint(100, 900), 12).replace(" ", " | ") for _ in range(50)]
+    sizes = [round(luck.lognormvariate(6.2, 0.9)) for _ in range(400)]
+    rows = [(0, prose(luck, n_words, luck.randint(9, 15)), "en", "web") for n_words in sizes]
+    rows += [(0, text, "en", f"{n} tables") for n in (49, 50) for text in tables[:n]]
+    # Ordinary texts have as many words as each of these, and as many lines, but never both.
+    rows += [(1, prose(luck, 2000, 200), "en", "web"), (1, prose(luck, 130, 1), "en", "web")]
+    rows += [(0, prose(luck, 2000, 12), "en", "web"), (0, prose(luck, 120, 12), "en", "web")]
+
+    judged = judge_quality(documents(spark, [(at, *row[1:]) for at, row in enumerate(rows)]))
+    judged = judged.orderBy("doc_id").toPandas()
+    assert list(judged.kept) == [not row[0] for row in rows] and judged.converged.all()
+    assert list(judged.distance[400:449]) == pytest.approx(list(judged.distance[449:498]), rel=0.1)
+
+
+def test_a_lone_document_is_kept_and_a_fit_that_was_cut_short_says_so(spark):
     docs = documents(spark, [(1, prose(random.Random(16), 10)), (2, "too short")])
-    assert_same_rows(judge_quality(docs).select("kept", "distance"), [(True, None), (False, None)])
+    with pytest.warns(RuntimeWarning, match="did not converge in 1 steps"):
+        judged = judge_quality(docs, max_steps=1).select("kept", "distance", "converged")
+    assert_same_rows(judged, [(True, 0.0, False), (False, None, None)])
 
 
 def test_no_documents_give_no_verdicts(spark):

@@ -1,7 +1,8 @@
 """Creating a Spark session and working with one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -46,6 +47,17 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str | int]) -> list
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Like :func:`set_if_unset`, but the session is left as it was when the block ends."""
+    changed = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from stargauge.session import set_if_unset
+from stargauge.session import temporary_defaults
 from stargauge.sources import files
 
 # Keys and fitted values hardly repeat, so dictionaries would only cost time and hide the true size.
@@ -77,6 +77,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether :func:`materialize` returned this very table."""
+    return rows in _table_folders
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned and that nothing will read again.
 
@@ -87,15 +92,9 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free each step's shuffle files when its table is stored, not at some garbage collection."""
-    changed = set_if_unset(spark, SHUFFLE_CLEANUP)
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
+    return temporary_defaults(spark, SHUFFLE_CLEANUP)
 
 
 def _application_folder(spark: SparkSession) -> files.NewFolder:

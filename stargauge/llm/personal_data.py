@@ -2,9 +2,8 @@
 
 The entities of the four kinds are seeds, and so are values that a text itself labels as private.
 The words around them induce lexical patterns, such as ``contact: {}``. Patterns and instances then
-score each other on the graph of which occurs in which, as in Snowball (Agichtein and Gravano,
-2000), and an unseen identifier that trusted patterns hold becomes a span too. Everything here runs
-as DataFrame operations.
+score each other on the graph of which occurs in which, and an unseen identifier that a trusted
+pattern holds becomes a span too. Everything here runs as DataFrame operations.
 """
 
 from collections.abc import Sequence
@@ -13,40 +12,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.llm.text import bind, whole_text
+from stargauge.llm.bootstrapping import Bootstrap, use_key
+from stargauge.llm.mentions import (
+    BASE_FORMS,
+    IDENTIFIER,
+    find_mentions,
+    plain_word_patterns,
+    text_digest,
+)
+from stargauge.llm.text import bind
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
-IDENTIFIER = "identifier"
-# The form of each kind. Possessive repeats and the look-behinds change no match: they keep the
-# search linear in a long run of letters or digits, and keep it off the call stack.
-FORMS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    IDENTIFIER: r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+",
-}
-KINDS = list(FORMS)
-BASE_KINDS = KINDS[:-1]
-# The characters on either side of a mention from which its patterns are read.
-CONTEXT_CHARS = 64
-# Patterns for the names of fields that hold a credential or an identity number.
+BASE_KINDS = list(BASE_FORMS)
+KINDS = [*BASE_KINDS, IDENTIFIER]
+# Patterns for the names of fields that can only hold a credential or an identity number.
 PRIVATE_FIELDS = (
-    "(?:access|api|private|secret)[ _-]?key",
+    "(?:access|api|auth|private|secret)[ _-]?(?:key|token)",
     "iban",
     "passport",
     "passw(?:or)?d",
-    "secret",
     "ssn",
-    "token",
 )
-# A seed is redacted wherever it stands, so a field's value must be too long to be a common number.
-MIN_FIELD_CHARS = 9
+# Names that often label a credential, but have harmless meanings too.
+HINTS = ("secret", "token")
 
-_OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_SEPARATOR = r"[^\p{L}\p{N}\n]{0,6}"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, covered: bigint>>"
 _BLOCK_CHARS = 256
 
@@ -78,7 +69,7 @@ class Findings:
         return rows.select("row.*")
 
     def _attach(self, docs: DataFrame) -> DataFrame:
-        keyed = docs.select(F.struct("*").alias("row"), _digest())
+        keyed = docs.select(F.struct("*").alias("row"), text_digest())
         spans = F.coalesce("spans", F.array().cast(_SPANS))
         return lookup_for_texts(keyed, self.spans, "digest").withColumn("spans", spans)
 
@@ -90,36 +81,32 @@ def extract(
     min_confidence: float = 0.6,
     doubt: float = 2.0,
     fields: Sequence[str] = PRIVATE_FIELDS,
+    hints: Sequence[str] = HINTS,
 ) -> Findings:
     """Find the personal data in every whole ``text``.
 
     Matches of a base kind are leftmost and do not overlap within the kind. Those that fail their
-    check (octets, Luhn, number of digits) are dropped. The rest are always spans. A run of six
-    or more letters, digits, ``_`` and ``-`` that has a digit and touches no base span is a
-    candidate identifier. It is a span if it is one of ``seeds``, if it has nine or more characters
-    and some text assigns it to one of the ``fields``, or if it is discovered in one of the
-    ``passes``. A pattern's confidence is the mean of its distinct instances' confidence, as if it
-    had ``doubt`` further instances with none. From ``min_confidence`` on it is trusted.
-
-    Null and empty texts have no spans. Copies of a text count once and get the same spans. No
-    other column is read, and no rows give no findings.
+    check (octets, Luhn, number of digits) are dropped. The rest are always spans.
+
+    A candidate identifier is a run that has a digit, or whatever follows ``:`` or ``=`` up to its
+    closing quote or white space, of any length. It is always a span if it is one of ``seeds`` or is
+    assigned to one of the ``fields``. Values of the ``hints`` only induce patterns. They and all
+    other candidates become spans by the :mod:`~stargauge.llm.bootstrapping`, through a trusted
+    pattern of their own or because most occurrences of the same value have one.
+
+    Null and empty texts have no spans, and a long text takes time in proportion to its length.
+    Copies of a text get the same spans. Each counts towards a pattern's precision, but none adds to
+    its support. No other column is read, and no rows give no findings.
     """
+    bootstrap = Bootstrap(passes, min_confidence, doubt)
+    is_certain = F.col("is_certain") | F.col("instance").isin(*seeds)
     with short_lived_shuffles(docs.sparkSession):
-        mentions = materialize(_mentions(docs, fields))
-        is_seed = F.col("is_certain") | F.col("instance").isin(*seeds)
-        known = mentions.where(is_seed).select("instance", F.lit(1.0).alias("confidence"))
-        graph = materialize(
-            mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-        )
-        instances = materialize(known.distinct())
-        patterns = graph.select("pattern", F.lit(0.0).alias("confidence")).limit(0)
-        for _ in range(passes):
-            outdated = instances, patterns
-            patterns = materialize(_trusted_patterns(graph, instances, min_confidence, doubt))
-            instances = materialize(_supported_instances(graph, patterns, known))
-            release(*outdated)
-        spans = materialize(_spans_by_text(lookup(mentions, instances, "instance", "semi")))
-        release(mentions, graph, instances)
+        found = find_mentions(docs, fields, hints)
+        mentions = materialize(found.withColumn("is_certain", is_certain))
+        accepted, patterns = bootstrap.run(mentions, plain_word_patterns(docs))
+        private = lookup(mentions.select("*", use_key()), accepted, "use", "semi")
+        spans = materialize(_spans_by_text(private))
+        release(mentions, accepted)
     return Findings(spans, patterns)
 
 

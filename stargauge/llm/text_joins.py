@@ -11,6 +11,11 @@ from stargauge.sources.sizing import broadcast_limit, estimated_bytes
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def fits_broadcast(decisions: DataFrame) -> bool:
+    """Whether :func:`lookup_for_texts` would leave the texts where they are."""
+    return broadcast_limit(decisions) >= 0 and estimated_bytes(decisions) <= MAX_BROADCAST_BYTES
+
+
 def lookup_for_texts(
     docs: DataFrame, decisions: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -20,6 +25,6 @@ def lookup_for_texts(
     broadcast up to a fixed size even where the session's limit is lower, unless that forbids all
     broadcasts. A larger one is joined by a salted shuffle.
     """
-    if broadcast_limit(docs) >= 0 and estimated_bytes(decisions) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(decisions):
         return docs.join(F.broadcast(decisions), on, how)
     return lookup(docs, decisions, on, how)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.kernels.words import shingle_sets
-from stargauge.llm.linking import Linker, with_both_sides
+from stargauge.llm.linking import Linker
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, least_overlap, prefix_postings
-from stargauge.llm.text import on_texts, text_key, use_small_batches
+from stargauge.llm.text import on_texts, small_batches, text_key
 from stargauge.llm.text_joins import lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
@@ -36,7 +36,8 @@ def similarity_components(
     smallest ``doc_id`` that links reach, and is null only if all of them are.
 
     Null and wordless texts have no shingles and link with nothing. Repeated rows link with each
-    other and are repeated. Other columns are ignored, and no rows give no rows.
+    other and are repeated. A text of any length is compared whole, at eight bytes for each shingle.
+    Other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, exact_share(threshold))
     return grouped.select(
@@ -70,17 +71,19 @@ def similar_pairs(
 
     A text stands under the smallest ``doc_id`` of its copies, and the smaller id comes first.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         rows, linker, postings = _index(docs, shingle_words, exact_share(threshold))
         links = materialize(linker.links(postings))
         names = materialize(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id")))
-    named = with_both_sides(links, names)
+    named = links
+    for side in "ab":
+        named = lookup(named, names.toDF(f"{side}_id", side), f"{side}_id", "inner", origin=links)
     return named.selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS other_id", "similarity")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """``doc_id, id, n`` of each row, and the ``size`` and ``first`` row of its group if any."""
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         rows, linker, postings = _index(docs, shingle_words, threshold)
         roots = linker.components(postings).toDF("id", "root")
         group = F.coalesce("root", "id").alias("group")
@@ -105,7 +108,6 @@ def _index(
         kernel = partial(shingle_sets, size=shingle_words, share=share)
         return on_texts(kernel, "struct<n: bigint, shingles: array<bigint>>").alias("set")
 
-    use_small_batches(docs.sparkSession)
     keyed = docs.select("doc_id", "text", text_key().alias("id"))
     probed_share = min(1 - threshold + PROBE_MARGIN, 1.0)
     probes = materialize(

@@ -1,117 +1,183 @@
-"""Min-hashes of the paragraphs and passages of texts, and cutting the repeated ones out."""
+"""The paragraphs and segments of texts, their MinHash bands, and cutting the repeated ones out."""
 
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stargauge.llm.kernels.ragged import Ragged, as_lists, bytes_of
+from stargauge.llm.kernels.ragged import Ragged, as_lists, bytes_of, hashes_of, ranges
 from stargauge.llm.kernels.words import GOLDEN, WordRuns, scramble
 
 # Tab, line feed, vertical tab, form feed, carriage return and space.
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# The lowest bits of a unit's id are its tag, which is enough to find it again in its own text.
+TAG_BITS = 16
+TAG_MASK = np.uint64(2**TAG_BITS - 1)
 
 
-class Sketcher(NamedTuple):
-    """Paragraphs are lines of ``min_words`` or more. A passage is that many words in a row."""
+class Banding(NamedTuple):
+    """How texts are cut into units, and into how many ``bands`` of ``rows`` each unit is hashed."""
 
     min_words: int
     shingle_words: int
+    threshold: Fraction
     bands: int
     rows: int
 
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        """Per text: ``n_words``, ``paragraphs`` with ``id`` and ``bands``, and ``anchors``."""
-        runs, starts, stops, paragraphs = self._read(texts)
-        shingles = runs.shingles(self.shingle_words, starts, stops)
-        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(starts), 1))
-        multipliers = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | 1
-        for number, multiplier in enumerate(multipliers):
-            least = Ragged(shingles.values * multiplier, shingles.offsets).reduce(np.minimum)
-            keys[:, number // self.rows] = keys[:, number // self.rows] * GOLDEN + least
-        bands = Ragged(keys.ravel(), np.arange(len(starts) + 1) * self.bands)
-        anchors = self._anchors(runs)
-        is_new = anchors.values != np.roll(anchors.values, 1)
-        is_new[anchors.offsets[:-1][anchors.lengths > 0]] = True
-        columns = {
-            "n_words": np.diff(runs.offsets),
-            "paragraphs": _nested(paragraphs, "bands", bands),
-            "anchors": anchors.where(is_new).distinct().to_arrow(),
-        }
-        return pa.StructArray.from_arrays(columns.values(), columns)
-
-    def evidence(self, texts: pa.Array, ids: pa.Array, anchors: pa.Array) -> pa.Array:
-        """Per text: these ``paragraphs`` with their shingles, and the anchors' ``passages``."""
-        runs, starts, stops, paragraphs = self._read(texts)
-        wanted = _is_listed(paragraphs, ids)
-        sets = runs.shingles(self.shingle_words, starts[wanted], stops[wanted]).distinct()
-        passages = runs.windows(self.min_words).where(_is_listed(self._anchors(runs), anchors))
-        columns = {
-            "paragraphs": _nested(paragraphs.where(wanted), "shingles", sets),
-            "passages": passages.distinct().to_arrow(),
-        }
-        return pa.StructArray.from_arrays(columns.values(), columns)
-
-    def cut(
-        self, texts: pa.Array, ids: pa.Array, passages: pa.Array, is_copy: pa.Array
-    ) -> pa.Array:
-        """Each ``text`` without these paragraphs and passages, and the ``removed`` word ranges."""
-        runs, starts, stops, paragraphs = self._read(texts)
-        windows = runs.windows(self.min_words)
-        places = np.flatnonzero(_is_listed(windows, passages))
-        places += (runs.offsets - windows.offsets)[windows.owners[places]]
-        doomed, copies = _is_listed(paragraphs, ids), is_copy.to_numpy(zero_copy_only=False)
-        opening = np.concatenate([starts[doomed], places, runs.offsets[:-1][copies]])
-        closing = np.concatenate([stops[doomed], places + self.min_words, runs.offsets[1:][copies]])
-        size = runs.offsets[-1] + 1
-        depth = np.cumsum(np.bincount(opening, None, size) - np.bincount(closing, None, size))
-        marks = Ragged(depth[:-1] > 0, runs.offsets).lists()
-        shortened = list(map(_without_words, bytes_of(texts).lists(), marks))
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.array(shortened, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
-
-    def _read(self, texts: pa.Array) -> tuple[WordRuns, np.ndarray, np.ndarray, Ragged]:
-        """The words, where the paragraphs start and stop among them, and each text's paragraphs."""
+    def slack(self, width: int) -> int:
+        """How many last words of two similar segments of this width may differ."""
+        return int((width - self.shingle_words + 1) * (1 - self.threshold) / (1 + self.threshold))
+
+    def scales(self) -> list[tuple[int, int]]:
+        """The width of the short and of the long segments, and the most words between two starts.
+
+        Any ``min_words`` in a row hold a whole short segment. A long one is still similar after an
+        edit. At either scale the segments leave no gap, even without their slack.
+        """
+        least = self.min_words
+        short = next(
+            width
+            for width in range(self.shingle_words, least + 1)
+            if least - width + 1 <= width - self.slack(width)
+        )
+        return [(short, least - short + 1), (least, least - self.slack(least))]
+
+
+class Units:
+    """The paragraphs and segments of some texts, in the order of their first words.
+
+    A segment begins at a shingle whose hash is the least of those around it, so all copies of a
+    passage are cut alike wherever they stand. Its *salt* confines it to segments that begin so too.
+    """
+
+    def __init__(self, texts: pa.Array, banding: Banding):
         lines = pc.split_pattern(texts, "\n")
-        runs, first_lines = WordRuns(lines.flatten()), lines.offsets.to_numpy()
-        starts, stops = runs.offsets[:-1], runs.offsets[1:]
-        runs.offsets = runs.offsets[first_lines]
-        is_long = stops - starts >= self.min_words
-        paragraphs = Ragged(runs.hash(starts, stops), first_lines).where(is_long)
-        return runs, starts[is_long], stops[is_long], paragraphs
-
-    def _anchors(self, runs: WordRuns) -> Ragged:
-        """For each passage of each text, the least hash of the half-length runs within it."""
-        halves = runs.windows((self.min_words + 1) // 2)
-        width, covered, least = self.min_words // 2 + 1, 1, halves.values
-        while covered < width:
-            step = min(covered, width - covered)
-            least = np.minimum(least, np.roll(least, -step))
-            covered += step
-        room = np.repeat(halves.offsets[1:], halves.lengths) - np.arange(len(least))
-        return Ragged(least, halves.offsets).where(room >= width)
-
-
-def _nested(paragraphs: Ragged, name: str, hashes: Ragged) -> pa.Array:
-    fields = [paragraphs.values.view(np.int64), hashes.to_arrow()]
-    return as_lists(paragraphs.offsets, pa.StructArray.from_arrays(fields, ["id", name]))
-
-
-def _is_listed(hashes: Ragged, lists: pa.Array) -> np.ndarray:
-    """Whether each hash is in the list of its own text. A null list is empty."""
-    found = Ragged(np.zeros(len(hashes.values), dtype=bool), hashes.offsets)
-    for own, marks, listed in zip(hashes.lists(), found.lists(), lists, strict=True):
-        if listed.is_valid and len(listed):
-            ordered = np.sort(listed.values.to_numpy().view(np.uint64))
-            marks[:] = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
-    return found.values
-
-
-def _without_words(text: np.ndarray, is_cut: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
+        self.banding, self.runs = banding, WordRuns(lines.flatten())
+        line_offsets = self.runs.offsets
+        self.runs.offsets = offsets = line_offsets[lines.offsets.to_numpy()]
+        places = np.arange(max(offsets[-1] - banding.shingle_words + 1, 0))
+        self.shingles = self.runs.hash(places, places + banding.shingle_words)
+
+        is_long = np.diff(line_offsets) >= banding.min_words
+        starts, stops = line_offsets[:-1][is_long], line_offsets[1:][is_long]
+        kinds, anchors = [(starts, stops, stops, np.zeros(len(starts), np.uint64))], []
+        for width, spacing in banding.scales():
+            windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width - spacing + 2, 0))
+            anchors.append((windows, _least_places(self.shingles, spacing)[windows.values]))
+            starts = anchors[-1][1][np.diff(anchors[-1][1], prepend=-1) > 0]
+            salts = self.shingles[starts] + np.uint64(width)
+            kinds.append((starts, starts + width, starts + width - banding.slack(width), salts))
+        # Where each passage of min_words starts, and where the short segment within it does.
+        self._passages, self._anchors = anchors[0]
+        fields = list(map(np.concatenate, zip(*kinds, strict=True)))
+        order = np.argsort(fields[0], kind="stable")
+        self.starts, self.stops, self.sure_stops, self.salts = (field[order] for field in fields)
+        ids = self.runs.hash(self.starts, self.stops) + self.salts
+        self.ids = Ragged(ids, np.searchsorted(self.starts, offsets))
+
+    def bands(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row for each chosen unit, with a hash of the min-hashes of each band."""
+        bands, rows = self.banding.bands, self.banding.rows
+        ends = self.stops[chosen] - self.banding.shingle_words + 1
+        edges = np.column_stack([self.starts[chosen], ends]).ravel()
+        shingles = np.append(self.shingles.astype(np.uint32), np.uint32(0))
+        keys = self.salts[chosen, None] + scramble(np.arange(bands, dtype=np.uint64))
+        multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32)
+        for number, multiplier in enumerate(multipliers | 1):
+            least = np.minimum.reduceat(shingles * multiplier, edges)[::2]
+            keys[:, number // rows] = keys[:, number // rows] * GOLDEN + least
+        return scramble(keys)
+
+    def sets(self, chosen: np.ndarray) -> Ragged:
+        """The distinct salted shingles of each chosen unit."""
+        sizes = (self.stops - self.starts)[chosen] - self.banding.shingle_words + 1
+        places = ranges(self.starts[chosen], sizes)
+        salted = self.shingles[places.values] + scramble(self.salts[chosen]).repeat(sizes)
+        return Ragged(salted, places.offsets).distinct()
+
+    def passages_around(self, chosen: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """Where the passages start that are anchored like a chosen unit, and each text's hashes."""
+        is_start = np.zeros(len(self.shingles), bool)
+        is_start[self.starts[chosen]] = True
+        starts, offsets = self._passages.where(is_start[self._anchors])
+        return starts, Ragged(self.runs.hash(starts, starts + self.banding.min_words), offsets)
+
+
+def evidence(texts: pa.Array, marks: pa.Array, banding: Banding) -> pa.Array:
+    """Per text: the ``ids`` of the marked units, their ``sets``, and the ``passages`` around them.
+
+    A mark is twice a unit's tag, plus one if its set is wanted.
+    """
+    units, listed = Units(texts, banding), hashes_of(marks)
+    tags = Ragged(units.ids.values & TAG_MASK, units.ids.offsets)
+    marked = Ragged(listed.values >> 1, listed.offsets)
+    collides = _is_listed(tags, marked)
+    is_wanted = _is_listed(tags, marked.where(listed.values & 1))
+    wanted, bands = units.ids.where(is_wanted), units.bands(is_wanted)
+    fields = {
+        "id": wanted.values.view(np.int64),
+        "bands": Ragged(bands.ravel(), np.arange(len(bands) + 1) * banding.bands).to_arrow(),
+        "shingles": units.sets(is_wanted).to_arrow(),
+    }
+    columns = {
+        "ids": units.ids.where(collides).distinct().to_arrow(),
+        "sets": as_lists(wanted.offsets, pa.StructArray.from_arrays(fields.values(), fields)),
+        "passages": units.passages_around(collides)[1].distinct().to_arrow(),
+    }
+    return pa.StructArray.from_arrays(columns.values(), columns)
+
+
+def cut(texts: pa.Array, ids: pa.Array, own_passages: pa.Array, banding: Banding) -> pa.Array:
+    """Each ``text`` without the units of these ids, the ``removed`` word ranges, and ``n_banded``.
+
+    A cut is the units without their slack, whose words ``n_banded`` counts. It grows to its exact
+    ends over the passages around them that are not the text's own. One that stays short is not
+    made.
+    """
+    units = Units(texts, banding)
+    offsets, is_repeated = units.runs.offsets, _is_listed(units.ids, hashes_of(ids))
+    banded = _covered(units.starts[is_repeated], units.sure_stops[is_repeated], offsets[-1])
+    starts, passages = units.passages_around(is_repeated)
+    starts = starts[~_is_listed(passages, hashes_of(own_passages))]
+    grown = banded | _covered(starts, starts + banding.min_words, offsets[-1])
+    shortened = []
+    for text, first, last in zip(bytes_of(texts).lists(), offsets, offsets[1:]):
+        is_cut = grown[first:last]
+        edges = np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2)
+        edges = edges[edges[:, 1] - edges[:, 0] >= banding.min_words]
+        is_cut = _covered(*edges.T, len(is_cut))
+        n_banded = np.count_nonzero(is_cut & banded[first:last])
+        shortened.append((_without_words(text, is_cut), [*map(tuple, edges.tolist())], n_banded))
+    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    fields = {"text": pa.string(), "removed": spans, "n_banded": pa.int64()}
+    return pa.array(shortened, pa.struct(fields))
+
+
+def _least_places(hashes: np.ndarray, count: int) -> np.ndarray:
+    """For each place, that of the least of so many hashes from there on. The first wins a tie."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < count:
+        step = min(covered, count - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least.astype(np.uint32).astype(np.int64)
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of so many words lies in any of these ranges."""
+    opened, closed = (np.bincount(places, minlength=size + 1) for places in (starts, stops))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _is_listed(hashes: Ragged, lists: Ragged) -> np.ndarray:
+    """Whether each hash is in the list of its own text."""
+    own, listed = (it.values + scramble(it.owners.astype(np.uint64)) for it in (hashes, lists))
+    return pc.is_in(own, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _without_words(text: np.ndarray, is_cut: np.ndarray) -> bytes:
     """A word goes together with the white space that follows it."""
-    if not is_cut.any():
-        return text.tobytes(), []
     word_numbers = np.cumsum(np.diff(IS_SPACE[text].astype(np.int8), prepend=1) < 0)
-    edges = np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2)
-    return text[~np.append(False, is_cut)[word_numbers]].tobytes(), [*map(tuple, edges.tolist())]
+    return text[~np.append(False, is_cut)[word_numbers]].tobytes()

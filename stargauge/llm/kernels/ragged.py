@@ -80,6 +80,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Ragged:
     return Ragged(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths), offsets)
 
 
+def hashes_of(lists: pa.Array | pa.ChunkedArray) -> Ragged:
+    """A column of ``array<bigint>`` as lists of 64-bit hashes. A null list is empty."""
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return Ragged(pc.list_flatten(lists).to_numpy().view(np.uint64), offsets)
+
+
 def bytes_of(strings: pa.Array) -> Ragged:
     """The UTF-8 bytes of each string of a column without nulls."""
     offsets = offsets_of(pc.binary_length(strings).to_numpy())

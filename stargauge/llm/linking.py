@@ -1,30 +1,39 @@
-"""From buckets of candidates to the components of all similar pairs, without forming all pairs.
+"""From buckets of candidates to the components of all similar pairs, without a table of pairs.
 
-Thousands of near copies share their buckets, and comparing each with each would be quadratic. But a
-pair needs no comparison once other links connect it. So crowded buckets first compare everyone with
-one leader, which merges most of their members. Only the pairs that still lie in different
-components are compared after that, in bounded tiles. No candidate is dropped: the components are
-those that comparing every pair of every bucket would give.
+The buckets that have the same lowest member, their *host*, form one group, so near copies meet once
+and not in each of their many buckets. A group is dealt into blocks of bounded size, and a *tile* is
+one block or two. A set travels to its tile, where matches are counted and candidates verified. Only
+links come out.
+
+At first each block meets just itself, which is enough to merge thousands of near copies. The blocks
+then meet each other only as far as they hold different components. No candidate is dropped: the
+components are those that comparing every pair of every bucket would give.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.components import connected_components
+from stargauge.llm.kernels.tiles import Tiles, whole_tiles
+from stargauge.llm.prefixes import least_overlap
+from stargauge.llm.text import small_batches
 from stargauge.operators.joins import lookup
-from stargauge.session import local_frame
+from stargauge.session import local_frame, shuffle_partitions
 from stargauge.sources.scratch import materialize, materialize_measured, release
 
-# A bucket is crowded while more members than this lie outside its largest component.
-CROWD = 16
-# Leaders take turns for as long as each turn leaves at most this share of the crowded pairs open.
+# A block holds about so many sets or so many shingles, whichever comes first.
+BLOCK_SETS = 2048
+BLOCK_SHINGLES = 1 << 18
+# Blocks are dealt anew for as long as that leaves at most this share of the tiles to do.
 STALL = 0.8
-# The rows and the columns of a tile of pairs.
-TILE = 256
+
+_EDGES = "node bigint, root bigint"
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,126 +51,130 @@ class Linker:
 
     def components(self, postings: DataFrame) -> DataFrame:
         """``node, root`` for every linked id but the lowest of its component, which is the root."""
-        roots = local_frame(postings.sparkSession, [], "node bigint, root bigint")
-        members, backlog = _unlinked(postings), math.inf
-        open_pairs = F.sum(F.when(_is_crowded(), F.col("outsiders").cast("double") * F.col("size")))
+        roots = local_frame(postings.sparkSession, [], _EDGES)
+        members, backlog, deal = self._members(postings), math.inf, 0
+        # One block of outsiders can meet all others at little cost.
+        tiles_to_do = F.sum(F.when(F.col("outer") > 1, F.col("outer") * F.col("blocks")))
+        root_or_self = F.coalesce("root", "id")
         while True:
-            buckets, measured = materialize_measured(_open_buckets(members), backlog=open_pairs)
-            described = materialize(lookup(members, buckets, "bucket", "inner"))
-            release(members, buckets)
+            groups, measured = materialize_measured(_open_groups(members), backlog=tiles_to_do)
             is_last = not measured["backlog"] or measured["backlog"] > STALL * backlog
-            backlog = measured["backlog"]
-            links = self._verify(_tiled_pairs(described) if is_last else _leader_pairs(described))
-            links, measured = materialize_measured(
-                links.select("a_component", "b_component"), n=F.count("*")
-            )
-            if measured["n"]:
-                roots = connected_components(roots.union(links))
+            backlog, deal = measured["backlog"], deal + 1
+            dealt = _in_blocks(lookup(members, groups, "host", "inner"), deal, is_last)
+            links = self._in_tiles(self._with_sets(dealt), Tiles.spanning_links, _EDGES)
+            roots = connected_components(roots.union(links))
             if is_last:
-                release(described, links)
+                release(members, groups, links)
                 return roots
-            led_now = _is_crowded() & F.col("id").eqNullSafe(F.col("leader.id"))
-            members = materialize(
-                lookup(described, roots.toDF("id", "root"), "id").select(
-                    *postings.columns,
-                    F.coalesce("root", "id").alias("component"),
-                    (F.col("has_led") | led_now).alias("has_led"),
-                )
-            )
-            release(described, links)
+            unfinished = lookup(members, groups.where(F.col("blocks") > 1), "host", "semi")
+            merged = lookup(unfinished, roots.toDF("id", "root"), "id", origin=members)
+            merged = materialize(merged.withColumn("component", root_or_self).drop("root"))
+            release(members, groups, links)
+            members = merged
 
     def links(self, postings: DataFrame) -> DataFrame:
         """``a_id, b_id, similarity`` of every linked pair, which may be quadratically many."""
-        members = _unlinked(postings)
-        buckets = materialize(_open_buckets(members))
-        described = materialize(lookup(members, buckets, "bucket", "inner"))
-        return self._verify(_tiled_pairs(described)).select("a_id", "b_id", "similarity")
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        def is_enough(common: Column, both_sizes: Column) -> Column:
-            share = self.threshold / (1 + self.threshold)
-            return common.cast("long") * share.denominator >= both_sizes * share.numerator
-
-        room = F.expr("least(a.n - a.position, b.n - b.position) + 1")
-        ends = [f"{side}.{name} AS {side}_{name}" for side in "ab" for name in ("id", "component")]
-        candidates = materialize(
-            pairs.where(is_enough(room, F.expr("a.n + b.n")))
-            .selectExpr(*ends, "a.n + b.n AS n_both")
-            .distinct()
+        members = self._members(postings)
+        dealt = _in_blocks(lookup(members, materialize(_open_groups(members)), "host", "inner"))
+        schema = "a_id bigint, b_id bigint, similarity double"
+        return self._in_tiles(self._with_sets(dealt), Tiles.all_links, schema).distinct()
+
+    def _members(self, postings: DataFrame) -> DataFrame:
+        """A stored row for each set and each group in which it may find a partner."""
+        share, n = self.threshold / (1 + self.threshold), F.col("n").cast("long")
+        ends = F.min("id").alias("host"), F.min(n).alias("least"), F.sum(n).alias("total")
+        buckets = materialize(postings.groupBy("bucket").agg(*ends).where("total > least"))
+        room = (n - F.col("position") + 1) * share.denominator
+        members = materialize(
+            lookup(postings, buckets, "bucket", "inner")
+            .where(room >= (n + F.col("least")) * share.numerator)
+            .where(F.col("total") - n >= least_overlap(self.threshold))
+            .groupBy("host", "id", "n")
+            .agg(F.min("position").alias("position"), F.collect_list("bucket").alias("buckets"))
+            .withColumn("component", F.col("id"))
         )
+        release(buckets)
+        return members if self.prefixes is None else self._screened(members)
+
+    def _screened(self, members: DataFrame) -> DataFrame:
+        """The members whose prefix alone does not rule them out.
+
+        Unrelated sets often share one rare shingle. In groups of a single block the matches are
+        therefore counted beforehand, so that no whole set travels for such an accident.
+        """
+        groups = materialize(_open_groups(members))
+        single = _in_blocks(lookup(members, groups.where(F.col("blocks") == 1), "host", "inner"))
+        paired = self._in_tiles(single, Tiles.paired_members, "host bigint, id bigint")
+        others = lookup(members, groups.where(F.col("blocks") > 1), "host", "semi")
+        screened = materialize(members.join(paired, ["host", "id"], "semi").unionByName(others))
+        release(members, groups, paired)
+        return screened
+
+    def _with_sets(self, members: DataFrame) -> DataFrame:
+        return members.join(self.sets.select("id", "shingles"), "id")
+
+    def _in_tiles(
+        self, dealt: DataFrame, work: Callable[[Tiles], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Send each row to the tiles of its ``block`` and ``partners``, and store the result."""
+        spark, threshold = dealt.sparkSession, self.threshold
         if self.prefixes is not None:
-            demand = F.struct("matches", F.col("prefix.shingle").alias("prefix"))
-            candidates = materialize(
-                with_both_sides(candidates, self.prefixes.select("id", demand))
-                .where("size(array_intersect(a.prefix, b.prefix)) >= least(a.matches, b.matches)")
-                .drop("a", "b")
+            demands = self.prefixes.selectExpr("id", "matches", "prefix.shingle AS prefix")
+            dealt = dealt.join(demands, "id")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (result for tiles in whole_tiles(batches, threshold) for result in work(tiles))
+
+        ends = F.least("block", "partner"), F.greatest("block", "partner")
+        places = {"tile": F.xxhash64("host", *ends), "side": F.expr("int(sign(block - partner))")}
+        with small_batches(spark):
+            return materialize(
+                dealt.withColumn("partner", F.explode("partners"))
+                .withColumns(places)
+                .drop("partners")
+                .repartition(shuffle_partitions(spark), "tile")
+                .sortWithinPartitions("tile", "side")
+                .mapInArrow(run, schema)
             )
-        common, n_both = F.size(F.array_intersect("a", "b")), F.col("n_both")
-        linked = with_both_sides(candidates, self.sets).where(is_enough(common, n_both))
-        return linked.withColumn("similarity", common / (n_both - common))
 
 
-def with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Stored pairs of ``a_id, b_id`` with their values ``a, b`` from a table of id and value."""
-    joined = pairs
-    for side in "ab":
-        joined = lookup(joined, table.toDF(f"{side}_id", side), f"{side}_id", "inner", origin=pairs)
-    return joined
-
-
-def _unlinked(postings: DataFrame) -> DataFrame:
-    return postings.withColumns({"component": F.col("id"), "has_led": F.lit(False)})
+def _open_groups(members: DataFrame) -> DataFrame:
+    """``host, main, outer, blocks`` of the groups that span several components.
 
+    Of a group's ``blocks``, the ``outer`` ones take the sets outside its ``main`` component. A
+    group that fits one block has only that.
+    """
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """``bucket, size, main, outsiders, leader`` of the buckets that span several components.
+    def blocks(load: Column, count: Column) -> Column:
+        return F.least(F.ceil(load / BLOCK_SHINGLES), count)
 
-    ``main`` is the largest component. The leader comes from a smallest one and has not led before.
-    Of those it has the lowest position, and so the fewest shingles that the others lack.
-    """
-    posting = F.struct("position", "id", "n", "component")
-    volunteer = F.min(F.when(~F.col("has_led"), posting)).alias("posting")
+    weight = F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    load, count, main = F.col("load"), F.col("count"), F.col("main")
+    outer = blocks(load - main["load"], count - main["count"])
+    fits = load <= BLOCK_SHINGLES
     return (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), volunteer)
-        .groupBy("bucket")
+        members.groupBy("host", "component")
+        .agg(F.sum(weight).alias("load"), F.count("*").alias("count"))
+        .groupBy("host")
         .agg(
-            F.sum("n").alias("size"),
-            F.max(F.struct("n", "component")).alias("main"),
-            F.min(F.when(F.isnotnull("posting"), F.struct("n", "posting"))).alias("best"),
+            F.max(F.struct("load", "count", "component")).alias("main"),
+            *(F.sum(name).alias(name) for name in ("load", "count")),
         )
-        .where(F.col("main.n") < F.col("size"))
-        .selectExpr(
-            "bucket",
-            "size",
-            "main.component AS main",
-            "size - main.n AS outsiders",
-            "best.posting AS leader",
+        .where(main["count"] < count)
+        .select(
+            "host",
+            main["component"].alias("main"),
+            F.when(fits, 1).otherwise(outer).alias("outer"),
+            F.when(fits, 1).otherwise(outer + blocks(main["load"], main["count"])).alias("blocks"),
         )
     )
 
 
-def _leader_pairs(described: DataFrame) -> DataFrame:
-    others = described.where(_is_crowded() & (F.col("component") != F.col("leader.component")))
-    return others.select(F.struct("*").alias("a"), F.col("leader").alias("b"))
-
-
-def _tiled_pairs(described: DataFrame) -> DataFrame:
-    """Each pair of a bucket that spans two components, once: outsiders against all members."""
-
-    def tiled(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
-        return rows.drop("leader").select(
-            "bucket",
-            F.pmod(F.xxhash64("id"), F.ceil(F.col(own) / TILE)).alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE) - 1)).alias(f"{other}_tile"),
-            F.struct("*").alias(side),
-        )
-
-    outsiders = tiled(described.where("component != main"), "a", "outsiders", "size")
-    everyone = tiled(described, "b", "size", "outsiders")
-    pairs = outsiders.join(everyone, ["bucket", "outsiders_tile", "size_tile"])
-    return pairs.where("b.component = b.main OR a.component < b.component")
-
-
-def _is_crowded() -> Column:
-    return F.col("outsiders") > CROWD
+def _in_blocks(members: DataFrame, deal: int = 0, is_last: bool = True) -> DataFrame:
+    """Each member's ``block`` and the ``partners`` of that: itself, or at last all it needs."""
+    draw, outer, blocks = F.xxhash64("id", "host", F.lit(deal)), F.col("outer"), F.col("blocks")
+    is_inside = (F.col("component") == F.col("main")) & (blocks > outer)
+    block = F.when(is_inside, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
+    needed = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(blocks) - 1)
+    places = {"block": block, "partners": needed if is_last else F.array(block)}
+    return members.withColumns(places).drop("main", "outer", "blocks")

@@ -6,6 +6,7 @@ two neighbours would stay apart if merged on their own (Berglund and van der Mer
 search forbids all other transitions. Either way the ids are those of the SentencePiece library.
 """
 
+import hashlib
 import os
 import sys
 from collections.abc import Iterator
@@ -31,7 +32,6 @@ from stargauge.llm.kernels.viterbi import (
     join_pieces,
 )
 from stargauge.llm.kernels.words import GOLDEN
-from stargauge.llm.text import use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -49,8 +49,9 @@ class PieceModel:
     """
 
     def __init__(self, path: str | Path | None = None):
-        path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        model = ModelProto.FromString(path.read_bytes())
+        content = Path(path or _default_path()).read_bytes()
+        self.fingerprint = hashlib.sha256(content).hexdigest()
+        model = ModelProto.FromString(content)
         _check_supported(model)
         self._prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self._vocabulary = _vocabulary(model)
@@ -91,7 +92,9 @@ class PieceModel:
         """``doc_id, token_ids, n_tokens, round_trip`` for every row, repeated rows included.
 
         ``round_trip`` tells that decoding the ids gives the text back. A null text has null ids
-        and no tokens. Other columns are ignored, and no rows give no rows.
+        and no tokens. Other columns are ignored, and no rows give no rows. A text of any length is
+        encoded whole. Only words advance together, so one unbroken run of 100,000 letters takes
+        some five seconds, fifty times as long as that much prose.
         """
         vocabulary, spellings = self._vocabulary, self._spellings
 
@@ -104,7 +107,6 @@ class PieceModel:
                     is_same = pc.equal(join_pieces(ids, spellings), texts.cast(pa.binary()))
                     yield pa.record_batch([doc_ids, has_text, ids, is_same], names=schema.names)
 
-        use_small_batches(docs.sparkSession)
         text = F.col("text").cast("string")
         rows = docs.select(self._prefixed(text), "doc_id", text.isNotNull().alias("has_text"))
         schema = rows.schema[1:].add("ids", ArrayType(IntegerType())).add("round_trip", "boolean")
@@ -120,6 +122,13 @@ class PieceModel:
         return F.when(text != "", prefixed).otherwise("").alias("text")
 
 
+def _default_path() -> Path:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder or not Path(folder, DEFAULT_MODEL).is_file():
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
+    return Path(folder, DEFAULT_MODEL)
+
+
 def _check_supported(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     obstacles = {

@@ -1,35 +1,43 @@
 """Removing the paragraphs and passages that a document repeats from an earlier one.
 
-Paragraphs collide in MinHash bands, colliding ones are verified by their exact Jaccard similarity,
-and each connected component stays only in its first document. A bucket too crowded to pair up is
-divided by its members' rarest shingles, which loses no similar pair.
-
-A passage pasted into the middle of a paragraph leaves the two paragraphs dissimilar, so no banding
-of whole paragraphs can find it. For those, a one-row band slides along the text: the *anchor* of a
-passage is its least hash, which all its copies share. Passages whose anchors collide are compared
-exactly. Texts, paragraphs, passages and shingles are told apart by 64-bit hashes.
+A text's *units* are its paragraphs and its segments. Segments overlap, ignore line breaks and are
+cut where the words themselves say, so they find a passage that was pasted into a longer paragraph
+or wrapped into short lines. Units collide in MinHash bands, colliding ones are verified by their
+exact Jaccard similarity, and each connected component stays only in its first document. A bucket
+too crowded to pair up is divided by its members' rarest shingles, which loses no similar pair.
+
+Nothing is cut but around such a unit. Exact comparison only moves the ends of a cut to where the
+repeat really ends. Units, passages and shingles are told apart by 64-bit hashes.
 """
 
 import math
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.kernels.passages import Sketcher
-from stargauge.llm.linking import CROWD, Linker
+from stargauge.llm.kernels import passages
+from stargauge.llm.kernels.collisions import find_collisions, pack_bands
+from stargauge.llm.kernels.passages import Banding
+from stargauge.llm.linking import Linker
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, prefix_postings
-from stargauge.llm.text import on_texts, text_key, use_small_batches
-from stargauge.llm.text_joins import lookup_for_texts
+from stargauge.llm.text import on_texts, small_batches, whole_text
+from stargauge.llm.text_joins import fits_broadcast, lookup_for_texts
 from stargauge.operators.joins import lookup
+from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize, release, short_lived_shuffles
 
-_DOCUMENT = ["doc_id", "key"]
-_SKETCH = """struct<n_words: bigint, paragraphs: array<struct<id: bigint, bands: array<bigint>>>,
-    anchors: array<bigint>>"""
-_EVIDENCE = """struct<paragraphs: array<struct<id: bigint, shingles: array<bigint>>>,
+# One task holds the bands of this much text at a time.
+BYTES_PER_PART = 4 << 20
+# A bucket of more units than this is divided.
+CROWD = 16
+
+_EVIDENCE = """struct<ids: array<bigint>,
+    sets: array<struct<id: bigint, bands: array<bigint>, shingles: array<bigint>>>,
     passages: array<bigint>>"""
-_SHORTENED = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
+_RANGES = "array<struct<start: bigint, end: bigint>>"
+_SHORTENED = f"struct<text: string, removed: {_RANGES}, n_banded: bigint>"
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -51,120 +59,103 @@ def remove_repeats(
     shingle_words: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999,
-    max_hashes: int = 64,
+    max_hashes: int = 16,
 ) -> DataFrame:
-    """``doc_id, text, n_removed_words, removed`` for every row: the text without its repeats.
+    """``doc_id, text, n_removed_words, removed, n_banded_words``: each text without its repeats.
 
-    A paragraph is a line of at least ``min_words``. It goes if a chain of similar paragraphs leads
-    to a document with a smaller ``doc_id``. Any ``min_words`` words in a row go if such a document
-    has them too. A-Z count as a-z. ``removed`` lists ranges of word numbers, from 0, end exclusive.
+    A paragraph is a line of at least ``min_words``. A unit is repeated if a chain of similar ones
+    leads to a document with a smaller ``doc_id``, and such units go where they make up
+    ``min_words`` in a row. That takes in any ``min_words`` in a row that an earlier document has
+    too. A-Z count as a-z. ``removed`` lists ranges of word numbers, from 0, end exclusive.
+    ``n_banded_words`` of those words lie in repeated units, and the rest at the ends of the cuts.
 
     Shorter repeats and repeats within one document stay. Rows that share a ``doc_id`` are not cut
-    against each other, and a row without one takes no part. A null text stays null. Other columns
-    are ignored, and no rows give no rows.
+    against each other, and a row without one takes no part. A null text stays null. A text of any
+    length is read whole, which takes some fifty times its size in memory. Other columns are
+    ignored, and no rows give no rows.
     """
-    share = exact_share(threshold)
-    sketcher = Sketcher(min_words, shingle_words, *tune_bands(threshold, recall, max_hashes))
-    use_small_batches(docs.sparkSession)
-    docs = docs.select("doc_id", "text", text_key().alias("key"))
-    with short_lived_shuffles(docs.sparkSession):
-        copies, postings, suspects = _collisions(docs.where(F.isnotnull("doc_id")), sketcher)
-        found = on_texts(sketcher.evidence, _EVIDENCE, "ids", "anchors").alias("found")
-        evidence = materialize(
-            lookup(docs, suspects, _DOCUMENT, "inner")
-            .select(*_DOCUMENT, found)
-            .select(*_DOCUMENT, "found.*")
-        )
-        edits = materialize(
-            _repeated_paragraphs(evidence, postings, share)
-            .join(_repeated_passages(evidence), _DOCUMENT, "full")
-            .join(copies.withColumn("is_copy", F.lit(True)), _DOCUMENT, "full")
-        )
-        release(copies, postings, suspects, evidence)
-    shortened = on_texts(sketcher.cut, _SHORTENED, "ids", "passages", F.isnotnull("is_copy"))
-    cut = lookup(docs, edits, _DOCUMENT).withColumn("cut", shortened)
-    return cut.select(
+    if min_words < shingle_words:
+        raise ValueError(f"a repeat of {min_words} words is shorter than a shingle")
+    spark, share = docs.sparkSession, exact_share(threshold)
+    banding = Banding(min_words, shingle_words, share, *tune_bands(threshold, recall, max_hashes))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    with short_lived_shuffles(spark), small_batches(spark):
+        marks = materialize(_collisions(docs.where(F.isnotnull("doc_id")), banding))
+        marked = lookup_for_texts(docs, marks, "doc_id")
+        # Texts that had to be shuffled are stored, so that only the suspects ever move again.
+        marked = marked if fits_broadcast(marks) else materialize(marked)
+        suspects = marked.where(F.isnotnull("marks"))
+        gather = partial(passages.evidence, banding=banding)
+        found = suspects.select("doc_id", on_texts(gather, _EVIDENCE, "marks").alias("found"))
+        evidence = materialize(found.select("doc_id", "found.*"))
+        repeated = _repeated_units(evidence, share)
+        edits = materialize(repeated.join(_own_passages(evidence), "doc_id", "left"))
+        release(evidence)
+    untouched = marked.where(F.isnull("marks")).withColumn("cut", F.lit(None).cast(_SHORTENED))
+    rows = untouched.drop("marks").unionByName(_cut(suspects, edits, banding))
+    removed = F.coalesce("cut.removed", F.array().cast(_RANGES))
+    n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, it: n + it.end - it.start)
+    return rows.select(
         "doc_id",
-        F.when(F.isnotnull("text"), F.col("cut.text")).alias("text"),
-        F.expr("aggregate(cut.removed, 0L, (n, it) -> n + it.end - it.start) AS n_removed_words"),
-        "cut.removed",
+        F.when(F.size(removed) > 0, F.col("cut.text")).otherwise(F.col("text")).alias("text"),
+        n_removed.alias("n_removed_words"),
+        removed.alias("removed"),
+        F.coalesce("cut.n_banded", F.lit(0)).alias("n_banded_words"),
     )
 
 
-def _collisions(docs: DataFrame, sketcher: Sketcher) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The later copies of whole texts, the colliding bands, and what collides in each document."""
-    sketches = materialize(
-        docs.select(*_DOCUMENT, on_texts(sketcher.sketch, _SKETCH).alias("sketch")).select(
-            *_DOCUMENT, "sketch.*"
-        )
-    )
-    long_enough = sketches.where(F.col("n_words") >= sketcher.min_words).select(*_DOCUMENT)
-    firsts = materialize(_shared(long_enough, "key", "doc_id"))
-    later = lookup(long_enough, firsts, "key", "inner").where(F.col("doc_id") > F.col("first"))
-    copies = materialize(later.select(*_DOCUMENT).distinct())
-    originals = materialize(lookup_for_texts(sketches, copies, _DOCUMENT, "anti"))
-    release(sketches, firsts)
-
-    paragraphs = originals.select(*_DOCUMENT, F.inline("paragraphs"))
-    bands = paragraphs.select("id", F.explode("bands").alias("bucket"))
-    buckets = materialize(_shared(bands, "bucket", "id", F.count("*").alias("size")))
-    in_shared = lookup(bands, buckets, "bucket", "inner")
-    postings = materialize(in_shared.select("bucket", "id", "size").distinct())
-    ids = materialize(postings.select("id").distinct())
-    anchors = originals.select(*_DOCUMENT, F.explode("anchors").alias("anchor"))
-    colliding = materialize(_shared(anchors, "anchor", "doc_id").select("anchor"))
-    suspects = materialize(
-        _by_document(lookup(paragraphs, ids, "id", "semi"), "id", "ids").join(
-            _by_document(lookup(anchors, colliding, "anchor", "semi"), "anchor", "anchors"),
-            _DOCUMENT,
-            "full",
-        )
+def _collisions(docs: DataFrame, banding: Banding) -> DataFrame:
+    """``doc_id, marks`` for the documents that have a unit whose band collides with another's."""
+    (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    n_parts = max(math.ceil((n_bytes or 0) / BYTES_PER_PART), shuffle_partitions(docs.sparkSession))
+    pack = partial(pack_bands, banding=banding, n_parts=n_parts)
+    return (
+        docs.select(whole_text().alias("text"), "doc_id")
+        .mapInArrow(pack, "part bigint, keys array<bigint>, doc_ids array<bigint>")
+        .groupBy("part")
+        .applyInArrow(find_collisions, "doc_id bigint, marks array<bigint>")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
     )
-    release(originals, buckets, ids, colliding)
-    return copies, postings, suspects
-
-
-def _repeated_paragraphs(evidence: DataFrame, postings: DataFrame, share: Fraction) -> DataFrame:
-    """For each document, the ``ids`` of its paragraphs whose component begins in an earlier one."""
-    paragraphs = evidence.select(*_DOCUMENT, F.inline("paragraphs"))
-    sets = materialize(paragraphs.select("id", "shingles").distinct())
-    crowded = materialize(postings.where(F.col("size") > CROWD).select("id").distinct())
-    prefixes = adaptive_prefixes(materialize(sets.join(crowded, "id")), share)
-    sizes = sets.select("id", F.size("shingles").alias("n"), F.lit(1).alias("position"))
-    in_bands = postings.where(F.col("size") <= CROWD).drop("size").join(sizes, "id")
-    postings = prefix_postings(prefixes, share).unionByName(in_bands)
-    roots = Linker(sets, share).components(postings).toDF("id", "root")
+
+
+def _repeated_units(evidence: DataFrame, share: Fraction) -> DataFrame:
+    """For each document, the ``ids`` of its units whose component begins in an earlier one."""
+    sets = materialize(evidence.select(F.inline("sets")).distinct())
+    bands = sets.select("id", F.size("shingles").alias("n"), F.lit(1).alias("position"), "bands")
+    bands = bands.withColumn("bucket", F.explode("bands")).drop("bands")
+    crowds = materialize(bands.groupBy("bucket").count().where(F.col("count") > CROWD))
+    crowded = materialize(sets.join(lookup(bands, crowds, "bucket", "semi"), "id", "semi"))
+    prefixes = adaptive_prefixes(crowded, share)
+    postings = prefix_postings(prefixes, share).unionByName(lookup(bands, crowds, "bucket", "anti"))
+    roots = Linker(sets, share).components(materialize(postings)).toDF("id", "root")
+    units = evidence.select("doc_id", F.explode("ids").alias("id"))
     component = F.coalesce("root", "id").alias("component")
-    members = materialize(lookup(paragraphs, roots, "id").select(*_DOCUMENT, "id", component))
-    release(sets, crowded, prefixes)
-    firsts = materialize(_shared(members, "component", "doc_id"))
+    members = materialize(lookup(units, roots, "id").select("doc_id", "id", component))
+    release(sets, crowds, crowded, prefixes)
+    firsts = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first")))
     later = lookup(members, firsts, "component", "inner").where(F.col("doc_id") > F.col("first"))
-    return _by_document(later, "id", "ids")
+    return later.groupBy("doc_id").agg(F.collect_set("id").alias("ids"))
 
 
-def _repeated_passages(evidence: DataFrame) -> DataFrame:
-    """For each document, the ``passages`` that an earlier one has too.
+def _own_passages(evidence: DataFrame) -> DataFrame:
+    """For each document, the passages that it is the first to have.
 
-    These are all but the passages that it is the first to have. Unlike the repeats those need no
-    join on the passage, which thousands of documents may share.
+    Unlike the repeated ones, these need no join on a passage that thousands of documents may share.
     """
-    firsts = (
+    return (
         evidence.select("doc_id", F.explode("passages").alias("passage"))
         .groupBy("passage")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("passage").alias("own"))
     )
-    repeated = F.coalesce(F.array_except("passages", "own"), "passages").alias("passages")
-    listed = evidence.select(*_DOCUMENT, "passages").distinct()
-    return listed.join(firsts, "doc_id", "left").select(*_DOCUMENT, repeated)
-
-
-def _shared(rows: DataFrame, key: str, owner: str, *measures: Column) -> DataFrame:
-    """The keys that have several owners, each with the ``first`` of them."""
-    ends = F.min(owner).alias("first"), F.max(owner).alias("last")
-    return rows.groupBy(key).agg(*ends, *measures).where("first != last").drop("last")
 
 
-def _by_document(rows: DataFrame, name: str, plural: str) -> DataFrame:
-    return rows.groupBy(*_DOCUMENT).agg(F.collect_set(name).alias(plural))
+def _cut(docs: DataFrame, edits: DataFrame, banding: Banding) -> DataFrame:
+    """``doc_id, text, cut``. A text without edits is not sent to Python."""
+    shortened = on_texts(partial(passages.cut, banding=banding), _SHORTENED, "ids", "own")
+    texts = {"whole": F.col("text"), "text": F.when(F.isnotnull("ids"), F.col("text"))}
+    edited = lookup(docs.select("doc_id", "text"), edits, "doc_id").withColumns(texts)
+    return edited.select("doc_id", shortened.alias("cut"), "whole").toDF("doc_id", "cut", "text")

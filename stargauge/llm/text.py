@@ -1,16 +1,19 @@
 """Column expressions on a document's text."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm.kernels.ragged import SLICE_BYTES, by_slice
-from stargauge.session import set_if_unset
+from stargauge.session import temporary_defaults
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Spark's default batch is held outside the heap on both sides, and would crowd a small executor.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 def whole_text() -> Column:
@@ -41,12 +44,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python one slice at a time, unless the session has chosen a size of its own.
-
-    Spark's default batch is held outside the heap on both sides, and would crowd a small executor.
-    """
-    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES})
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows go to Python a slice at a time unless the session names a size."""
+    return temporary_defaults(spark, SMALL_BATCHES)
 
 
 def on_texts(kernel: Callable[..., pa.Array], result_type: str, *others: Column | str) -> Column:

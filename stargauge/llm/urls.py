@@ -46,8 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     and refreshes in the ``html`` and of ``redirects`` (``url, target``). They need not be pages.
 
     A URL that is null or has no ``://`` has an empty host and path and no aliases, and is allowed.
-    A page without HTML has no links. Repeated rows are repeated, other columns are ignored, and no
-    pages give no rows.
+    A page without HTML has no links, and URLs and pages of any length are read whole. Repeated rows
+    are repeated, other columns are ignored, and no pages give no rows.
     """
     url = F.col("url").cast("string")
     with short_lived_shuffles(pages.sparkSession):

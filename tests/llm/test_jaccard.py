@@ -3,9 +3,11 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from stargauge.llm import jaccard, linking
+from stargauge.llm.kernels.tiles import Tiles
 from stargauge.llm.prefixes import adaptive_prefixes
 from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
@@ -59,18 +61,51 @@ def test_no_link_between_different_texts_is_lost_even_right_at_the_threshold(spa
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    luck, verify, n_pairs = random.Random(3), linking.Linker._verify, []
+    luck, in_tiles, n_sent = random.Random(3), linking.Linker._in_tiles, []
 
-    def counting(linker, pairs):
-        n_pairs.append(pairs.selectExpr("a.id AS a", "b.id AS b").distinct().count())
-        return verify(linker, pairs)
+    def counting(linker, dealt, *rest):
+        n_sent.append(dealt.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+        return in_tiles(linker, dealt, *rest)
 
-    monkeypatch.setattr(linking.Linker, "_verify", counting)
+    monkeypatch.setattr(linking.Linker, "_in_tiles", counting)
+    monkeypatch.setattr(linking, "BLOCK_SETS", 20)
     base = prose(luck, 200)
     docs = documents(spark, enumerate(edited(luck, base, 1) for _ in range(600)))
 
     assert {row.component_id for row in jaccard.similarity_components(docs).collect()} == {0}
-    assert sum(n_pairs) < 5 * 600
+    assert sum(n_sent) < 5 * 600
+
+
+def test_a_tile_verifies_only_pairs_that_match_often_enough_and_are_not_yet_connected():
+    def links(prefixes: list) -> tuple[int, int]:
+        rows = [
+            {"tile": 0, "side": 0, "component": at, "n": 20, "position": 1, "buckets": [0]}
+            | {"matches": 2, "prefix": prefix, "shingles": list(range(20))}
+            for at, prefix in enumerate(prefixes)
+        ]
+        tiles = Tiles(pa.Table.from_pylist(rows), Fraction(9, 10))
+        return len(*tiles.spanning_links()), tiles.n_verified
+
+    assert links([[0, 1]] * 500) == (499, 499)
+    assert links([[0, 1], [0, 2], [0, 3], [0, 1]]) == (1, 1)
+
+
+def test_a_family_from_one_template_is_joined_without_a_table_of_its_pairs(spark, monkeypatch):
+    luck, store, n_stored = random.Random(5), linking.materialize, []
+
+    def counting(rows):
+        n_stored.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(linking, "materialize", counting)
+    monkeypatch.setattr(linking, "BLOCK_SETS", 100)
+    fixed = [prose(luck, 19) for _ in range(15)]
+    texts = [" ".join(f"{part} {luck.choice('wxyz')}" for part in fixed) for _ in range(500)]
+    roots = lowest_reachable(range(500), [link[:2] for link in exact_links(texts, 3, 0.9)])
+
+    found = jaccard.similarity_components(documents(spark, enumerate(texts)), 3, 0.9)
+    assert_same_rows(found.select("doc_id", "component_id"), roots.items())
+    assert 1 < len(set(roots.values())) < 450 and max(n_stored) < 10 * 500
 
 
 def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones(spark):

@@ -1,8 +1,14 @@
 import random
-from itertools import combinations
+from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations, groupby
 
+import pyarrow as pa
 import pytest
 
+from stargauge.llm.kernels.collisions import find_collisions, pack_bands
+from stargauge.llm.kernels.passages import Banding, cut
+from stargauge.llm.kernels.words import WordRuns
 from stargauge.llm.substrings import remove_repeats, tune_bands
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import (
@@ -16,24 +22,46 @@ from tests.llm.made_up import (
     words_of,
 )
 
+BANDING = Banding(50, 5, Fraction(4, 5), 7, 2)
+
+
+def units_of(text: str | None) -> list[tuple]:
+    """Each unit's kind, its shingles, and the numbers of the words that go if it is repeated."""
+    words, units, start = folded_words(text), [], 0
+    for line in (text or "").split("\n"):
+        if (length := len(words_of(line))) >= 50:
+            units.append(("paragraph", shingles_of(line, 5), range(start, start + length)))
+        start += length
+    hashes = (WordRuns(pa.array([text or ""])).windows(5).values >> 32).tolist()
+    for width, spacing, slack in ((27, 24, 2), (50, 45, 5)):
+        windows = (range(at, at + spacing) for at in range(len(words) - width - spacing + 2))
+        for at in {min(window, key=hashes.__getitem__) for window in windows}:
+            shingles = shingles_of(b" ".join(words[at : at + width]).decode(), 5)
+            units.append(((width, words[at : at + 5]), shingles, range(at, at + width - slack)))
+    return units
+
 
 def repeated_words(texts: list, least: int = 50) -> list[set[int]]:
     """The numbers of the words to remove from each text, by comparing everything."""
-    removed, first_seen, paragraphs = [set() for _ in texts], {}, {}
+    marked, first_seen, kinds = [set() for _ in texts], {}, defaultdict(list)
     for doc, text in enumerate(texts):
-        words, start = folded_words(text), 0
+        words = folded_words(text)
         for at in range(len(words) - least + 1):
             if first_seen.setdefault(words[at : at + least], doc) < doc:
-                removed[doc].update(range(at, at + least))
-        for line in (text or "").split("\n"):
-            if (length := len(words_of(line))) >= least:
-                paragraphs[doc, start, start + length] = shingles_of(line, 5)
-            start += length
-    pairs = combinations(paragraphs.items(), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
-    for (doc, start, stop), root in lowest_reachable(paragraphs, links).items():
-        if root[0] < doc:
-            removed[doc].update(range(start, stop))
+                marked[doc].update(range(at, at + least))
+        for kind, shingles, places in units_of(text):
+            kinds[kind].append((doc, shingles, places))
+    for units in kinds.values():
+        pairs = combinations(enumerate(unit[1] for unit in units), 2)
+        links = [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
+        for unit, root in lowest_reachable(range(len(units)), links).items():
+            if units[root][0] < units[unit][0]:
+                marked[units[unit][0]].update(units[unit][2])
+    removed = []
+    for places in marked:
+        numbered = enumerate(sorted(places))
+        runs = [list(run) for _, run in groupby(numbered, lambda it: it[1] - it[0])]
+        removed.append({at for run in runs if len(run) >= least for _, at in run})
     return removed
 
 
@@ -58,6 +86,35 @@ def test_removals_equal_those_of_comparing_everything(shuffling):
         assert removed or row.text == text
 
 
+def test_a_passage_that_was_edited_and_rewrapped_goes_by_its_segments(spark):
+    luck = random.Random(7)
+    words = prose(luck, 900).split()
+    changed = [f"{word}q" if at % 50 == 25 else word for at, word in enumerate(words)]
+    wrapped = "\n".join(" ".join(changed[at : at + 8]) for at in range(0, 900, 8))
+    pasted = " ".join([prose(luck, 300), *words])
+    texts = [pasted, f"{prose(luck, 40)} {wrapped} {prose(luck, 40)}"]
+    assert not shingles_of(texts[0], 50) & shingles_of(texts[1], 50)
+
+    first, second = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    removed = {at for start, end in second.removed for at in range(start, end)}
+    assert first.text == texts[0] and removed == repeated_words(texts)[1]
+    assert removed <= set(range(40, 940)) and second.n_banded_words == len(removed) > 720
+
+
+def test_nothing_is_cut_without_a_repeated_unit():
+    text, nothing = prose(random.Random(8), 200), pa.array([None], pa.list_(pa.int64()))
+    assert cut(pa.array([text]), nothing, nothing, BANDING)[0]["text"].as_py() == text
+
+
+def test_a_band_that_many_documents_share_goes_on_only_once():
+    texts = [prose(random.Random(9), 80)] * 300
+    (packed,) = pack_bands([pa.record_batch({"text": texts, "doc_id": range(300)})], BANDING, 1)
+    parts = {row["part"] < 0: row for row in packed.to_pylist()}
+
+    assert len(set(parts[False]["keys"])) == len(parts[False]["keys"])
+    assert len(find_collisions(pa.Table.from_pylist([parts[True]]))) == 300
+
+
 def test_rows_without_an_id_or_with_the_same_one_are_not_cut_against_each_other(spark):
     text = prose(random.Random(6), 60)
     rows = [(None, text), (1, text), (1, text), (1, f"a {text}"), (2, f"b\n{text}\nc")]

@@ -1,11 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate, scrub, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
-but the last return the columns that they were given, so further columns ride along. Nulls, empty
-texts and repeated rows are treated as each operator describes, and no documents give no tokens.
+but the last return the columns that they were given, so further columns ride along whatever their
+names. Every stage reads whole texts of any length, and no documents give no rows.
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,37 +15,61 @@ from stargauge.llm import jaccard, mixing, personal_data, pieces
 from stargauge.llm.corpus import Corpus
 from stargauge.llm.quality_classifier import QualityClassifier, size_class
 from stargauge.llm.queries import MIX
+from stargauge.llm.text import SMALL_BATCHES, small_batches
 from stargauge.session import build_session
-from stargauge.sources.scratch import materialize, release
-from stargauge.sources.snapshots import write_table
+from stargauge.sources import files
+from stargauge.sources.scratch import is_materialized, materialize, release, scratch_scope
+from stargauge.sources.snapshots import is_published, read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, fitted to the corpus's labels, finds likelier bad."""
+    """Drop what the quality classifier, fitted to the corpus's labels, finds likelier bad.
+
+    A null text is scored as an empty one, a long one whole, and repeated rows alike. An even chance
+    keeps a row, so without labels all stay. Further columns are kept but not read.
+    """
     corpus = Corpus(spark, sf_dir)
     classifier = QualityClassifier.fit(corpus.documents, corpus.labels("quality"), [size_class()])
-    return classifier.keep_good(docs)
+    with small_batches(spark):
+        return materialize(classifier.keep_good(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Long texts are compared whole, and of repeated rows one stays. Null and wordless texts all stay.
+    Further columns are kept but not read.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data, and bring ``n_chars`` up to date."""
+    """Put tags in place of personal data, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null. Long texts are searched whole, and repeated rows
+    get the same tags. Further columns are kept but not read.
+    """
     redacted = personal_data.extract(docs).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. A copy keeps its ``doc_id``."""
+    """Drop and repeat documents until each source has its share. A copy keeps its ``doc_id``.
+
+    A null source is a source of its own, and a null text has no words. A long text is taken whole
+    or not at all, and repeated rows each count. Further columns are kept.
+    """
     return mixing.mix(docs, **MIX)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, and check that they decode to its text."""
-    return pieces.PieceModel().tokenize(docs)
+    """Turn every row into SentencePiece ids, and check that they decode to its text.
+
+    A null text has null ids, an empty one none and a long one all of them. Repeated rows are each
+    encoded. Further columns are dropped.
+    """
+    with small_batches(spark):
+        return materialize(pieces.PieceModel().tokenize(docs))
 
 
 STAGES = [
@@ -56,11 +81,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is stored as Parquet for the next to read.
+
+    With a ``work`` folder the results outlive the application. A later run on the same input files
+    and tokenizer then starts after the last stage that was finished.
+    """
+    # Loaded first, so that a missing tokenizer stops the run before any work is done.
+    tokenizer = pieces.PieceModel()
+    folder = work and files.child(work, _run_name(spark, sf_dir, tokenizer))
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if folder:
+            if not is_published(spark, location := files.child(folder, name)):
+                with scratch_scope(spark):
+                    write_table(stage(spark, docs, sf_dir), location)
+            result = read_table(spark, location)
+        elif not is_materialized(result := stage(spark, docs, sf_dir)):
+            result = materialize(result)
         release(docs)
         docs = result
     return docs
@@ -71,8 +109,16 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="the location to write to")
+    parser.add_argument("--work", help="keeps each stage's result, so that a restart can resume")
     options = parser.parse_args()
-    write_table(run(build_session("corpus-pipeline"), options.data), options.output)
+    spark = build_session("corpus-pipeline", settings=SMALL_BATCHES)
+    write_table(run(spark, options.data, options.work), options.output)
+
+
+def _run_name(spark: SparkSession, sf_dir: str, tokenizer: pieces.PieceModel) -> str:
+    """A name that changes with the tokenizer and the name, length or time of any input file."""
+    inputs = files.fingerprint(spark, files.child(sf_dir, "{documents,labels}.parquet"))
+    return hashlib.sha256(f"{inputs}:{tokenizer.fingerprint}".encode()).hexdigest()[:16]
 
 
 if __name__ == "__main__":

@@ -30,7 +30,7 @@ from stargauge.sources.scratch import materialize, materialize_measured, release
 # A block holds about so many sets or so many shingles, whichever comes first.
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 18
-# Blocks are dealt anew for as long as that leaves at most this share of the tiles to do.
+# Blocks are dealt anew for as long as that leaves at most this share of their components.
 STALL = 0.8
 
 _EDGES = "node bigint, root bigint"
@@ -54,10 +54,10 @@ class Linker:
         roots = local_frame(postings.sparkSession, [], _EDGES)
         members, backlog, deal = self._members(postings), math.inf, 0
         # One block of outsiders can meet all others at little cost.
-        tiles_to_do = F.sum(F.when(F.col("outer") > 1, F.col("outer") * F.col("blocks")))
+        apart = F.sum(F.when(F.col("outer") > 1, F.col("components")))
         root_or_self = F.coalesce("root", "id")
         while True:
-            groups, measured = materialize_measured(_open_groups(members), backlog=tiles_to_do)
+            groups, measured = materialize_measured(_open_groups(members), backlog=apart)
             is_last = not measured["backlog"] or measured["backlog"] > STALL * backlog
             backlog, deal = measured["backlog"], deal + 1
             dealt = _in_blocks(lookup(members, groups, "host", "inner"), deal, is_last)
@@ -139,7 +139,7 @@ class Linker:
 
 
 def _open_groups(members: DataFrame) -> DataFrame:
-    """``host, main, outer, blocks`` of the groups that span several components.
+    """``host, main, outer, blocks`` of the groups that span several ``components``.
 
     Of a group's ``blocks``, the ``outer`` ones take the sets outside its ``main`` component. A
     group that fits one block has only that.
@@ -159,10 +159,12 @@ def _open_groups(members: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("load", "count", "component")).alias("main"),
             *(F.sum(name).alias(name) for name in ("load", "count")),
+            F.count("*").alias("components"),
         )
-        .where(main["count"] < count)
+        .where(F.col("components") > 1)
         .select(
             "host",
+            "components",
             main["component"].alias("main"),
             F.when(fits, 1).otherwise(outer).alias("outer"),
             F.when(fits, 1).otherwise(outer + blocks(main["load"], main["count"])).alias("blocks"),
@@ -173,8 +175,12 @@ def _open_groups(members: DataFrame) -> DataFrame:
 def _in_blocks(members: DataFrame, deal: int = 0, is_last: bool = True) -> DataFrame:
     """Each member's ``block`` and the ``partners`` of that: itself, or at last all it needs."""
     draw, outer, blocks = F.xxhash64("id", "host", F.lit(deal)), F.col("outer"), F.col("blocks")
-    is_inside = (F.col("component") == F.col("main")) & (blocks > outer)
-    block = F.when(is_inside, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
-    needed = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(blocks) - 1)
-    places = {"block": block, "partners": needed if is_last else F.array(block)}
-    return members.withColumns(places).drop("main", "outer", "blocks")
+    if is_last:
+        inside = (F.col("component") == F.col("main")) & (blocks > outer)
+        block = F.when(inside, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
+        partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(blocks) - 1)
+    else:
+        block = F.pmod(draw, blocks)
+        partners = F.array(block)
+    placed = members.withColumns({"block": block, "partners": partners})
+    return placed.drop("components", "main", "outer", "blocks")

@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_rate: in
 
     A null text has size 0, and documents of size 0 get no copy. A null source is one more source,
     the last in order. Repeated rows are documents of their own, and ties are broken by a hash of
-    id, source and text, so that reruns agree. Other columns are ignored; no rows give no rows.
+    id, source and text, so that reruns agree. A text of any length is counted whole and never
+    shuffled. Other columns are ignored, and no rows give no rows.
     """
     with short_lived_shuffles(docs.sparkSession):
         sized = materialize(docs.select("doc_id", *_cell_columns(), _row_key()))

@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.session import local_frame
-from stargauge.sources import files, schemas, unzip
-from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources import files, schemas, stores, unzip
+from stargauge.sources.scratch import materialize
 
 # Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(stores)
 cloudpickle.register_pickle_by_value(unzip)
 
 # Spark reads a file whole, which suits many small ones. A larger one is opened by its own task.
 MAX_BYTES_READ_WHOLE = 256 << 20
+# Spark cannot read a file of more bytes than this into one value.
+LARGEST_VALUE = 2**31 - 1
 
 
 def read_archives(
@@ -23,21 +27,32 @@ def read_archives(
 ) -> DataFrame:
     """``archive_name`` and ``content``, from a ``.parquet`` table, a zip file or a folder of them.
 
-    Every file that ends in ``.zip``, in any case, has a row. One that is empty or has more than
-    ``max_whole`` bytes has its ``uri`` instead of content, and is opened through Arrow.
+    Every file that ends in ``.zip``, in any case, has a row. One of more than ``max_whole`` bytes
+    has no content but a ``uri``, from which a task streams it with the session's settings. In a
+    store whose settings Arrow cannot take, Spark reads the file itself for as long as it fits.
     """
     if files.is_parquet(location):
         return spark.read.schema(schemas.ARCHIVES).parquet(location)
     found = spark.read.load(location, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
-    fitting = found.where(F.col("length") <= max_whole)
-    rows = fitting.select(F.col("_metadata.file_path").alias("uri"), "content")
-    listed = local_frame(spark, zip(found.inputFiles()), "listed string")
-    is_same_file = F.expr("replace(listed, ':///', ':/') = replace(uri, ':///', ':/')")
-    others, measured = materialize_measured(listed.join(rows, is_same_file, "anti"), n=F.count("*"))
-    if measured["n"]:
-        rows = rows.union(others.repartition(measured["n"]).select("listed", F.lit(None)))
-    file_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    return rows.select(F.url_decode(file_name).alias("archive_name"), "content", "uri")
+    path, is_large = F.col("_metadata.file_path").alias("path"), F.col("length") > max_whole
+    # Only a mount table knows where its files lie, and only this process can ask it.
+    large = found.where(is_large).select(path, "length").collect()
+    uris = files.physical_uris(spark, [file.path for file in large])
+    streamed = [
+        (file.path, uri)
+        for file, uri in zip(large, uris, strict=True)
+        if urlsplit(uri).scheme in stores.CONFIGURABLE_SCHEMES or file.length > LARGEST_VALUE
+    ]
+    whole = found.where(~path.isin([name for name, _ in streamed])).select(path, "content")
+    # Spark lists an empty file, but gives no row for it.
+    is_same_file = F.expr("replace(listed, ':///', ':/') = replace(path, ':///', ':/')")
+    empty = files.input_files(found).toDF("listed").join(found.select(path), is_same_file, "anti")
+    rows = whole.union(empty.select("listed", F.lit(b"")))
+    if streamed:
+        alone = local_frame(spark, streamed, "path string, uri string").repartition(len(streamed))
+        rows = rows.unionByName(alone, allowMissingColumns=True)
+    file_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return rows.select(F.url_decode(file_name).alias("archive_name"), *rows.columns[1:])
 
 
 @dataclass(frozen=True)
@@ -68,8 +83,11 @@ def extract_members(
 
     A deflated member can only be read from its start, so one task streams it. Its chunks are then
     dealt out over the cluster, which lets all tasks share the parsing of even one huge archive.
+    A damaged archive is skipped, whereas an error of the store fails the task.
     """
+    prefixes = stores.SETTING_PREFIXES if "uri" in archives.columns else ()
+    settings = files.hadoop_settings(archives.sparkSession, prefixes)
     chunks = archives.mapInArrow(
-        lambda batches: unzip.inflate(batches, members, chunk_bytes), unzip.CHUNK_SCHEMA
+        lambda batches: unzip.inflate(batches, members, chunk_bytes, settings), unzip.CHUNK_SCHEMA
     )
     return Members(materialize(chunks.repartition("archive_name", "chunk_no")))

@@ -1,6 +1,8 @@
 """The few file operations that Spark lacks, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -63,6 +65,28 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a table, as one column that bypasses Python."""
+    return rows.sparkSession.range(1).select(F.explode(F.lit(rows._jdf.inputFiles())))
+
+
+def physical_uris(spark: SparkSession, uris: Iterable[str]) -> list[str]:
+    """Where the files at these URIs really lie, behind any mount table."""
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    as_uri, settings = getattr(spark._jvm, "java.net.URI"), _hadoop_configuration(spark)
+    paths = (as_path(as_uri(uri)) for uri in uris)
+    return [it.getFileSystem(settings).resolvePath(it).toUri().toString() for it in paths]
+
+
+def hadoop_settings(spark: SparkSession, prefixes: Iterable[str]) -> dict[str, str]:
+    """The session's file system settings whose names begin in one of these ways."""
+    return {
+        prefix + name: value
+        for prefix in prefixes
+        for name, value in _hadoop_configuration(spark).getPropsWithPrefix(prefix).items()
+    }
+
+
 class NewFolder:
     """A folder that this run created. It is the only kind of path that the library can remove."""
 
@@ -84,4 +108,8 @@ class NewFolder:
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    return path.getFileSystem(_hadoop_configuration(spark)), path
+
+
+def _hadoop_configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

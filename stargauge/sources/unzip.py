@@ -1,15 +1,13 @@
 """Inflating zip members inside a task. Cutting them into lines and parsing is left to Spark."""
 
-import io
 import lzma
-import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from stargauge.sources.stores import StoredBytes, open_stored
 
 CHUNK_SCHEMA = "archive_name string, member string, chunk_no bigint, text string, problem string"
 UNREADABLE = "unreadable"
@@ -19,6 +17,7 @@ CHUNK_BYTES = 1 << 20
 CHUNKS_PER_BATCH = 10_000
 
 # What the zipfile module raises for truncated, corrupt, encrypted or exotically packed archives.
+# A failure of the store is none of these.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -42,13 +41,16 @@ _ARROW_SCHEMA = pa.schema(
 
 
 def inflate(
-    batches: Iterable[pa.RecordBatch], members: Sequence[str], chunk_bytes: int
+    batches: Iterable[pa.RecordBatch],
+    members: Sequence[str],
+    chunk_bytes: int,
+    settings: Mapping[str, str],
 ) -> Iterator[pa.RecordBatch]:
     """Turn archives, given by ``content`` or ``uri``, into text chunks in bounded batches."""
     pending, size = [], 0
-    for batch in batches:
-        for source in (entry.as_py() for entry in batch.to_struct_array()):
-            for row in _archive_rows(source, members, chunk_bytes):
+    for source in (entry.as_py() for batch in batches for entry in batch.to_struct_array()):
+        with _opened(source, settings) as stream:
+            for row in archive_rows(stream, members, chunk_bytes):
                 pending.append({"archive_name": source["archive_name"], **row})
                 size += len(row.get("text", ""))
                 if size >= chunk_bytes or len(pending) >= CHUNKS_PER_BATCH:
@@ -58,42 +60,37 @@ def inflate(
         yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
 
 
-@contextmanager
-def _opened(source: dict) -> Iterator[zipfile.ZipFile]:
-    """An archive in memory, or one that is read as a seekable stream and may be of any size."""
-    if source["content"] is None and source.get("uri"):
-        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", source["uri"]))
-        stream = system.open_input_file(path)
-    else:
-        stream = io.BytesIO(source["content"])
-    with stream, zipfile.ZipFile(stream) as archive:
-        yield archive
-
-
-def _archive_rows(source: dict, members: Sequence[str], chunk_bytes: int) -> Iterator[dict]:
+def archive_rows(stream: StoredBytes, members: Sequence[str], chunk_bytes: int) -> Iterator[dict]:
     """Either one row that names the archive's problem, or chunks that end at line breaks."""
-    if problem := _find_problem(source, members):
+    if problem := _find_problem(stream, members):
         yield {"problem": problem}
         return
-    with _opened(source) as archive:
+    with zipfile.ZipFile(stream) as archive:
         for member in members:
-            with archive.open(member) as stream:
+            with archive.open(member) as inflated:
                 chunk_no = 0
-                while chunk := stream.read(chunk_bytes) + stream.readline():
+                while chunk := inflated.read(chunk_bytes) + inflated.readline():
                     text = chunk.decode(errors="replace")
                     yield {"member": member, "chunk_no": chunk_no, "text": text}
                     chunk_no += 1
 
 
-def _find_problem(source: dict, members: Sequence[str]) -> str | None:
+def _opened(source: dict, settings: Mapping[str, str]) -> StoredBytes:
+    """An archive of any size in its store, or one in memory. Both are read by the same code."""
+    if source.get("uri"):
+        return open_stored(source["uri"], settings)
+    return StoredBytes(pa.BufferReader(source["content"] or b""), source["archive_name"])
+
+
+def _find_problem(stream: StoredBytes, members: Sequence[str]) -> str | None:
     """Read the members to their checksums, so that a damaged archive yields no rows at all."""
     try:
-        with _opened(source) as archive:
+        with zipfile.ZipFile(stream) as archive:
             if not set(members) <= set(archive.namelist()):
                 return INCOMPLETE
             for member in members:
-                with archive.open(member) as stream:
-                    while stream.read(CHUNK_BYTES):
+                with archive.open(member) as inflated:
+                    while inflated.read(CHUNK_BYTES):
                         pass
     except DAMAGE:
         return UNREADABLE

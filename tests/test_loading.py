@@ -3,9 +3,12 @@
 import zipfile
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pytest
+
 from stargauge.plans import loading
 from stargauge.plans.loading import CATALOGUE_MEMBER, RATINGS_MEMBER
-from stargauge.sources import archives, delimited
+from stargauge.sources import archives, delimited, files, stores, unzip
 from tests.comparison import assert_same_rows
 from tests.made_up import BAD_RATING_LINES, zipped
 
@@ -120,3 +123,67 @@ def test_no_archive_vanishes_whatever_its_name_or_size(spark, tmp_path):
     loaded = ["UPPER.ZIP", "é+ 5%.zip", "very large.zip"]
     assert_same_rows(tables["facts"], [(name, 1, 5, 4, at(0), "A", "x") for name in loaded])
     assert_same_rows(tables["skipped"], [("empty.zip", "unreadable")])
+
+
+@pytest.mark.parametrize("way", ["whole", "streamed", "unknown store"])
+def test_archives_behind_a_mount_table_give_the_same_at_any_size(spark, tmp_path, monkeypatch, way):
+    sound = zipped({"m": "first\nsecond"}, zipfile.ZIP_STORED)
+    damaged = {"cut.zip": sound[:-30], "altered.zip": sound.replace(b"first", b"worst")}
+    damaged |= {"stub.zip": b"PK", "empty.zip": b"", "headless.zip": sound[9:]}
+    folder_of(tmp_path / "in", {"a b.zip": sound, "other.zip": zipped({"n": ""}), **damaged})
+    session, table = spark.newSession(), way.replace(" ", "-")
+    session.conf.set(f"fs.viewfs.mounttable.{table}.link./exports", (tmp_path / "in").as_uri())
+    if way == "unknown store":
+        monkeypatch.setattr(stores, "CONFIGURABLE_SCHEMES", ())
+
+    limit = len(sound) if way == "whole" else 0
+    found = archives.read_archives(session, f"viewfs://{table}/exports", limit)
+    assert found.where("content IS NULL").count() == (6 if way == "streamed" else 0)
+    members = archives.extract_members(found, ["m"])
+    lines = members.lines("m").drop("position")
+    assert_same_rows(lines, [("a b.zip", "first"), ("a b.zip", "second")])
+    skipped = dict.fromkeys(damaged, "unreadable") | {"other.zip": "missing_member"}
+    assert_same_rows(members.skipped(), skipped.items())
+
+
+def test_a_large_archive_that_the_store_cannot_open_fails_the_job(spark, tmp_path):
+    folder = folder_of(tmp_path / "in", {"a.zip": zipped({"m": "line"})})
+    found = archives.read_archives(spark, folder, max_whole=0)
+    unreachable = found.selectExpr("archive_name", "content", "uri || '.gone' AS uri")
+
+    with pytest.raises(Exception, match="StorageError: cannot open"):
+        archives.extract_members(unreachable, ["m"])
+
+
+@pytest.mark.parametrize("fault", ["timeout", "short read"])
+def test_no_failing_read_is_taken_for_damage(fault):
+    class Store(pa.BufferReader):
+        reads_left = 1000
+
+        def read_at(self, size, offset):
+            self.reads_left -= 1
+            if self.reads_left == -1 and fault == "timeout":
+                raise TimeoutError
+            return super().read_at(size - (self.reads_left == -1), offset)
+
+    def read(store: Store) -> list[dict]:
+        return list(unzip.archive_rows(stores.StoredBytes(store, "a.zip"), ["m"], 100))
+
+    content = zipped({"m": "line"})
+    assert read(healthy := Store(content)) == [{"member": "m", "chunk_no": 0, "text": "line"}]
+    for good_reads in range(Store.reads_left - healthy.reads_left):
+        (failing := Store(content)).reads_left = good_reads
+        with pytest.raises(stores.StorageError):
+            read(failing)
+
+
+def test_tasks_get_the_sessions_settings_for_their_bucket(spark):
+    session = spark.newSession()
+    # The keys and the region are made up.
+    made_up = {"access.key": "general", "bucket.b.access.key": "own", "endpoint.region": "north"}
+    for name, value in made_up.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+
+    settings = files.hadoop_settings(session, stores.SETTING_PREFIXES)
+    assert stores.s3_options("b", settings) == {"access_key": "own", "region": "north"}
+    assert stores.s3_options("c", settings)["access_key"] == "general"

@@ -25,9 +25,10 @@ def pack_bands(
     for batch in filter(len, batches):
         for texts, doc_ids in slices(*batch.columns):
             units = Units(texts, banding)
-            bands = units.bands()
-            keys = (bands & ~TAG_MASK | units.ids.values[:, None] & TAG_MASK).ravel()
-            docs = doc_ids.to_numpy()[units.ids.owners].repeat(banding.bands)
+            chosen = units.first_occurrences()
+            ids, bands = units.ids.where(chosen), units.bands(chosen)
+            keys = (bands & ~TAG_MASK | ids.values[:, None] & TAG_MASK).ravel()
+            docs = doc_ids.to_numpy()[ids.owners].repeat(banding.bands)
             parts = (bands.ravel() % np.uint64(n_parts)).astype(np.int64)
             local = _crowded_buckets(keys)
             firsts = local.values[local.offsets[:-1]]

@@ -77,7 +77,13 @@ class Units:
         ids = self.runs.hash(self.starts, self.stops) + self.salts
         self.ids = Ragged(ids, np.searchsorted(self.starts, offsets))
 
-    def bands(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def first_occurrences(self) -> np.ndarray:
+        """Marks each unit once in its text. Among endless repeats, every word starts a segment."""
+        is_first = np.zeros(len(self.starts), bool)
+        is_first[np.unique(_by_text(self.ids), return_index=True)[1]] = True
+        return is_first
+
+    def bands(self, chosen: np.ndarray) -> np.ndarray:
         """A row for each chosen unit, with a hash of the min-hashes of each band."""
         bands, rows = self.banding.bands, self.banding.rows
         ends = self.stops[chosen] - self.banding.shingle_words + 1
@@ -114,7 +120,7 @@ def evidence(texts: pa.Array, marks: pa.Array, banding: Banding) -> pa.Array:
     tags = Ragged(units.ids.values & TAG_MASK, units.ids.offsets)
     marked = Ragged(listed.values >> 1, listed.offsets)
     collides = _is_listed(tags, marked)
-    is_wanted = _is_listed(tags, marked.where(listed.values & 1))
+    is_wanted = _is_listed(tags, marked.where(listed.values & 1)) & units.first_occurrences()
     wanted, bands = units.ids.where(is_wanted), units.bands(is_wanted)
     fields = {
         "id": wanted.values.view(np.int64),
@@ -173,8 +179,12 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 def _is_listed(hashes: Ragged, lists: Ragged) -> np.ndarray:
     """Whether each hash is in the list of its own text."""
-    own, listed = (it.values + scramble(it.owners.astype(np.uint64)) for it in (hashes, lists))
-    return pc.is_in(own, pa.array(listed)).to_numpy(zero_copy_only=False)
+    return pc.is_in(_by_text(hashes), pa.array(_by_text(lists))).to_numpy(zero_copy_only=False)
+
+
+def _by_text(hashes: Ragged) -> np.ndarray:
+    """Hashes that are equal only within one text."""
+    return hashes.values + scramble(hashes.owners.astype(np.uint64))
 
 
 def _without_words(text: np.ndarray, is_cut: np.ndarray) -> bytes:

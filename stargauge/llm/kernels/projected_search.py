@@ -97,7 +97,10 @@ class ProjectedSearch(NamedTuple):
         """
         for _, runs in groupby(_runs(batches), lambda run: run["tile"][0].as_py()):
             sides = groupby(runs, lambda run: run["leaf"][0].is_valid)
-            members = pa.Table.from_batches(list(next(sides)[1]))
+            has_shard, first_side = next(sides)
+            if not has_shard:
+                continue
+            members = pa.Table.from_batches(list(first_side))
             ids = members["ids"].combine_chunks()
             names = pc.list_element(ids, 0)
             matrices = (as_matrix(members[name]) for name in ("embedding", "point"))

@@ -115,6 +115,11 @@ def test_a_band_that_many_documents_share_goes_on_only_once():
     assert len(find_collisions(pa.Table.from_pylist([parts[True]]))) == 300
 
 
+def test_a_text_of_one_repeated_word_has_few_bands():
+    (packed,) = pack_bands([pa.record_batch({"text": ["w " * 50_000], "doc_id": [1]})], BANDING, 1)
+    assert len(packed["keys"].flatten()) == 3 * BANDING.bands
+
+
 def test_rows_without_an_id_or_with_the_same_one_are_not_cut_against_each_other(spark):
     text = prose(random.Random(6), 60)
     rows = [(None, text), (1, text), (1, text), (1, f"a {text}"), (2, f"b\n{text}\nc")]

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.mentions import SLOT
 from stargauge.llm.text_joins import fits_broadcast, lookup_for_texts
 from stargauge.operators.joins import lookup
 from stargauge.sources.scratch import materialize, release
@@ -98,14 +97,17 @@ class Bootstrap:
 
 
 def _graph(uses: DataFrame) -> DataFrame:
-    """An edge for each instance and pattern that occur together, ``n`` times."""
+    """An edge for each instance and pattern that occur together, ``n`` times.
+
+    A use's first pattern is the word before it, which for a hinted one ``is_named`` by the hint.
+    """
     return (
-        uses.withColumn("pattern", F.explode("patterns"))
+        uses.select("*", F.posexplode("patterns").alias("place", "pattern"))
         .groupBy("instance", "pattern")
         .agg(
             F.sum("n").alias("n"),
             F.bool_or(_is_seed()).alias("is_seed"),
-            (F.bool_or("is_hinted") & F.col("pattern").endswith(SLOT)).alias("is_named"),
+            F.bool_or(F.col("is_hinted") & (F.col("place") == 0)).alias("is_named"),
         )
     )
 

@@ -21,7 +21,7 @@ _QUOTED = r'''"(?:[^"\\\n]|\\.)++"''' + r"|'(?:[^'\\\n]|\\.)++'"
 # Candidate identifiers end only at a delimiter: what is assigned in quotes or after a space, what
 # is assigned as in a URL's query, and any run with a digit.
 CANDIDATE_FORMS = {
-    "value": rf"""{_SIGN}(?:\h*+(?:{_QUOTED})|\h++(?!\S+?(?::\h|[:=]["']))\S++)""",
+    "value": rf"""{_SIGN}(?:\h*+(?:{_QUOTED})|\h++(?:(?!:\h|[:=]["'])\S)++)""",
     "parameter": rf"""{_SIGN}(?!//|["':=])(?:(?![&;,?][\w-]++[:=])\S)++""",
     "code": r"(?<![\w./+-])(?=[A-Za-z_./+-]*+[0-9])[\w./+-]++(?:=++(?!\S))?",
 }

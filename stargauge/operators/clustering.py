@@ -1,5 +1,7 @@
 """Spherical k-means whose result does not depend on how the points are partitioned."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,15 @@ from stargauge.operators.ordering import Order
 STARTING_CANDIDATES = 200
 MAX_STEPS = 20
 
+logger = logging.getLogger(__name__)
+
 
 def group_by_direction(points: DataFrame, order: Order, k: int) -> Column:
     """The group, from 1 to ``k``, of each unit ``direction`` of a stored table.
 
     The centres start at the least alike of the first few points in ``order``. Every step then
-    moves them to the mean direction of all the points that are nearest to them.
+    moves them to the mean direction of all the points that are nearest to them. If they still move
+    after ``MAX_STEPS``, that is logged and the last ones are used.
     """
     leading = points.orderBy(*order).select("direction").take(STARTING_CANDIDATES)
     if not leading:
@@ -33,6 +38,8 @@ def group_by_direction(points: DataFrame, order: Order, k: int) -> Column:
             centres[group - 1] = np.divide(total, np.linalg.norm(total) or 1)
         if np.allclose(centres, before):
             break
+    else:
+        logger.warning("The groups were still moving after %d steps.", MAX_STEPS)
     return _nearest(centres)
 
 

@@ -1,11 +1,13 @@
 """The toxicity network and the quality classifier. The insults and the junk are made up."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stargauge.llm.kernels import factor_machine, ragged, recurrent
@@ -67,6 +69,58 @@ def test_windows_overlap_and_cover_every_word(n_words):
     assert (np.diff(windows.places.values) < recurrent.WINDOW).all()
 
 
+def test_a_text_s_score_is_that_of_its_worst_window_under_a_plain_gru():
+    random, network = np.random.default_rng(25), recurrent.WindowNetwork(prior=-0.5)
+    weights = network.weights
+    for name, values in weights.items():
+        weights[name] = random.normal(0, 0.5, values.shape)
+
+    def embedded(word: str) -> np.ndarray:
+        return network.embed(recurrent.Windows.of(pa.array([word])), np.array([0]))[0]
+
+    def states(way: str, inputs: list) -> list:
+        w_reset, w_update, w_new = np.split(weights[f"{way} input"], 3)
+        u_reset, u_update, u_new = np.split(weights[f"{way} state"], 3)
+        found = [np.zeros(recurrent.HIDDEN)]
+        for x in inputs:
+            reset = 1 / (1 + np.exp(-w_reset @ x - u_reset @ found[-1]))
+            update = 1 / (1 + np.exp(-w_update @ x - u_update @ found[-1]))
+            new = np.tanh(w_new @ x + reset * (u_new @ found[-1]))
+            found.append(update * found[-1] + (1 - update) * new)
+        return found[1:]
+
+    def log_odds(inputs: list) -> float:
+        both = np.hstack([states("forward", inputs), states("backward", inputs[::-1])[::-1]])
+        attention = np.exp(both @ weights["attention"])
+        return attention @ both / attention.sum() @ weights["output"] + weights["bias"][0] - 0.5
+
+    words = [f"word{n % 23}" for n in range(70)]
+    inputs = list(map(embedded, words))
+    worst, start = max((log_odds(inputs[at : at + 32]), at) for at in (0, 24, 38))
+    expected = {"score": 1 / (1 + np.exp(-worst)), "n_windows": 3, "worst_word": start}
+    assert network.score(pa.array([" ".join(words)]))[0].as_py() == pytest.approx(expected)
+
+
+def test_the_machine_s_features_equal_plain_counts():
+    texts = ["Ab ab ab, 12!\nx # é\nx # é", "one", prose(random.Random(26), 400, 7)]
+    found = factor_machine.features(pa.array(texts), pa.array([["tag"]] * 3))
+
+    def slot(word: str) -> int:
+        return xxhash.xxh3_64_intdigest(word.encode()) % factor_machine.SLOTS
+
+    for text, features in zip(texts, found.lists(), strict=True):
+        words, lines, data = text.split(), text.split("\n"), text.encode()
+        n, counts = len(words), Counter(map(slot, words))
+        shares = [sum(map(text.count, kind)) / len(data) for kind in factor_machine.BYTE_KINDS]
+        shares += [sum(a == b for a, b in pairwise(words)) / n, 1 - len(counts) / n]
+        shares += [1 - len(set(lines)) / len(lines)]
+        lengths = [n / 300, (len(data) + 1) / n / 6, n / len(lines) / 40]
+        structure = [*(3 * np.sqrt(shares)), *np.tanh(np.log(lengths))]
+        expected = [(at, np.sqrt(count / n)) for at, count in sorted(counts.items())]
+        expected += [*enumerate(structure, -len(structure)), (slot("tag"), 0.25)]
+        assert np.allclose(features.tolist(), expected, rtol=0, atol=1e-6)
+
+
 def test_the_network_s_gradients_match_finite_differences():
     random, network = np.random.default_rng(18), recurrent.WindowNetwork()
     for name, values in network.weights.items():

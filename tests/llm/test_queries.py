@@ -4,12 +4,20 @@ import hashlib
 import zlib
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from stargauge.llm import queries
-from stargauge.session import concurrently
+from stargauge.llm import queries, queries_sql
+from stargauge.session import concurrently, local_frame
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.llm.made_up import lowest_reachable, shingles_of, words_of
+from tests.llm.test_jaccard import exact_links
+from tests.llm.test_mixing import exact_targets
 from tests.llm.test_personal_data import base_spans
+from tests.llm.test_quality_rules import base_statistics
+from tests.llm.test_substrings import repeated_words
+from tests.llm.test_urls import plain_rule
 
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 LEADING_COLUMNS = {
@@ -34,6 +42,11 @@ def results(tiny) -> dict:
     return dict(zip(LEADING_COLUMNS, concurrently(tiny.spark, *runs), strict=True))
 
 
+@pytest.fixture(scope="module")
+def docs(tiny) -> pd.DataFrame:
+    return pd.read_parquet(tiny.location("documents")).sort_values("doc_id", ignore_index=True)
+
+
 @pytest.mark.parametrize("query", LEADING_COLUMNS)
 def test_every_query_covers_its_whole_table(query, results, tiny):
     table = {queries.nearest_embeddings: "embeddings", queries.url_verdicts: "pages"}
@@ -43,12 +56,86 @@ def test_every_query_covers_its_whole_table(query, results, tiny):
     assert results[query].toArrow().num_rows == len(given)
 
 
+@pytest.mark.parametrize("query", [queries.filter_interactions, queries.highest_products])
+def test_a_query_that_sql_can_state_equals_its_sql(query, small):
+    sql = getattr(queries_sql, query.__name__.upper())
+    assert_matches_sql(query(small.spark, small.folder), sql, small.folder)
+
+
+def test_the_removed_words_are_those_of_comparing_everything(results, docs):
+    expected = zip(docs.doc_id, map(len, repeated_words(list(docs.text))), strict=True)
+    found = results[queries.texts_without_repeats]
+    assert_same_rows(found.select("doc_id", "n_removed_words"), expected)
+
+
+def test_the_components_are_those_of_comparing_all_pairs(results, docs):
+    roots = lowest_reachable(docs.index, (link[:2] for link in exact_links(docs.text, 3, 0.9)))
+    sizes = (len(shingles_of(text, 3)) for text in docs.text)
+    expected = zip(docs.doc_id, sizes, docs.doc_id[list(roots.values())], strict=True)
+    assert_same_rows(results[queries.near_copy_components].drop("component_size"), expected)
+
+
+def test_the_nearest_embeddings_are_those_of_brute_force(results, tiny):
+    vectors = pd.read_parquet(tiny.location("embeddings"))
+    matrix, ids = np.stack(vectors.embedding).astype(np.float64), vectors.vec_id.to_numpy()
+    expected = []
+    for query in np.flatnonzero(ids % 20 == 0):
+        scores = np.where(ids == ids[query], -np.inf, matrix @ matrix[query])
+        best = enumerate(np.lexsort((ids, -scores))[:20], 1)
+        expected += [(ids[query], rank, ids[at], scores[at]) for rank, at in best]
+    assert_same_rows(results[queries.nearest_embeddings], expected)
+
+
+def test_every_page_gets_the_verdict_of_its_longest_rule(results, tiny):
+    pages = pd.read_parquet(tiny.location("pages"))
+    ruled = zip(pages.page_id, map(plain_rule, pages.url), strict=True)
+    expected = [(page, *parts, queries.URL_RULES.get(parts[2], "allow")) for page, parts in ruled]
+    assert_same_rows(results[queries.url_verdicts].drop("blocked_by", "url"), expected)
+
+
+def test_the_verdicts_have_the_plain_statistics_and_follow_the_labels(results, docs, tiny):
+    expected = [(row.doc_id, *base_statistics(row.text)) for row in docs.itertuples()]
+    verdicts = results[queries.quality_verdicts]
+    assert_same_rows(verdicts.drop("kept", "distance", "converged"), expected)
+
+    labelled = verdicts.toPandas().merge(pd.read_parquet(tiny.location("labels")), on="doc_id")
+    assert not labelled.kept[labelled.base_failed].any()
+    assert (labelled.kept == labelled.quality)[~labelled.base_failed].mean() > 0.95
+
+
+def test_the_mix_has_the_exact_targets_and_comes_near_them(results, docs):
+    docs = docs.assign(words=[len(words_of(text)) for text in docs.text])
+    sizes = docs.groupby("source").words.sum()
+    targets = pd.Series(exact_targets(dict(sizes)))
+    expected = zip(docs.doc_id, docs.words, sizes[docs.source], targets[docs.source], strict=True)
+    mix = results[queries.source_mix]
+    assert_same_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
+
+    by_source = (mix := mix.toPandas()).groupby("source")
+    assert (mix.taken <= 2 * mix["size"]).all()
+    assert ((by_source.taken.sum() - targets).abs() <= by_source["size"].max() / 2).all()
+
+
+@pytest.mark.parametrize(
+    ("query", "least"), [(queries.toxicity_scores, 0.3), (queries.quality_scores, 0.7)]
+)
+def test_each_score_is_predicted_from_its_own_threshold(query, least, tiny, monkeypatch):
+    scores = [0.0, 0.2999, 0.3, 0.5, 0.6999, 0.7, 1.0]
+    scored = local_frame(tiny.spark, enumerate(scores), "doc_id bigint, score double")
+    monkeypatch.setattr(queries.toxicity, "score_toxicity", lambda *_: scored)
+    monkeypatch.setattr(queries.QualityClassifier, "score", lambda *_: scored)
+
+    found = query(tiny.spark, tiny.folder).select("score", "predicted")
+    assert_same_rows(found, [(score, int(score >= least)) for score in scores])
+
+
 def test_the_digest_is_that_of_the_base_spans(results, tiny):
     texts = pd.read_parquet(tiny.location("documents")).set_index("doc_id").text
     for row in results[queries.personal_data_spans].collect():
         joined = ",".join("{}:{}:{}".format(*span) for span in base_spans(texts[row.doc_id]))
         assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
-        assert row.n_email == joined.count("email") == row.spans.count("email")
+        for kind in ("email", "ip", "card", "phone"):
+            assert row[f"n_{kind}"] == joined.count(kind) == row.spans.count(kind)
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])

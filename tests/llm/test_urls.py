@@ -1,12 +1,15 @@
 """URL filtering. All addresses and pages are made up."""
 
+import random
+import re
+
 import pytest
 
 from stargauge.llm.queries import URL_RULES
 from stargauge.llm.urls import judge_urls, link_targets, rule_table
 from stargauge.session import local_frame
 from tests.comparison import assert_same_rows
-from tests.llm.made_up import with_clashing_columns
+from tests.llm.made_up import lowest_reachable, with_clashing_columns
 
 BLOCKED = "https://a.com/de/x"
 
@@ -21,6 +24,44 @@ def canonical(target: str) -> str:
     return f'<head><link rel="canonical" href="{target}"></head>'
 
 
+def plain_rule(url: str | None) -> tuple[str, str, str | None]:
+    """A URL's host, its path and the longest rule that fits them."""
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        rule
+        for rule in URL_RULES
+        for domain, start in [rule.split("/", 1)]
+        if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}")
+    ]
+    return host, path, max(fitting, key=len, default=None)
+
+
+def test_verdicts_equal_a_plain_search_over_random_links_and_redirects(shuffling):
+    luck = random.Random(24)
+    hosts = ["a.net", "b.net", "c.net", "d.info", "x.com", "example.org", "m.example.org"]
+    folders = ["de", "en", "es", "fr", "it", "nl", "pt"]
+    places = [f"{luck.choice(hosts)}/{luck.choice(folders)}/{n}" for n in range(900)]
+    forms = ["http://{}", "https://WWW.{}", "http://{}/#top", "http://{}?utm_source=feed"]
+    place_of = {form.format(place): place for place in places for form in forms}
+    urls = list(place_of)
+    pages = [(luck.choice(urls), luck.choice([None, luck.choice(urls)])) for _ in range(500)]
+    redirects = [tuple(luck.sample(urls, 2)) for _ in range(150)]
+
+    links = [(place_of[url], place_of[target]) for url, target in pages + redirects if target]
+    roots = lowest_reachable(places, links)
+    known = {url for pair in pages + redirects for url in pair if url}
+    blocked = {roots[place_of[it]] for it in known if URL_RULES.get(plain_rule(it)[2]) == "block"}
+    expected = []
+    for page_id, (url, _) in enumerate(pages):
+        inherited = "block" if roots[place_of[url]] in blocked else "allow"
+        expected.append((page_id, *plain_rule(url), URL_RULES.get(plain_rule(url)[2], inherited)))
+    assert 30 < sum(row[3:] == (None, "block") for row in expected) < 200
+
+    rows = [(at, url, target and canonical(target)) for at, (url, target) in enumerate(pages)]
+    assert_same_rows(judged(shuffling, rows, redirects).drop("blocked_by", "url"), expected)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "http://WWW.Example.ORG/es/1": ("www.example.org", "/es/1", "example.org/es/", "block"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.models.bias import FULL_MODEL, RAW, USER, BiasModel
 from stargauge.models.diagnostics import distributions
+from stargauge.models.feedback import feedback_by_year
 from stargauge.operators import profiles
 from stargauge.operators.smoothing import smooth_trend
 from stargauge.sources.dataset import Dataset
@@ -65,6 +66,11 @@ def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_trend(profiles.item_profile(Dataset(spark, data_dir).ratings), "n", "mean_rating")
 
 
+def popularity_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, whether well-rated films drew more ratings than others as popular."""
+    return feedback_by_year(Dataset(spark, data_dir).ratings)
+
+
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows have each fault that would distort a split or a fit."""
     data = Dataset(spark, data_dir)

@@ -65,3 +65,29 @@ FROM (
     SELECT *, unnest([year(rated_at AT TIME ZONE 'UTC')::VARCHAR, 'all']) AS period
     FROM usable JOIN item_labels USING (item_id) WHERE rated_at IS NOT NULL)
 GROUP BY label, period"""
+
+POPULARITY_FEEDBACK = """WITH dated AS (
+    SELECT item_id, rating, year(rated_at AT TIME ZONE 'UTC')::INT AS year
+    FROM ratings WHERE isfinite(rating) AND rated_at IS NOT NULL),
+pasts AS (
+    SELECT years.year, item_id, rating - avg(rating) OVER (PARTITION BY years.year) AS residual
+    FROM (SELECT DISTINCT year FROM dated) years JOIN dated ON dated.year < years.year),
+points AS (
+    SELECT year, n, b, coalesce(k, 0) AS k
+    FROM (SELECT year, item_id, count(*) AS n, round(sum(residual) / (count(*) + 3), 9) AS b
+        FROM pasts GROUP BY ALL)
+    LEFT JOIN (SELECT year, item_id, count(*) AS k FROM dated GROUP BY ALL) USING (year, item_id)),
+ranked AS (
+    SELECT year,
+        rank() OVER (PARTITION BY year ORDER BY b) + count(*) OVER (PARTITION BY year, b) / 2 AS rb,
+        rank() OVER (PARTITION BY year ORDER BY n) + count(*) OVER (PARTITION BY year, n) / 2 AS rn,
+        rank() OVER (PARTITION BY year ORDER BY k) + count(*) OVER (PARTITION BY year, k) / 2 AS rk
+    FROM points),
+correlated AS (
+    SELECT year, count(*) AS n_items, nullif(corr(rb, rk), 'NaN') AS x,
+        nullif(corr(rb, rn), 'NaN') AS y, nullif(corr(rn, rk), 'NaN') AS z,
+        (1 - y * y) * (1 - z * z) AS unexplained
+    FROM ranked GROUP BY year)
+SELECT year, n_items, x AS rho_effect_next, y AS rho_effect_past, z AS rho_past_next,
+    CASE WHEN unexplained >= 1e-12 THEN (x - y * z) / sqrt(unexplained) END AS rho_partial
+FROM correlated"""

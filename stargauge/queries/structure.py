@@ -6,6 +6,7 @@ from stargauge.models.bias import ITEM_USER_MODEL, BiasModel
 from stargauge.models.factorization import ResidualMatrix, taste_groups
 from stargauge.models.joint import joint_effects
 from stargauge.operators import graph
+from stargauge.operators.associations import association_rules
 from stargauge.operators.audiences import shared_audiences
 from stargauge.operators.similarity import item_similarities, most_similar
 from stargauge.operators.spectral import leading_components
@@ -38,6 +39,11 @@ def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_audiences(Dataset(spark, data_dir).ratings)
 
 
+def liking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that most who like all of some films like another too, from four stars upwards."""
+    return association_rules(Dataset(spark, data_dir).ratings.where("rating >= 4"))
+
+
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's loadings on the ten leading components of the user-by-film residuals."""
     return leading_components(_residual_cells(Dataset(spark, data_dir)))

@@ -37,3 +37,22 @@ spread(item_id, lowest, settled) AS (
 SELECT lowest AS component_id, count(DISTINCT user_id) AS n_users,
     count(DISTINCT item_id) AS n_items, count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM ratings JOIN spread USING (item_id) WHERE isfinite(rating) AND settled GROUP BY lowest"""
+
+LIKING_RULES = """WITH RECURSIVE
+likes AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE isfinite(rating) AND rating >= 4),
+crowd AS (
+    SELECT count(DISTINCT user_id) AS n_users, greatest(20, n_users / 1000) AS few FROM likes),
+singles AS (
+    SELECT item_id, list(user_id) AS fans FROM likes
+    GROUP BY item_id HAVING count(*) >= (SELECT few FROM crowd)),
+frequent(items, fans) AS (
+    SELECT [item_id], fans FROM singles
+    UNION ALL
+    SELECT list_append(items, item_id), list_intersect(frequent.fans, singles.fans) AS shared
+    FROM frequent JOIN singles ON item_id > items[-1] WHERE len(shared) >= (SELECT few FROM crowd)),
+members AS (SELECT items, unnest(items) AS item_id, len(fans) AS n_both FROM frequent)
+SELECT array_to_string(others.items, ',') AS if_liked, item_id, len(others.fans) AS n_if, n_both,
+    n_both / n_if AS confidence, confidence * n_users / len(singles.fans) AS lift
+FROM members JOIN singles USING (item_id)
+JOIN frequent others ON others.items = list_filter(members.items, lambda it: it != item_id), crowd
+WHERE confidence >= 0.5"""

@@ -19,19 +19,26 @@ def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     return str(folder)
 
 
-def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
+def labelled_texts() -> tuple[list[str], list[str], list[tuple]]:
+    """The good texts, all texts with copies and junk after those, and labels for every other."""
     luck = random.Random(22)
     good = [prose(luck, luck.randint(100, 200), 40) for _ in range(60)]
     good[0] += " jo@mail.example"
     junk = [prose(luck, 100).upper().replace(" ", "!! ") for _ in range(30)]
     texts = [*good, good[1], edited(luck, good[2], 1), *junk]
-    labels = [(doc_id, int(text not in junk)) for doc_id, text in enumerate(texts)][::2]
+    return good, texts, [(doc_id, int(text not in junk)) for doc_id, text in enumerate(texts)][::2]
+
+
+def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
+    good, texts, labels = labelled_texts()
+    settings = spark.conf.getAll
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [*enumerate(texts)], labels))
 
     rows = tokens.select("doc_id", PieceModel().decode(F.col("token_ids"))).collect()
     assert dict(rows) == dict(enumerate(it.replace("jo@mail.example", "[EMAIL]") for it in good))
     n_words = sum(len(text.split()) for _, text in rows)
     assert n_words == pytest.approx(1.5 * len(" ".join(good).split()), abs=100)
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "long " * 50_000]], ids=["empty", "odd"])
@@ -44,3 +51,46 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path, texts
     filtered, deduplicated, redacted, mixed, encoded = (result.count() for result in results)
     assert filtered == redacted == encoded == len(rows)
     assert (deduplicated, mixed) == ((11, pytest.approx(15, abs=1)) if rows else (0, 0))
+
+
+def test_a_trained_run_on_odd_rows_resumes_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch
+):
+    _, texts, labels = labelled_texts()
+    long = prose(random.Random(23), 30_000, 40)
+    odd = [(None, texts[3]), *((500 + at, it, None, None) for at, it in enumerate(ODD_TEXTS))]
+    rows = [*enumerate(texts), (4, texts[4]), (400, long, None, "books"), *odd, *odd]
+    labels += [(400, 1), (401, None), (None, 1), *((row[0], 1) for row in odd)]
+    folder, work, ran = write_corpus(spark, tmp_path, rows, labels), str(tmp_path / "work"), []
+
+    def watched(name, stage):
+        def run_stage(*arguments):
+            ran.append(name)
+            if len(ran) in (3, 7):
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, run_stage
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*it) for it in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, work)
+    tokens = corpus_pipeline.run(spark, folder, work).toPandas()
+    assert ran == [*names[:3], *names[2:]] and tokens.round_trip.all()
+    assert set(tokens.doc_id) - {row[0] for row in odd[1:]} == {*range(60), 400}
+
+    local_frame(spark, [], "doc_id bigint").write.parquet(f"{folder}/labels.parquet", "append")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, work)
+    assert ran[-1] == names[0]
+
+
+def test_a_run_on_empty_tables_gives_no_tokens(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_missing_tokenizer_stops_the_run_before_anything_is_read(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="Set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "nowhere")

@@ -120,6 +120,13 @@ def retrain(spark: SparkSession, data: str, ratings: str, catalogue: str, model:
     return promotion.retrain(tables.ratings, tables.genres, ratings, catalogue, newer, model)
 
 
+def ranges(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
+    """Save the full model with a 90% range for each prediction, and try the ranges on the feed."""
+    tables = Dataset(spark, data)
+    written = training.train_ranges(tables.ratings, tables.genres, tables.events, model, output)
+    return written["quality"]
+
+
 def features(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Write every rating with the mean and the effects that were known just before it."""
     return training.write_features(Dataset(spark, data).ratings, output)
@@ -158,6 +165,7 @@ COMMANDS = (
     report,
     train,
     retrain,
+    ranges,
     features,
     predict,
     query,

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.models.history import effects_as_of
+from stargauge.models.ranges import RangeModel, range_quality
 from stargauge.models.registry import ModelRegistry
 from stargauge.models.sweeps import GRID
 from stargauge.models.tuning import ErrorCurves, curves_on_test
 from stargauge.operators.holdout import Splits
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import scratch_scope
-from stargauge.sources.snapshots import write_table
+from stargauge.sources.snapshots import Tables, write_table, write_tables
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,21 @@ def save_tuned(dev: DataFrame, genres: DataFrame, on_test: ErrorCurves, location
     BiasModel.fit(dev, FULL_MODEL, strength, genres).save(location)
 
 
+def train_ranges(
+    ratings: DataFrame, genres: DataFrame, newer: DataFrame, model_location: str, output: str
+) -> Tables:
+    """Save the full model with its 90% ranges, and try it as loaded again on ``newer`` events.
+
+    ``output`` receives each event's range as ``ranges``, and their coverage and width as
+    ``quality``.
+    """
+    RangeModel.fit(ratings, genres).save(model_location)
+    scored = RangeModel.load(ratings.sparkSession, model_location).predict(newer, genres)
+    ranges = scored.select("event_id", "rating", "prediction", "lo", "hi")
+    tables = write_tables({"ranges": ranges}, output)
+    return tables | write_tables({"quality": range_quality(tables["ranges"])}, output)
+
+
 def write_features(ratings: DataFrame, output: str) -> DataFrame:
     """Write every dated rating with the effects known just before it, and read the table back."""
     with scratch_scope(ratings.sparkSession):

@@ -72,3 +72,10 @@ def point_in_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated rating with the mean and the item and user effects known just before it."""
     ratings = Dataset(spark, data_dir).ratings
     return training.write_features(ratings, scratch_location(spark, "features"))
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every newer rating with the saved full model's prediction and a 90% range around it."""
+    data = Dataset(spark, data_dir)
+    locations = scratch_location(spark, "model"), scratch_location(spark, "ranges")
+    return training.train_ranges(data.ratings, data.genres, data.events, *locations)["ranges"]

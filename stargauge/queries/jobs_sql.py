@@ -2,6 +2,7 @@
 
 from stargauge.queries.shared_sql import (
     DEFAULT_MODEL,
+    EVENTS,
     FACTS,
     PARSED_ITEMS,
     PARSED_RATINGS,
@@ -112,3 +113,8 @@ SELECT user_id, item_id, rating, rated_at, n_item, count(*) OVER past AS n_user,
     coalesce(sum(rating - mu - b_i) OVER past, 0) / (n_user + 3) AS b_u,
     mu + b_i + b_u AS prediction
 FROM with_item WINDOW past AS {_past("PARTITION BY user_id")}"""
+
+# The predictions around which ranges are learned.
+FEED_PREDICTIONS = f"""WITH {DEFAULT_MODEL}, {EVENTS}
+SELECT event_id, rating, mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_g, 0) AS prediction
+FROM {attached("feed_events", how="LEFT")}"""

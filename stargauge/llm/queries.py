@@ -86,6 +86,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(of_kind(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
         counts[personal_data.IDENTIFIER],
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

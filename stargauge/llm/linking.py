@@ -32,6 +32,8 @@ BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 18
 # Blocks are dealt anew for as long as that leaves at most this share of their components.
 STALL = 0.8
+# So many blocks can meet all others for about the cost of dealing them anew.
+FEW_BLOCKS = 3
 
 _EDGES = "node bigint, root bigint"
 
@@ -53,23 +55,24 @@ class Linker:
         """``node, root`` for every linked id but the lowest of its component, which is the root."""
         roots = local_frame(postings.sparkSession, [], _EDGES)
         members, backlog, deal = self._members(postings), math.inf, 0
-        # One block of outsiders can meet all others at little cost.
-        apart = F.sum(F.when(F.col("outer") > 1, F.col("components")))
+        apart = F.sum(F.when(F.col("outer") > FEW_BLOCKS, F.col("components")).otherwise(0))
         root_or_self = F.coalesce("root", "id")
         while True:
             groups, measured = materialize_measured(_open_groups(members), backlog=apart)
             is_last = not measured["backlog"] or measured["backlog"] > STALL * backlog
             backlog, deal = measured["backlog"], deal + 1
-            dealt = _in_blocks(lookup(members, groups, "host", "inner"), deal, is_last)
-            links = self._in_tiles(self._with_sets(dealt), Tiles.spanning_links, _EDGES)
-            roots = connected_components(roots.union(links))
+            if backlog is not None:
+                dealt = _in_blocks(lookup(members, groups, "host", "inner"), deal, is_last)
+                links = self._in_tiles(self._with_sets(dealt), Tiles.spanning_links, _EDGES)
+                roots = roots if links.isEmpty() else connected_components(roots.union(links))
+                release(links)
             if is_last:
-                release(members, groups, links)
+                release(members, groups)
                 return roots
             unfinished = lookup(members, groups.where(F.col("blocks") > 1), "host", "semi")
             merged = lookup(unfinished, roots.toDF("id", "root"), "id", origin=members)
             merged = materialize(merged.withColumn("component", root_or_self).drop("root"))
-            release(members, groups, links)
+            release(members, groups)
             members = merged
 
     def links(self, postings: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Finding the bands that collide. A corpus has about one per word, so they travel in arrays.
+"""Bringing equal bands and passages together. There is about one per word, so they go in arrays.
 
 A band's *key* is its hash with the unit's tag in the lowest bits. The other bits are its *bucket*.
+Packed rows have ``part, keys, doc_ids``, and all keys of a bucket meet in one part. What is
+found there is packed again, now so that all keys of a document meet.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,57 +14,118 @@ from stargauge.llm.kernels.passages import TAG_BITS, TAG_MASK, Banding, Units
 from stargauge.llm.kernels.ragged import Ragged, hashes_of, slices
 from stargauge.llm.kernels.words import scramble
 
+# A bucket of more different units than this is crowded, and all such units form one group.
+CROWD = 16
+CROWDED_GROUP = 1
+# This bit is set in the keys of each unit's first band.
+FIRST_BAND = np.uint64(1 << 63)
+REMEMBERED_KEYS = 1 << 18
+
+
+class Collisions:
+    """The keys that share their bucket with another, in order of key and document."""
+
+    def __init__(self, keys: np.ndarray, docs: np.ndarray):
+        order = np.argsort(keys)
+        is_new = np.ones(len(keys) + 1, bool)
+        is_new[1:-1] = np.diff(keys[order] >> TAG_BITS) > 0
+        places = order[~(is_new[:-1] & is_new[1:])]
+        self.places = places[np.lexsort((docs[places], keys[places]))]
+        self.keys, self.docs = keys[self.places], docs[self.places]
+        buckets = self.keys >> TAG_BITS
+        self.starts = np.searchsorted(buckets, buckets)
+        self.is_first = np.diff(self.keys, prepend=~self.keys[:1]) != 0
+        self.has_copy = np.diff(self.keys, append=~self.keys[-1:]) == 0
+        # The number of each key among the different keys of its bucket, from 1.
+        self.ranks = self.is_first.cumsum() - self.is_first.cumsum()[self.starts] + 1
+        self.n_units = self.ranks[np.searchsorted(buckets, buckets, "right") - 1]
+
 
 def pack_bands(
-    batches: Iterable[pa.RecordBatch], banding: Banding, n_parts: int
+    batches: Iterable[pa.RecordBatch], n_parts: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
-    """From ``text, doc_id``, rows of ``part, keys, doc_ids`` such that each bucket meets in a part.
+    """Pack the bands of ``text, doc_id``.
 
-    Of a bucket that collides within one slice of texts, only one key goes on to that part. The
-    whole collision goes to a part of the slice's own, so no bucket is hot however many documents
-    share it.
+    What collides within one slice of texts goes to a negative part of the slice's own. Only enough
+    keys to tell the rest of the corpus go on to their bucket's part, and those of a frequent unit
+    or a crowded bucket only once in a task. So no bucket is hot, however many documents share it.
     """
-    for batch in filter(len, batches):
-        for texts, doc_ids in slices(*batch.columns):
-            units = Units(texts, banding)
-            chosen = units.first_occurrences()
-            ids, bands = units.ids.where(chosen), units.bands(chosen)
-            keys = (bands & ~TAG_MASK | ids.values[:, None] & TAG_MASK).ravel()
-            docs = doc_ids.to_numpy()[ids.owners].repeat(banding.bands)
-            parts = (bands.ravel() % np.uint64(n_parts)).astype(np.int64)
-            local = _crowded_buckets(keys)
-            firsts = local.values[local.offsets[:-1]]
-            keys, docs, parts = (np.append(it, it[firsts]) for it in (keys, docs, parts))
-            parts[local.values] = -1 - int(scramble(keys + docs.astype(np.uint64)).sum() >> 1)
-            yield _grouped("part", parts, keys=keys, doc_ids=docs)
-
-
-def find_collisions(rows: pa.Table) -> pa.Table:
-    """``doc_id, marks``: twice the tag of each unit that shares a bucket of this part with another.
-
-    Where a bucket holds different units, one mark for each of them is odd, and so asks for its set.
+    sent = np.zeros(0, np.uint64)
+    for texts, doc_ids in (it for batch in filter(len, batches) for it in slices(*batch.columns)):
+        units = Units(texts, banding)
+        chosen = units.first_occurrences()
+        ids, bands = units.ids.where(chosen), units.bands(chosen)
+        keys = bands & ~(FIRST_BAND | TAG_MASK) | ids.values[:, None] & TAG_MASK
+        keys[:, 0] |= FIRST_BAND
+        keys, parts = keys.ravel(), _parts(bands.ravel(), n_parts)
+        docs = doc_ids.to_numpy()[ids.owners].repeat(banding.bands)
+
+        local = Collisions(keys, docs)
+        is_crowded = local.n_units > CROWD
+        news = np.where(is_crowded, local.keys >> TAG_BITS, local.keys)
+        is_frequent = is_crowded | local.has_copy
+        goes_on = local.is_first & (local.ranks <= CROWD + 1) & ~(is_frequent & np.isin(news, sent))
+        sent = np.append(sent, news[goes_on & is_frequent])[-REMEMBERED_KEYS:]
+        keys, docs, parts = (np.append(it, it[local.places[goes_on]]) for it in (keys, docs, parts))
+        parts[local.places] = -1 - int(scramble(keys + docs.astype(np.uint64)).sum() >> 1)
+        yield _grouped("part", parts, keys=keys, doc_ids=docs)
+
+
+def find_collisions(rows: pa.Table, n_parts: int) -> pa.Table:
+    """Pack, by document, a mark with the tag of each unit that collides in this part.
+
+    Where a bucket holds different units, one mark for each of them also names a *group* in which it
+    is to be verified. That is named after the bucket's first unit, so that two units that collide
+    in several bands still meet once. Equal units collide in all bands, and are marked by the first.
     """
-    keys, docs = (hashes_of(rows[name]).values for name in ("keys", "doc_ids"))
-    buckets = _crowded_buckets(keys)
-    keys, docs = keys[buckets.values], docs[buckets.values]
-
-    def varies(values: np.ndarray) -> np.ndarray:
-        by_bucket = Ragged(values, buckets.offsets)
-        return (by_bucket.reduce(np.minimum) != by_bucket.reduce(np.maximum))[buckets.owners]
-
-    is_mixed = varies(keys)
-    marks = (keys & TAG_MASK) << 1 | (is_mixed & (keys != np.roll(keys, 1)))
-    collides = is_mixed | varies(docs)
-    return pa.table(_grouped("doc_id", docs[collides].view(np.int64), marks=marks[collides]))
-
-
-def _crowded_buckets(keys: np.ndarray) -> Ragged:
-    """For each bucket that has several of these keys, their places in the order of the keys."""
-    order = np.argsort(keys)
-    is_first = np.ones(len(keys) + 1, bool)
-    is_first[1:-1] = np.diff(keys[order] >> TAG_BITS) > 0
-    is_crowded = ~(is_first[:-1] & is_first[1:])
-    return Ragged(order[is_crowded], np.flatnonzero(np.append(is_first[:-1][is_crowded], True)))
+    met = Collisions(*_unpacked(rows))
+    tags = met.keys & TAG_MASK
+    names = scramble(scramble(met.docs.view(np.uint64)) + tags)[met.starts] >> TAG_BITS | 2
+    is_whole_bucket = rows["part"][0].as_py() >= 0
+    groups = np.where((met.n_units > 1) & is_whole_bucket, names, 0)
+    groups = np.where(met.n_units > CROWD, CROWDED_GROUP, groups) * met.is_first
+    is_told = (groups > 0) | (met.keys >= FIRST_BAND)
+    marks = groups << TAG_BITS | tags
+    return _by_document(marks[is_told], met.docs[is_told], n_parts)
+
+
+def pack_passages(batches: Iterable[pa.RecordBatch], n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Pack the hashes of ``doc_id, passages``, each with its first document in a batch."""
+    for batch in batches:
+        passages = hashes_of(batch["passages"])
+        keys, docs = _first_holders(passages.values, batch["doc_id"].to_numpy()[passages.owners])
+        yield _grouped("part", _parts(keys, n_parts), keys=keys, doc_ids=docs)
+
+
+def find_own_passages(rows: pa.Table, n_parts: int) -> pa.Table:
+    """Pack each passage of this part under the first document that has it."""
+    return _by_document(*_first_holders(*_unpacked(rows)), n_parts)
+
+
+def list_by_document(rows: pa.Table) -> pa.Table:
+    """``doc_id, found``: the distinct keys of each document of this part."""
+    keys, docs = _unpacked(rows)
+    listed = _grouped("doc_id", docs, found=keys)
+    return pa.table(listed.set_column(1, "found", hashes_of(listed["found"]).distinct().to_arrow()))
+
+
+def _by_document(keys: np.ndarray, docs: np.ndarray, n_parts: int) -> pa.Table:
+    parts = _parts(scramble(docs.view(np.uint64)), n_parts)
+    return pa.table(_grouped("part", parts, keys=keys, doc_ids=docs))
+
+
+def _first_holders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = pa.table({"key": keys, "doc": docs}).group_by("key", use_threads=False)
+    firsts = firsts.aggregate([("doc", "min")])
+    return firsts["key"].to_numpy(), firsts["doc_min"].to_numpy()
+
+
+def _parts(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    return (hashes % np.uint64(n_parts)).astype(np.int64)
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return hashes_of(rows["keys"]).values, hashes_of(rows["doc_ids"]).values.view(np.int64)
 
 
 def _grouped(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

@@ -114,17 +114,20 @@ class Units:
 def evidence(texts: pa.Array, marks: pa.Array, banding: Banding) -> pa.Array:
     """Per text: the ``ids`` of the marked units, their ``sets``, and the ``passages`` around them.
 
-    A mark is twice a unit's tag, plus one if its set is wanted.
+    A mark is a unit's tag, below the number of a group if its set is wanted in one.
     """
     units, listed = Units(texts, banding), hashes_of(marks)
-    tags = Ragged(units.ids.values & TAG_MASK, units.ids.offsets)
-    marked = Ragged(listed.values >> 1, listed.offsets)
-    collides = _is_listed(tags, marked)
-    is_wanted = _is_listed(tags, marked.where(listed.values & 1)) & units.first_occurrences()
-    wanted, bands = units.ids.where(is_wanted), units.bands(is_wanted)
+    tags = _by_text(Ragged(units.ids.values & TAG_MASK, units.ids.offsets))
+    marked = _by_text(Ragged(listed.values & TAG_MASK, listed.offsets))
+    collides = np.isin(tags, marked)
+    requests = np.flatnonzero(listed.values >> TAG_BITS)
+    requests = requests[np.argsort(marked[requests])]
+    first, last = (np.searchsorted(marked[requests], tags, side) for side in ("left", "right"))
+    is_wanted = (first < last) & units.first_occurrences()
+    wanted, own = units.ids.where(is_wanted), ranges(first[is_wanted], (last - first)[is_wanted])
     fields = {
         "id": wanted.values.view(np.int64),
-        "bands": Ragged(bands.ravel(), np.arange(len(bands) + 1) * banding.bands).to_arrow(),
+        "groups": Ragged(listed.values[requests[own.values]] >> TAG_BITS, own.offsets).to_arrow(),
         "shingles": units.sets(is_wanted).to_arrow(),
     }
     columns = {

@@ -81,9 +81,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Ragged:
 
 
 def hashes_of(lists: pa.Array | pa.ChunkedArray) -> Ragged:
-    """A column of ``array<bigint>`` as lists of 64-bit hashes. A null list is empty."""
+    """A column of integer arrays as lists of 64-bit hashes. A null list is empty."""
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    return Ragged(pc.list_flatten(lists).to_numpy().view(np.uint64), offsets)
+    return Ragged(pc.list_flatten(lists).to_numpy().astype(np.uint64), offsets)
 
 
 def bytes_of(strings: pa.Array) -> Ragged:

@@ -7,35 +7,41 @@ exact Jaccard similarity, and each connected component stays only in its first d
 too crowded to pair up is divided by its members' rarest shingles, which loses no similar pair.
 
 Nothing is cut but around such a unit. Exact comparison only moves the ends of a cut to where the
-repeat really ends. Units, passages and shingles are told apart by 64-bit hashes.
+repeat really ends. Units, passages and shingles are told apart by their hashes.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.kernels import passages
-from stargauge.llm.kernels.collisions import find_collisions, pack_bands
+from stargauge.llm.kernels import collisions, passages
 from stargauge.llm.kernels.passages import Banding
 from stargauge.llm.linking import Linker
 from stargauge.llm.prefixes import adaptive_prefixes, exact_share, prefix_postings
 from stargauge.llm.text import on_texts, small_batches, whole_text
 from stargauge.llm.text_joins import fits_broadcast, lookup_for_texts
 from stargauge.operators.joins import lookup
-from stargauge.session import shuffle_partitions
-from stargauge.sources.scratch import materialize, release, short_lived_shuffles
-
-# One task holds the bands of this much text at a time.
-BYTES_PER_PART = 4 << 20
-# A bucket of more units than this is divided.
-CROWD = 16
+from stargauge.session import core_count
+from stargauge.sources.scratch import (
+    materialize,
+    materialize_measured,
+    release,
+    short_lived_shuffles,
+)
+
+# One task holds about so many bands or passages at a time.
+KEYS_PER_PART = 1 << 20
+# A text has about one unit for so many bytes.
+BYTES_PER_UNIT = 48
 
 _EVIDENCE = """struct<ids: array<bigint>,
-    sets: array<struct<id: bigint, bands: array<bigint>, shingles: array<bigint>>>,
+    sets: array<struct<id: bigint, groups: array<bigint>, shingles: array<bigint>>>,
     passages: array<bigint>>"""
+_PACKED = "part bigint, keys array<bigint>, doc_ids array<bigint>"
 _RANGES = "array<struct<start: bigint, end: bigint>>"
 _SHORTENED = f"struct<text: string, removed: {_RANGES}, n_banded: bigint>"
 
@@ -87,9 +93,11 @@ def remove_repeats(
         suspects = marked.where(F.isnotnull("marks"))
         gather = partial(passages.evidence, banding=banding)
         found = suspects.select("doc_id", on_texts(gather, _EVIDENCE, "marks").alias("found"))
-        evidence = materialize(found.select("doc_id", "found.*"))
-        repeated = _repeated_units(evidence, share)
-        edits = materialize(repeated.join(_own_passages(evidence), "doc_id", "left"))
+        evidence, measured = materialize_measured(
+            found.select("doc_id", "found.*"), n=F.sum(F.size("passages"))
+        )
+        own = _own_passages(evidence, measured["n"] or 0)
+        edits = materialize(_repeated_units(evidence, share).join(own, "doc_id", "left"))
         release(evidence)
     untouched = marked.where(F.isnull("marks")).withColumn("cut", F.lit(None).cast(_SHORTENED))
     rows = untouched.drop("marks").unionByName(_cut(suspects, edits, banding))
@@ -107,49 +115,56 @@ def remove_repeats(
 def _collisions(docs: DataFrame, banding: Banding) -> DataFrame:
     """``doc_id, marks`` for the documents that have a unit whose band collides with another's."""
     (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    n_parts = max(math.ceil((n_bytes or 0) / BYTES_PER_PART), shuffle_partitions(docs.sparkSession))
-    pack = partial(pack_bands, banding=banding, n_parts=n_parts)
-    return (
-        docs.select(whole_text().alias("text"), "doc_id")
-        .mapInArrow(pack, "part bigint, keys array<bigint>, doc_ids array<bigint>")
-        .groupBy("part")
-        .applyInArrow(find_collisions, "doc_id bigint, marks array<bigint>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
-    )
+    n_bands = (n_bytes or 0) / BYTES_PER_UNIT * banding.bands
+    texts = docs.select(whole_text().alias("text"), "doc_id")
+    pack = partial(collisions.pack_bands, banding=banding)
+    return _in_parts(texts, n_bands, pack, collisions.find_collisions).toDF("doc_id", "marks")
 
 
 def _repeated_units(evidence: DataFrame, share: Fraction) -> DataFrame:
     """For each document, the ``ids`` of its units whose component begins in an earlier one."""
-    sets = materialize(evidence.select(F.inline("sets")).distinct())
-    bands = sets.select("id", F.size("shingles").alias("n"), F.lit(1).alias("position"), "bands")
-    bands = bands.withColumn("bucket", F.explode("bands")).drop("bands")
-    crowds = materialize(bands.groupBy("bucket").count().where(F.col("count") > CROWD))
-    crowded = materialize(sets.join(lookup(bands, crowds, "bucket", "semi"), "id", "semi"))
+    sets = evidence.select(F.inline("sets"))
+    crowded = sets.where(F.array_contains("groups", collisions.CROWDED_GROUP)).drop("groups")
+    crowded = materialize(crowded.distinct())
     prefixes = adaptive_prefixes(crowded, share)
-    postings = prefix_postings(prefixes, share).unionByName(lookup(bands, crowds, "bucket", "anti"))
-    roots = Linker(sets, share).components(materialize(postings)).toDF("id", "root")
+    paired = sets.withColumn("groups", F.array_remove("groups", collisions.CROWDED_GROUP))
+    paired = paired.where(F.size("groups") > 0)
+    in_groups = paired.selectExpr(
+        "explode(groups) AS bucket", "id", "size(shingles) AS n", "1 AS position"
+    )
+    postings = materialize(prefix_postings(prefixes, share).unionByName(in_groups.distinct()))
+    # Half of each hash is enough to tell apart the few shingles of a pair.
+    halved = F.transform("shingles", lambda shingle: F.shiftright(shingle, 32).cast("int"))
+    linker = Linker(paired.drop("groups").union(crowded).withColumn("shingles", halved), share)
+    roots = linker.components(postings).toDF("id", "root")
     units = evidence.select("doc_id", F.explode("ids").alias("id"))
     component = F.coalesce("root", "id").alias("component")
     members = materialize(lookup(units, roots, "id").select("doc_id", "id", component))
-    release(sets, crowds, crowded, prefixes)
+    release(crowded, prefixes, postings)
     firsts = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first")))
     later = lookup(members, firsts, "component", "inner").where(F.col("doc_id") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("id").alias("ids"))
 
 
-def _own_passages(evidence: DataFrame) -> DataFrame:
+def _own_passages(evidence: DataFrame, n_passages: int) -> DataFrame:
     """For each document, the passages that it is the first to have.
 
     Unlike the repeated ones, these need no join on a passage that thousands of documents may share.
     """
+    steps = collisions.pack_passages, collisions.find_own_passages
+    own = _in_parts(evidence.select("doc_id", "passages"), n_passages, *steps)
+    return own.toDF("doc_id", "own")
+
+
+def _in_parts(rows: DataFrame, n_keys: float, pack: Callable, find: Callable) -> DataFrame:
+    """Pack the rows' keys into parts, and gather by document what is found in each part."""
+    n_parts = max(math.ceil(n_keys / KEYS_PER_PART), core_count(rows.sparkSession))
     return (
-        evidence.select("doc_id", F.explode("passages").alias("passage"))
-        .groupBy("passage")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("passage").alias("own"))
+        rows.mapInArrow(partial(pack, n_parts=n_parts), _PACKED)
+        .groupBy("part")
+        .applyInArrow(lambda part: find(part, n_parts), _PACKED)
+        .groupBy("part")
+        .applyInArrow(collisions.list_by_document, "doc_id bigint, found array<bigint>")
     )
 
 

@@ -6,7 +6,7 @@ from itertools import combinations, groupby
 import pyarrow as pa
 import pytest
 
-from stargauge.llm.kernels.collisions import find_collisions, pack_bands
+from stargauge.llm.kernels.collisions import find_collisions, list_by_document, pack_bands
 from stargauge.llm.kernels.passages import Banding, cut
 from stargauge.llm.kernels.words import WordRuns
 from stargauge.llm.substrings import remove_repeats, tune_bands
@@ -108,15 +108,17 @@ def test_nothing_is_cut_without_a_repeated_unit():
 
 def test_a_band_that_many_documents_share_goes_on_only_once():
     texts = [prose(random.Random(9), 80)] * 300
-    (packed,) = pack_bands([pa.record_batch({"text": texts, "doc_id": range(300)})], BANDING, 1)
+    batch = pa.record_batch({"text": texts, "doc_id": range(300)})
+    packed, again = pack_bands([batch, batch], 1, BANDING)
     parts = {row["part"] < 0: row for row in packed.to_pylist()}
 
     assert len(set(parts[False]["keys"])) == len(parts[False]["keys"])
-    assert len(find_collisions(pa.Table.from_pylist([parts[True]]))) == 300
+    assert len(list_by_document(find_collisions(pa.Table.from_pylist([parts[True]]), 1))) == 300
+    assert max(again["part"].to_pylist()) < 0
 
 
 def test_a_text_of_one_repeated_word_has_few_bands():
-    (packed,) = pack_bands([pa.record_batch({"text": ["w " * 50_000], "doc_id": [1]})], BANDING, 1)
+    (packed,) = pack_bands([pa.record_batch({"text": ["w " * 50_000], "doc_id": [1]})], 1, BANDING)
     assert len(packed["keys"].flatten()) == 3 * BANDING.bands
 
 

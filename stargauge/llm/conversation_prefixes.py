@@ -80,7 +80,7 @@ def _steps(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("digest"),
         count_matches(text, WORD).alias("n_tokens"),
     )
-    ids = conversations.select("conv_id").union(turns.select("conv_id")).distinct()
+    ids = materialize(conversations.select("conv_id").union(turns.select("conv_id"))).distinct()
     openings = ids.withColumns({"is_turn": F.lit(False), "n_tokens": F.lit(0)})
     steps = spoken.unionByName(openings, allowMissingColumns=True).where(F.isnotnull("conv_id"))
     return steps.withColumn("conv_id", F.col("conv_id").cast("long"))

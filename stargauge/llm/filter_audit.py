@@ -153,6 +153,8 @@ def _with_marks(words: DataFrame, labels: Mapping[str, DataFrame], origin: DataF
         ids.select("doc_id", F.lit(1 << slot).cast("long").alias("bit"))
         for slot, ids in enumerate(labels.values())
     )
+    # Stored first, since Spark 4.1 may group the sides of a union apart if both were shuffled.
+    bits = materialize(bits)
     marks = materialize(bits.groupBy("doc_id").agg(F.bit_or("bit").alias("marks")))
     marked = lookup(words, marks, "doc_id", origin=origin)
     return marked.select("part", F.coalesce("marks", F.lit(0)).alias("marks"), "word")

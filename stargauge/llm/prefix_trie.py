@@ -82,15 +82,17 @@ def build_trie(
         entries = _entries(prefixes, n_convs=one, saved_tokens=tokens).union(
             _entries(distinct, n_nodes=one, n_leaves=F.col("is_leaf"), saved_tokens=-tokens)
         )
+        # Stored first, since Spark 4.1 may group the sides of a union apart if both were shuffled.
+        of_cuts = materialize(lookup(entries, cuts, STRETCH, "semi"))
         nodes = materialize(
-            entries.union(_handovers(lookup(entries, cuts, STRETCH, "semi")))
+            entries.union(_handovers(of_cuts))
             .groupBy("shard")
             .applyInArrow(count_shard, _SHARD_COUNTS)
             .groupBy(*_NODE)
             .agg(F.min("conv_id").alias("conv_id"), *(F.sum(it).alias(it) for it in _COUNTS))
         )
         ends = materialize(prefixes.where("is_last").select("conv_id", "node", "shard"))
-        release(prefixes, distinct)
+        release(prefixes, distinct, of_cuts)
     return PrefixTrie(_with_parents(nodes), ends)
 
 

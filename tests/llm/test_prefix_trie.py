@@ -95,6 +95,15 @@ def test_nulls_ties_repeated_rows_and_turnless_conversations(spark):
     assert_same_rows(figures(build_trie(turns(spark, rows), listed)), plain_trie(rows, (-5,)))
 
 
+def test_short_conversations_that_arrive_shuffled_are_summed_across_cuts(shuffling):
+    luck = random.Random(3)
+    rows = [(*divmod(number, 4), "user", luck.choice("ab")) for number in range(100)]
+    given = turns(shuffling, rows).repartition("conv_id")
+
+    trie = build_trie(given, given.select("conv_id").distinct())
+    assert_same_rows(figures(trie), plain_trie(rows))
+
+
 def test_a_conversation_with_most_of_all_turns_is_divided_among_the_shards(spark):
     given = turns(spark, [(turn % 10 // 9, turn**2, "user", "more") for turn in range(5000)])
     prefixes, _ = conversation_prefixes(given, given, 250)

@@ -138,108 +138,3 @@ def _with_tags(blocks: Column) -> Column:
 
     rest = between(F.array_max("spans.end"), F.size(blocks) * _BLOCK_CHARS)
     return F.concat_ws("", F.transform("spans", up_to_tag), rest)
-
-
-def _trusted_patterns(
-    graph: DataFrame, instances: DataFrame, min_confidence: float, doubt: float
-) -> DataFrame:
-    confidence = F.round(F.sum("confidence") / (F.count("*") + doubt), 9)
-    scored = lookup(graph, instances, "instance").groupBy("pattern")
-    return scored.agg(confidence.alias("confidence")).where(F.col("confidence") >= min_confidence)
-
-
-def _supported_instances(graph: DataFrame, patterns: DataFrame, known: DataFrame) -> DataFrame:
-    """Seeds are certain. Any other instance is wrong only if all its trusted patterns are."""
-    support = lookup(graph, patterns, "pattern", "inner").drop("pattern").unionByName(known)
-    confidence = 1 - F.product(1 - F.col("confidence"))
-    return support.groupBy("instance").agg(confidence.alias("confidence"))
-
-
-def _mentions(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``digest, kind, start, end, instance, patterns, is_certain`` of entities and candidates."""
-    text = whole_text()
-    # The digest has a step of its own. Beside the generator it would be computed for every match.
-    matches = (
-        docs.where(text.rlike("[0-9@]"))
-        .select("text", _digest())
-        .select("digest", F.inline(F.concat(*(_matches(text, kind) for kind in KINDS))))
-        .distinct()
-    )
-    # A match's place follows from the lengths of the matches and gaps of its kind before it.
-    so_far = Window.partitionBy("digest", "kind").orderBy("number")
-    placed = (
-        matches.withColumn("end", F.sum(F.col("gap") + F.length("instance")).over(so_far))
-        .withColumn("start", F.col("end") - F.length("instance"))
-        .where(_passes_check(F.col("kind"), F.col("instance")))
-    )
-    is_base = F.col("kind") != IDENTIFIER
-    in_text = Window.partitionBy("digest")
-    last_end = F.max(F.when(is_base, F.col("end"))).over(in_text.orderBy("start"))
-    next_start = F.min(F.when(is_base, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    touches = F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
-    return (
-        placed.withColumn("touches", touches)
-        .where(is_base | ~F.col("touches"))
-        .withColumns({"patterns": _patterns(), "is_certain": is_base | _is_value_of(fields)})
-        .select("digest", "kind", "start", "end", "instance", "patterns", "is_certain")
-    )
-
-
-def _is_value_of(fields: Sequence[str]) -> Column:
-    """Whether a long mention follows a field's name, as in ``token = "`` or ``"password": ``."""
-    if not fields:
-        return F.lit(False)
-    assignment = rf"""(?i)(?<!\p{{L}})(?:{"|".join(fields)})["']?\h*[:=]\h*["']?\z"""
-    return (F.length("instance") >= MIN_FIELD_CHARS) & F.col("before").rlike(assignment)
-
-
-def _matches(text: Column, kind: str) -> Column:
-    def describe(gaps: Column) -> Column:
-        return F.transform(
-            F.regexp_extract_all(text, F.lit(FORMS[kind]), 0),
-            lambda match, number: F.struct(
-                F.lit(kind).alias("kind"),
-                number.alias("number"),
-                match.alias("instance"),
-                F.length(gaps[number]).alias("gap"),
-                F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-            ),
-        )
-
-    return bind(F.split(text, FORMS[kind]), describe)
-
-
-def _patterns() -> Column:
-    """A mention's contexts: the word before it, the two before, the one after, and both sides."""
-
-    def context(side: str, pattern: str) -> Column:
-        return F.regexp_substr(F.lower(side), F.lit(pattern))
-
-    one_before = context("before", rf"\p{{L}}++{_SEPARATOR}\z")
-    two_before = context("before", rf"(?:\p{{L}}++{_SEPARATOR}){{2}}\z")
-    one_after = context("after", rf"\A{_SEPARATOR}\p{{L}}+")
-    slot = F.lit("{}")
-    sides = (one_before, slot), (two_before, slot), (slot, one_after), (one_before, slot, one_after)
-    return F.filter(F.array(*(F.concat(*parts) for parts in sides)), lambda it: it.isNotNull())
-
-
-def _passes_check(kind: Column, match: Column) -> Column:
-    digits = F.regexp_replace(match, "[^0-9]", "")
-    return (
-        F.when(kind == "ip", match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"))
-        .when(kind == "card", F.when(F.length(digits).between(14, 19), bind(digits, _passes_luhn)))
-        .when(kind == "phone", F.length(digits).between(10, 15))
-        .otherwise(True)
-    )
-
-
-def _passes_luhn(digits: Column) -> Column:
-    from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0).cast("array<int>")
-    terms = F.transform(from_right, lambda digit, place: digit * (1 + place % 2))
-    digit_sums = F.transform(terms, lambda term: F.when(term > 9, term - 9).otherwise(term))
-    return F.aggregate(digit_sums, F.lit(0), lambda so_far, term: so_far + term) % 10 == 0
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5(whole_text())).alias("digest")

@@ -21,8 +21,8 @@ def test_chains_stars_and_odd_edges_give_the_components_of_a_plain_search(shuffl
     assert_same_rows(connected_components(table), expected)
 
 
-def test_a_crowded_bucket_that_no_leader_helps_is_still_searched_whole(spark, monkeypatch):
-    monkeypatch.setattr(linking, "TILE", 7)
+def test_a_crowded_bucket_of_many_blocks_is_still_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_SETS", 7)
     twins = [(member, [member // 2]) for member in range(60)]
     sets = local_frame(spark, twins, "id bigint, shingles array<bigint>")
     postings = sets.selectExpr("0L AS bucket", "id", "1L AS n", "1L AS position")

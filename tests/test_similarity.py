@@ -44,6 +44,13 @@ def test_tiles_shards_and_heavy_users_change_nothing(spark, n_heavy_users, tile_
     assert_same_rows(item_similarities(cells_frame(spark, columns), tile_size=tile_size), expected)
 
 
+def test_parcels_of_whole_users_and_shards_of_hot_blocks_change_nothing(spark):
+    columns = skewed_cells(0) | {-1: {user: math.sin(user) for user in range(150)}}
+    cells = cells_frame(spark, columns)
+
+    assert_same_rows(item_similarities(cells, tile_size=48), item_similarities(cells))
+
+
 def test_only_wanted_items_are_compared(shuffling):
     cells = cells_frame(shuffling, skewed_cells(6))
     is_wanted = F.col("item_id").isin(0, 7, 40)

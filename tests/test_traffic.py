@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from stargauge.models.factorization import ResidualMatrix, compare_ranks
-from tests.traffic import N_RATINGS, large_tables
+from stargauge.operators.similarity import item_similarities
+from stargauge.sources.scratch import materialize
+from tests.traffic import N_RATINGS, large_tables, traffic
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +30,18 @@ def test_trying_a_rank_leaves_no_shuffle_files_of_its_iterations(spark, ratings)
     compare_ranks(matrix, ratings.where("user_id < 20"), [16])
 
     assert sum(file.stat().st_size for file in shuffle_files() - before) < 100 * N_RATINGS
+
+
+@pytest.fixture(scope="module")
+def cells(ratings):
+    taste = "double((user_id % 2 - 0.5) * (item_id % 2 - 0.5)) AS e"
+    return materialize(ratings.selectExpr("user_id", "item_id", taste).distinct())
+
+
+def moves(spark, work) -> float:
+    """The rows that ``work`` shuffles or writes, for each rating."""
+    return traffic(spark, work)["rows"] / N_RATINGS
+
+
+def test_users_travel_to_their_tiles_in_parcels(spark, cells):
+    assert moves(spark, lambda: item_similarities(cells, tile_size=40_000).collect()) < 4

@@ -45,3 +45,9 @@ def moves(spark, work) -> float:
 
 def test_users_travel_to_their_tiles_in_parcels(spark, cells):
     assert moves(spark, lambda: item_similarities(cells, tile_size=40_000).collect()) < 4
+
+
+def test_comparing_only_wanted_films_uses_parcels_too(spark, cells):
+    wanted = cells.where("item_id < 600")
+
+    assert moves(spark, lambda: item_similarities(cells, 5, 40_000, wanted).collect()) < 4

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from stargauge.models.factorization import ResidualMatrix, compare_ranks
+from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
 from stargauge.sources.scratch import materialize
 from tests.traffic import N_RATINGS, large_tables, traffic
@@ -51,3 +52,12 @@ def test_comparing_only_wanted_films_uses_parcels_too(spark, cells):
     wanted = cells.where("item_id < 600")
 
     assert moves(spark, lambda: item_similarities(cells, 5, 40_000, wanted).collect()) < 4
+
+
+def test_lists_by_taste_cost_little_more_than_their_candidates(spark, ratings):
+    matrix = ResidualMatrix(ratings)
+
+    def recommend():
+        recommend_by_taste(matrix.factorize(iterations=3), matrix.cells, k=1).collect()
+
+    assert moves(spark, recommend) < 11

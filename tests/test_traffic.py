@@ -61,3 +61,9 @@ def test_lists_by_taste_cost_little_more_than_their_candidates(spark, ratings):
         recommend_by_taste(matrix.factorize(iterations=3), matrix.cells, k=1).collect()
 
     assert moves(spark, recommend) < 11
+
+
+def test_predictions_by_taste_deal_out_the_cells_only_at_the_start(spark, ratings):
+    matrix, rows = ResidualMatrix(ratings), ratings.where("user_id < 20")
+
+    assert moves(spark, lambda: matrix.factorize(iterations=2).predict_known(rows).collect()) < 4

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from stargauge.models.factorization import ResidualMatrix, compare_ranks
+from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
 from stargauge.sources.scratch import materialize
@@ -67,3 +67,9 @@ def test_predictions_by_taste_deal_out_the_cells_only_at_the_start(spark, rating
     matrix, rows = ResidualMatrix(ratings), ratings.where("user_id < 20")
 
     assert moves(spark, lambda: matrix.factorize(iterations=2).predict_known(rows).collect()) < 4
+
+
+def test_taste_groups_deal_out_the_cells_only_at_the_start(spark, ratings):
+    matrix = ResidualMatrix(ratings)
+
+    assert moves(spark, lambda: taste_groups(matrix.factorize(2, iterations=2), 2).collect()) < 4

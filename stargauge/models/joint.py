@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double
 from stargauge.models.bias import DEFAULT_STRENGTH, USER, BiasModel
-from stargauge.operators.joins import Lookup, stack
+from stargauge.operators.blocks import in_blocks
+from stargauge.operators.joins import stack
 from stargauge.operators.linear import conjugate_gradient
-from stargauge.operators.skew import gather
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize
-from stargauge.sources.sizing import estimated_bytes
 
 ACCURACY = 1e-3
 # What floating-point summation can lose per rating. It matters only for billions of them.
@@ -44,30 +43,28 @@ def joint_effects(
             (accuracy * strength / 2 + n * ROUNDING_PER_ROW).alias("tolerance"),
         )
     )
-    users = alone.effects[USER].select("user_id", USER.effect)
-    # Every pass sums by user, which partial aggregation does best if a user's rows lie together.
-    pairs = materialize(gather(ratings.select(*PAIR), ["user_id"]).sortWithinPartitions("user_id"))
-    by_item = Lookup.choose(pairs.select("item_id"), estimated_bytes(items.select("item_id", "n")))
-    by_user = Lookup.choose(pairs.select("user_id"), estimated_bytes(users))
+    # With these cells as X, eliminating the users takes X'X from the items' equations.
+    scale = 1 / F.sqrt(F.col(USER.support) + strength)
+    cells = alone.attach(ratings).select(*PAIR, scale.alias("e"))
+    entry = F.col("vector")[0]
 
-    def absorbed(item_values: DataFrame) -> DataFrame:
-        """How much of the items' values each user's effect takes on."""
-        per_user = by_item.join(pairs, item_values).groupBy("user_id")
-        return per_user.agg(n.alias("n"), (F.sum(value) / (n + strength)).alias("absorbed"))
+    with in_blocks(cells, origin=ratings) as matrix:
 
-    def multiply(item_values: DataFrame) -> DataFrame:
-        per_item = by_user.join(pairs, absorbed(item_values).drop("n")).groupBy("item_id")
-        returned = per_item.agg((n + strength).alias("weight"), F.sum("absorbed").alias("absorbed"))
-        product = F.col("weight") * value - F.col("absorbed")
-        return item_values.join(returned, "item_id").select("item_id", product.alias("product"))
+        def multiply(item_values: DataFrame) -> DataFrame:
+            absorbed = matrix.through_users(item_values.withColumn("vector", F.array(value)))
+            product = (F.col("n") + strength) * value - entry
+            terms = item_values.join(items, "item_id").join(absorbed, "item_id", "left")
+            return terms.select("item_id", product.alias("product"))
 
-    solution = conjugate_gradient(items, "item_id", multiply)
+        solution = conjugate_gradient(items, "item_id", multiply)
+        taken_on = matrix.to_users(solution.withColumn("vector", F.array("x")))
+        user_effects = materialize(
+            alone.effects[USER]
+            .where(F.isnotnull("user_id"))
+            .join(taken_on, "user_id", "left")
+            .withColumn("effect", F.col(USER.effect) - entry / F.sqrt(F.col("n") + strength))
+            .select(F.col("user_id").alias("id"), "n", "effect")
+        )
     item_effects = solution.select(F.col("item_id").alias("id"), "n", F.col("x").alias("effect"))
-    user_effects = (
-        absorbed(solution.select("item_id", F.col("x").alias("value")))
-        .join(users, "user_id")
-        .withColumn("effect", F.col(USER.effect) - F.col("absorbed"))
-        .select(F.col("user_id").alias("id"), "n", "effect")
-    )
     effects = stack({"item": item_effects, "user": user_effects}, "subject")
     return effects.withColumn("adjusted_mean", double(alone.mu) + F.col("effect"))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
+from stargauge.models.joint import joint_effects
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
 from stargauge.sources.scratch import materialize
@@ -73,3 +74,7 @@ def test_taste_groups_deal_out_the_cells_only_at_the_start(spark, ratings):
     matrix = ResidualMatrix(ratings)
 
     assert moves(spark, lambda: taste_groups(matrix.factorize(2, iterations=2), 2).collect()) < 4
+
+
+def test_the_steps_of_a_joint_fit_move_no_ratings(spark, ratings):
+    assert moves(spark, lambda: joint_effects(ratings).collect()) < 6

@@ -1,8 +1,8 @@
 """The leading principal components of a sparse user-by-item matrix X.
 
 This is subspace iteration (Halko, Martinsson and Tropp, 2011): a block of item vectors is
-multiplied by X'X until the variance it explains settles. A multiplication is two joins and two
-aggregations. All vectors stay distributed; only square matrices of the block's width are collected.
+multiplied by X'X until the variance it explains settles. The cells stay in place meanwhile. All
+vectors stay distributed; only square matrices of the block's width are collected.
 """
 
 from itertools import count
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.hashing import uniform
 from stargauge.operators import kernels
-from stargauge.operators.joins import Lookup, lookup
-from stargauge.operators.skew import gather
+from stargauge.operators.blocks import in_blocks
+from stargauge.operators.joins import lookup
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize, materialize_measured, release
 
@@ -28,8 +28,6 @@ REMAINING_GAIN = 0.005
 NEGLIGIBLE = 1e-13
 COMPONENT_SCHEMA = "component int, item_id bigint, loading double, variance_share double"
 
-_BYTES_PER_NUMBER = 8
-
 
 def leading_components(cells: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """Each item's ``loading`` on up to ``k`` components, with the component's ``variance_share``.
@@ -41,38 +39,30 @@ def leading_components(cells: DataFrame, k: int = COMPONENTS) -> DataFrame:
         cells.groupBy("item_id").agg(
             F.avg("e").alias("centre"), (F.var_pop("e") * F.count("*")).alias("squares")
         ),
-        n=F.count("*"),
         squares=F.sum("squares"),
     )
     if (totals["squares"] or 0) < NEGLIGIBLE:
         return local_frame(cells.sparkSession, [], COMPONENT_SCHEMA)
     centred = lookup(cells, items.drop("squares"), "item_id").select(
-        "user_id", "item_id", (F.col("e") - F.col("centre")).alias("x")
-    )
-    matrix, users = materialize_measured(
-        gather(centred, ["user_id"], origin=cells), n=F.approx_count_distinct("user_id")
+        "user_id", "item_id", (F.col("e") - F.col("centre")).alias("e")
     )
     width = k + SPARE_VECTORS
-    row_bytes = (width + 1) * _BYTES_PER_NUMBER
-    by_item = Lookup.choose(matrix.select("item_id"), totals["n"] * row_bytes)
-    by_user = Lookup.choose(matrix.select("user_id"), users["n"] * row_bytes)
-
     basis, explained = _first_guess(items, totals["squares"], width), 0.0
     image = basis
-    for passes in count(1):
-        scores, previous = _sum_vectors(by_item.join(matrix, basis), "user_id", width), image
-        image = materialize(_sum_vectors(by_user.join(matrix, scores), "item_id", width))
-        release(previous)
-        lengths, to_basis = _orthonormalizer(_gram(image, width))
-        basis, width = _times(image, to_basis), len(lengths)
-        before, explained = explained, lengths[:k].sum()
-        if abs(explained - before) * passes < REMAINING_GAIN * explained:
-            break
-
-    basis = materialize(basis)
-    release(image)
-    _, polish = _orthonormalizer(_gram(basis, width))
-    covariance = _gram(_sum_vectors(by_item.join(matrix, basis), "user_id", width), width)
+    with in_blocks(centred, origin=cells) as matrix:
+        for passes in count(1):
+            image, previous = materialize(matrix.through_users(basis)), image
+            release(previous)
+            lengths, to_basis = _orthonormalizer(_gram(image, width))
+            basis, width = _times(image, to_basis), len(lengths)
+            before, explained = explained, lengths[:k].sum()
+            if abs(explained - before) * passes < REMAINING_GAIN * explained:
+                break
+
+        basis = materialize(basis)
+        release(image)
+        _, polish = _orthonormalizer(_gram(basis, width))
+        covariance = _gram(matrix.to_users(basis), width)
     variances, axes = np.linalg.eigh(polish.T @ covariance @ polish)
     leading = np.argsort(-variances)[:k]
     shares = (variances[leading] / totals["squares"]).tolist()
@@ -92,16 +82,12 @@ def _first_guess(items: DataFrame, total_squares: float, width: int) -> DataFram
     return items.select("item_id", F.transform(slots, entry).alias("vector"))
 
 
-def _sum_vectors(rows: DataFrame, key: str, width: int, weight: str = "x") -> DataFrame:
-    sums = ", ".join(f"sum({weight} * vector[{slot}])" for slot in range(width))
-    return rows.groupBy(key).agg(F.expr(f"array({sums})").alias("vector"))
-
-
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     partial = vectors.select("vector").mapInArrow(
         kernels.partial_gram, "row bigint, vector array<double>"
     )
-    rows = _sum_vectors(partial, "row", width, weight="1").collect()
+    sums = ", ".join(f"sum(vector[{slot}])" for slot in range(width))
+    rows = partial.groupBy("row").agg(F.expr(f"array({sums})").alias("vector")).collect()
     return np.array([row.vector for row in sorted(rows)])
 
 

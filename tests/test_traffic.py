@@ -8,6 +8,7 @@ from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_
 from stargauge.models.joint import joint_effects
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
+from stargauge.operators.spectral import leading_components
 from stargauge.sources.scratch import materialize
 from tests.traffic import N_RATINGS, large_tables, traffic
 
@@ -78,3 +79,7 @@ def test_taste_groups_deal_out_the_cells_only_at_the_start(spark, ratings):
 
 def test_the_steps_of_a_joint_fit_move_no_ratings(spark, ratings):
     assert moves(spark, lambda: joint_effects(ratings).collect()) < 6
+
+
+def test_the_passes_towards_principal_components_move_no_cells(spark, cells):
+    assert moves(spark, lambda: leading_components(cells, 1).collect()) < 4

@@ -8,15 +8,19 @@ greater one pulls the effects of thinly rated keys towards zero.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double
 from stargauge.operators.joins import lookup, union_all
+from stargauge.operators.skew import GATHERED_ROWS_PER_TASK, can_gather_whole
+from stargauge.operators.totals import totals_by_each
 from stargauge.session import local_frame
 from stargauge.sources import files, snapshots
 from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.sizing import task_count
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ class BiasModel:
         strength: float = DEFAULT_STRENGTH,
         attributes: DataFrame | None = None,
     ) -> "BiasModel":
-        """Fit one or more terms to usable ratings, in one pass over them per term.
+        """Fit one or more terms to usable ratings, in at most one pass over them per term.
 
         ``attributes`` has one row per key of the first term, such as each item's ``genres``. Its
         columns are kept in the first effect table, so they reach the ratings without another join.
@@ -106,9 +110,11 @@ class BiasModel:
         if attributes is not None:
             totals = totals.join(attributes, first.key, "left")
         model = cls.from_totals(totals, first, strength)
-        for term in later:
-            sums = materialize(model.residual_sums(ratings, term))
-            model = replace(model, effects={**model.effects, term: shrink(sums, term, strength)})
+        for terms_of_pass in batched(later, 2):
+            term, *following = terms_of_pass
+            model, sums = model.extend(ratings, term, [it.key for it in following])
+            for term in following:
+                model = model._with_sums(term, sums[term.key])
         return model
 
     @classmethod
@@ -137,6 +143,39 @@ class BiasModel:
             .agg(F.count("*").alias("n"), F.sum(self.residual()).alias("residual_sum"))
         )
 
+    def extend(
+        self, ratings: DataFrame, term: Term, keys: Sequence[str]
+    ) -> tuple["BiasModel", dict[str, DataFrame]]:
+        """Fit a further term to the training ratings, and sum what it leaves by each of some keys.
+
+        A key's table has ``n``, the ``n_scored`` of these rows that have every effect, and their
+        ``residual_sum``. Where it pays, one shuffle by the term's key serves all the sums.
+        """
+        residual = self.residual((*self.effects, term))
+        totals = {"n": F.count("*"), "n_scored": F.count(residual), "residual_sum": F.sum(residual)}
+        if not keys or term.key in keys or not can_gather_whole(ratings, term.key):
+            model = self._with_sums(term, materialize(self.residual_sums(ratings, term)))
+            return model, totals_by_each(model.attach(ratings), keys, **totals) if keys else {}
+
+        own = Window.partitionBy(term.key)
+        effect = F.sum(self.residual()).over(own) / (F.count("*").over(own) + self.strength)
+        tasks = task_count(self.spark, self._n_ratings(), GATHERED_ROWS_PER_TASK)
+        rows = (
+            self.attach(ratings)
+            .repartition(tasks, term.key)
+            .withColumn(term.effect, F.when(F.isnotnull(term.key) | term.null_is_group, effect))
+        )
+        sums = totals_by_each(rows, [term.key, *keys], **totals, before=F.sum(self.residual()))
+        of_term = sums.pop(term.key).withColumn("residual_sum", F.col("before"))
+        return self._with_sums(term, of_term), {key: it.drop("before") for key, it in sums.items()}
+
+    def _with_sums(self, term: Term, sums: DataFrame) -> "BiasModel":
+        effects = shrink(sums.select(term.key, "n", "residual_sum"), term, self.strength)
+        return replace(self, effects={**self.effects, term: effects})
+
+    def _n_ratings(self) -> int:
+        return next(iter(self.effects.values())).agg(F.sum("n")).first()[0] or 0
+
     def next_effect(self, ratings: DataFrame, term: Term) -> DataFrame:
         """The effect table that adding ``term`` to this model would give."""
         return shrink(self.residual_sums(ratings, term), term, self.strength)
@@ -186,9 +225,8 @@ class BiasModel:
 
     def coefficients(self) -> DataFrame:
         """The whole model as one table: ``term, label, n, effect, lambda``."""
-        n_ratings = next(iter(self.effects.values())).agg(F.sum("n")).first()[0] or 0
         schema = "term string, label string, n bigint, effect double"
-        mean = local_frame(self.spark, [("mu", None, n_ratings, self.mu)], schema)
+        mean = local_frame(self.spark, [("mu", None, self._n_ratings(), self.mu)], schema)
         effects = (
             table.select(
                 F.lit(term.name).alias("term"),

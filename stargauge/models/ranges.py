@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double
-from stargauge.models.bias import FULL_MODEL, ITEM, USER, BiasModel, Term
-from stargauge.operators.joins import lookup
+from stargauge.models.bias import FULL_MODEL, ITEM, USER, BiasModel, Term, overall_mean
 from stargauge.operators.linear import quantile_weights, weighted_sum
+from stargauge.operators.totals import totals_by_each
 from stargauge.session import concurrently
 from stargauge.sources import files, snapshots
-from stargauge.sources.scratch import materialize, materialize_measured, release
+from stargauge.sources.scratch import materialize, release
 
 LOWEST, HIGHEST = 0.5, 5.0
 # A key's mean squared error is taken as if it had so many further rows of the usual one.
@@ -62,17 +62,20 @@ class RangeModel:
         if not COVERAGE_SLACK < coverage < 1 - COVERAGE_SLACK:
             raise ValueError(f"no range can be learned for a coverage of {coverage}")
         model = BiasModel.fit(ratings, FULL_MODEL, attributes=genres)
-        unseen, measured = materialize_measured(_left_out(model, ratings), usual=F.avg("square"))
+        keys, totals = [USER.key, ITEM.key], {"n": F.count("square"), "total": F.sum("square")}
+        sums = totals_by_each(_left_out(model, ratings), keys, **totals)
+        (usual,) = sums[ITEM.key].agg(overall_mean()).first()
         squares = {
-            term: materialize(unseen.groupBy(term.key).agg(F.sum("square").alias(_squares(term))))
+            term: sums[term.key].select(term.key, F.col("total").alias(_squares(term)))
             for term in SPREAD_STRENGTHS
         }
-        unbounded = cls(model, measured["usual"] or 1.0, squares, Bounds({}, {}))
+        unbounded = cls(model, usual or 1.0, squares, Bounds({}, {}))
         stepped = {name: F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP for name in FEATURES}
-        described = unbounded._with_features(unseen, unseen).withColumns(stepped)
+        unseen = _left_out(unbounded._with_squares(), ratings)
+        described = unbounded._with_features(unseen).withColumns(stepped)
         cells = materialize(described.groupBy(*FEATURES, "rating").agg(F.count("*").alias("n")))
         bounds = _fit_bounds(cells, coverage)
-        release(unseen, cells)
+        release(cells)
         return replace(unbounded, bounds=bounds)
 
     def predict(self, rows: DataFrame, genres: DataFrame) -> DataFrame:
@@ -80,10 +83,11 @@ class RangeModel:
 
         The bounds lie on the rating scale. Without training ratings all three are null.
         """
-        predicted = self.model.predict(rows, genres, unknown=0.0).withColumn("square", F.lit(0.0))
+        predicted = self._with_squares().predict(rows, genres, unknown=0.0)
+        described = self._with_features(predicted.withColumn("square", F.lit(0.0)))
         ends = [F.when(F.isnotnull("prediction"), _on_scale(end)) for end in self.bounds.ends()]
         lo, hi = F.least(*ends).alias("lo"), F.greatest(*ends).alias("hi")
-        return self._with_features(predicted, rows).select(*rows.columns, "prediction", lo, hi)
+        return described.select(*rows.columns, "prediction", lo, hi)
 
     def save(self, location: str) -> None:
         """Publish the model and its ranges in one step."""
@@ -102,11 +106,18 @@ class RangeModel:
         model = BiasModel.read(spark, folder)
         return cls(model, saved["variance"], squares, Bounds(**saved["bounds"]))
 
-    def _with_features(self, rows: DataFrame, origin: DataFrame) -> DataFrame:
+    def _with_squares(self) -> BiasModel:
+        """The bias model with the ``squares`` in its tables, so that one join attaches both."""
+        effects = dict(self.model.effects)
+        for term, squares in self.squares.items():
+            needed = effects[term].drop("total", "residual_sum")
+            effects[term] = materialize(needed.join(squares, term.key, "left"))
+        return replace(self.model, effects=effects)
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` to predicted rows. A row's own ``square`` does not enter them."""
         ratio, features = F.lit(1.0), {}
         for term, strength in SPREAD_STRENGTHS.items():
-            rows = lookup(rows, self.squares[term], term.key, origin=origin)
             n = F.coalesce(term.support, F.lit(0))
             others = F.coalesce(_squares(term), F.lit(0.0)) - F.col("square")
             ratio *= (others / self.variance + strength) / (n + strength)
@@ -135,8 +146,10 @@ def _left_out(model: BiasModel, ratings: DataFrame) -> DataFrame:
         prediction += others / (size - 1)
     # A wild rating counts as no more than a miss by half the scale.
     miss = F.least(F.abs(F.col("rating") - prediction), F.lit((HIGHEST - LOWEST) / 2))
-    return model.attach(ratings).select(
+    attached = model.attach(ratings)
+    return attached.select(
         *(term.key for term in SPREAD_STRENGTHS),
+        *(name for name in map(_squares, SPREAD_STRENGTHS) if name in attached.columns),
         *((F.col(term.support) - 1).alias(term.support) for term in SPREAD_STRENGTHS),
         F.round(_on_scale(F.col("rating")), 2).alias("rating"),
         prediction.alias("prediction"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.session import shuffle_partitions
-from stargauge.sources.sizing import estimated_bytes
+from stargauge.sources.sizing import estimated_bytes, is_small
 
 # The sample only decides which keys are divided. No result depends on it.
 SAMPLED_SHARE = 0.01
@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 1000
 # Pieces are a fraction of a task's fair share, since several can be hashed to the same task.
 PIECES_PER_TASK = 4
 REMEMBERED_SEARCHES = 256
+# A task sorts and aggregates this many gathered rows in memory.
+GATHERED_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,6 +96,13 @@ def gather(rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
     return rows.repartition(*keys) if salt is None else rows.repartition(*keys, salt.of_row())
 
 
+def can_gather_whole(rows: DataFrame, key: str, origin: DataFrame | None = None) -> bool:
+    """Whether the rows are too many to broadcast, yet each key's rows fit one task."""
+    if key not in rows.columns or is_small(origin or rows):
+        return False
+    return Salt.for_hot_keys(key_columns(rows, [key], origin)) is None
+
+
 def key_columns(rows: DataFrame, keys: Sequence[str], origin: DataFrame | None) -> DataFrame:
     """The rows' keys, taken from the ``origin`` that they were drawn from if it has them."""
     has_keys = origin is not None and set(keys) <= set(origin.columns)

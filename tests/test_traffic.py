@@ -6,6 +6,7 @@ import pytest
 
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.joint import joint_effects
+from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
@@ -83,3 +84,12 @@ def test_the_steps_of_a_joint_fit_move_no_ratings(spark, ratings):
 
 def test_the_passes_towards_principal_components_move_no_cells(spark, cells):
     assert moves(spark, lambda: leading_components(cells, 1).collect()) < 4
+
+
+@pytest.fixture(scope="module")
+def genres(tables):
+    return tables[1].drop("title")
+
+
+def test_ranges_are_learned_without_a_stored_copy_of_the_ratings(spark, ratings, genres):
+    assert moves(spark, lambda: RangeModel.fit(ratings, genres)) < 8

@@ -15,6 +15,7 @@ from stargauge.session import concurrently, local_frame
 from stargauge.sources.layered import overlay
 from stargauge.sources.schemas import PAIR
 from stargauge.sources.scratch import materialize, scratch_scope
+from stargauge.sources.sizing import is_small
 
 COMPARISON_SCHEMA = "model string, n_train bigint, n_warm bigint, rmse double, serving boolean"
 
@@ -53,7 +54,11 @@ def retrain(
         delivered, catalogue = load_delivery(spark, rating_files, catalogue_files, output)
         changed = materialize(upserts.rating_changes(stored, delivered))
         new_genres = overlay(genres, catalogue, ["item_id"])
-        rivals = [current, release("candidate", overlay(stored, changed, PAIR), new_genres)]
+        merged = overlay(stored, changed, PAIR)
+        if not is_small(changed.select(*PAIR)):
+            # Laying so many changes over the history shuffles it, and a fit reads it several times.
+            merged = materialize(merged.select(*PAIR, "rating"))
+        rivals = [current, release("candidate", merged, new_genres)]
 
         events = materialize(newer.select(*PAIR, "rating"))
         figures = concurrently(spark, *(partial(_assess, rival, events) for rival in rivals))

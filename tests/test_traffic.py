@@ -10,6 +10,7 @@ from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
+from stargauge.plans.promotion import retrain
 from stargauge.sources.scratch import materialize
 from tests.traffic import N_RATINGS, large_tables, traffic
 
@@ -93,3 +94,13 @@ def genres(tables):
 
 def test_ranges_are_learned_without_a_stored_copy_of_the_ratings(spark, ratings, genres):
     assert moves(spark, lambda: RangeModel.fit(ratings, genres)) < 8
+
+
+def test_a_large_delivery_is_laid_over_the_history_once(spark, ratings, genres, tmp_path):
+    delivered, films = tmp_path / "ratings.dat", tmp_path / "movies.dat"
+    # The delivery is made up for the test.
+    delivered.write_text("".join(f"{user}::{user % 800}::4::1800000000\n" for user in range(2000)))
+    films.write_text("1::Film (1999)::Genre 1\n")
+    rest = str(delivered), str(films), ratings.where("user_id < 20"), str(tmp_path / "registry")
+
+    assert moves(spark, lambda: retrain(ratings, genres, *rest)) < 12

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from stargauge.operators.joins import lookup
 from stargauge.operators.ordering import sum_before, with_position
 from stargauge.operators.skew import Salt
-from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.scratch import materialize_measured
+from stargauge.sources.sizing import task_count
 
 SCORE_BUCKET = 0.01
+COUNTED_ROWS_PER_TASK = 250_000
 
 
 def count_concordance(
@@ -26,17 +28,19 @@ def count_concordance(
     equal. A hot group is cut into narrow buckets of the score. Its running counts are taken within
     each bucket and then across the buckets' totals, so it is never gathered in one task.
     """
-    rows = materialize(rows.select(group, truth, score))
+    rows, size = materialize_measured(rows.select(group, truth, score), n=F.count("*"))
     numbers, measured = materialize_measured(
         with_position(rows.select(truth).distinct(), [truth]), greatest=F.max("position")
     )
     bits = list(range(max((measured["greatest"] or 0).bit_length(), 1)))
     numbered = lookup(rows, numbers, truth)
+    # Rows multiply by the bits after the shuffle, so its bytes tell Spark too little of the work.
+    tasks = task_count(rows.sparkSession, size["n"] * len(bits), COUNTED_ROWS_PER_TASK)
     if salt := Salt.for_hot_keys(rows.select(group)):
         bucket = F.when(salt.pieces > 1, F.floor(F.col(score) / bucket_width)).otherwise(0)
-        bucketed = numbered.withColumn("bucket", bucket).repartition(group, "bucket")
+        bucketed = numbered.withColumn("bucket", bucket).repartition(tasks, group, "bucket")
     else:
-        bucketed = numbered.repartition(group).withColumn("bucket", F.lit(0))
+        bucketed = numbered.repartition(tasks, group).withColumn("bucket", F.lit(0))
 
     is_high = F.getbit("position", "bit")
     divided = [group, "bit", "leading_bits"]

@@ -8,6 +8,7 @@ from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_
 from stargauge.models.joint import joint_effects
 from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
+from stargauge.operators.concordance import count_concordance
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
@@ -104,3 +105,9 @@ def test_a_large_delivery_is_laid_over_the_history_once(spark, ratings, genres,
     rest = str(delivered), str(films), ratings.where("user_id < 20"), str(tmp_path / "registry")
 
     assert moves(spark, lambda: retrain(ratings, genres, *rest)) < 12
+
+
+def test_rows_that_multiply_after_the_shuffle_get_more_tasks(ratings):
+    rows = ratings.selectExpr("user_id", "item_id AS truth", "rating AS score")
+
+    assert count_concordance(rows, "user_id", "truth", "score").rdd.getNumPartitions() > 1

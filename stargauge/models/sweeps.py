@@ -3,20 +3,23 @@
 The first effect follows from one residual sum per key at any strength. Later effects depend on the
 shrunk ones before them, so their tables hold an array of sums with one slot per strength, filled by
 a single aggregation. The number of passes therefore depends on the terms and not on the grid.
+The users' arrays outweigh their ratings, so many of them are summed in the task that uses them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double, mapped
 from stargauge.models.bias import Term, Terms, centre, overall_mean, rating_totals
 from stargauge.operators.joins import lookup
-from stargauge.operators.skew import gather
+from stargauge.operators.skew import GATHERED_ROWS_PER_TASK, can_gather_whole, gather
 from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.sizing import task_count
 
 GRID = tuple(quarters / 4 for quarters in range(41))
 
@@ -64,13 +67,26 @@ class Scenarios:
         return F.lit(sorted(self.values)).cast("array<int>")
 
 
+@dataclass(frozen=True)
+class _Gathered:
+    """Training ``rows`` with their first term, dealt to some ``tasks`` by the key of a ``term``."""
+
+    rows: DataFrame
+    term: Term
+    tasks: int
+
+
 @dataclass(frozen=True)
 class GridModel:
-    """The bias model at every strength of a grid, and optionally for several scenarios at once."""
+    """The bias model at every strength of a grid, and optionally for several scenarios at once.
+
+    If the training rows are ``gathered`` by a term's key, its sums are computed there for each use.
+    """
 
     grid: tuple[float, ...]
     sums: Mapping[Term, DataFrame]
     scenarios: Scenarios | None = None
+    gathered: _Gathered | None = None
 
     @classmethod
     def fit(
@@ -88,11 +104,19 @@ class GridModel:
         first, *later = terms
         sums = _first_sums(ratings, first.key, attributes, scenarios)
         model = cls(tuple(map(float, grid)), {first: _named_for(first, sums)}, scenarios)
+        if later and model._rows_are_narrower and can_gather_whole(ratings, later[0].key, origin):
+            model = replace(model, gathered=model._gather(ratings, later, origin or ratings))
         for term in later:
-            sums = materialize(model.residual_sums(ratings, term, origin or ratings))
+            sums = model.residual_sums(ratings, term, origin or ratings)
+            sums = sums if model._is_in_place(term) else materialize(sums)
             model = replace(model, sums={**model.sums, term: _named_for(term, sums)})
         return model
 
+    def release(self) -> None:
+        """Free any cached training rows. The model still works, but gathers them anew."""
+        if self.gathered:
+            self.gathered.rows.unpersist()
+
     def score(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
         """The rows whose keys are all known, once per ``slot`` and ``lambda``, with effects.
 
@@ -108,15 +132,16 @@ class GridModel:
 
         A rating is repeated for its scenarios only after the last shuffle that it goes through.
         """
-        rows, scenarios = ratings, self.scenarios
-        for earlier, sums in self.sums.items():
-            table = scenarios.pack(sums, earlier) if scenarios else sums
-            rows = lookup(rows, table, earlier.key, "left", earlier.null_is_group, origin)
-        rows_are_narrower_than_sums = len(self.sums) == 1 and (scenarios or len(self.grid) > 2)
-        if rows_are_narrower_than_sums:
-            rows = gather(rows, [term.key], origin)
-        if scenarios:
-            rows = reduce(scenarios.unpack, self.sums, scenarios.repeat(rows))
+        stored = [earlier for earlier in self.sums if not self._is_in_place(earlier)]
+        if self.gathered:
+            rows = self._attach_packed(self.gathered.rows, stored[1:], origin)
+        else:
+            rows = self._attach_packed(ratings, stored, origin)
+            rows = gather(rows, [term.key], origin) if self._rows_are_narrower else rows
+        if self.scenarios:
+            rows = reduce(self.scenarios.unpack, stored, self.scenarios.repeat(rows))
+        for earlier in filter(self._is_in_place, self.sums):
+            rows = self._meet(rows, earlier, "left")
         slots = (
             " - ".join(["rating - mu", *(self._effect(t, slot, _sql(strength)) for t in self.sums)])
             for slot, strength in enumerate(self.grid)
@@ -125,11 +150,55 @@ class GridModel:
         by_key = rows.groupBy(self._keys(term))
         return by_key.agg(F.count("*").alias("n"), sums.alias("residual_sum"))
 
+    @property
+    def _rows_are_narrower(self) -> bool:
+        """Whether a training row takes less room than the sums of the next term."""
+        return len(self.sums) == 1 and bool(self.scenarios or len(self.grid) > 2)
+
+    def _is_in_place(self, term: Term) -> bool:
+        return self.gathered is not None and term == self.gathered.term
+
+    def _gather(self, ratings: DataFrame, later: list[Term], origin: DataFrame) -> _Gathered:
+        n_rows = ratings.count() * (len(self.scenarios.values) if self.scenarios else 1)
+        # Spark does not take a single partition as dealt by a key.
+        tasks = max(task_count(ratings.sparkSession, n_rows, GATHERED_ROWS_PER_TASK), 2)
+        attached = self._attach_packed(ratings, list(self.sums), origin)
+        keys = [term.key for term in later] + ([self.scenarios.column] if self.scenarios else [])
+        unused = set(ratings.columns) - {"rating", *keys}
+        rows = attached.drop(*unused).repartition(tasks, later[0].key)
+        if len(later) > 1:
+            # Spark relies on the partitioning of a cached table only once it has been computed.
+            rows.persist(StorageLevel.DISK_ONLY).count()
+        return _Gathered(rows, later[0], tasks)
+
+    def _attach_packed(self, rows: DataFrame, terms: list[Term], origin: DataFrame) -> DataFrame:
+        for term in terms:
+            sums = self.sums[term]
+            table = self.scenarios.pack(sums, term) if self.scenarios else sums
+            rows = lookup(rows, table, term.key, "left", term.null_is_group, origin)
+        return rows
+
     def _attach(self, rows: DataFrame, terms: list[Term], how: str, origin: DataFrame) -> DataFrame:
         for term in terms:
-            rows = lookup(rows, self.sums[term], self._keys(term), how, term.null_is_group, origin)
+            if self._is_in_place(term):
+                rows = self._meet(rows.repartition(self.gathered.tasks, term.key), term, how)
+            else:
+                keys = self._keys(term)
+                rows = lookup(rows, self.sums[term], keys, how, term.null_is_group, origin)
         return rows
 
+    def _meet(self, rows: DataFrame, term: Term, how: str) -> DataFrame:
+        """Join rows that are dealt like the gathered ones to the term's sums, which do not move."""
+        renamed = {name: f"_fitted_{name}" for name in self._keys(term)}
+        key, fitted = F.col(term.key), F.col(renamed[term.key])
+        matches = key.eqNullSafe(fitted) if term.null_is_group else key == fitted
+        if self.scenarios:
+            # As an equality this would be a second join key, and both sides would be dealt again.
+            scenario = F.col(renamed[self.scenarios.column])
+            matches &= F.col(self.scenarios.column).between(scenario, scenario)
+        sums = self.sums[term].withColumnsRenamed(renamed).hint("merge")
+        return rows.join(sums, matches, how).drop(*renamed.values())
+
     def _keys(self, term: Term) -> list[str]:
         """The finer key comes first, because Spark sorts much faster by a telling first column."""
         return [term.key, self.scenarios.column] if self.scenarios else [term.key]

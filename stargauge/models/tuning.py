@@ -125,6 +125,7 @@ def error_curves(
             n_scored = count
             for model, error in zip(models, errors, strict=True):
                 rmse[model][fitted.grid[slot]] = error
+        fitted.release()
     return ErrorCurves(train.sparkSession, n_scored, rmse)
 
 

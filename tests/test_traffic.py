@@ -8,11 +8,13 @@ from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_
 from stargauge.models.joint import joint_effects
 from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
+from stargauge.models.tuning import cross_validate
 from stargauge.operators.concordance import count_concordance
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
 from stargauge.sources.scratch import materialize
+from tests.comparison import assert_same_rows
 from tests.traffic import N_RATINGS, large_tables, traffic
 
 
@@ -111,3 +113,11 @@ def test_rows_that_multiply_after_the_shuffle_get_more_tasks(ratings):
     rows = ratings.selectExpr("user_id", "item_id AS truth", "rating AS score")
 
     assert count_concordance(rows, "user_id", "truth", "score").rdd.getNumPartitions() > 1
+
+
+def test_cross_validation_leaves_the_sums_of_its_users_in_place(spark, ratings):
+    found, bytes_of_sums = [], 2000 * 5 * 41 * 8
+    moved = traffic(spark, lambda: found.append(cross_validate(ratings)))
+
+    assert moved["bytes"] < 1.5 * bytes_of_sums
+    assert_same_rows(found[0], cross_validate(spark.read.parquet(*ratings.inputFiles())))

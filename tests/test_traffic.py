@@ -13,6 +13,7 @@ from stargauge.operators.concordance import count_concordance
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
+from stargauge.plans.report import write_report
 from stargauge.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.traffic import N_RATINGS, large_tables, traffic
@@ -121,3 +122,7 @@ def test_cross_validation_leaves_the_sums_of_its_users_in_place(spark, ratings):
 
     assert moved["bytes"] < 1.5 * bytes_of_sums
     assert_same_rows(found[0], cross_validate(spark.read.parquet(*ratings.inputFiles())))
+
+
+def test_a_report_shuffles_its_ratings_twice_for_each_model(spark, tables, tmp_path):
+    assert moves(spark, lambda: write_report(*tables, str(tmp_path))) < 10

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from stargauge.models.bias import FULL_MODEL
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.joint import joint_effects
 from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
-from stargauge.models.tuning import cross_validate
+from stargauge.models.tuning import cross_validate, error_curves
 from stargauge.operators.concordance import count_concordance
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
@@ -126,3 +127,15 @@ def test_cross_validation_leaves_the_sums_of_its_users_in_place(spark, ratings):
 
 def test_a_report_shuffles_its_ratings_twice_for_each_model(spark, tables, tmp_path):
     assert moves(spark, lambda: write_report(*tables, str(tmp_path))) < 10
+
+
+def test_a_full_sweep_gathers_its_ratings_once_and_frees_them(spark, ratings, genres):
+    def curves(rows, attributes):
+        return error_curves(rows, rows.where("user_id < 20"), FULL_MODEL, attributes, [0, 3, 6])
+
+    found, cached = [], len(spark.sparkContext._jsc.getPersistentRDDs())
+    assert moves(spark, lambda: found.append(curves(ratings, genres))) < 3
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+    broadcast = curves(spark.read.parquet(*ratings.inputFiles()), genres)
+    assert found[0].rmse[FULL_MODEL] == pytest.approx(broadcast.rmse[FULL_MODEL], abs=1e-12)

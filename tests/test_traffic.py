@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from stargauge.models.bias import FULL_MODEL
+from stargauge.models.bias import FULL_MODEL, BiasModel
+from stargauge.models.evaluation import error_quantiles
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.joint import joint_effects
 from stargauge.models.ranges import RangeModel
@@ -139,3 +140,11 @@ def test_a_full_sweep_gathers_its_ratings_once_and_frees_them(spark, ratings, ge
 
     broadcast = curves(spark.read.parquet(*ratings.inputFiles()), genres)
     assert found[0].rmse[FULL_MODEL] == pytest.approx(broadcast.rmse[FULL_MODEL], abs=1e-12)
+
+
+def test_error_quantiles_shuffle_ratings_twice_to_fit_and_twice_to_score(spark, ratings, genres):
+    def estimate():
+        model = BiasModel.fit(ratings, FULL_MODEL, attributes=genres)
+        error_quantiles(model.predict(ratings), "genres").collect()
+
+    assert moves(spark, estimate) < 5

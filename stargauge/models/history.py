@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.models.bias import DEFAULT_STRENGTH
 from stargauge.operators.running import Timeline
+from stargauge.operators.skew import Salt
 from stargauge.sources.schemas import RATING_COLUMNS
 from stargauge.sources.scratch import materialize
 
@@ -27,9 +28,13 @@ def effects_as_of(ratings: DataFrame, strength: float = DEFAULT_STRENGTH) -> Dat
     by_item = timeline.totals_before(with_mean, ["item_id"], "rating", ("n_item", "total"), dated)
     b_i = F.zeroifnull(F.try_divide(F.col("total") - n_item * mu, n_item + float(strength)))
     error = F.zeroifnull(rating - mu - F.col("b_i"))
-    with_item = materialize(by_item.withColumn("b_i", b_i).withColumn("e", error).drop("total"))
+    with_item = by_item.withColumn("b_i", b_i).drop("total")
 
-    by_user = timeline.totals_before(with_item, ["user_id"], "e", ("n_user", "total"))
+    if Salt.for_hot_keys(dated.select("user_id")):
+        stored = materialize(with_item.withColumn("e", error))
+        by_user = timeline.totals_before(stored, ["user_id"], "e", ("n_user", "total"))
+    else:
+        by_user = timeline.whole_totals_before(with_item, ["user_id"], error, ("n_user", "total"))
     b_u = F.zeroifnull(F.try_divide("total", n_user + float(strength)))
     effects = by_user.select(*RATING_COLUMNS, n_item, n_user, mu, "b_i", b_u.alias("b_u"))
     return effects.withColumn("prediction", mu + F.col("b_i") + F.col("b_u"))

@@ -9,13 +9,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import lookup
 from stargauge.operators.skew import PIECES_PER_TASK, SAMPLED_SHARE, Salt
 from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import is_small
 
 
 @dataclass(frozen=True)
@@ -52,24 +53,40 @@ class Timeline:
         """
         origin, group = origin or rows, [*keys, "_period"]
         salt = Salt.for_hot_keys(origin.select(*keys)) if keys else None
-        is_hot = F.lit(not keys) if salt is None else salt.pieces > 1
+        if keys and salt is None:
+            return self.whole_totals_before(rows, keys, F.col(value), names)
+        is_hot = F.lit(True) if salt is None else salt.pieces > 1
         carried = _carried_over(self._locate(origin.where(is_hot)), keys, value)
 
         crowded = F.when(is_hot & F.col("_time").isin(self._crowded), F.spark_partition_id())
         located = self._locate(rows).withColumns(
             {"_period": F.when(is_hot, F.col("_period")).otherwise(0), "_piece": crowded}
         )
+        window = [*group, "_piece"] if self._crowded else group
         earlier = (
-            Window.partitionBy(*group, "_piece")
+            Window.partitionBy(*window)
             .orderBy("_time")
             .rangeBetween(Window.unboundedPreceding, -1)
         )
         count = F.zeroifnull("_count") + F.count("*").over(earlier)
         total = F.zeroifnull("_total") + F.coalesce(F.sum(value).over(earlier), F.lit(0))
-        return lookup(located, carried, group).select(
+        # What follows from a row's time and period is added only after the shuffle.
+        dealt = located.drop("_time").repartition(*window)
+        timed = dealt.withColumn("_time", F.unix_micros(self.column))
+        return lookup(timed if is_small(carried) else located, carried, group).select(
             *rows.columns, count.alias(names[0]), total.alias(names[1])
         )
 
+    def whole_totals_before(
+        self, rows: DataFrame, keys: Sequence[str], value: Column, names: tuple[str, str]
+    ) -> DataFrame:
+        """Like :meth:`totals_before` where no key is hot, reading the rows only once."""
+        in_order = Window.partitionBy(*keys).orderBy("_time")
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        count, total = F.count("*").over(earlier), F.coalesce(F.sum(value).over(earlier), F.lit(0))
+        timed = rows.repartition(*keys).withColumn("_time", F.unix_micros(self.column))
+        return timed.select(*rows.columns, count.alias(names[0]), total.alias(names[1]))
+
     @property
     def _crowded(self) -> list[int]:
         return [cut for cut, repeats in Counter(self.cuts).items() if repeats > 1]

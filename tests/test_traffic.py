@@ -7,6 +7,7 @@ import pytest
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.models.evaluation import error_quantiles
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
+from stargauge.models.history import effects_as_of
 from stargauge.models.joint import joint_effects
 from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
@@ -148,3 +149,7 @@ def test_error_quantiles_shuffle_ratings_twice_to_fit_and_twice_to_score(spark,
         error_quantiles(model.predict(ratings), "genres").collect()
 
     assert moves(spark, estimate) < 5
+
+
+def test_effects_as_of_store_no_copy_of_the_ratings(spark, ratings):
+    assert moves(spark, lambda: effects_as_of(ratings).toArrow()) < 3.5

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from stargauge.models.bias import FULL_MODEL, BiasModel
-from stargauge.models.evaluation import error_quantiles
+from stargauge.models.evaluation import backtest, error_quantiles
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.history import effects_as_of
 from stargauge.models.joint import joint_effects
@@ -153,3 +153,10 @@ def test_error_quantiles_shuffle_ratings_twice_to_fit_and_twice_to_score(spark,
 
 def test_effects_as_of_store_no_copy_of_the_ratings(spark, ratings):
     assert moves(spark, lambda: effects_as_of(ratings).toArrow()) < 3.5
+
+
+def test_a_backtest_gathers_its_training_rows_once(spark, ratings, genres):
+    found = []
+
+    assert moves(spark, lambda: found.append(backtest(ratings, genres).toArrow())) < 6
+    assert_same_rows(found[0], backtest(spark.read.parquet(*ratings.inputFiles()), genres))

@@ -160,3 +160,14 @@ def test_a_backtest_gathers_its_training_rows_once(spark, ratings, genres):
 
     assert moves(spark, lambda: found.append(backtest(ratings, genres).toArrow())) < 6
     assert_same_rows(found[0], backtest(spark.read.parquet(*ratings.inputFiles()), genres))
+
+
+def test_user_and_genre_effects_come_from_one_shuffle_and_are_the_same(spark, ratings, genres):
+    def attached(rows):
+        keys = "nullif(user_id, 7) AS user_id", "nullif(item_id, 7) AS item_id"
+        rows = rows.selectExpr(*keys, "rating")
+        return BiasModel.fit(rows, FULL_MODEL, attributes=genres).attach(rows).toArrow()
+
+    found = []
+    assert moves(spark, lambda: found.append(attached(ratings))) < 5
+    assert_same_rows(found[0], attached(spark.read.parquet(*ratings.inputFiles())))

@@ -17,6 +17,7 @@ from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
 from stargauge.plans.report import write_report
+from stargauge.plans.training import train
 from stargauge.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.traffic import N_RATINGS, large_tables, traffic
@@ -171,3 +172,7 @@ def test_user_and_genre_effects_come_from_one_shuffle_and_are_the_same(spark, ra
     found = []
     assert moves(spark, lambda: found.append(attached(ratings))) < 5
     assert_same_rows(found[0], attached(spark.read.parquet(*ratings.inputFiles())))
+
+
+def test_training_shuffles_its_ratings_twice_for_each_fit(spark, ratings, genres, tmp_path):
+    assert moves(spark, lambda: train(ratings, genres, str(tmp_path))) < 7

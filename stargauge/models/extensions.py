@@ -1,13 +1,20 @@
 """Further effects that could extend the item and user model, and what each of them gains."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.dates import utc_date
 from stargauge.functions.numeric import double, power_of_two_floor, root_mean_square, shrunk_mean
 from stargauge.functions.text import genre_labels, release_year
-from stargauge.models.bias import DEFAULT_STRENGTH, ITEM, ITEM_MODEL, ITEM_USER_MODEL, BiasModel
-from stargauge.operators.joins import lookup
+from stargauge.models.bias import (
+    DEFAULT_STRENGTH,
+    ITEM,
+    ITEM_MODEL,
+    ITEM_USER_MODEL,
+    USER,
+    BiasModel,
+)
+from stargauge.operators.joins import lookup, stack
 from stargauge.session import local_frame
 from stargauge.sources.scratch import materialize
 
@@ -64,23 +71,26 @@ def third_effect_gains(
     All four are fitted in one pass and scored in another. A missing value is a group of its own.
     """
     attributes = catalogue.select("item_id", "genres", release_year("title").alias("release_year"))
-    model = BiasModel.fit(train, ITEM_USER_MODEL, strength, attributes)
-    features = {
-        "genres": F.col("genres"),
-        "release_year": F.col("release_year"),
-        "month": F.month(utc_date("rated_at")),
-        "weekday": F.weekday(utc_date("rated_at")),
-    }
+    date = utc_date("rated_at")
+    calendar = {"month": F.month(date), "weekday": F.weekday(date)}
+    features, group = ["genres", "release_year", *calendar], ["feature", "value"]
+    train, held_out = train.withColumns(calendar), held_out.withColumns(calendar)
+    of_items = BiasModel.fit(train, ITEM_MODEL, strength, attributes)
+    model, sums = of_items.extend(train, USER, features)
 
-    def residuals_by(rows: DataFrame, chosen: dict[str, Column]) -> DataFrame:
-        values = (value.cast("string").alias(name) for name, value in chosen.items())
-        residuals = model.attach(rows, "inner").select(model.residual().alias("residual"), *values)
-        return residuals.unpivot("residual", list(chosen), "feature", "value")
+    def effects_of(feature: str) -> DataFrame:
+        value, n = F.col(feature).cast("string").alias("value"), F.col("n_scored")
+        effect = F.col("residual_sum") / (n + float(strength))
+        return sums[feature].where(n > 0).select(value, effect.alias("effect"))
 
-    group = ["feature", "value"]
-    effect = shrunk_mean("residual", strength).alias("effect")
-    effects = materialize(residuals_by(train, features).groupBy(*group).agg(effect))
-    scored = residuals_by(held_out, {NO_FEATURE: F.lit(None), **features})
+    effects = materialize(stack({name: effects_of(name) for name in features}, "feature"))
+    tried = [NO_FEATURE, *features]
+    scored = (
+        model.attach(held_out, "inner")
+        .withColumns({"residual": model.residual(), NO_FEATURE: F.lit(None)})
+        .select("residual", *(F.col(name).cast("string") for name in tried))
+        .unpivot("residual", tried, *group)
+    )
     rmse = root_mean_square(F.col("residual") - F.coalesce("effect", F.lit(0.0)))
     errors = (
         lookup(scored, effects, group, null_safe=True)

@@ -6,6 +6,7 @@ import pytest
 
 from stargauge.models.bias import FULL_MODEL, BiasModel
 from stargauge.models.evaluation import backtest, error_quantiles
+from stargauge.models.extensions import third_effect_gains
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.history import effects_as_of
 from stargauge.models.joint import joint_effects
@@ -176,3 +177,12 @@ def test_user_and_genre_effects_come_from_one_shuffle_and_are_the_same(spark, ra
 
 def test_training_shuffles_its_ratings_twice_for_each_fit(spark, ratings, genres, tmp_path):
     assert moves(spark, lambda: train(ratings, genres, str(tmp_path))) < 7
+
+
+def test_third_effects_share_the_shuffle_of_the_user_effect(spark, ratings, tables):
+    def gains(rows):
+        return third_effect_gains(rows, rows.where("user_id < 20"), tables[1]).toArrow()
+
+    found = []
+    assert moves(spark, lambda: found.append(gains(ratings))) < 3
+    assert_same_rows(found[0], gains(spark.read.parquet(*ratings.inputFiles())))

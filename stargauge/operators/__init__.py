@@ -2,7 +2,16 @@
 
 from pyspark import cloudpickle
 
-from stargauge.operators import kernels
+from stargauge.operators import (
+    blocks,
+    co_ratings,
+    dealing,
+    kernels,
+    parcels,
+    residuals,
+    similarity,
+)
 
 # Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
+for _module in (blocks, co_ratings, dealing, kernels, parcels, residuals, similarity):
+    cloudpickle.register_pickle_by_value(_module)

@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from stargauge.operators import joins
+from stargauge.operators import co_ratings, joins
 from stargauge.operators.audiences import prefix_matches, shared_audiences
 from stargauge.operators.similarity import co_rating_sums, deal_to_tiles, item_similarities
 from stargauge.queries.structure import approx_shared_audiences
@@ -118,3 +118,39 @@ def test_films_with_the_very_same_audience_are_paired_with_each_other_and_their_
     rows = [(user, item, 3) for item, users in audiences.items() for user in users]
     ratings = ratings_frame(spark, rows)
     assert_finds_the_overlaps(shared_audiences(ratings), ratings)
+
+
+def asked_pairs(spark):
+    """Some users ask for the hot film, a usual one, a rare one, an unknown one, and one twice."""
+    pairs = [(user, item) for user in range(0, 160, 7) for item in (0, 3, 3, 1 + user % 21, 60, 99)]
+    return local_frame(spark, [*pairs, (None, 3), (7, None)], "user_id bigint, item_id bigint")
+
+
+@pytest.mark.parametrize(("n_heavy_users", "tile_size"), [(0, 10**6), (0, 48), (1, 500), (6, 5000)])
+def test_each_user_is_told_the_similarity_to_what_they_rated(spark, n_heavy_users, tile_size):
+    columns = skewed_cells(n_heavy_users) | {-1: {user: math.sin(user) for user in range(150)}}
+    cells, asked = cells_frame(spark, columns), asked_pairs(spark)
+    pairs = set(map(tuple, asked.collect()))
+    expected = [
+        (user, item, other, n_common, similarity, e)
+        for item, other, n_common, similarity in item_similarities(cells).collect()
+        for user, e in columns[other].items()
+        if (user, item) in pairs
+    ]
+
+    found = item_similarities(cells, tile_size=tile_size, wanted=asked, per_user=True)
+    names = "user_id", "item_id", "other_id", "n_common", "similarity", "e"
+    assert len(expected) > 100
+    assert_same_rows(found.select(*names), expected)
+
+
+@pytest.mark.parametrize("per_user", [False, True])
+def test_multiplying_a_hot_item_in_parts_changes_nothing(spark, monkeypatch, per_user):
+    def similarities():
+        cells = cells_frame(spark, skewed_cells(6))
+        return item_similarities(cells, 5, 5000, asked_pairs(spark), per_user).toArrow()
+
+    at_once = similarities()
+    monkeypatch.setattr(co_ratings, "PRODUCTS_AT_ONCE", 150)
+
+    assert_same_rows(similarities(), at_once)

@@ -10,6 +10,7 @@ from stargauge.models.extensions import third_effect_gains
 from stargauge.models.factorization import ResidualMatrix, compare_ranks, taste_groups
 from stargauge.models.history import effects_as_of
 from stargauge.models.joint import joint_effects
+from stargauge.models.neighbours import refine_with_neighbours
 from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.models.tuning import cross_validate, error_curves
@@ -186,3 +187,9 @@ def test_third_effects_share_the_shuffle_of_the_user_effect(spark, ratings, tabl
     found = []
     assert moves(spark, lambda: found.append(gains(ratings))) < 3
     assert_same_rows(found[0], gains(spark.read.parquet(*ratings.inputFiles())))
+
+
+def test_neighbours_are_found_without_storing_or_joining_pairs_of_films(spark, ratings):
+    requests = ratings.where("user_id < 200").selectExpr("0L AS request_id", "user_id", "item_id")
+
+    assert moves(spark, lambda: refine_with_neighbours(ratings, requests).collect()) < 3

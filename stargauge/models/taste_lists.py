@@ -10,8 +10,9 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.functions.numeric import add_up, double
 from stargauge.models.bias import ITEM, USER
@@ -45,27 +46,30 @@ def recommend_by_taste(
         unrated = scores.join(rated.select(*PAIR), list(PAIR), "anti")
         return top_per_group(unrated, ["user_id"], [F.desc("score"), "item_id"], k)
 
+    def entries(lists: DataFrame) -> DataFrame:
+        places = F.posexplode(F.arrays_zip("items", "scores")).alias("place", "entry")
+        figures = "place + 1 AS rank", "entry.items AS item_id", "entry.scores AS score"
+        return lists.select("user_id", "b_u", places).selectExpr("user_id", "b_u", *figures)
+
     users, limits = _classify_users(model, k)
     blocks = _ItemBlocks.build(model, limits, block_size)
-    first_block = users.withColumns({"block": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    provisional = materialize(best_unrated(blocks.score(first_block)))
-
-    floors = provisional.where(F.col("rank") == k).select("user_id", F.col("score").alias("floor"))
-    unsettled = materialize(
-        users.join(floors, "user_id", "left")
-        .fillna(-math.inf, ["floor"])
+    provisional = (
+        materialize(blocks.first_lists(users, rated, k))
+        .withColumn("floor", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)))
         .withColumn("last_block", blocks.count_in_reach() - 1)
-        .where(F.col("last_block") > 0)
     )
-    later_blocks = unsettled.withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
-    reopened = provisional.join(unsettled, "user_id", "semi").drop("rank")
+
+    unsettled = provisional.where(F.col("last_block") > 0)
+    later = F.explode(F.sequence(F.lit(1), "last_block"))
+    later_blocks = unsettled.withColumn("block", later).drop("items", "scores", "b_u", "last_block")
+    reopened = entries(unsettled).drop("rank", "b_u")
     revised = best_unrated(reopened.unionByName(blocks.score(later_blocks)))
-    lists = provisional.join(unsettled, "user_id", "anti").unionByName(revised)
+    lists = entries(provisional.where(F.col("last_block") <= 0)).unionByName(
+        revised.join(unsettled.select("user_id", "b_u"), "user_id")
+    )
 
     prediction = double(model.baseline.mu) + F.col("score") + F.col("b_u")
-    return lists.join(model.baseline.effects[USER], "user_id").select(
-        "user_id", "rank", "item_id", prediction.alias("prediction")
-    )
+    return lists.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
 
 def _classify_users(model: FactorModel, k: int) -> tuple[DataFrame, list[float]]:
@@ -74,8 +78,9 @@ def _classify_users(model: FactorModel, k: int) -> tuple[DataFrame, list[float]]
     length = F.col("length")
     n_users, longest = measured.agg(F.count("*"), F.max(length)).first()
     limits = [(longest or 0.0) / CLASS_RATIO**number for number in range(LENGTH_CLASSES)]
-    users = measured.select(
+    users = measured.join(model.baseline.effects[USER].select("user_id", "b_u"), "user_id").select(
         "user_id",
+        "b_u",
         "factors",
         (F.col("n") + k).alias("wanted"),
         add_up((length <= limit).cast("int") for limit in limits[1:]).alias("length_class"),
@@ -110,12 +115,30 @@ class _ItemBlocks:
         )
         return cls(materialize(films), size, math.ceil(measured["n_items"] / size))
 
+    def first_lists(self, users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+        """The users with the ``k`` best unrated ``items`` of their first block, and the ``scores``.
+
+        A user takes along only those of their films that lie in a first block, which are few.
+        """
+        leading = self.films.where(F.col("block") == 0).select("item_id")
+        known = rated.join(F.broadcast(leading), "item_id", "semi").repartition("user_id")
+        of_user = known.groupBy("user_id").agg(F.collect_list("item_id").alias("rated"))
+        visits = users.withColumn("block", F.lit(0).cast("long"))
+        lists = StructType.fromDDL("items array<bigint>, scores array<double>")
+        return self._tiles(visits.join(of_user, "user_id", "left")).applyInArrow(
+            lambda visitors, films: kernels.leading_unrated(visitors, films, k),
+            StructType([*visits.schema, *lists]),
+        )
+
     def score(self, visits: DataFrame) -> DataFrame:
-        """The leading scores of each user in a block. A task multiplies one shard by one block."""
+        """The leading scores of each user in a block."""
+        return self._tiles(visits).applyInArrow(kernels.leading_scores, kernels.SCORE_SCHEMA)
+
+    def _tiles(self, visits: DataFrame) -> PandasCogroupedOps:
+        """Each shard of users beside each block that it visits, for a task to multiply."""
         tile = [*_BLOCK, "shard"]
         films = lookup(materialize(visits.select(*tile).distinct()), self.films, _BLOCK, "inner")
-        tiles = visits.groupBy(*tile).cogroup(films.groupBy(*tile))
-        return tiles.applyInArrow(kernels.leading_scores, kernels.SCORE_SCHEMA)
+        return visits.groupBy(*tile).cogroup(films.groupBy(*tile))
 
     def count_in_reach(self) -> Column:
         """How many blocks can hold a film at a user's ``floor``, judged at blocks 1, 2, 4, ..."""

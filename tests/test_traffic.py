@@ -193,3 +193,13 @@ def test_neighbours_are_found_without_storing_or_joining_pairs_of_films(spark, r
     requests = ratings.where("user_id < 200").selectExpr("0L AS request_id", "user_id", "item_id")
 
     assert moves(spark, lambda: refine_with_neighbours(ratings, requests).collect()) < 3
+
+
+def test_first_lists_by_taste_shuffle_no_candidates(spark, ratings):
+    matrix = ResidualMatrix(ratings)
+    model = matrix.factorize(iterations=1)
+
+    def recommend():
+        recommend_by_taste(model, matrix.cells, k=50, block_size=800).toArrow()
+
+    assert moves(spark, recommend) < 4

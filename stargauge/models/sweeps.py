@@ -8,15 +8,18 @@ The users' arrays outweigh their ratings, so many of them are summed in the task
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.functions.numeric import add_up, double, mapped
 from stargauge.models.bias import Term, Terms, centre, overall_mean, rating_totals
-from stargauge.operators.joins import lookup
+from stargauge.operators import residuals
+from stargauge.operators.dealing import DEALT_ROWS_PER_TASK, look_up_and_deal
+from stargauge.operators.joins import lookup, stack
 from stargauge.operators.skew import GATHERED_ROWS_PER_TASK, can_gather_whole, gather
 from stargauge.sources.scratch import materialize, materialize_measured
 from stargauge.sources.sizing import task_count
@@ -87,6 +90,7 @@ class GridModel:
     sums: Mapping[Term, DataFrame]
     scenarios: Scenarios | None = None
     gathered: _Gathered | None = None
+    first_totals: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -102,8 +106,9 @@ class GridModel:
         if not grid or min(grid) < 0:
             raise ValueError("the grid needs at least one strength, and none may be negative")
         first, *later = terms
-        sums = _first_sums(ratings, first.key, attributes, scenarios)
-        model = cls(tuple(map(float, grid)), {first: _named_for(first, sums)}, scenarios)
+        totals = _first_sums(ratings, first.key, attributes, scenarios)
+        sums = _named_for(first, totals.drop("total"))
+        model = cls(tuple(map(float, grid)), {first: sums}, scenarios, first_totals=totals)
         if later and model._rows_are_narrower and can_gather_whole(ratings, later[0].key, origin):
             model = replace(model, gathered=model._gather(ratings, later, origin or ratings))
         for term in later:
@@ -112,6 +117,65 @@ class GridModel:
             model = replace(model, sums={**model.sums, term: _named_for(term, sums)})
         return model
 
+    @classmethod
+    def errors(
+        cls,
+        train: DataFrame,
+        held_out: DataFrame,
+        terms: Terms,
+        grid: Sequence[float] = GRID,
+        attributes: DataFrame | None = None,
+        origin: DataFrame | None = None,
+    ) -> list[Row]:
+        """Fit and score: each slot, the rows scored, and their RMSE with no, one, ... all terms."""
+        columns = {"rating", *(term.key for term in terms)}
+        own, other = (sorted(columns & set(rows.columns)) for rows in (train, held_out))
+        if len(terms) in (2, 3) and own == other:
+            both = stack({False: train.select(own), True: held_out.select(own)}, "held_out")
+            if can_gather_whole(both, terms[1].key, origin):
+                model = cls.fit(train, terms[:1], grid, attributes)
+                return model._errors_with(terms[1:], both, origin).collect()
+        model = cls.fit(train, terms, grid, attributes, origin=origin)
+        errors = (rmse_of(terms[:length]) for length in range(len(terms) + 1))
+        points = model.score(held_out, origin).groupBy("slot").agg(F.count("*"), *errors).collect()
+        model.release()
+        return points
+
+    def _errors_with(self, later: Terms, both: DataFrame, origin: DataFrame | None) -> DataFrame:
+        """Fit one or two ``later`` terms and score the ``held_out`` rows, all in the same pass.
+
+        A third effect shifts all the errors of its group alike. Their mean and their spread thus
+        give their squares once that effect is known, and no row need be kept until then.
+        """
+        (first,), (second, *third), totals = self.sums, later, self.first_totals
+        group = third[0].key if third else "_all"
+        rows = both if third else both.withColumn(group, F.lit(True))
+        table = totals.select(first.key, "n", "total", *({group} - set(rows.columns)))
+        tasks = task_count(both.sparkSession, both.count(), DEALT_ROWS_PER_TASK)
+        unused = list({first.key} - {second.key, group})
+        dealt = look_up_and_deal(
+            rows, table, first.key, second.key, tasks, first.null_is_group, origin, unused
+        )
+        mu = totals.agg(F.first("mu")).first()[0]
+        keys = {"key": second.key, "null_is_group": second.null_is_group, "group": group}
+        figures = StructType.fromDDL(residuals.GRID_TOTALS)
+        parts = dealt.in_each_task(
+            partial(residuals.grid_totals, mu=mu, grid=self.grid, **keys),
+            StructType([StructType(dealt.fields)[group], *figures]),
+        )
+        misses = [F.col("mean_error")]
+        for term in third:
+            same = Window.partitionBy(group, "slot")
+            n, strength = F.sum("n").over(same), F.lit(list(self.grid))[F.col("slot")]
+            effect = F.try_divide(F.sum("residual_sum").over(same), n + strength)
+            is_known = (n > 0) & (F.isnotnull(group) | term.null_is_group)
+            parts = parts.withColumns({term.effect: effect, "_known": is_known}).where("_known")
+            misses.append(F.col("mean_error") - F.col(term.effect))
+        squares = [F.col("spread") + F.col("n_errors") * miss * miss for miss in misses]
+        n_scored = F.sum("n_scored")
+        errors = (F.sqrt(F.sum(it) / n_scored) for it in ("squares_0", "squares_1", *squares))
+        return parts.where(F.col("n_scored") > 0).groupBy("slot").agg(n_scored, *errors)
+
     def release(self) -> None:
         """Free any cached training rows. The model still works, but gathers them anew."""
         if self.gathered:
@@ -222,7 +286,7 @@ def rmse_of(terms: Terms) -> Column:
 def _first_sums(
     ratings: DataFrame, key: str, attributes: DataFrame | None, scenarios: Scenarios | None
 ) -> DataFrame:
-    """Each key's count, residual sum and attributes, and the mean ``mu`` of its model."""
+    """Each key's count, total, residual sum and attributes, and the mean ``mu`` of its model."""
 
     def with_attributes(totals: DataFrame) -> DataFrame:
         return totals if attributes is None else totals.join(attributes, key, "left")
@@ -240,7 +304,7 @@ def _first_sums(
         totals = rating_totals(ratings, key)
         stored, measured = materialize_measured(with_attributes(totals), mu=overall_mean())
         mu = double(measured["mu"])
-    return centre(stored.withColumn("mu", mu), F.col("mu")).drop("total")
+    return centre(stored.withColumn("mu", mu), F.col("mu"))
 
 
 def _named_for(term: Term, sums: DataFrame) -> DataFrame:

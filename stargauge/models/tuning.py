@@ -118,14 +118,11 @@ def error_curves(
     n_scored = 0
     for start in range(0, len(grid), STRENGTHS_PER_PASS):
         strengths = grid[start : start + STRENGTHS_PER_PASS]
-        fitted = GridModel.fit(train, terms, strengths, attributes, origin=origin)
-        by_slot = fitted.score(held_out, origin).groupBy("slot")
-        points = by_slot.agg(F.count("*"), *map(rmse_of, models))
-        for slot, count, *errors in points.collect():
+        points = GridModel.errors(train, held_out, terms, strengths, attributes, origin)
+        for slot, count, *errors in points:
             n_scored = count
             for model, error in zip(models, errors, strict=True):
-                rmse[model][fitted.grid[slot]] = error
-        fitted.release()
+                rmse[model][float(strengths[slot])] = error
     return ErrorCurves(train.sparkSession, n_scored, rmse)
 
 

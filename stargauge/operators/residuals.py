@@ -7,6 +7,11 @@ import pyarrow as pa
 
 from stargauge.operators.parcels import numbered, order_of
 
+GRID_TOTALS = (
+    "slot int, n bigint, residual_sum double, n_scored bigint, squares_0 double, squares_1 double, "
+    "n_errors bigint, mean_error double, spread double"
+)
+
 
 def pair_means(rows: pa.Table, mu: float, effects: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """``user_id, item_id, e``: each pair's mean residual, null if no row has all its effects."""
@@ -21,6 +26,57 @@ def pair_means(rows: pa.Table, mu: float, effects: Sequence[str]) -> Iterator[pa
     yield from pairs.append_column("e", means).to_batches()
 
 
+def grid_totals(
+    rows: pa.Table, mu: float, grid: Sequence[float], key: str, null_is_group: bool, group: str
+) -> Iterator[pa.RecordBatch]:
+    """Fit the effect of ``key`` at each strength, and give the ``GRID_TOTALS`` of each ``group``.
+
+    A row has the ``n`` and ``total`` behind its first effect. The training rows are counted, and
+    their residuals summed. Of the ``held_out`` ones come the squared errors without an effect and
+    with the first, and of the errors with both their mean and the squares that spread around it.
+    """
+    (owners, keys), (members, names) = numbered(rows[key]), numbered(rows[group])
+    is_held_out, size, mu = np.asarray(rows["held_out"]), len(names), mu or 0.0
+    n_first = _numbers(rows["n"])
+    figures = _numbers(rows["rating"]) - mu, _numbers(rows["total"]) - n_first * mu, n_first
+    n_own = np.bincount(owners[~is_held_out], minlength=len(keys))
+    is_known = _is_valid(rows["n"]) & ((n_own > 0) & (_is_valid(keys) | null_is_group))[owners]
+    is_rated = is_known & _is_valid(rows["rating"])
+
+    def side(chosen: np.ndarray) -> list[np.ndarray]:
+        codes = (column[chosen].astype(np.int64) for column in (owners, members))
+        return [*codes, *(column[chosen] for column in figures)]
+
+    learners, teaching, *taught = side(is_rated & ~is_held_out)
+    tested, testing, *held = side(is_rated & is_held_out)
+    has_error = (np.bincount(learners, minlength=len(keys)) > 0)[tested]
+    erring = testing[has_error]
+    counted = members[~is_held_out], teaching, members[is_known & is_held_out], testing, erring
+    n, n_taught, n_scored, n_rated, n_errors = (np.bincount(it, minlength=size) for it in counted)
+    around_mean = pa.array(_sums(testing, held[0] ** 2, size), mask=n_rated == 0)
+
+    for slot, strength in enumerate(grid):
+        left, missed = (own - first / (count + strength) for own, first, count in (taught, held))
+        effects = _sums(learners, left, len(keys)) / (np.maximum(n_own, 1) + strength)
+        left -= effects[learners]
+        errors = (missed - effects[tested])[has_error]
+        means = _sums(erring, errors, size) / np.maximum(n_errors, 1)
+        yield pa.record_batch(
+            {
+                group: names,
+                "slot": np.full(size, slot, np.int32),
+                "n": n,
+                "residual_sum": pa.array(_sums(teaching, left, size), mask=n_taught == 0),
+                "n_scored": n_scored,
+                "squares_0": around_mean,
+                "squares_1": pa.array(_sums(testing, missed**2, size), mask=n_rated == 0),
+                "n_errors": n_errors,
+                "mean_error": pa.array(means, mask=n_errors == 0),
+                "spread": _sums(erring, (errors - means[erring]) ** 2, size),
+            }
+        )
+
+
 def _predict(rows: pa.Table, mu: float, effects: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each row's prediction, and whether it has a rating and every effect."""
     prediction = sum((_numbers(rows[effect]) for effect in effects), mu or 0.0)

@@ -203,3 +203,24 @@ def test_first_lists_by_taste_shuffle_no_candidates(spark, ratings):
         recommend_by_taste(model, matrix.cells, k=50, block_size=800).toArrow()
 
     assert moves(spark, recommend) < 4
+
+
+@pytest.mark.parametrize("terms", [FULL_MODEL[:2], FULL_MODEL])
+def test_a_sweep_fits_and_scores_in_one_pass_with_the_same_errors(spark, ratings, genres, terms):
+    def curves(rows):
+        # User 9 has only films without an id, and user 11 and film 13 are only ever held out.
+        rows = rows.selectExpr(
+            "nullif(user_id, 7) AS user_id",
+            "IF(user_id = 9 AND month(rated_at) > 3, NULL, nullif(item_id, 7)) AS item_id",
+            "rating",
+            "month(rated_at) <= 3 OR user_id = 11 OR item_id = 13 AS drawn",
+        )
+        return error_curves(rows.where("NOT drawn"), rows.where("drawn"), terms, genres, [0, 3, 6])
+
+    found = []
+    assert moves(spark, lambda: found.append(curves(ratings))) < 0.5
+
+    broadcast = curves(spark.read.parquet(*ratings.inputFiles()))
+    assert found[0].n_scored == broadcast.n_scored > 0
+    for model, errors in broadcast.rmse.items():
+        assert found[0].rmse[model] == pytest.approx(errors, abs=1e-12)

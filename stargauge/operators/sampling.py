@@ -66,7 +66,7 @@ def with_tickets(ratings: DataFrame, *draws: Draw, keep: Sequence[str] = ()) ->
     tickets, columns = ticket_columns(*draws), [*RATING_COLUMNS, *keep]
     if tickets.keys() <= set(ratings.columns):
         return ratings.select(*columns, *tickets)
-    return materialize(use_all_cores(ratings.select(*columns)).withColumns(tickets))
+    return materialize(use_all_cores(ratings.select(*columns)).withColumns(tickets), compact=True)
 
 
 def flag_drawn(ticketed: DataFrame, draw: Draw, tiebreak: Sequence[str] = ()) -> DataFrame:

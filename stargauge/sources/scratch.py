@@ -24,6 +24,7 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+COMPACT_OPTIONS = WRITE_OPTIONS | {"parquet.enable.dictionary": "true", "compression": "zstd"}
 SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, files.NewFolder] = {}
@@ -60,11 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, ``compact`` if values repeat."""
+    spark, options = rows.sparkSession, COMPACT_OPTIONS if compact else WRITE_OPTIONS
     folder = files.NewFolder(spark, scratch_location(spark, "table"))
-    rows.write.options(**WRITE_OPTIONS).mode("append").parquet(folder.location)
+    rows.write.options(**options).mode("append").parquet(folder.location)
     table = spark.read.schema(rows.schema).parquet(folder.location)
     _table_folders[table] = folder
     return table

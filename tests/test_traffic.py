@@ -15,12 +15,14 @@ from stargauge.models.ranges import RangeModel
 from stargauge.models.taste_lists import recommend_by_taste
 from stargauge.models.tuning import cross_validate, error_curves
 from stargauge.operators.concordance import count_concordance
+from stargauge.operators.holdout import Splits
 from stargauge.operators.similarity import item_similarities
 from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
 from stargauge.plans.report import write_report
 from stargauge.plans.training import train
 from stargauge.sources.scratch import materialize
+from stargauge.sources.sizing import estimated_bytes
 from tests.comparison import assert_same_rows
 from tests.traffic import N_RATINGS, large_tables, traffic
 
@@ -224,3 +226,7 @@ def test_a_sweep_fits_and_scores_in_one_pass_with_the_same_errors(spark, ratings
     assert found[0].n_scored == broadcast.n_scored > 0
     for model, errors in broadcast.rmse.items():
         assert found[0].rmse[model] == pytest.approx(errors, abs=1e-12)
+
+
+def test_ratings_with_their_tickets_take_less_room_than_a_plain_copy(spark, ratings):
+    assert traffic(spark, lambda: Splits(ratings).origin)["bytes"] < estimated_bytes(ratings)

@@ -185,22 +185,54 @@ class BiasModel:
         return shrink(self.residual_sums(ratings, term), term, self.strength)
 
     def attach(
-        self, rows: DataFrame, how: str = "left", attributes: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        attributes: DataFrame | None = None,
+        packed: bool = False,
     ) -> DataFrame:
         """Add every effect, its support and any attributes that the rows do not have yet.
 
         An unknown key leaves nulls, or with ``how="inner"`` removes the row. The model knows the
         attributes of its training items; pass ``attributes`` again to cover new items too.
+
+        Rows that must be shuffled take far less room ``packed``. But all their columns travel, and
+        Spark does not know afterwards that they are grouped by user.
         """
         attached = rows
         if attributes is not None:
             attached = lookup(rows, attributes, next(iter(self.effects)).key)
+        sides, taken = {}, {"total", "residual_sum", *attached.columns}
         for term, table in self.effects.items():
-            unwanted = {"total", "residual_sum", *attached.columns} - {term.key}
-            side = table.withColumnRenamed("n", term.support).drop(*unwanted)
+            sides[term] = table.withColumnRenamed("n", term.support).drop(*taken - {term.key})
+            taken.update(sides[term].columns)
+        if packed and how == "left" and self._packing_pays(rows):
+            attached, sides = self._attach_packed(attached, sides)
+        for term, side in sides.items():
             attached = lookup(attached, side, term.key, how, term.null_is_group, origin=rows)
         return attached
 
+    def _attach_packed(
+        self, rows: DataFrame, sides: dict[Term, DataFrame]
+    ) -> tuple[DataFrame, dict[Term, DataFrame]]:
+        """The rows with the first two tables, and the tables that are still to be joined.
+
+        A large table of an attribute's effects goes with the first one, which saves a shuffle.
+        """
+        (_, of_first), (_, of_second), *later = sides.items()
+        remaining, of_unknown = {}, {}
+        for term, side in later:
+            if is_small(side) or term.key in rows.columns:
+                remaining[term] = side
+                continue
+            of_first = lookup(of_first, side, term.key, null_safe=term.null_is_group)
+            # A row that the first table lacks has no attribute, and so belongs to the null group.
+            is_null = F.isnull(term.key) & term.null_is_group
+            for figures in side.where(is_null).drop(term.key).collect():
+                for name, value in figures.asDict().items():
+                    of_unknown[name] = F.when(is_null, value).otherwise(F.col(name))
+        return self._packed(rows, of_first, of_second).rows().withColumns(of_unknown), remaining
+
     def prediction(self, terms: Terms | None = None, unknown: float | None = None) -> Column:
         """The mean plus some or all attached effects, unclipped. ``unknown`` fills missing ones."""
         chosen = self.effects if terms is None else terms
@@ -212,10 +244,14 @@ class BiasModel:
         return F.col("rating") - self.prediction(terms)
 
     def predict(
-        self, rows: DataFrame, attributes: DataFrame | None = None, unknown: float | None = None
+        self,
+        rows: DataFrame,
+        attributes: DataFrame | None = None,
+        unknown: float | None = None,
+        packed: bool = False,
     ) -> DataFrame:
         """Every row with its effects and ``prediction``, by default null for an unknown key."""
-        attached = self.attach(rows, attributes=attributes)
+        attached = self.attach(rows, attributes=attributes, packed=packed)
         return attached.withColumn("prediction", self.prediction(unknown=unknown))
 
     def predict_known(self, rows: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the absolute training error within each genre string."""
     data = Dataset(spark, data_dir)
-    return evaluation.error_quantiles(_full_model(data).predict(data.ratings), "genres")
+    predicted = _full_model(data).predict(data.ratings.drop("rated_at"), packed=True)
+    return evaluation.error_quantiles(predicted, "genres")
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,3 +230,14 @@ def test_a_sweep_fits_and_scores_in_one_pass_with_the_same_errors(spark, ratings
 
 def test_ratings_with_their_tickets_take_less_room_than_a_plain_copy(spark, ratings):
     assert traffic(spark, lambda: Splits(ratings).origin)["bytes"] < estimated_bytes(ratings)
+
+
+@pytest.mark.parametrize("genre", ["genres", "concat(genres, '|', item_id) AS genres"])
+def test_packed_rows_get_the_same_predictions_in_a_few_parcels(spark, ratings, genres, genre):
+    rows = ratings.selectExpr("nullif(user_id, 7) user_id", "nullif(item_id, 7) item_id", "rating")
+    known = rows.where("NOT (user_id <=> 11 OR item_id <=> 13)")
+    model = BiasModel.fit(known, FULL_MODEL, attributes=genres.selectExpr("item_id", genre))
+
+    found = []
+    assert moves(spark, lambda: found.append(model.predict(rows, packed=True).toArrow())) < 0.5
+    assert_same_rows(found[0], model.predict(rows).select(found[0].column_names))

@@ -75,7 +75,8 @@ def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the regularized effects of its item, user and genre string."""
     data = Dataset(spark, data_dir)
     model = BiasModel.fit(data.ratings, FULL_MODEL, attributes=data.genres)
-    return model.attach(data.ratings).select(*PAIR, "rating", "b_i", "b_u", "b_g")
+    attached = model.attach(data.ratings.select(*PAIR, "rating"), packed=True)
+    return attached.select(*PAIR, "rating", "b_i", "b_u", "b_g")
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from stargauge.operators.spectral import leading_components
 from stargauge.plans.promotion import retrain
 from stargauge.plans.report import write_report
 from stargauge.plans.training import train
+from stargauge.queries.effects import attach_effects
 from stargauge.sources.scratch import materialize
 from stargauge.sources.sizing import estimated_bytes
 from tests.comparison import assert_same_rows
@@ -241,3 +242,12 @@ def test_packed_rows_get_the_same_predictions_in_a_few_parcels(spark, ratings, g
     found = []
     assert moves(spark, lambda: found.append(model.predict(rows, packed=True).toArrow())) < 0.5
     assert_same_rows(found[0], model.predict(rows).select(found[0].column_names))
+
+
+def test_effects_reach_the_history_without_a_shuffled_row_per_rating(spark, tables, tmp_path):
+    for name, table in zip(("ratings", "movies"), tables, strict=True):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    attached, found = attach_effects(tables[0].sparkSession, str(tmp_path)), []
+
+    assert moves(spark, lambda: found.append(attached.toArrow())) < 0.5
+    assert_same_rows(found[0], attach_effects(spark, str(tmp_path)))

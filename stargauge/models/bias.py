@@ -11,19 +11,20 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.functions.numeric import add_up, double
 from stargauge.operators import residuals
 from stargauge.operators.dealing import DEALT_ROWS_PER_TASK, Dealt, look_up_and_deal
 from stargauge.operators.joins import lookup, union_all
-from stargauge.operators.skew import GATHERED_ROWS_PER_TASK, can_gather_whole
+from stargauge.operators.skew import can_gather_whole
 from stargauge.operators.totals import totals_by_each
-from stargauge.session import local_frame
+from stargauge.session import concurrently, local_frame
 from stargauge.sources import files, snapshots
 from stargauge.sources.schemas import PAIR
-from stargauge.sources.scratch import materialize, materialize_measured
+from stargauge.sources.scratch import materialize, materialize_measured, release
 from stargauge.sources.sizing import is_small, task_count
 
 
@@ -155,23 +156,45 @@ class BiasModel:
         A key's table has ``n``, the ``n_scored`` of these rows that have every effect, and their
         ``residual_sum``. Where it pays, one shuffle by the term's key serves all the sums.
         """
+        (_, of_first), *later = self.effects.items()
+        shuffles = keys or not is_small(of_first)
+        if shuffles and not later and term.key not in keys and can_gather_whole(ratings, term.key):
+            sums = self._gathered_sums(ratings, term, [term.key, *keys])
+            return self._with_sums(term, sums.pop(term.key)), sums
+
         residual = self.residual((*self.effects, term))
         totals = {"n": F.count("*"), "n_scored": F.count(residual), "residual_sum": F.sum(residual)}
-        if not keys or term.key in keys or not can_gather_whole(ratings, term.key):
-            model = self._with_sums(term, materialize(self.residual_sums(ratings, term)))
-            return model, totals_by_each(model.attach(ratings), keys, **totals) if keys else {}
-
-        own = Window.partitionBy(term.key)
-        effect = F.sum(self.residual()).over(own) / (F.count("*").over(own) + self.strength)
-        tasks = task_count(self.spark, self._n_ratings(), GATHERED_ROWS_PER_TASK)
-        rows = (
-            self.attach(ratings)
-            .repartition(tasks, term.key)
-            .withColumn(term.effect, F.when(F.isnotnull(term.key) | term.null_is_group, effect))
+        model = self._with_sums(term, materialize(self.residual_sums(ratings, term)))
+        return model, totals_by_each(model.attach(ratings), keys, **totals) if keys else {}
+
+    def _gathered_sums(self, rows: DataFrame, term: Term, keys: list[str]) -> dict[str, DataFrame]:
+        """The sums with which to :meth:`extend` a one-term model. The term's key comes first."""
+        ((first, table),) = self.effects.items()
+        rows = rows.select(*(it for it in rows.columns if it in (first.key, "rating", *keys)))
+        side = table.select(first.key, first.effect, *(it for it in keys if it not in rows.columns))
+        tasks = task_count(self.spark, self._n_ratings(), DEALT_ROWS_PER_TASK)
+        unused = list({first.key} - set(keys))
+        dealt = look_up_and_deal(
+            rows, side, first.key, term.key, tasks, first.null_is_group, unused=unused
+        )
+        model = {"mu": self.mu, "effect": first.effect, "strength": self.strength}
+        fields = [StructType(dealt.fields)[key] for key in keys]
+        totals = dealt.in_each_task(
+            partial(residuals.key_totals, **model, keys=keys, null_is_group=term.null_is_group),
+            StructType([*fields, *StructType.fromDDL(residuals.KEY_TOTALS)]),
         )
-        sums = totals_by_each(rows, [term.key, *keys], **totals, before=F.sum(self.residual()))
-        of_term = sums.pop(term.key).withColumn("residual_sum", F.col("before"))
-        return self._with_sums(term, of_term), {key: it.drop("before") for key, it in sums.items()}
+        together = materialize(totals) if keys[1:] else totals
+
+        def stored_apart(key: str) -> DataFrame:
+            own = together.where(F.col("_by") == keys.index(key))
+            if key == term.key:
+                return materialize(own.select(key, "n", "residual_sum"))
+            sums = (F.sum(name).alias(name) for name in ("n", "n_scored", "residual_sum"))
+            return materialize(own.groupBy(key).agg(*sums))
+
+        tables = concurrently(self.spark, *(partial(stored_apart, key) for key in keys))
+        release(together)
+        return dict(zip(keys, tables, strict=True))
 
     def _with_sums(self, term: Term, sums: DataFrame) -> "BiasModel":
         effects = shrink(sums.select(term.key, "n", "residual_sum"), term, self.strength)

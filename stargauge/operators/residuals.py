@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from stargauge.operators.parcels import numbered, order_of
 
+KEY_TOTALS = "_by int, n bigint, n_scored bigint, residual_sum double"
 GRID_TOTALS = (
     "slot int, n bigint, residual_sum double, n_scored bigint, squares_0 double, squares_1 double, "
     "n_errors bigint, mean_error double, spread double"
@@ -26,6 +27,32 @@ def pair_means(rows: pa.Table, mu: float, effects: Sequence[str]) -> Iterator[pa
     yield from pairs.append_column("e", means).to_batches()
 
 
+def key_totals(
+    rows: pa.Table,
+    mu: float,
+    effect: str,
+    strength: float,
+    keys: Sequence[str],
+    null_is_group: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Fit the effect of the first key after a given one, and sum what both leave by the others.
+
+    A row of totals has the ``keys``, of which only the one at position ``_by`` is filled, then
+    ``n``, ``n_scored`` and ``residual_sum``. For the first key, that is the sum behind its effect.
+    """
+    prediction, is_known = _predict(rows, mu, [effect])
+    for position, key in enumerate(keys):
+        codes, names = numbered(rows[key])
+        n = np.bincount(codes)
+        n_scored, sums = _totals(codes, len(n), _numbers(rows["rating"]) - prediction, is_known)
+        named = {it: names if it == key else pa.nulls(len(n), rows[it].type) for it in keys}
+        counts = {"_by": np.full(len(n), position, np.int32), "n": n, "n_scored": n_scored}
+        yield pa.record_batch(named | counts | {"residual_sum": pa.array(sums, mask=n_scored == 0)})
+        if position == 0:
+            prediction = prediction + (sums / (n + strength))[codes]
+            is_known &= _is_valid(rows[key]) | null_is_group
+
+
 def grid_totals(
     rows: pa.Table, mu: float, grid: Sequence[float], key: str, null_is_group: bool, group: str
 ) -> Iterator[pa.RecordBatch]:

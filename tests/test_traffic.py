@@ -251,3 +251,16 @@ def test_effects_reach_the_history_without_a_shuffled_row_per_rating(spark, tabl
 
     assert moves(spark, lambda: found.append(attached.toArrow())) < 0.5
     assert_same_rows(found[0], attach_effects(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("terms", [FULL_MODEL[:2], FULL_MODEL])
+def test_a_fit_moves_its_ratings_in_parcels_and_is_the_same(spark, ratings, genres, terms):
+    def coefficients(rows):
+        # User 9 has only films without an id.
+        keys = "nullif(user_id, 7) AS user_id", "IF(user_id = 9, NULL, item_id) AS item_id"
+        model = BiasModel.fit(rows.selectExpr(*keys, "rating"), terms, 0, genres)
+        return model.coefficients().toArrow()
+
+    found = []
+    assert moves(spark, lambda: found.append(coefficients(ratings))) < 0.5
+    assert_same_rows(found[0], coefficients(spark.read.parquet(*ratings.inputFiles())))
